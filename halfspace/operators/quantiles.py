@@ -1,0 +1,42 @@
+"""Exact quantiles of values that have a fixed number of decimal places."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from halfspace.frames import aggregate, derive
+from halfspace.functions.numeric import from_units, to_units
+
+
+def _quantile(share: float) -> str:
+    """Aggregate: the value at place ``share * (n - 1)``, interpolated between the values on either side of it."""
+    place = f"({share}D * (n - 1))"
+    lower, upper = (f"min(if(up_to > {side}({place}), value, NULL))" for side in ("floor", "ceil"))
+    return f"{lower} + ({upper} - {lower}) * max({place} - floor({place}))"
+
+
+def describe(rows: DataFrame, keys: Sequence[str], places: int, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and the named quantiles of non-null ``value``.
+
+    The rows are first counted per value. A group's share of the later work then depends on the range of its values,
+    not on how many rows it has.
+    """
+    group = f"PARTITION BY {', '.join(keys)}"
+    units = to_units("value", places)
+    counts = derive(
+        aggregate(rows.where("value IS NOT NULL"), [*keys, "value"], ties="count(*)"),
+        up_to=f"sum(ties) OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING)",
+        n=f"sum(ties) OVER ({group})",
+        total_units=f"sum(ties * {units}) OVER ({group})",
+    )
+    squares = f"sum(ties * pow({units} - total_units / n, 2))"
+    return aggregate(
+        counts,
+        keys,
+        count="sum(ties)",
+        mean=from_units("max(total_units / n)", places),
+        std=from_units(f"sqrt(try_divide({squares}, sum(ties) - 1))", places),
+        min="min(value)",
+        max="max(value)",
+        **{name: _quantile(share) for name, share in quantiles.items()},
+    )
