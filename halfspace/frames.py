@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -27,6 +28,13 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with its types, null where ``rows`` lack them, followed by all other columns."""
+    present = {name.lower(): quoted(name) for name in rows.columns}
+    declared = [f"CAST({present.pop(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    return rows.selectExpr(*declared, *present.values())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

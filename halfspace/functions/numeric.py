@@ -4,11 +4,15 @@ Most measures have a fixed number of decimal places. They are stored as doubles
 their last place. That is as exact as a decimal sum and as fast as a floating-point one.
 """
 
+import math
+
+# Adding a full half would carry the largest double below 0.5 up to 1.
+_ALMOST_HALF = math.nextafter(0.5, 0)
+
 
 def _nearest(value: str) -> str:
-    """The nearest whole number, halves away from zero. Adding zero turns -0.0 into 0.0."""
-    value = f"({value})"
-    return f"(if(abs({value} - rint({value})) = 0.5D, {value} + signum({value}) / 2, rint({value})) + 0D)"
+    """The nearest whole number, halves away from zero. A double too large for the cast is whole already."""
+    return f"coalesce(try_cast({value} + signum({value}) * {_ALMOST_HALF}D AS BIGINT), {value})"
 
 
 def rounded(value: str, places: int) -> str:
@@ -25,7 +29,7 @@ def to_units(value: str, places: int) -> str:
 
 
 def from_units(units: str, places: int) -> str:
-    """The inverse of :func:`to_units`."""
+    """The inverse of :func:`to_units`. Adding zero turns -0.0 into 0.0."""
     return f"(({units}) / 1e{places} + 0D)"
 
 
@@ -34,14 +38,19 @@ def exact(value: str, places: int) -> str:
     return from_units(to_units(value, places), places)
 
 
-def exact_sum(value: str, places: int) -> str:
-    """Aggregate: the exact sum of values with ``places`` decimals, or 0 if there is none."""
-    return from_units(f"coalesce(sum({to_units(value, places)}), 0D)", places)
+def _round_units(units: str, places: int, to_places: int) -> str:
+    return f"({_nearest(f'{units} / 1e{places - to_places}')} / 1e{to_places})"
 
 
 def exact_round(value: str, places: int, to_places: int) -> str:
     """Round a value with ``places`` decimals as the decimal it stands for, halves away from zero."""
-    return from_units(_nearest(f"{to_units(value, places)} / 1e{places - to_places}"), to_places)
+    return _round_units(to_units(value, places), places, to_places)
+
+
+def exact_sum(value: str, places: int, to_places: int | None = None) -> str:
+    """Aggregate: the exact sum of values with ``places`` decimals, or 0 if there is none; rounded on request."""
+    units = f"coalesce(sum({to_units(value, places)}), 0D)"
+    return from_units(units, places) if to_places is None else _round_units(units, places, to_places)
 
 
 def as_decimal(value: str) -> str:

@@ -30,7 +30,9 @@ def cluster_roles(scouted: DataFrame, roles: int = 6, seed: int = 0) -> DataFram
 
     axes = (f"({x} - {mean!r}D) / {spread!r}D" if spread else "0D" for x, (mean, spread) in zip(STYLE_RATES, moments))
     points = derive(players, point=f"array({', '.join(axes)})").withColumn("features", array_to_vector(F.col("point")))
-    assigned = KMeans(k=roles, seed=seed, maxIter=40, tol=1e-2, predictionCol="role_id").fit(points).transform(points)
+    # The default block solver fails where there are fewer different points than roles.
+    k_means = KMeans(k=roles, seed=seed, maxIter=40, tol=1e-2, solver="row", predictionCol="role_id")
+    assigned = k_means.fit(points).transform(points)
 
     indexes = range(len(STYLE_RATES))
     centres = aggregate(assigned, ["role_id"], centre=f"array({', '.join(f'avg(point[{n}])' for n in indexes)})")

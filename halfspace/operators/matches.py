@@ -73,19 +73,19 @@ def team_totals(player_matches: DataFrame) -> DataFrame:
     return aggregate(player_matches, sides, round="max(round)", **TEAM_TOTALS)
 
 
+def _of_opponent(column: str) -> str:
+    home, away = (f"max(if(team_side = '{s}', {column}, NULL)) OVER (PARTITION BY match_id)" for s in ("home", "away"))
+    return f"CASE team_side WHEN 'home' THEN {away} WHEN 'away' THEN {home} END"
+
+
 def team_match(player_matches: DataFrame) -> DataFrame:
     """Each side's totals beside its opponent's, with the result and a possession proxy.
 
     Goals are those of listed players, so own goals count for nobody. A side without an opponent row gets a draw and
     nulls. The opponent comes from a window over the match's sides, which reads the input once, unlike a self-join.
     """
-    figures = f"struct({', '.join(_FROM_OPPONENT.values())})"
-    home, away = (
-        f"max(if(team_side = '{side}', {figures}, NULL)) OVER (PARTITION BY match_id)" for side in ("home", "away")
-    )
-    sides = derive(team_totals(player_matches), other=f"CASE team_side WHEN 'home' THEN {away} WHEN 'away' THEN {home} END")
     sides = derive(
-        derive(sides, **{name: f"other.{source}" for name, source in _FROM_OPPONENT.items()}),
+        derive(team_totals(player_matches), **{name: _of_opponent(source) for name, source in _FROM_OPPONENT.items()}),
         match_result=match_result("goals_for", "goals_against"),
         xg_diff=rounded("xg_for - xg_against", MEASURE_PLACES),
         pass_accuracy_pct=percentage("passes_completed", "passes_total"),

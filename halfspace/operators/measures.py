@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from halfspace.functions import football as fb
-from halfspace.functions.numeric import as_decimal, exact_round, exact_sum
+from halfspace.functions.numeric import as_decimal, exact_sum
 from halfspace.functions.pitch import THREAT_PLACES
 
 # Threat and expected goals are rounded per player and match; every coarser total adds up these rounded values.
@@ -31,7 +31,7 @@ class Measure:
 
 def threat_sum(value: str, condition: str = "true", places: int = THREAT_PLACES) -> str:
     """Aggregate: the exact sum of a threat value over the actions that meet ``condition``, rounded to four places."""
-    return exact_round(exact_sum(f"if({condition}, {value}, 0D)", places), places, MEASURE_PLACES)
+    return exact_sum(f"if({condition}, {value}, 0D)", places, MEASURE_PLACES)
 
 
 def _count(name: str, *conditions: str, rolled_up: str | None = None, in_team: str | None = None) -> Measure:

@@ -24,17 +24,17 @@ def describe(rows: DataFrame, keys: Sequence[str], places: int, quantiles: Mappi
     group = f"PARTITION BY {', '.join(keys)}"
     units = to_units("value", places)
     counts = derive(
-        aggregate(rows.where("value IS NOT NULL"), [*keys, "value"], ties="count(*)"),
+        aggregate(rows, [*keys, "value"], ties="count(value)"),
         up_to=f"sum(ties) OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING)",
         n=f"sum(ties) OVER ({group})",
-        total_units=f"sum(ties * {units}) OVER ({group})",
+        mean_units=f"try_divide(sum(ties * {units}) OVER ({group}), sum(ties) OVER ({group}))",
     )
-    squares = f"sum(ties * pow({units} - total_units / n, 2))"
+    squares = f"sum(ties * pow({units} - mean_units, 2))"
     return aggregate(
         counts,
         keys,
         count="sum(ties)",
-        mean=from_units("max(total_units / n)", places),
+        mean=from_units("max(mean_units)", places),
         std=from_units(f"sqrt(try_divide({squares}, sum(ties) - 1))", places),
         min="min(value)",
         max="max(value)",

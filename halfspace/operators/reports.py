@@ -55,7 +55,7 @@ def match_comparison(player_matches: DataFrame, round_number: int, team_patterns
         goals="sum(goals_total)",
         shots="sum(shots_total)",
         **{name: f"sum({name})" for name in counts},
-        **{name: exact_round(exact_sum(column, MEASURE_PLACES), MEASURE_PLACES, 2) for name, column in sums.items()},
+        **{name: exact_sum(column, MEASURE_PLACES, 2) for name, column in sums.items()},
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace import schemas
-from halfspace.frames import project, union_all
+from halfspace.frames import conform, derive, project, union_all
 from halfspace.operators.calendar import accepted_matches, current_calendar, upsert_calendar
 from halfspace.operators.fields import open_columns, with_leaves, with_open_columns
 from halfspace.operators.ledger import (
@@ -26,7 +26,8 @@ from halfspace.sources.export import Export
 from halfspace.sources.scratch import materialize
 from halfspace.sources.table import Table
 
-BRONZE_TABLES = ("calendar", "lineups", "events", "shots", "ledger")
+RAW_TABLES = ("calendar", "lineups", "events", "shots")
+BRONZE_TABLES = (*RAW_TABLES, "ledger")
 LEDGER_KEY = ("kind", "match_id", "player_id")
 
 _ROWS = {EVENTS.kind: event_rows, SHOTS.kind: shot_rows}
@@ -135,15 +136,9 @@ class Ingest:
 
         loaded = project(table.read_batches([self.batch_id]), *keys, state="'loaded'").distinct()
         outcomes = loaded.union(project(settled.where("state != 'loaded'"), *keys, "state"))
-        changes = union_all(
-            [
-                entries.limit(0),
-                project(repaired, *keys, state="'loaded'"),
-                outcomes.withColumn("batch_id", F.lit(self.batch_id)),
-            ]
-        )
-        changes = changes.withColumn("kind", F.lit(feed.kind))
-        ledger.upsert(project(changes, *schemas.LEDGER.names), LEDGER_KEY, f"{self.batch_id}/{feed.kind}")
+        changes = union_all([derive(repaired, state="'loaded'"), outcomes.withColumn("batch_id", F.lit(self.batch_id))])
+        changes = conform(derive(changes, kind=f"'{feed.kind}'"), schemas.LEDGER)
+        ledger.upsert(changes, LEDGER_KEY, f"{self.batch_id}/{feed.kind}")
 
 
 def run_bronze(responses: DataFrame, folder: str, batch_id: str | None = None, all_fields: bool = False) -> str:

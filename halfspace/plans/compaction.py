@@ -1,11 +1,34 @@
-"""Turn a store that keeps one small file per request into a table of few, large files."""
+"""Turn a store that keeps one small file per request into tables of few, large files."""
 
 from pyspark.sql import DataFrame
 
-from halfspace.sources.drifting import scan_union_by_name
+from halfspace import schemas
+from halfspace.frames import conform, project
+from halfspace.operators.fields import with_declared_names
+from halfspace.operators.ledger import ledger_from_files
+from halfspace.operators.responses import EVENTS, SHOTS
+from halfspace.plans.bronze import LEDGER_KEY
+from halfspace.plans.lake import Bronze
+from halfspace.sources.drifting import list_markers, scan_union_by_name
 from halfspace.sources.table import Table
 
 
 def compact_files(folder: str, table: Table) -> DataFrame:
     """Replace ``table`` by all rows of the files in ``folder``, which is only read, and return it as written."""
     return table.replace(scan_union_by_name(table.spark, folder).hint("rebalance"))
+
+
+def import_file_store(store: str, bronze: Bronze) -> None:
+    """Fill the events, the shots and the ledger of a new lake from the folders ``events`` and ``shots`` of ``store``.
+
+    The files may use the feed's own field names, nested or dotted. Markers become 'empty' entries in the ledger; the
+    first ingestion adds the 'loaded' ones from the imported rows.
+    """
+    spark = bronze.ledger.spark
+    if bronze.ledger.exists():
+        raise FileExistsError(f"{bronze.folder} is in use already; import into a new lake")
+    for feed, table, schema in ((EVENTS, bronze.events, schemas.EVENTS), (SHOTS, bronze.shots, schemas.SHOTS)):
+        rows = with_declared_names(scan_union_by_name(spark, f"{store}/{feed.kind}"), feed)
+        table.replace(conform(rows, schema).hint("rebalance"))
+    markers = conform(list_markers(spark, store), schemas.STORED_FILES)
+    bronze.ledger.replace(project(ledger_from_files(markers), *LEDGER_KEY, "state"))

@@ -6,14 +6,16 @@ from halfspace.frames import aggregate, project, union_all
 from halfspace.functions.numeric import exact_sum
 from halfspace.operators import actions, matches, percentiles, seasons
 from halfspace.operators.measures import MEASURE_PLACES
+from halfspace.plans.bronze import RAW_TABLES
 from halfspace.plans.gold import run_gold
-from halfspace.queries.silver import refined_lake
-from halfspace.queries.tables import Tables, scratch_lake
+from halfspace.plans.silver import run_silver
+from halfspace.queries.tables import Tables, lake_from_export, scratch_lake
 
 
 def gold_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and then the four core gold tables, and give each one's size and control totals per season."""
-    lake = refined_lake(spark, folder)
+    lake = lake_from_export(spark, folder, RAW_TABLES)
+    run_silver(spark, lake.bronze.folder, lake.silver.folder)
     gold = run_gold(spark, lake.silver.folder, lake.gold.folder)
     rows = union_all(
         project(getattr(gold, name).read(), "season_id", "passes_total", "xt_total", table_name=f"'{name}'")

@@ -8,26 +8,15 @@ from halfspace.operators.percentiles import SCOUTING_METRICS
 from halfspace.operators.responses import EVENTS, SHOTS, SOURCE
 from halfspace.operators.seasons import PLAYER_LABELS
 from halfspace.plans.all_layers import run_all_layers
-from halfspace.plans.bronze import (
-    BRONZE_TABLES,
-    LEDGER_KEY,
-    Ingest,
-    adopt_export,
-    append_unstored,
-    fingerprint,
-    run_bronze,
-)
+from halfspace.plans.bronze import BRONZE_TABLES, LEDGER_KEY, Ingest, append_unstored, fingerprint, run_bronze
 from halfspace.plans.lake import Lake
 from halfspace.plans.refresh import rebuild_player_match, refresh_player_match
-from halfspace.queries.tables import scratch_lake
-from halfspace.sources.export import Export
+from halfspace.queries.tables import Tables, lake_from_export
 
 
 def _start(spark: SparkSession, folder: str, *tables: str) -> tuple[Lake, DataFrame]:
     """A new lake with the export's tables, all by default, and the responses that await ingestion."""
-    export, lake = Export(spark, str(folder)), scratch_lake(spark)
-    adopt_export(export, lake.bronze, tables or BRONZE_TABLES)
-    return lake, export.read("api_responses")
+    return lake_from_export(spark, folder, tables or BRONZE_TABLES), Tables(spark, folder).responses
 
 
 def _up_to_lineups(spark: SparkSession, folder: str, *further_tables: str) -> Ingest:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfspace.operators import audits, profiling
 from halfspace.operators.lineups import with_teams
 from halfspace.operators.matches import player_match
+from halfspace.plans.silver import run_quarantine
 from halfspace.queries.tables import Tables, scratch_lake
 
 
@@ -73,7 +74,7 @@ def audit_player_match(spark: SparkSession, folder: str, team: str | None = None
 def audit_action_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the actions with missing or impossible locations to a quarantine table, and sum up the findings."""
     tables = Tables(spark, folder)
-    scratch_lake(spark).silver.quarantine.replace(audits.badly_located(tables.raw("events")))
+    run_quarantine(tables.raw("events"), scratch_lake(spark).silver)
     return audits.audit_locations(tables.valued_events, tables.calendar)
 
 

@@ -8,24 +8,15 @@ from halfspace.functions.pitch import THREAT_PLACES
 from halfspace.operators.actions import ACTION_COLUMNS, COORDINATES, METRES, THREAT, ZONES, refine_actions
 from halfspace.operators.lineups import APPEARANCE
 from halfspace.operators.profiling import ACTION_KIND
-from halfspace.plans.bronze import adopt_export
-from halfspace.plans.lake import Lake
+from halfspace.plans.bronze import RAW_TABLES
 from halfspace.plans.silver import run_silver
-from halfspace.queries.tables import Tables, scratch_lake
-from halfspace.sources.export import Export
-
-
-def refined_lake(spark: SparkSession, export_folder: str) -> Lake:
-    """A new lake whose silver layer has been built from an export's tables."""
-    lake = scratch_lake(spark)
-    adopt_export(Export(spark, str(export_folder)), lake.bronze, ("calendar", "lineups", "events", "shots"))
-    run_silver(spark, lake.bronze.folder, lake.silver.folder)
-    return lake
+from halfspace.queries.tables import Tables, lake_from_export, scratch_lake
 
 
 def silver_refine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the three silver tables and give each one's size and a control total."""
-    silver = refined_lake(spark, folder).silver
+    lake = lake_from_export(spark, folder, RAW_TABLES)
+    silver = run_silver(spark, lake.bronze.folder, lake.silver.folder)
     controls = {
         "lineups": "double(coalesce(sum(minutes_played), 0))",
         "shots": f"double(coalesce(sum({as_decimal('xg')}), 0))",

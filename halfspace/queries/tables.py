@@ -1,6 +1,6 @@
 """The tables that queries start from: read from a lake where it has them, derived on the fly otherwise."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from halfspace.operators.percentiles import eligible_players, scouting_percentil
 from halfspace.operators.profiles import finishing_profiles, player_identity, xt_profiles
 from halfspace.operators.seasons import player_season
 from halfspace.operators.shots import clean_shots
+from halfspace.plans.bronze import BRONZE_TABLES, adopt_export
 from halfspace.plans.lake import Lake
 from halfspace.sources.export import Export
 from halfspace.sources.files import Location
@@ -28,6 +29,13 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, work_folder(spark, "lake"))
 
 
+def lake_from_export(spark: SparkSession, folder: str, tables: Collection[str] = BRONZE_TABLES) -> Lake:
+    """A new lake in the shared work folder whose bronze ``tables`` start as those of an export."""
+    lake = scratch_lake(spark)
+    adopt_export(Export(spark, str(folder)), lake.bronze, tables)
+    return lake
+
+
 class Tables:
     """Lazy access to every layer's tables for one export folder or lake."""
 

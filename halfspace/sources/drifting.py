@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from halfspace.functions.shipping import runs_on_executors
+from halfspace.sources.files import Location
 
 _ROWS_PER_BATCH = 50_000
 
@@ -64,6 +65,17 @@ def _common_schema(schemas: Iterable[pa.Schema]) -> pa.Schema:
     return pa.schema((fields[0].name, _common_type(field.type for field in fields)) for fields in variants.values())
 
 
+def list_markers(spark: SparkSession, store: str) -> DataFrame:
+    """The ``*.empty`` files in the folders of ``store`` as ``file_path``, such as 'shots/match_7.empty'.
+
+    The DataFrame readers give no row for a file of zero bytes; this older reader does.
+    """
+    pattern = f"{store}/*/*.empty"
+    markers = spark.sparkContext.wholeTextFiles(pattern) if Location(spark, pattern).has_matches() else []
+    files = spark.createDataFrame(markers, "path string, content string")
+    return files.selectExpr("substring_index(path, '/', -2) AS file_path")
+
+
 def scan_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the ``*.parquet`` files under ``folder``; other files, such as markers, are ignored.
 

@@ -30,6 +30,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def has_matches(self) -> bool:
+        """Whether this path, read as a glob pattern, matches anything."""
+        return bool(self._file_system.globStatus(self._path))
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -22,7 +22,8 @@ def _session_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder. Only a local session may do without the setting."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark))
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
