@@ -18,6 +18,7 @@ from halfspace.frames import aggregate, project
 from halfspace.functions.numeric import exact_sum
 from halfspace.functions.shipping import runs_on_executors
 from halfspace.operators.measures import MEASURE_PLACES
+from halfspace.operators.skew import splittable
 from halfspace.operators.teams import TEAM_SEASON, of_team
 from halfspace.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ def _solve_in_tasks(pairings: DataFrame, tolerance: float) -> DataFrame:
 
 def _against(pairings: DataFrame, ratings: DataFrame, their_rating: str, xg: str, name: str) -> DataFrame:
     """Half a sweep: every team's rating ``name``, given one rating of its opponents."""
-    opponents = project(ratings, "season_id", opponent_name="team_name", theirs=their_rating).hint("rebalance")
+    opponents = splittable(project(ratings, "season_id", opponent_name="team_name", theirs=their_rating))
     return aggregate(
         pairings.join(opponents, ["season_id", "opponent_name"]),
         TEAM_SEASON,
@@ -65,7 +66,7 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
         attacks = materialize(_against(pairings, ratings, "defence", "xg_for", "attack"))
         defences = _against(pairings, attacks, "attack", "xg_against", "updated")
         swept = materialize(ratings.drop("attack").join(attacks, TEAM_SEASON).join(defences, TEAM_SEASON))
-        balances = aggregate(swept, ["season_id"], balance="sqrt(sum(attack) / sum(updated))").hint("rebalance")
+        balances = splittable(aggregate(swept, ["season_id"], balance="sqrt(sum(attack) / sum(updated))"))
         ratings = project(
             swept.join(balances, "season_id"),
             *TEAM_SEASON,
@@ -93,7 +94,7 @@ def rate_teams(
             **{name: exact_sum(f"greatest({name}, 0D)", MEASURE_PLACES) for name in ("xg_for", "xg_against")},
         )
     )
-    huge = pairings.groupBy("season_id").count().where(f"count > {int(max_pairings_per_task)}").hint("rebalance")
+    huge = splittable(pairings.groupBy("season_id").count().where(f"count > {int(max_pairings_per_task)}"))
     if huge.isEmpty():
         return _solve_in_tasks(pairings, tolerance)
     ordinary = _solve_in_tasks(pairings.join(huge, "season_id", "left_anti"), tolerance)

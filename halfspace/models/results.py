@@ -6,6 +6,7 @@ from halfspace.frames import aggregate, derive, project
 from halfspace.functions.numeric import from_units, to_units
 from halfspace.models.classifier import clamped, fit_classifier, held_out
 from halfspace.operators.measures import MEASURE_PLACES
+from halfspace.operators.skew import splittable
 from halfspace.operators.teams import TEAM_SEASON, of_team
 from halfspace.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def predict_results(team_matches: DataFrame) -> DataFrame:
     """Every match of two named teams with the gap in their mean xG difference so far and the learned chances."""
     columns = (*TEAM_SEASON, "round", "match_id", "team_side", "opponent_name", "match_result", "xg_diff")
     sides = materialize(project(of_team(team_matches), *columns))
-    histories = _histories(sides).hint("rebalance")
+    histories = splittable(_histories(sides))
     home = histories.withColumnRenamed("history", "home")
     away = histories.withColumnsRenamed({"team_name": "opponent_name", "history": "away"})
     matches = derive(

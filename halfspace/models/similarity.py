@@ -17,6 +17,7 @@ from halfspace.functions.shipping import runs_on_executors
 from halfspace.operators.ordering import top_per_group
 from halfspace.operators.percentiles import GLOBAL_COHORT, SCOUTING_METRICS, SEASON_COHORT
 from halfspace.operators.seasons import PLAYER_POSITION
+from halfspace.operators.skew import splittable
 from halfspace.sources.scratch import materialize
 
 PROFILE = tuple(name for name in SCOUTING_METRICS if name != "pct_sav_quality")
@@ -110,7 +111,7 @@ def _cells_within(probes: DataFrame, levels: Sequence[DataFrame], reach: str) ->
 def _search(probes: DataFrame, members: DataFrame, k: int, cell_rows: int) -> DataFrame:
     """Compare probes with the members of their cell. A cell with many probes is shared out over several tasks."""
     probes = materialize(probes)
-    loads = aggregate(probes, ["cell"], shares=f"ceil(count(*) / {cell_rows})").hint("rebalance")
+    loads = splittable(aggregate(probes, ["cell"], shares=f"ceil(count(*) / {cell_rows})"))
     tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(rows: DataFrame, share: str) -> GroupedData:

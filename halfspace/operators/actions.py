@@ -1,13 +1,15 @@
-"""Actions: geometry, expected threat and context. Every function returns exactly one row per input row."""
+"""Actions: geometry, expected threat and context. No step drops or repeats an action."""
 
 from pyspark.sql import DataFrame
 
 from halfspace import schemas
-from halfspace.frames import derive, project, quoted
+from halfspace.frames import aggregate, derive, project, quoted
 from halfspace.functions import threat
 from halfspace.functions.numeric import rounded
 from halfspace.functions.pitch import STANDARD_PITCH, Pitch
 from halfspace.operators.lineups import APPEARANCE
+from halfspace.operators.skew import HotKeys, join_unique
+from halfspace.sources.scratch import materialize
 
 COORDINATES = ("player_coordinates_x", "player_coordinates_y", "pass_end_coordinates_x", "pass_end_coordinates_y")
 MATCH_CONTEXT = ("season_id", "round", "home_team", "away_team")
@@ -57,13 +59,9 @@ def adjusted_actions(adjusted_events: DataFrame) -> DataFrame:
     return project(adjusted_events, *schemas.EVENTS.names, "xt_signed_delta", "xt_adjusted")
 
 
-def join_appearances(events: DataFrame, appearances: DataFrame, how: str = "left") -> DataFrame:
-    """Join actions to a table with one row per match and player, in a way that lets Spark split a hot pair.
-
-    Spark splits a join's oversized partitions only if it has shuffled both sides for that join. The hint keeps it
-    from reusing the partitioning that ``appearances`` arrives with.
-    """
-    return events.join(appearances.hint("rebalance"), APPEARANCE, how)
+def count_actions(events: DataFrame) -> DataFrame:
+    """The number of ``actions`` of each player in each match."""
+    return aggregate(events, APPEARANCE, actions="count(*)")
 
 
 def with_context(events: DataFrame, lineups: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -71,13 +69,13 @@ def with_context(events: DataFrame, lineups: DataFrame, calendar: DataFrame) ->
 
     Both are first gathered per match and player, so that the actions, by far the largest table, are joined once.
     """
+    appearances = materialize(count_actions(events))
     context = (
-        project(events, *APPEARANCE)
-        .distinct()
-        .join(project(lineups, *APPEARANCE, *PLAYER_CONTEXT), APPEARANCE, "left")
+        appearances.drop("actions")
         .join(project(calendar, "match_id", *MATCH_CONTEXT), "match_id", "left")
+        .join(project(lineups, *APPEARANCE, *PLAYER_CONTEXT), APPEARANCE, "left")
     )
-    return join_appearances(events, context)
+    return join_unique(events, context, APPEARANCE, "left", HotKeys.among(appearances, APPEARANCE, "actions"))
 
 
 def refine_actions(

@@ -6,7 +6,7 @@ from halfspace.frames import aggregate, derive, project, union_all
 from halfspace.functions.football import IS_ATTEMPT, IS_GOAL, IS_MOVE, IS_OWN_GOAL, match_result
 from halfspace.functions.numeric import exact_sum
 from halfspace.functions.pitch import THREAT_PLACES
-from halfspace.operators.actions import COORDINATES
+from halfspace.operators.actions import COORDINATES, count_actions
 from halfspace.operators.calendar import with_season
 from halfspace.operators.lineups import APPEARANCE
 from halfspace.operators.teams import TEAM_SEASON, of_team
@@ -92,7 +92,7 @@ def audit_coverage(
     """What is stored for every match known to any table. Orphans have no lineup row and so reach no gold table."""
     sources = [
         aggregate(raw_lineups, APPEARANCE, lineup_rows="count(*)"),
-        aggregate(events, APPEARANCE, actions="count(*)"),
+        count_actions(events),
         aggregate(raw_shots, APPEARANCE, shots=f"count_if({IS_ATTEMPT})"),
         project(lineups, *APPEARANCE, "team_side", has_played="minutes_played > 0"),
     ]

@@ -1,6 +1,7 @@
 """Players across all seasons. The feed's stand-in for unidentified players has a career as long as the data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfspace.frames import aggregate, derive, project
 from halfspace.functions.football import IS_PASS
@@ -9,8 +10,9 @@ from halfspace.functions.pitch import THREAT_PLACES
 from halfspace.operators.lineups import APPEARANCE
 from halfspace.operators.measures import MEASURE_PLACES
 from halfspace.operators.ordering import SortedGroups
-from halfspace.operators.quantiles import describe
+from halfspace.operators.skew import HotKeys
 from halfspace.operators.teams import of_team
+from halfspace.sources.scratch import materialize
 
 
 def club_spells(player_matches: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -36,6 +38,13 @@ def club_spells(player_matches: DataFrame, calendar: DataFrame) -> DataFrame:
     return derive(spells, xt_p90=per_90("xt_total"))
 
 
+def _counted_per_value(metres: DataFrame) -> DataFrame:
+    """Metres have three places, so this leaves a player at most one row per millimetre of each measure."""
+    measures = ("x", "y", "length")
+    by_value = metres.groupingSets([["player_id", name] for name in measures], "player_id", *measures)
+    return by_value.agg(F.sum("times").alias("times"))
+
+
 def career_profiles(valued_events: DataFrame) -> DataFrame:
     """Each player's volume and threat over all their actions, their median place on the pitch and pass lengths."""
     per_match = aggregate(
@@ -46,16 +55,18 @@ def career_profiles(valued_events: DataFrame) -> DataFrame:
         xt_turnover_risk=exact_sum("xt_turnover_risk", THREAT_PLACES),
     )
     threat = {name: exact_sum(name, THREAT_PLACES) for name in ("xt_total", "xt_turnover_risk")}
-    volume = aggregate(per_match, ["player_id"], actions="sum(actions)", matches="count(*)", **threat)
+    volume = materialize(aggregate(per_match, ["player_id"], actions="sum(actions)", matches="count(*)", **threat))
 
-    measured = f"stack(3, 'x', x_origen_m, 'y', y_origen_m, 'pass', if({IS_PASS}, distance_m, NULL))"
-    metres = valued_events.selectExpr("player_id", f"{measured} AS (measure, value)")
-    spread = aggregate(
-        describe(metres, ["player_id", "measure"], 3, {"median": 0.5, "long": 0.9}),
+    pass_length = f"if({IS_PASS}, distance_m, NULL)"
+    metres = project(valued_events, "player_id", x="x_origen_m", y="y_origen_m", length=pass_length, times="1L")
+    if hot := HotKeys.among(volume, ["player_id"], "actions"):
+        metres = hot.without(metres).unionByName(_counted_per_value(hot.only(metres)))
+    quantiles = aggregate(
+        metres,
         ["player_id"],
-        median_x_m="max(median) FILTER (WHERE measure = 'x')",
-        median_y_m="max(median) FILTER (WHERE measure = 'y')",
-        median_pass_m="max(median) FILTER (WHERE measure = 'pass')",
-        long_pass_m="max(long) FILTER (WHERE measure = 'pass')",
+        median_x_m="percentile(x, 0.5, times)",
+        median_y_m="percentile(y, 0.5, times)",
+        lengths="percentile(length, array(0.5, 0.9), times)",
     )
-    return volume.join(spread, "player_id", "left")
+    profiles = derive(volume.join(quantiles, "player_id"), median_pass_m="lengths[0]", long_pass_m="lengths[1]")
+    return profiles.drop("lengths")

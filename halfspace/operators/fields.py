@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from halfspace.frames import aggregate, project, quoted, union_all
-from halfspace.functions.json_leaves import json_leaves
-from halfspace.operators.responses import FEEDS, SHOTS, SOURCE, Feed, distinct_documents, items
+from halfspace.functions.json_leaves import field_counts, item_leaves
+from halfspace.operators.responses import FEEDS, SHOTS, SOURCE, Feed, distinct_documents
 
 # Parts of field names that mark presentation details of the feed rather than match data.
 NOISE = ("fieldTranslations", "slug", "userCount")
@@ -44,21 +44,20 @@ def with_declared_names(rows: DataFrame, feed: Feed) -> DataFrame:
     return drop_columns_matching(flatten_structs(rows)).withColumnsRenamed({at: to for to, at in feed.fields.items()})
 
 
-def with_leaves(listed: DataFrame) -> DataFrame:
-    """Add the array ``leaves`` of each variant ``item``."""
-    return listed.withColumn("leaves", json_leaves(F.to_json("item")))
-
-
-def _without_noise(leaves: DataFrame) -> DataFrame:
-    return leaves.where(" AND ".join(f"NOT contains(field_path, '{part}')" for part in NOISE))
+def with_undeclared_leaves(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``leaves``: per list and item, the fields that are neither declared nor noise."""
+    return documents.withColumn("leaves", item_leaves("body", feed.lists, set(feed.fields.values()), NOISE))
 
 
 def flatten_fields(responses: DataFrame, feed: Feed = SHOTS) -> DataFrame:
     """One row per leaf of every item of a feed, known or not, without the noise fields."""
-    listed = with_leaves(items(distinct_documents(responses, feed), feed, "variant"))
+    documents = distinct_documents(responses, feed).withColumn("lists", item_leaves("body", feed.lists, (), NOISE))
+    lists = documents.selectExpr("response_id", "explode_outer(lists) AS (list_name, items)")
+    listed = lists.selectExpr("response_id", "list_name", "posexplode(items) AS (item_no, leaves)")
     return project(
-        _without_noise(project(listed, *SOURCE, "inline_outer(leaves)")),
+        listed.selectExpr("*", "inline(leaves)"),
         *SOURCE,
+        "list_name",
         "field_path",
         "value_type",
         text_value="if(value_type IN ('string', 'boolean'), text, NULL)",
@@ -70,12 +69,12 @@ def flatten_fields(responses: DataFrame, feed: Feed = SHOTS) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Which fields the items of each kind really have: with which type, how often, and since and until when."""
-    listed = union_all(items(distinct_documents(responses, feed), feed, "variant") for feed in FEEDS)
-    leaves = project(with_leaves(listed), "kind", "response_id", "fetched_at", "inline_outer(leaves)")
-    field = ["kind", "field_path", "value_type"]
+    documents = union_all(
+        distinct_documents(responses, feed).withColumn("fields", field_counts("body", feed.lists)) for feed in FEEDS
+    )
     return aggregate(
-        aggregate(leaves.where("field_path IS NOT NULL"), [*field, "response_id", "fetched_at"], elements="count(*)"),
-        field,
+        project(documents, "kind", "fetched_at", "inline_outer(fields)").where("field_path IS NOT NULL"),
+        ["kind", "field_path", "value_type"],
         elements="sum(elements)",
         responses="count(*)",
         first_seen="min(fetched_at)",
@@ -92,14 +91,13 @@ def _column_name(field_path: str, value_type: str, taken: Collection[str]) -> st
 
 
 def open_columns(leafed: DataFrame, feed: Feed, stored: StructType) -> list[StructField]:
-    """A column for every undeclared field in ``leaves``, noise aside.
+    """A column for every field that :func:`with_undeclared_leaves` has found.
 
     Each column records its field and value type as metadata, and a stored column keeps its name. A field that
     changes type gets a second column, so no stored value ever needs converting. Lists are kept as JSON text.
     """
-    leaves = _without_noise(project(leafed, "inline_outer(leaves)")).where("value_type != 'null'")
-    undeclared = leaves.where(~F.col("field_path").isin(list(feed.fields.values())))
-    found = project(undeclared, "field_path", "value_type").distinct().limit(MAX_OPEN_FIELDS + 1).collect()
+    leaves = project(leafed, "inline(flatten(flatten(map_values(leaves))))").where("value_type != 'null'")
+    found = project(leaves, "field_path", "value_type").distinct().limit(MAX_OPEN_FIELDS + 1).collect()
     if len(found) > MAX_OPEN_FIELDS:
         raise ValueError(f"the {feed.kind} feed has over {MAX_OPEN_FIELDS} fields; use flatten_fields instead")
 
@@ -120,6 +118,6 @@ def _leaf_value(column: StructField) -> Column:
     return F.get(matching, 0).text.cast(column.dataType).alias(column.name, metadata=column.metadata)
 
 
-def with_open_columns(leafed: DataFrame, columns: Sequence[StructField]) -> DataFrame:
-    """Replace ``leaves`` by the given :func:`open_columns`."""
-    return leafed.select(*(name for name in leafed.columns if name != "leaves"), *map(_leaf_value, columns))
+def with_open_columns(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
+    """Replace each row's own array of ``leaves`` by the given :func:`open_columns`."""
+    return rows.select(*(name for name in rows.columns if name != "leaves"), *map(_leaf_value, columns))

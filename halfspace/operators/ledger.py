@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.frames import aggregate, project
+from halfspace.frames import aggregate, derive, project
 from halfspace.functions.football import HAS_ENDED
 from halfspace.operators.responses import EVENTS, SHOTS, Feed
 
@@ -14,12 +14,12 @@ _SHOTS_FILE = r"shots/match_[0-9]+(_shots\.parquet|\.empty)"
 
 def ledger_from_files(stored_files: DataFrame) -> DataFrame:
     """Recover the finished requests from file names. Other names, and ids beyond 64 bits, are skipped."""
-    requests = project(
+    stem = "substring_index(file_path, '.', 1)"
+    requests = derive(
         stored_files.where(F.col("file_path").rlike(rf"\A({_EVENTS_FILE}|{_SHOTS_FILE})\z")),
-        "*",
         kind="substring_index(file_path, '/', 1)",
-        match_id="try_cast(regexp_extract(file_path, 'match_([0-9]+)') AS BIGINT)",
-        player_id="try_cast(nullif(regexp_extract(file_path, 'player_([0-9]+)'), '') AS BIGINT)",
+        match_id=f"try_cast(substring_index(substring_index({stem}, '_', 2), '_', -1) AS BIGINT)",
+        player_id=f"if(contains(file_path, 'player'), try_cast(substring_index({stem}, '_', -1) AS BIGINT), NULL)",
     )
     return aggregate(
         requests.where(f"({EVENTS.is_request}) OR ({SHOTS.is_request})"),

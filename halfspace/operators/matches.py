@@ -7,7 +7,7 @@ from halfspace.functions.football import IS_CARRY, IS_PASS, match_result
 from halfspace.functions.numeric import percentage, rounded
 from halfspace.functions.threat import ADJUSTED_PLACES
 from halfspace.operators.lineups import APPEARANCE, LINEUP_COLUMNS
-from halfspace.operators.measures import ACTION_MEASURES, MEASURE_PLACES, SHOT_MEASURES, TEAM_TOTALS, threat_sum
+from halfspace.operators.measures import ACTION_MEASURES, MEASURE_PLACES, MEASURES, SHOT_MEASURES, threat_sum
 
 TEAM_MATCH_COLUMNS = """
     season_id round match_id team_name team_side opponent_name goals_for goals_against match_result
@@ -69,8 +69,8 @@ def adjusted_player_match(lineups: DataFrame, adjusted_events: DataFrame) -> Dat
 
 def team_totals(player_matches: DataFrame) -> DataFrame:
     """The 25 measures summed for each side of each match."""
-    sides = ["season_id", "match_id", "team_name", "team_side"]
-    return aggregate(player_matches, sides, round="max(round)", **TEAM_TOTALS)
+    totals = {measure.in_team: measure.total(measure.name) for measure in MEASURES}
+    return aggregate(player_matches, ["season_id", "match_id", "team_name", "team_side"], round="max(round)", **totals)
 
 
 def _of_opponent(column: str) -> str:

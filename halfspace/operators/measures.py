@@ -15,18 +15,17 @@ SHOT_ADDED_VALUE = f"if({fb.IS_UNBLOCKED}, {as_decimal('xgot')} - {as_decimal('x
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over a player's actions or shots in one match, and its other names in coarser tables."""
+    """An aggregate over a player's actions or shots in one match, and its names in the coarser tables."""
 
     name: str
     formula: str
     is_count: bool
-    in_season: str | None = None
-    in_team: str | None = None
+    in_season: str
+    in_team: str
 
-    @property
-    def total(self) -> str:
-        """Aggregate: the exact sum of this measure over player-match rows."""
-        return f"sum({self.name})" if self.is_count else exact_sum(self.name, MEASURE_PLACES)
+    def total(self, column: str) -> str:
+        """Aggregate: the exact sum of a column that holds this measure."""
+        return f"sum({column})" if self.is_count else exact_sum(column, MEASURE_PLACES)
 
 
 def threat_sum(value: str, condition: str = "true", places: int = THREAT_PLACES) -> str:
@@ -35,15 +34,17 @@ def threat_sum(value: str, condition: str = "true", places: int = THREAT_PLACES)
 
 
 def _count(name: str, *conditions: str, rolled_up: str | None = None, in_team: str | None = None) -> Measure:
-    return Measure(name, f"count_if({' AND '.join(conditions) or 'true'})", True, rolled_up, in_team or rolled_up)
+    formula = f"count_if({' AND '.join(conditions)})" if conditions else "count(*)"
+    return Measure(name, formula, is_count=True, in_season=rolled_up or name, in_team=in_team or rolled_up or name)
 
 
 def _threat(name: str, value: str, condition: str = "true", in_season: str | None = None) -> Measure:
-    return Measure(name, threat_sum(value, condition), False, in_season=in_season)
+    return Measure(name, threat_sum(value, condition), is_count=False, in_season=in_season or name, in_team=name)
 
 
 def _chances(name: str, value: str, in_team: str | None = None) -> Measure:
-    return Measure(name, f"double(round(coalesce(sum({value}), 0), {MEASURE_PLACES}))", False, in_team=in_team)
+    formula = f"double(round(coalesce(sum({value}), 0), {MEASURE_PLACES}))"
+    return Measure(name, formula, is_count=False, in_season=name, in_team=in_team or name)
 
 
 ACTION_MEASURES = (
@@ -78,6 +79,3 @@ SHOT_MEASURES = (
 )
 
 MEASURES = (*ACTION_MEASURES, *SHOT_MEASURES)
-
-SEASON_TOTALS = {measure.in_season or measure.name: measure.total for measure in MEASURES}
-TEAM_TOTALS = {measure.in_team or measure.name: measure.total for measure in MEASURES}

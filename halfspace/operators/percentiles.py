@@ -14,6 +14,7 @@ from halfspace.frames import aggregate, derive, join_null_safe, project
 from halfspace.functions.football import ALL_POSITIONS, GOALKEEPER
 from halfspace.functions.numeric import rounded
 from halfspace.operators.seasons import PLAYER_LABELS, PLAYER_POSITION
+from halfspace.operators.skew import splittable
 from halfspace.sources.scratch import materialize
 
 MIN_SCOUTING_MINUTES = 180
@@ -50,6 +51,10 @@ SCOUTING_METRICS = {
 }
 CLUB_METRICS = {name: metric for name, metric in SCOUTING_METRICS.items() if name != "pct_decision_making"}
 
+# The sketch of a cohort: its number of cut points, one less than a power of two, and their accuracy in rank.
+_CUT_POINTS = 127
+_SKETCH_ACCURACY = 2000
+
 _PERCENTILE = rounded("coalesce(try_divide(below, ranked - 1), 0D) * 100", 1)
 
 
@@ -89,33 +94,29 @@ def with_percentiles(rows: DataFrame, cohort: Sequence[str], metrics: Mapping[st
     return players.join(percentiles, "_row", "left").drop("_row")
 
 
-def _cuts_below(cuts: str, value: str, stride: int) -> str:
-    """How many of ``stride ** 2`` sorted cut points lie below a value: whole strides first, then single steps."""
-    strides = f"array_size(filter(sequence(1, {stride}), n -> {cuts}[n * {stride} - 1] < {value}))"
-    steps = f"array_size(filter(slice({cuts}, passed + 1, {stride}), cut -> cut < {value}))"
-    return f"transform(array({strides} * {stride}), passed -> passed + {steps})[0]"
+def _cuts_below(cuts: str, value: str) -> str:
+    """How many of the sorted cut points lie below a value, by binary search."""
+    steps = tuple(2**n for n in reversed(range(_CUT_POINTS.bit_length())))
+    return f"aggregate(array{steps}, 0, (passed, step) -> passed + if({cuts}[passed + step - 1] < {value}, step, 0))"
 
 
 def with_approximate_percentiles(rows: DataFrame, cohort: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     """Like :func:`with_percentiles`, to within 1.5 points, without unpivoting the rows.
 
-    Each cohort is reduced to 144 cut points per metric by a mergeable sketch, and a row's rank is read off from the
+    Each cohort is reduced to 127 cut points per metric by a mergeable sketch, and a row's rank is read off from the
     number of cut points below its value.
     """
-    stride, accuracy = 12, 2000
-    count = stride**2
-    shares = ", ".join(f"{(n + 0.5) / count}D" for n in range(count))
+    shares = tuple((n + 0.5) / _CUT_POINTS for n in range(_CUT_POINTS))
     players = materialize(derive(rows, **{name: metric.sort_key for name, metric in metrics.items()}))
-    cuts = {f"_cuts_{name}": f"percentile_approx({name}, array({shares}), {accuracy})" for name in metrics}
+    cuts = {f"_cuts_{name}": f"percentile_approx({name}, array{shares}, {_SKETCH_ACCURACY})" for name in metrics}
     sizes = {f"_size_{name}": f"count({name})" for name in metrics}
     sketches = aggregate(players, cohort, cohort_size="count(*)", **cuts, **sizes)
 
     def estimate(name: str) -> str:
-        below = f"rint({_cuts_below(f'_cuts_{name}', name, stride)} * _size_{name} / {count})"
+        below = f"rint({_cuts_below(f'_cuts_{name}', name)} * _size_{name} / {_CUT_POINTS})"
         return f"if({name} IS NULL, NULL, rint(least({below} / greatest(_size_{name} - 1, 1), 1) * 1000) / 10)"
 
-    # The hint gives the sketches a shuffle of their own, so that Spark can split a large cohort's side of the join.
-    joined = join_null_safe(players, sketches.hint("rebalance"), cohort, "left")
+    joined = join_null_safe(players, splittable(sketches), cohort, "left")
     return derive(joined, **{name: estimate(name) for name in metrics}).drop(*cuts, *sizes)
 
 

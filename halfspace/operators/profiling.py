@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfspace.frames import aggregate, derive, project, union_all
+from halfspace.functions.numeric import from_units, to_units
 from halfspace.functions.threat import ADJUSTED_PLACES
 from halfspace.operators.calendar import with_season
 from halfspace.operators.lineups import APPEARANCE
-from halfspace.operators.quantiles import describe
 from halfspace.operators.sampling import sample_rows
 
 ACTION_KIND = ["event_category", "event_action_type"]
@@ -40,11 +40,29 @@ def outcome_counts(events: DataFrame, types: Collection[str] = ("tackle", "dribb
 
 
 def xt_distribution(adjusted_events: DataFrame) -> DataFrame:
-    """Count, mean, spread and exact quartiles of the second model's values for each kind of action."""
-    values = project(adjusted_events.where("event_action_type IS NOT NULL"), *ACTION_KIND, value="xt_adjusted")
-    described = describe(values, ACTION_KIND, ADJUSTED_PLACES, {"q25": 0.25, "median": 0.5, "q75": 0.75})
-    statistics = {f"xt_{name}": name for name in ("mean", "std", "min", "q25", "median", "q75", "max")}
-    return project(described, *ACTION_KIND, actions="count", **statistics)
+    """Count, mean, sample spread and exact quartiles of the second model's values for each kind of action.
+
+    The actions are first counted per value. The grid and the weights allow only some thousands of different values.
+    """
+    typed = adjusted_events.where("event_action_type IS NOT NULL")
+    kind, units = f"OVER (PARTITION BY {', '.join(ACTION_KIND)})", to_units("xt_adjusted", ADJUSTED_PLACES)
+    counts = derive(
+        aggregate(typed, [*ACTION_KIND, "xt_adjusted"], times="count(*)"),
+        mean_units=f"sum(times * {units}) {kind} / sum(times) {kind}",
+    )
+    variance = f"try_divide(sum(times * pow({units} - mean_units, 2)), sum(times) - 1)"
+    return aggregate(
+        counts,
+        ACTION_KIND,
+        actions="sum(times)",
+        xt_mean=from_units("max(mean_units)", ADJUSTED_PLACES),
+        xt_std=from_units(f"sqrt({variance})", ADJUSTED_PLACES),
+        xt_min="min(xt_adjusted)",
+        xt_q25="percentile(xt_adjusted, 0.25, times)",
+        xt_median="percentile(xt_adjusted, 0.5, times)",
+        xt_q75="percentile(xt_adjusted, 0.75, times)",
+        xt_max="max(xt_adjusted)",
+    )
 
 
 def approximate_xt_quantiles(adjusted_events: DataFrame, calendar: DataFrame, accuracy: int = 400) -> DataFrame:

@@ -132,17 +132,17 @@ def _evaluated_once(formula: str) -> str:
 
 
 def with_documents(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``document``, a variant whose element ``$[0]`` is the parsed body.
+    """Add ``document``, a variant whose element ``$[0]`` is the parsed body.
 
-    ``document`` is null unless the status is 200 and the whole body is one JSON object. Spark's parsers stop after
-    the first value and accept anything behind it. So the body is parsed inside a list, followed by its own hash,
-    and counts only if that hash comes out as the second element.
+    ``document`` and ``body`` are null unless the status is 200 and the whole body is one JSON object. Spark's parsers
+    stop after the first value and accept anything behind it. So the body is parsed inside a list, followed by its own
+    hash, and counts only if that hash comes out as the second element.
     """
     opens_object = r"startswith(trim(LEADING ' \t\r\n' FROM body), '{')"
     sealed = f"if(status_code = 200 AND {opens_object}, concat('[', body, ',', xxhash64(body), ']'), NULL)"
     parsed = project(responses, "*", document=_evaluated_once(f"try_parse_json({sealed})"))
     is_whole = "try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)"
-    return derive(parsed, document=f"if({is_whole}, document, NULL)").drop("body")
+    return derive(parsed, **{name: f"if({is_whole}, {name}, NULL)" for name in ("document", "body")})
 
 
 def with_states(responses: DataFrame) -> DataFrame:
@@ -178,10 +178,18 @@ def settling_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return top_per_group(answers, feed.request_keys, order, 1).drop("place")
 
 
-def items(documents: DataFrame, feed: Feed, item_type: str | None = None) -> DataFrame:
-    """One row per listed ``item``, with the ``list_name`` of its list and its place ``item_no`` there, from 0."""
-    lists = documents.selectExpr("*", f"explode({feed.item_lists(item_type)}) AS (list_name, items)")
-    return lists.selectExpr("*", "posexplode(items) AS (item_no, item)").drop("document", "items")
+def items(documents: DataFrame, feed: Feed, alongside: str | None = None) -> DataFrame:
+    """One row per listed ``item``, with the ``list_name`` of its list and its place ``item_no`` there, from 0.
+
+    ``alongside`` names a column that maps list names to one value per item; it becomes that item's value.
+    """
+    lists = documents.selectExpr("*", f"explode({feed.item_lists()}) AS (list_name, item)").drop("document", "body")
+    if alongside is None:
+        return lists.selectExpr("* EXCEPT (item)", "posexplode(item) AS (item_no, item)")
+    pairs = derive(lists, **{alongside: f"{alongside}[list_name]"}).selectExpr(
+        f"* EXCEPT (item, {alongside})", f"posexplode(arrays_zip(item, {alongside})) AS (item_no, pair)"
+    )
+    return pairs.selectExpr("* EXCEPT (pair)", "pair.*")
 
 
 def _with_fields(listed: DataFrame, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from halfspace.frames import aggregate, derive, project
 from halfspace.functions.football import ALL_POSITIONS
 from halfspace.functions.numeric import per_90, percentage, rounded
-from halfspace.operators.measures import SEASON_TOTALS
+from halfspace.operators.measures import MEASURES
 
 PLAYER_SEASON = ["season_id", "player_id"]
 PLAYER_POSITION = [*PLAYER_SEASON, "position"]
@@ -19,10 +19,14 @@ _PARTICIPATION = {
     "matches_played": "count(*)",
     "matches_started": "count_if(is_starter)",
     "sub_appearances": "count_if(NOT is_starter AND minutes_played > 0)",
-    "avg_minutes_per_match": rounded("avg(minutes_played)", 1),
+    "matches_timed": "count(minutes_played)",
 }
 
+# Round and match id as one number. Unlike a struct, Spark can take its maximum without sorting the rows.
+_MATCH_ORDER = f"round * {2**64}BD + match_id"
+
 _TOTAL_COLUMNS = """
+    total_minutes matches_played matches_started sub_appearances avg_minutes_per_match
     xt_total xt_passes xt_carries xt_turnover_risk_total prog_passes_total prog_carries_total
     passes_total passes_completed crosses_total crosses_completed key_passes_total assists_total
     dribbles_total dribbles_completed recoveries_total interceptions_total tackles_total tackles_won_total
@@ -52,20 +56,34 @@ RATES = {
 CLUB_RATES = {**RATES, "xgot_p90": ("xgot_total", 4), "sav_p90": ("sav_total", 4)}
 
 
-def latest(column: str) -> str:
-    """Aggregate: the non-null value at the highest round and then the highest match id."""
-    return f"max(if({column} IS NULL, NULL, struct(round, match_id, {column}))).{column}"
+def latest(column: str, order: str = "round, match_id") -> str:
+    """Aggregate: the last non-null value in ``order``."""
+    return f"max(if({column} IS NULL, NULL, struct({order}, {column}))).{column}"
+
+
+def _club_sums(player_matches: DataFrame) -> DataFrame:
+    totals = {measure.in_season: measure.total(measure.name) for measure in MEASURES}
+    return aggregate(player_matches, PLAYER_LABELS, last_match=f"max({_MATCH_ORDER})", **_PARTICIPATION, **totals)
+
+
+def _as_totals(sums: DataFrame) -> DataFrame:
+    averaged = derive(sums, avg_minutes_per_match=rounded("try_divide(total_minutes, matches_timed)", 1))
+    return project(averaged, *PLAYER_LABELS, *_TOTAL_COLUMNS)
 
 
 def season_totals(player_matches: DataFrame) -> DataFrame:
     """A player's season per position, and once more over all positions as position 'TOTAL'.
 
-    Each match is counted under both labels, so one aggregation gives both grains. Name and team are the latest.
+    Both grains are added up from the few sums per club, so the matches are shuffled once. Name and team are the latest.
     """
-    labelled = derive(player_matches, position=f"explode(array_distinct(array(position, '{ALL_POSITIONS}')))")
-    names = {name: latest(name) for name in ("player_name", "team_name")}
-    totals = aggregate(labelled, PLAYER_POSITION, **names, **_PARTICIPATION, **SEASON_TOTALS)
-    return project(totals, *PLAYER_LABELS, *_PARTICIPATION, *_TOTAL_COLUMNS)
+    sums = aggregate(
+        derive(_club_sums(player_matches), position=f"explode(array_distinct(array(position, '{ALL_POSITIONS}')))"),
+        PLAYER_POSITION,
+        **{name: latest(name, "last_match") for name in ("player_name", "team_name")},
+        **{name: f"sum({name})" for name in _PARTICIPATION},
+        **{measure.in_season: measure.total(measure.in_season) for measure in MEASURES},
+    )
+    return _as_totals(sums)
 
 
 def with_ratios(totals: DataFrame) -> DataFrame:
@@ -94,5 +112,4 @@ def player_season(player_matches: DataFrame) -> DataFrame:
 
 def club_season(player_matches: DataFrame) -> DataFrame:
     """A player's season per club, position and spelling of their name, so that a transfer shows as two rows."""
-    totals = aggregate(player_matches, PLAYER_LABELS, **_PARTICIPATION, **SEASON_TOTALS)
-    return with_rates(with_ratios(project(totals, *PLAYER_LABELS, *_PARTICIPATION, *_TOTAL_COLUMNS)), CLUB_RATES)
+    return with_rates(with_ratios(_as_totals(_club_sums(player_matches))), CLUB_RATES)

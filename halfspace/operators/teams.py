@@ -7,10 +7,11 @@ from halfspace.frames import aggregate, derive, project
 from halfspace.functions.football import league_points
 from halfspace.functions.numeric import exact_round, exact_sum, from_units, rounded, to_units
 from halfspace.functions.pitch import THREAT_PLACES
-from halfspace.operators.actions import join_appearances
+from halfspace.operators.actions import count_actions
 from halfspace.operators.lineups import APPEARANCE
 from halfspace.operators.measures import MEASURE_PLACES
 from halfspace.operators.ordering import SortedGroups, number_rows
+from halfspace.operators.skew import HotKeys, join_unique
 
 TEAM_SEASON = ["season_id", "team_name"]
 
@@ -90,7 +91,8 @@ def rolling_form(team_matches: DataFrame, span: int = 5) -> DataFrame:
 def zone_threat_map(valued_events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Per team and cell of origin: its actions, the threat they created and risked, and the cell's share of it."""
     located = valued_events.where("xt_zona_x_origen IS NOT NULL AND xt_zona_y_origen IS NOT NULL")
-    actions = join_appearances(located, project(of_team(lineups), *APPEARANCE, *TEAM_SEASON), "inner")
+    hot = HotKeys.among(count_actions(valued_events), APPEARANCE, "actions")
+    actions = join_unique(located, project(of_team(lineups), *APPEARANCE, *TEAM_SEASON), APPEARANCE, "inner", hot)
     cells = aggregate(
         derive(actions, zone_x="xt_zona_x_origen", zone_y="xt_zona_y_origen"),
         [*TEAM_SEASON, "zone_x", "zone_y"],

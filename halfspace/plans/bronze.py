@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfspace import schemas
 from halfspace.frames import conform, derive, project, union_all
 from halfspace.operators.calendar import accepted_matches, current_calendar, upsert_calendar
-from halfspace.operators.fields import open_columns, with_leaves, with_open_columns
+from halfspace.operators.fields import open_columns, with_open_columns, with_undeclared_leaves
 from halfspace.operators.ledger import (
     ledger_from_files,
     pending_lineups,
@@ -64,9 +64,9 @@ def last_finished_batch(bronze: Bronze) -> str:
 def append_responses(table: Table, settled: DataFrame, feed: Feed, batch_id: str, all_fields: bool = False) -> None:
     """Append the items of settling events or shots responses: the declared fields, or all that the feed sent."""
     if all_fields:
-        listed = materialize(with_leaves(items(settled, feed, "variant")))
-        typed = listed.withColumn("item", F.try_variant_get("item", "$", feed.item_type))
-        rows = with_open_columns(_ROWS[feed.kind](typed, "leaves"), open_columns(listed, feed, table.read().schema))
+        leafed = materialize(with_undeclared_leaves(settled, feed).drop("body"))
+        declared = _ROWS[feed.kind](items(leafed, feed, alongside="leaves"), "leaves")
+        rows = with_open_columns(declared, open_columns(leafed, feed, table.read().schema))
     else:
         rows = _ROWS[feed.kind](items(settled, feed))
     table.append(rows, batch_id)
@@ -130,7 +130,8 @@ class Ingest:
         unrecorded = project(table.read_since(recorded, without=self.batch_id), *keys).distinct()
         repaired = materialize(unrecorded.join(entries.where("state = 'loaded'"), keys, "left_anti"))
         due = _PENDING[feed.kind](self.bronze.lineups.read(), entries).join(repaired, keys, "left_anti")
-        settled = materialize(settling_responses(self.responses, feed).join(due, keys, "left_semi"))
+        settled = settling_responses(self.responses, feed).join(due, keys, "left_semi")
+        settled = materialize(settled if self.all_fields else settled.drop("body"))
 
         append_responses(table, settled, feed, self.batch_id, self.all_fields)
 

@@ -33,7 +33,7 @@ def parse_shot_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_shot_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every fetched shot as a row of its own, without the noise fields."""
-    return fields.flatten_fields(Tables(spark, folder).responses)
+    return fields.flatten_fields(Tables(spark, folder).responses).drop("list_name")
 
 
 def feed_field_census(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from halfspace.cli import QUERIES
+from halfspace.operators import skew
 from halfspace.queries.statements import has_statement, statement
 from tests.comparing import assert_same_rows, run_sql
 
@@ -16,3 +17,9 @@ def test_query_equals_its_sql(spark, export, name):
 @pytest.mark.parametrize("name", ["player_club_spells", "team_rolling_form", "squad_report", "club_percentiles"])
 def test_result_holds_when_groups_span_many_partitions(spark, export, name):
     assert_same_rows(QUERIES[name](spark, export), run_sql(statement(name), export))
+
+
+@pytest.mark.parametrize("name", ["silver_actions", "team_zone_threat_map", "player_career_profile"])
+def test_result_holds_when_many_keys_count_as_hot(spark, export, name, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 30)
+    assert_same_rows(QUERIES[name](spark, export), run_sql(statement(name), export))

@@ -43,7 +43,7 @@ def test_global_percentiles_are_within_one_and_a_half_points(spark, export):
 @pytest.mark.usefixtures("many_partitions")
 def test_percentile_estimates_hold_for_cohorts_of_any_size(spark):
     random = np.random.default_rng(2)
-    sizes = (1, 2, 3, 50, 143, 144, 145, 200, 300, 60_000)
+    sizes = (1, 2, 3, 50, 126, 127, 128, 200, 300, 60_000)
     rows = [(size, None if value > 2 else round(value, 3)) for size in sizes for value in random.normal(size=size)]
     players = frame(spark, "size int, rate double", rows).repartition(4)
     ranked = with_approximate_percentiles(players, ["size"], {"estimate": Metric("rate")}).toArrow().to_pandas()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import derive
 from halfspace.operators.ordering import SortedGroups, greatest_per_key
-from halfspace.operators.quantiles import describe
+from halfspace.operators.profiling import xt_distribution
 from halfspace.operators.sampling import sample_rows
 from tests.comparing import assert_same_rows
 from tests.rows import frame, values
@@ -38,15 +38,15 @@ def test_the_greatest_row_is_kept_whole(spark):
 
 def test_described_values_equal_numpy(spark):
     groups = {"many": np.random.default_rng(1).integers(-50, 50, 501) / 1000, "equal": [0.1] * 3, "two": [0.1, 0.2]}
-    rows = [(name, float(value)) for name, group in groups.items() for value in group]
-    rows = frame(spark, "name string, value double", [*rows, ("two", None), ("one", 0.5), ("none", None)])
-    described = {row.name: tuple(row)[1:] for row in describe(rows, ["name"], 3, {"low": 0.25, "high": 0.9}).collect()}
+    rows = [("passes", name, float(value)) for name, group in {**groups, "one": [0.5], None: [1]}.items() for value in group]
+    actions = frame(spark, "event_category string, event_action_type string, xt_adjusted double", rows)
+    described = {row.event_action_type: row[2:] for row in xt_distribution(actions).collect()}
     for name, x in groups.items():
-        expected = (len(x), np.mean(x), np.std(x, ddof=1), min(x), max(x), *np.quantile(x, [0.25, 0.9]))
+        expected = (len(x), np.mean(x), np.std(x, ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1]))
         assert described[name] == pytest.approx(expected)
     assert described["equal"][2] == 0
-    assert described["one"] == (1, 0.5, None, 0.5, 0.5, 0.5, 0.5)
-    assert described["none"] == (0, *[None] * 6)
+    assert described["one"] == (1, 0.5, None, *[0.5] * 5)
+    assert None not in described
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed):

@@ -6,10 +6,12 @@ import pytest
 
 from halfspace import schemas
 from halfspace.cli import QUERIES
-from halfspace.frames import conform, project
+from halfspace.frames import aggregate, conform, derive, project
+from halfspace.operators import skew
 from halfspace.operators.actions import with_context
 from halfspace.operators.calendar import current_calendar, with_season
 from halfspace.operators.lineups import clean_lineups
+from tests.rows import values
 
 
 def plan(rows):
@@ -49,15 +51,28 @@ def test_top_lists_are_cut_before_the_shuffle(spark, export):
     assert re.search("WindowGroupLimit.*Partial", plan(QUERIES["top_defensive_games"](spark, export)))
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_joins_of_actions_split_a_hot_match_and_player(spark, configure):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+@pytest.fixture
+def one_hot_pair(spark, many_partitions):
+    """100,000 actions in eight partitions, three quarters by one player in one match; the lineups; the calendar."""
     hot = "if(id % 4 = 0, id % 100, 7)"
     events = project(spark.range(100_000, numPartitions=8), match_id=hot, player_id=hot, noise="xxhash64(id)")
-    ids = project(spark.range(100), match_id="id", player_id="id")
+    ids = project(spark.range(100), match_id="id", player_id="id", season_id="1")
     calendar = current_calendar(conform(ids, schemas.CALENDAR))
-    lineups = clean_lineups(conform(ids, schemas.LINEUPS), calendar)
-    for joined in (with_season(events, calendar), with_context(events, lineups, calendar)):
-        assert joined.toArrow().num_rows == 100_000
-        assert "skew=true" in plan(joined)
+    return events, clean_lineups(conform(ids, schemas.LINEUPS), calendar), calendar
+
+
+def test_spark_can_split_a_hot_match_in_a_join_to_the_calendar(one_hot_pair, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    events, _, calendar = one_hot_pair
+    joined = with_season(events, calendar)
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan(joined)
+
+
+def test_the_actions_of_a_hot_pair_get_their_context_where_they_are(one_hot_pair, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 10_000)
+    tasks = derive(with_context(*one_hot_pair), task="spark_partition_id()")
+    sizes = values(aggregate(tasks, ["task"], size="count(season_id)"), "size")
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 12_500

@@ -64,11 +64,11 @@ def test_fields_are_flattened_to_any_depth_without_noise(spark):
     deep = 1.5
     for _ in range(40):
         deep = {"d": deep}
-    item = {**deep, "tags": [1, [2]], "by": None, "ok": False, "clip": {"slug": "x", "videoSlug": "é"}, "empty": {}}
+    item = {**deep, "tags": [1, [2]], "by": None, "ok": False, "clip": {"slug": "x", "videoSlug": "é\ud800"}, "empty": {}}
     leaves = flatten_fields(frame(spark, schemas.RESPONSES, [response(1, "shots", {"shotmap": [item, {}]})]))
     assert values(leaves, "field_path", "value_type", "text_value", "number_value", "list_size", "list_json") == [
         ("by", "null", None, None, None, None),
-        ("clip.videoSlug", "string", "é", None, None, None),
+        ("clip.videoSlug", "string", "é?", None, None, None),
         (".".join("d" * 40), "number", None, 1.5, None, None),
         ("ok", "boolean", "false", None, None, None),
         ("tags", "list", None, None, 2, "[1,[2]]"),
