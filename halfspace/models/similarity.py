@@ -17,7 +17,7 @@ from halfspace.functions.shipping import runs_on_executors
 from halfspace.operators.ordering import top_per_group
 from halfspace.operators.percentiles import GLOBAL_COHORT, SCOUTING_METRICS, SEASON_COHORT
 from halfspace.operators.seasons import PLAYER_POSITION
-from halfspace.operators.skew import splittable
+from halfspace.operators.skew import splittable, spread
 from halfspace.sources.scratch import materialize
 
 PROFILE = tuple(name for name in SCOUTING_METRICS if name != "pct_sav_quality")
@@ -112,12 +112,10 @@ def _search(probes: DataFrame, members: DataFrame, k: int, cell_rows: int) -> Da
     """Compare probes with the members of their cell. A cell with many probes is shared out over several tasks."""
     probes = materialize(probes)
     loads = splittable(aggregate(probes, ["cell"], shares=f"ceil(count(*) / {cell_rows})"))
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(rows: DataFrame, share: str) -> GroupedData:
         shared = project(rows.join(loads, "cell"), **{name: name for name in rows.columns}, share=share)
-        # A fixed number of partitions: the blocks are small in bytes but long to compute, so none may be merged.
-        return shared.repartition(tasks, "cell", "share").groupBy("cell", "share")
+        return spread(shared, "cell", "share").groupBy("cell", "share")
 
     asking = blocks(probes, "pmod(xxhash64(season_id, player_id), shares)")
     answering = blocks(members, "explode(sequence(0L, shares - 1))")

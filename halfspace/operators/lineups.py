@@ -1,11 +1,12 @@
 """Lineups: which fetched ones to store, and their clean form."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfspace import schemas
 from halfspace.frames import derive, project
-from halfspace.operators.ordering import greatest_per_key, top_per_group
-from halfspace.operators.responses import LINEUPS, LISTED_PLAYERS, items, lineup_rows, with_documents
+from halfspace.operators.ordering import first_per_group
+from halfspace.operators.responses import EARLIEST_FIRST, LINEUPS, LISTED_PLAYERS, items, lineup_rows, with_documents
 
 APPEARANCE = ["match_id", "player_id"]
 
@@ -28,7 +29,7 @@ _ROW_PRECEDENCE = ("round", "minutes_played", "team_side", "position", "player_n
 def new_lineups(responses: DataFrame, due_matches: DataFrame) -> DataFrame:
     """The players in each due match's earliest response that names any. The round is that of ``due_matches``."""
     documents = with_documents(responses.where(LINEUPS.is_request)).where(f"array_size({LISTED_PLAYERS}) > 0")
-    earliest = top_per_group(documents, ["match_id"], ["fetched_at", "response_id"], 1)
+    earliest = first_per_group(documents, ["match_id"], EARLIEST_FIRST)
     due = earliest.drop("round").join(project(due_matches, "match_id", "round"), "match_id")
     return project(lineup_rows(items(due, LINEUPS), "round"), *schemas.LINEUPS.names, "response_id")
 
@@ -49,4 +50,5 @@ def clean_lineups(raw_lineups: DataFrame, calendar: DataFrame) -> DataFrame:
 
     Repeats are removed last, which leaves the rows partitioned for the joins to each player's totals.
     """
-    return greatest_per_key(with_teams(raw_lineups, calendar), APPEARANCE, _ROW_PRECEDENCE)
+    order = [F.desc_nulls_last(name) for name in _ROW_PRECEDENCE]
+    return first_per_group(with_teams(raw_lineups, calendar), APPEARANCE, order)

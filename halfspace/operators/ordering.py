@@ -14,7 +14,10 @@ Order = Sequence[Column | str]
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key: the greatest by the ``precedence`` columns in turn, with null lowest."""
+    """Keep one whole row per key: the greatest by the ``precedence`` columns in turn, with null lowest.
+
+    Unlike :func:`first_per_group` this is an aggregate, so it also works on a stream.
+    """
     others = [name for name in rows.columns if name not in (*keys, *precedence)]
     best = aggregate(rows, keys, _best=f"max(struct({', '.join([*precedence, *others])}))")
     return best.selectExpr(*(name if name in keys else f"_best.{name}" for name in rows.columns))
@@ -29,6 +32,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, na
     return rows.withColumn(name, place).where(f"{name} <= {int(k)}")
 
 
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
 @dataclass(frozen=True)
 class SortedGroups:
     """Window calculations that do not need a whole group in one task.

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from halfspace import schemas
 from halfspace.frames import derive, project
-from halfspace.operators.ordering import top_per_group
+from halfspace.operators.ordering import first_per_group
 
 # Where a parsed row came from: the response, and the place in its list.
 SOURCE = ("response_id", "item_no")
 
+EARLIEST_FIRST = ("fetched_at", "response_id")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -174,8 +176,7 @@ def distinct_documents(responses: DataFrame, feed: Feed) -> DataFrame:
 def settling_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """One response per request: its earliest that is 'loaded' or 'empty', or else a 'retry'."""
     answers = with_states(responses.where(feed.is_request))
-    order = [F.expr("state = 'retry'"), "fetched_at", "response_id"]
-    return top_per_group(answers, feed.request_keys, order, 1).drop("place")
+    return first_per_group(answers, feed.request_keys, [F.expr("state = 'retry'"), *EARLIEST_FIRST])
 
 
 def items(documents: DataFrame, feed: Feed, alongside: str | None = None) -> DataFrame:

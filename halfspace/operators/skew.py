@@ -35,12 +35,17 @@ class HotKeys:
         return rows.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions, by ``keys`` or in turn, for rows that take more work than their bytes suggest."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def join_unique(rows: DataFrame, details: DataFrame, keys: list[str], how: str, hot: HotKeys | None) -> DataFrame:
-    """An inner or left join to one row per key, in which the rows of hot keys are not shuffled at all."""
+    """An inner or left join to one row per key. The rows of hot keys are spread out and their details broadcast."""
     if hot is None:
         return rows.join(details, keys, how)
-    in_place = hot.only(rows).join(F.broadcast(hot.only(details)), keys, how)
-    return hot.without(rows).join(details, keys, how).unionByName(in_place)
+    hot_rows = spread(hot.only(rows)).join(F.broadcast(hot.only(details)), keys, how)
+    return hot.without(rows).join(details, keys, how).unionByName(hot_rows)
 
 
 def splittable(details: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from halfspace.frames import aggregate, project
-from halfspace.operators.ordering import top_per_group
-from halfspace.operators.responses import LISTED_PLAYERS, with_states
+from halfspace.operators.ordering import first_per_group
+from halfspace.operators.responses import EARLIEST_FIRST, LISTED_PLAYERS, with_states
 from halfspace.sources.scratch import materialize
 from halfspace.sources.table import Table
 from halfspace.streaming.runner import LiveTable
@@ -78,8 +78,7 @@ def stream_match_readiness(responses: DataFrame, live: LiveTable) -> StreamingQu
 
     def merge(batch: DataFrame) -> None:
         known = requests.read().join(project(batch, "match_id").distinct(), "match_id", "left_semi")
-        earliest = top_per_group(known.unionByName(_settlements(batch)), _REQUEST, ["fetched_at", "response_id"], 1)
-        settlements = materialize(earliest.drop("place"))
+        settlements = materialize(first_per_group(known.unionByName(_settlements(batch)), _REQUEST, EARLIEST_FIRST))
         requests.upsert(settlements, ["match_id"])
         live.table.upsert(_readiness(settlements), ["match_id"])
 

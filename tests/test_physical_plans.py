@@ -70,7 +70,7 @@ def test_spark_can_split_a_hot_match_in_a_join_to_the_calendar(one_hot_pair, con
     assert "skew=true" in plan(joined)
 
 
-def test_the_actions_of_a_hot_pair_get_their_context_where_they_are(one_hot_pair, monkeypatch):
+def test_the_actions_of_a_hot_pair_get_their_context_in_many_tasks(one_hot_pair, monkeypatch):
     monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 10_000)
     tasks = derive(with_context(*one_hot_pair), task="spark_partition_id()")
     sizes = values(aggregate(tasks, ["task"], size="count(season_id)"), "size")
