@@ -47,8 +47,8 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill a new lake's events, shots and ledger from a store with one file per request."""
-    import_file_store(args.store, Lake(spark, args.lake).bronze)
+    """Start a lake from one season's store with a file per request."""
+    import_file_store(args.store, Lake(spark, args.lake).bronze, args.season_id)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_adopt, "export", "lake")
-    command(_import_files, "store", "lake")
+    command(_import_files, "store", "lake").add_argument("--season-id", type=int, required=True)
     for handler in (_ingest, _run):
         ingesting = command(handler, "responses", "lake")
         ingesting.add_argument("--all-fields", action="store_true", help="also store the feed's undeclared fields")

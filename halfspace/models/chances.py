@@ -91,4 +91,5 @@ def pass_completion(events: DataFrame, pitch: Pitch = STANDARD_PITCH) -> DataFra
     texts = ["event_action_type", "is_long_ball"]
     cell = ["length / 5", "gain / 10", "target / 10", "aside / 17"]
     scored = _with_learned_chance(passes, "completed", numbers, texts, cell)
-    return project(scored, *APPEARANCE, *texts, *COORDINATES, "distance_m", "completed", "held_out", p_complete="chance")
+    shown = (*texts, *COORDINATES, "distance_m", "completed", "held_out")
+    return project(scored, *APPEARANCE, *shown, p_complete="chance")

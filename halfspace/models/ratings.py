@@ -10,6 +10,8 @@ the right balance between all attacks and all defences. At the solution their su
 them to be so.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,22 +27,30 @@ from halfspace.sources.scratch import materialize
 # A season with more different pairings than this is too large for one task and is solved by joins instead.
 MAX_PAIRINGS_PER_TASK = 500_000
 
+_MAX_SWEEPS = 2_000_000
 _RATINGS_SCHEMA = "season_id bigint, team_name string, matches bigint, attack double, defence double"
 
 
+def _sweeps() -> Iterator[int]:
+    yield from range(_MAX_SWEEPS)
+    raise ArithmeticError(f"the ratings have not settled in {_MAX_SWEEPS} sweeps; allow a larger tolerance")
+
+
 @runs_on_executors
 def _solve_season(pairings: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     names = pd.Index(sorted(set(pairings["team_name"])))
     team, opponent = names.get_indexer(pairings["team_name"]), names.get_indexer(pairings["opponent_name"])
     meetings = pairings["meetings"].to_numpy()
     scored, conceded = (1 + np.bincount(team, pairings[name]) for name in ("xg_for", "xg_against"))
-    defence, change = np.ones(len(names)), np.inf
-    while change > tolerance:
+    defence = np.ones(len(names))
+    for _ in _sweeps():
         attack = scored / (1 + np.bincount(team, meetings * defence[opponent]))
         updated = conceded / (1 + np.bincount(team, meetings * attack[opponent]))
         balance = np.sqrt(attack.sum() / updated.sum())
         change = np.abs(updated * balance / defence - 1).max()
         attack, defence = attack / balance, updated * balance
+        if change <= tolerance:
+            break
     matches = np.bincount(team, meetings).astype(np.int64)
     ratings = pd.DataFrame({"team_name": names, "matches": matches, "attack": attack, "defence": defence})
     return ratings.assign(season_id=pairings["season_id"].iloc[0])
@@ -62,7 +72,7 @@ def _against(pairings: DataFrame, ratings: DataFrame, their_rating: str, xg: str
 
 def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
     ratings = aggregate(pairings, TEAM_SEASON, matches="sum(meetings)", defence="1D")
-    while True:
+    for _ in _sweeps():
         attacks = materialize(_against(pairings, ratings, "defence", "xg_for", "attack"))
         defences = _against(pairings, attacks, "attack", "xg_against", "updated")
         swept = materialize(ratings.drop("attack").join(attacks, TEAM_SEASON).join(defences, TEAM_SEASON))
@@ -76,11 +86,12 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
             change="abs(updated * balance / defence - 1)",
         )
         if ratings.where(f"change > {tolerance}").isEmpty():
-            return ratings.drop("change")
+            break
+    return ratings.drop("change")
 
 
 def rate_teams(
-    team_matches: DataFrame, tolerance: float = 1e-13, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK
+    team_matches: DataFrame, tolerance: float = 1e-12, max_pairings_per_task: int = MAX_PAIRINGS_PER_TASK
 ) -> DataFrame:
     """``attack`` and ``defence`` of every team in each season, from its matches against named opponents.
 
@@ -97,5 +108,5 @@ def rate_teams(
     huge = splittable(pairings.groupBy("season_id").count().where(f"count > {int(max_pairings_per_task)}"))
     if huge.isEmpty():
         return _solve_in_tasks(pairings, tolerance)
-    ordinary = _solve_in_tasks(pairings.join(huge, "season_id", "left_anti"), tolerance)
-    return ordinary.unionByName(_solve_by_joins(materialize(pairings.join(huge, "season_id", "left_semi")), tolerance))
+    ordinary = _solve_in_tasks(pairings.join(huge, "season_id", "anti"), tolerance)
+    return ordinary.unionByName(_solve_by_joins(materialize(pairings.join(huge, "season_id", "semi")), tolerance))

@@ -16,9 +16,8 @@ _EVEN_MATCHES = 4
 
 def _histories(team_matches: DataFrame) -> DataFrame:
     """Per team and round: the struct ``history`` of its matches and their summed xG difference in lower rounds."""
-    rounds = aggregate(
-        team_matches, [*TEAM_SEASON, "round"], played="count(xg_diff)", units=f"sum({to_units('xg_diff', MEASURE_PLACES)})"
-    )
+    units = to_units("xg_diff", MEASURE_PLACES)
+    rounds = aggregate(team_matches, [*TEAM_SEASON, "round"], played="count(xg_diff)", units=f"sum({units})")
     before = "OVER (PARTITION BY season_id, team_name ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     total = from_units(f"coalesce(sum(units) {before}, 0D)", MEASURE_PLACES)
     history = f"struct(coalesce(sum(played) {before}, 0) AS played, {total} AS total)"

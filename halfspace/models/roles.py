@@ -24,7 +24,7 @@ STYLE_RATES = (
 def cluster_roles(scouted: DataFrame, roles: int = 6, seed: int = 0) -> DataFrame:
     """Each row's ``role_id`` and its ``distance`` to the mean of that role. Listed positions play no part."""
     players = materialize(project(scouted, *PLAYER_POSITION, *STYLE_RATES))
-    count, *moments = players.selectExpr("count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in STYLE_RATES)).first()
+    count, *moments = project(players, "count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in STYLE_RATES)).first()
     if not count:
         return derive(players, role_id="0", distance="0D")
 

@@ -51,7 +51,8 @@ def value_events(events: DataFrame, pitch: Pitch = STANDARD_PITCH) -> DataFrame:
 
 def with_adjusted_value(valued_events: DataFrame, weights: threat.ActionWeights = threat.STANDARD_WEIGHTS) -> DataFrame:
     """Add the unclipped change in threat (``xt_signed_delta``) and the second model's value (``xt_adjusted``)."""
-    return derive(derive(valued_events, xt_signed_delta=threat.SIGNED_DELTA), xt_adjusted=threat.adjusted_value(weights))
+    signed = derive(valued_events, xt_signed_delta=threat.SIGNED_DELTA)
+    return derive(signed, xt_adjusted=threat.adjusted_value(weights))
 
 
 def adjusted_actions(adjusted_events: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ def ledger_from_files(stored_files: DataFrame) -> DataFrame:
 def unfinished(requests: DataFrame, ledger: DataFrame, feed: Feed) -> DataFrame:
     """The rows of ``requests`` that the ledger calls neither 'loaded' nor 'empty'."""
     finished = ledger.where(f"kind = '{feed.kind}' AND state IN ('loaded', 'empty')")
-    return requests.join(finished, list(feed.request_keys), "left_anti")
+    return requests.join(finished, list(feed.request_keys), "anti")
 
 
 def pending_lineups(calendar: DataFrame, raw_lineups: DataFrame) -> DataFrame:
     """Ended matches without any stored lineup row."""
     ended = project(calendar.where(HAS_ENDED), "match_id", "season_id", "round")
-    return ended.join(project(raw_lineups, "match_id").distinct(), "match_id", "left_anti")
+    return ended.join(project(raw_lineups, "match_id").distinct(), "match_id", "anti")
 
 
 def pending_player_events(raw_lineups: DataFrame, ledger: DataFrame) -> DataFrame:

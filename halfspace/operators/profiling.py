@@ -29,7 +29,8 @@ def action_catalog(events: DataFrame) -> DataFrame:
     return derive(
         kinds,
         category_place="dense_rank() OVER (ORDER BY category_actions DESC, event_category)",
-        type_place="row_number() OVER (PARTITION BY event_category ORDER BY actions DESC, event_action_type NULLS LAST)",
+        type_place="""row_number() OVER (
+            PARTITION BY event_category ORDER BY actions DESC, event_action_type NULLS LAST)""",
     )
 
 

@@ -48,29 +48,26 @@ def picked_teams(player_matches: DataFrame, round_number: int, team_patterns: Co
 def match_comparison(player_matches: DataFrame, round_number: int, team_patterns: Collection[str]) -> DataFrame:
     """The :func:`picked_teams` side by side."""
     counts = ("passes_completed", "progressive_passes", "recoveries", "interceptions", "tackles_won")
-    sums = {"xg": "xg_total", "xgot": "xgot_total", "xt": "xt_total", "xt_passes": "xt_passes", "xt_carries": "xt_carries"}
+    sums = ("xg_total", "xgot_total", "xt_total", "xt_passes", "xt_carries")
     return aggregate(
         picked_teams(player_matches, round_number, team_patterns),
         [*TEAM_SEASON, "team_side"],
         goals="sum(goals_total)",
         shots="sum(shots_total)",
         **{name: f"sum({name})" for name in counts},
-        **{name: exact_sum(column, MEASURE_PLACES, 2) for name, column in sums.items()},
+        **{name.removesuffix("_total"): exact_sum(name, MEASURE_PLACES, 2) for name in sums},
     )
 
 
 def multi_position_players(season_totals: DataFrame, team: str | None = None) -> DataFrame:
     """Names with more than two season rows in a team, which is two positions besides 'TOTAL', and those positions."""
     name = [*TEAM_SEASON, "player_name"]
-    positions = derive(
-        aggregate(of_team(season_totals, team), [*name, "position"], records="count(*)"),
-        listed="if(position IS NULL, NULL, struct(position, position || repeat(', ' || position, records - 1) AS text))",
-    )
+    repeated = "struct(position, position || repeat(', ' || position, records - 1) AS text)"
     players = aggregate(
-        positions,
+        aggregate(of_team(season_totals, team), [*name, "position"], records="count(*)"),
         name,
         total_records="sum(records)",
-        positions_logged="array_join(sort_array(collect_list(listed)).text, ', ')",
+        positions_logged=f"array_join(sort_array(collect_list({repeated})).text, ', ')",
     )
     return players.where("total_records > 2")
 

@@ -33,10 +33,10 @@ class Feed:
 
     def item_lists(self, item_type: str | None = None) -> str:
         """Formula: the lists in ``document`` by name. Without declared ``lists``, every top-level list is one."""
-        list_type = f"array<{item_type or self.item_type}>"
+        array = f"array<{item_type or self.item_type}>"
         if self.lists is None:
-            return f"try_variant_get(document, '$[0]', 'map<string, {list_type}>')"
-        entries = (f"'{name}', try_variant_get(document, '$[0].{at}', '{list_type}')" for name, at in self.lists.items())
+            return f"try_variant_get(document, '$[0]', 'map<string, {array}>')"
+        entries = (f"'{name}', try_variant_get(document, '$[0].{at}', '{array}')" for name, at in self.lists.items())
         return f"map({', '.join(entries)})"
 
     @property

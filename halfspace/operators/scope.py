@@ -1,0 +1,23 @@
+"""Narrow large stored tables to the few matches that an increment concerns, without shuffling them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfspace.frames import project
+from halfspace.sources.scratch import materialize
+
+# About 30 MB as a hash table.
+MAX_BROADCAST_MATCHES = 1_000_000
+
+
+class MatchScope:
+    """The matches that occur in ``rows``."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.matches = materialize(project(rows, "match_id").where("match_id IS NOT NULL").distinct())
+        self.size, *self._id_range = project(self.matches, "count(*)", "min(match_id)", "max(match_id)").first()
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """The rows of these matches. Ids grow with time, so their range lets a scan skip the older files."""
+        matches = F.broadcast(self.matches) if self.size <= MAX_BROADCAST_MATCHES else self.matches
+        return stored.where(F.col("match_id").between(*self._id_range)).join(matches, "match_id", "semi")

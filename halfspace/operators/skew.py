@@ -29,10 +29,10 @@ class HotKeys:
         return None if hot.isEmpty() else cls(hot)
 
     def only(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        return rows.join(F.broadcast(self.keys), self.keys.columns, "semi")
 
     def without(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
+        return rows.join(F.broadcast(self.keys), self.keys.columns, "anti")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

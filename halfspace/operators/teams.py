@@ -38,7 +38,8 @@ def team_match_log(team_matches: DataFrame, team: str | None = None) -> DataFram
     }
     described = (*_FIXTURE, "opponent_name", "match_result")
     lines = project(of_team(team_matches, team), *TEAM_SEASON, *described, **figures)
-    return project(number_rows(lines, TEAM_SEASON, _FIXTURE, "match_no"), *TEAM_SEASON, "match_no", *described, *figures)
+    numbered = number_rows(lines, TEAM_SEASON, _FIXTURE, "match_no")
+    return project(numbered, *TEAM_SEASON, "match_no", *described, *figures)
 
 
 def league_table(team_matches: DataFrame) -> DataFrame:

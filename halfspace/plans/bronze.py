@@ -4,7 +4,8 @@ Every step writes its table all or nothing and under the batch's id. A step that
 skipped, so a stopped run can be started again and a finished one repeated, and both leave the same tables.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,10 @@ from halfspace import schemas
 from halfspace.frames import conform, derive, project, union_all
 from halfspace.operators.calendar import accepted_matches, current_calendar, upsert_calendar
 from halfspace.operators.fields import open_columns, with_open_columns, with_undeclared_leaves
-from halfspace.operators.ledger import (
-    ledger_from_files,
-    pending_lineups,
-    pending_player_events,
-    pending_shot_matches,
-)
+from halfspace.operators.ledger import ledger_from_files, pending_lineups, pending_player_events, pending_shot_matches
 from halfspace.operators.lineups import new_lineups
 from halfspace.operators.responses import EVENTS, SHOTS, Feed, event_rows, items, settling_responses, shot_rows
+from halfspace.operators.scope import MatchScope
 from halfspace.plans.lake import Bronze
 from halfspace.sources.export import Export
 from halfspace.sources.scratch import materialize
@@ -31,7 +28,6 @@ BRONZE_TABLES = (*RAW_TABLES, "ledger")
 LEDGER_KEY = ("kind", "match_id", "player_id")
 
 _ROWS = {EVENTS.kind: event_rows, SHOTS.kind: shot_rows}
-_PENDING = {EVENTS.kind: pending_player_events, SHOTS.kind: pending_shot_matches}
 
 
 def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZE_TABLES) -> None:
@@ -75,7 +71,7 @@ def append_responses(table: Table, settled: DataFrame, feed: Feed, batch_id: str
 def append_unstored(table: Table, responses: DataFrame, feed: Feed, batch_id: str, all_fields: bool = False) -> None:
     """Append the rows of every request that has none in ``table``, whatever the lineups and the ledger say."""
     stored = project(table.read(), *feed.request_keys).distinct()
-    unstored = settling_responses(responses, feed).join(stored, list(feed.request_keys), "left_anti")
+    unstored = settling_responses(responses, feed).join(stored, list(feed.request_keys), "anti")
     append_responses(table, unstored, feed, batch_id, all_fields)
 
 
@@ -96,50 +92,58 @@ class Ingest:
     def calendar(self) -> None:
         """Upsert the matches on the pages that each season's scan accepts."""
         table = self.bronze.calendar
-        if self.batch_id in table.batch_ids():
-            return
-        stored = table.read()
-        merged = upsert_calendar(current_calendar(stored), accepted_matches(stored, self.responses), self.batch_id)
-        table.replace(merged, self.batch_id)
+        if self.batch_id not in table.batch_ids():
+            stored = table.read()
+            merged = upsert_calendar(current_calendar(stored), accepted_matches(stored, self.responses), self.batch_id)
+            table.replace(merged, self.batch_id)
 
     def lineups(self) -> None:
         """Append the lineups of ended matches that have none. A stored match is never revised."""
         table = self.bronze.lineups
-        due = pending_lineups(self.bronze.calendar.read(), table.read())
-        table.append(new_lineups(self.responses, due), self.batch_id)
+        if self.batch_id not in table.batch_ids():
+            due = pending_lineups(self._in_scope(self.bronze.calendar), self._in_scope(table))
+            table.append(new_lineups(self.responses, due), self.batch_id)
 
     def events(self) -> None:
         """Store the actions of every player who was on the pitch, once per match."""
-        self._settle(EVENTS, self.bronze.events)
+        self._settle(EVENTS, self.bronze.events, pending_player_events)
 
     def shots(self) -> None:
         """Store the shot map of every match that has a lineup, once."""
-        self._settle(SHOTS, self.bronze.shots)
+        self._settle(SHOTS, self.bronze.shots, pending_shot_matches)
 
-    def _settle(self, feed: Feed, table: Table) -> None:
-        """Store the rows of the due requests, and only then record their outcome in the ledger.
+    @cached_property
+    def _scope(self) -> MatchScope:
+        return MatchScope(self.responses)
 
-        The ledger knows all rows up to the last batch that it has recorded. Only rows stored since, by an adopted
-        table or a stopped run, are scanned, and their requests are repaired. So a run does not read the history.
-        """
-        ledger, keys = self.bronze.ledger, list(feed.request_keys)
-        recorded = recorded_batches(self.bronze, feed)
-        if self.batch_id in recorded:
+    def _in_scope(self, table: Table) -> DataFrame:
+        return self._scope.narrow(table.read())
+
+    def _settle(self, feed: Feed, table: Table, pending: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store the rows of the due requests, and only then record their outcome in the ledger."""
+        if self.batch_id in recorded_batches(self.bronze, feed):
             return
-        entries = ledger.read().where(f"kind = '{feed.kind}'")
-        unrecorded = project(table.read_since(recorded, without=self.batch_id), *keys).distinct()
-        repaired = materialize(unrecorded.join(entries.where("state = 'loaded'"), keys, "left_anti"))
-        due = _PENDING[feed.kind](self.bronze.lineups.read(), entries).join(repaired, keys, "left_anti")
-        settled = settling_responses(self.responses, feed).join(due, keys, "left_semi")
+        keys = list(feed.request_keys)
+        unrecorded = materialize(self._unrecorded_requests(feed, table))
+        due = pending(self._in_scope(self.bronze.lineups), self._in_scope(self.bronze.ledger))
+        settled = settling_responses(self.responses, feed).join(due, keys, "semi").join(unrecorded, keys, "anti")
         settled = materialize(settled if self.all_fields else settled.drop("body"))
-
         append_responses(table, settled, feed, self.batch_id, self.all_fields)
 
         loaded = project(table.read_batches([self.batch_id]), *keys, state="'loaded'").distinct()
-        outcomes = loaded.union(project(settled.where("state != 'loaded'"), *keys, "state"))
-        changes = union_all([derive(repaired, state="'loaded'"), outcomes.withColumn("batch_id", F.lit(self.batch_id))])
-        changes = conform(derive(changes, kind=f"'{feed.kind}'"), schemas.LEDGER)
-        ledger.upsert(changes, LEDGER_KEY, f"{self.batch_id}/{feed.kind}")
+        decided = loaded.union(project(settled.where("state != 'loaded'"), *keys, "state"))
+        changes = [decided.withColumn("batch_id", F.lit(self.batch_id)), derive(unrecorded, state="'loaded'")]
+        entries = conform(derive(union_all(changes), kind=f"'{feed.kind}'"), schemas.LEDGER)
+        self.bronze.ledger.upsert(entries, LEDGER_KEY, f"{self.batch_id}/{feed.kind}")
+
+    def _unrecorded_requests(self, feed: Feed, table: Table) -> DataFrame:
+        """Requests whose rows came with an adopted table or a stopped run, and which the ledger does not call loaded.
+
+        The ledger knows all rows up to the last batch that it recorded, so only the rows stored since are scanned.
+        """
+        recent = table.read_since(recorded_batches(self.bronze, feed), without=self.batch_id)
+        recorded = self.bronze.ledger.read().where(f"kind = '{feed.kind}' AND state = 'loaded'")
+        return project(recent, *feed.request_keys).distinct().join(recorded, list(feed.request_keys), "anti")
 
 
 def run_bronze(responses: DataFrame, folder: str, batch_id: str | None = None, all_fields: bool = False) -> str:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from halfspace import schemas
-from halfspace.frames import conform, project
+from halfspace.frames import conform, derive, project
 from halfspace.operators.fields import with_declared_names
 from halfspace.operators.ledger import ledger_from_files
-from halfspace.operators.responses import EVENTS, SHOTS
+from halfspace.operators.responses import EVENTS, LINEUPS, SHOTS
 from halfspace.plans.bronze import LEDGER_KEY
 from halfspace.plans.lake import Bronze
 from halfspace.sources.drifting import list_markers, scan_union_by_name
@@ -18,15 +18,20 @@ def compact_files(folder: str, table: Table) -> DataFrame:
     return table.replace(scan_union_by_name(table.spark, folder).hint("rebalance"))
 
 
-def import_file_store(store: str, bronze: Bronze) -> None:
-    """Fill the events, the shots and the ledger of a new lake from the folders ``events`` and ``shots`` of ``store``.
+def import_file_store(store: str, bronze: Bronze, season_id: int) -> None:
+    """Fill a new lake from a single-machine collector's store of one season.
 
-    The files may use the feed's own field names, nested or dotted. Markers become 'empty' entries in the ledger; the
-    first ingestion adds the 'loaded' ones from the imported rows.
+    The store holds ``calendar.parquet``, ``lineups.parquet`` and the folders ``events`` and ``shots``. Its files may
+    use the feed's own field names, nested or dotted. Markers become 'empty' entries in the ledger; the first
+    ingestion adds the 'loaded' ones from the imported rows.
     """
     spark = bronze.ledger.spark
     if bronze.ledger.exists():
         raise FileExistsError(f"{bronze.folder} is in use already; import into a new lake")
+    calendar = derive(spark.read.parquet(f"{store}/calendar.parquet"), season_id=str(int(season_id)))
+    bronze.calendar.replace(conform(calendar, schemas.CALENDAR))
+    lineups = with_declared_names(spark.read.parquet(f"{store}/lineups.parquet"), LINEUPS)
+    bronze.lineups.replace(conform(lineups, schemas.LINEUPS))
     for feed, table, schema in ((EVENTS, bronze.events, schemas.EVENTS), (SHOTS, bronze.shots, schemas.SHOTS)):
         rows = with_declared_names(scan_union_by_name(spark, f"{store}/{feed.kind}"), feed)
         table.replace(conform(rows, schema).hint("rebalance"))

@@ -10,21 +10,18 @@ from halfspace.operators.actions import value_events
 from halfspace.operators.calendar import current_calendar
 from halfspace.operators.lineups import clean_lineups
 from halfspace.operators.matches import player_match
+from halfspace.operators.scope import MatchScope
 from halfspace.operators.shots import clean_shots
 from halfspace.plans.bronze import last_finished_batch, recorded_batches
 from halfspace.plans.lake import Bronze
-from halfspace.sources.scratch import materialize
 from halfspace.sources.table import Table
 
-# About 30 MB as a hash table.
-MAX_BROADCAST_MATCHES = 1_000_000
 
-
-def affected_matches(bronze: Bronze, batch_ids: Collection[str]) -> DataFrame:
+def affected_matches(bronze: Bronze, batch_ids: Collection[str]) -> MatchScope:
     """The matches whose calendar row these batches changed, or to which they added lineups, actions or shots."""
     changed = bronze.calendar.read().where(F.col("changed_by").isin(list(batch_ids)) if batch_ids else F.lit(False))
     added = (table.read_batches(batch_ids) for table in (bronze.lineups, bronze.events, bronze.shots))
-    return union_all(project(rows, "match_id") for rows in (changed, *added)).distinct()
+    return MatchScope(union_all(project(rows, "match_id") for rows in (changed, *added)))
 
 
 def _player_match(calendar: DataFrame, lineups: DataFrame, events: DataFrame, shots: DataFrame) -> DataFrame:
@@ -51,16 +48,12 @@ def _batches_since(bronze: Bronze, table: Table) -> list[str]:
 def refresh_player_match(bronze: Bronze, table: Table) -> DataFrame:
     """Replace the rows of the matches that were affected since ``table`` was built, and return those matches.
 
-    The result equals a full rebuild. The range of the affected ids lets the scans skip older files.
+    The result equals a full rebuild. The silver tables and the other gold tables stay as they are.
     """
     if not table.exists():
         raise FileNotFoundError(f"there is no table to refresh at {table.path}; build it first")
     as_of = last_finished_batch(bronze)
-    affected = materialize(affected_matches(bronze, _batches_since(bronze, table)))
-    count, lowest, highest = affected.selectExpr("count(*)", "min(match_id)", "max(match_id)").first()
-    if count:
-        wanted = F.broadcast(affected) if count <= MAX_BROADCAST_MATCHES else affected
-        in_range = F.col("match_id").between(lowest, highest)
-        narrowed = (rows.where(in_range).join(wanted, "match_id", "left_semi") for rows in _bronze_rows(bronze))
-        table.upsert(_player_match(*narrowed), ["match_id"], as_of)
-    return affected
+    affected = affected_matches(bronze, _batches_since(bronze, table))
+    if affected.size:
+        table.upsert(_player_match(*map(affected.narrow, _bronze_rows(bronze))), ["match_id"], as_of)
+    return affected.matches

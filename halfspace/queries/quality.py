@@ -67,8 +67,10 @@ def reconcile_layers(spark: SparkSession, folder: str, team: str | None = None)
 def audit_player_match(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:
     """Missing core measures and impossible pass counts in each team's rows of the written player-match table."""
     tables = Tables(spark, folder)
-    rows = tables.player_matches
-    return audits.audit_player_match(rows if tables.is_lake else scratch_lake(spark).gold.player_match.replace(rows), team)
+    player_matches = tables.player_matches
+    if not tables.is_lake:
+        player_matches = scratch_lake(spark).gold.player_match.replace(player_matches)
+    return audits.audit_player_match(player_matches, team)
 
 
 def audit_action_locations(spark: SparkSession, folder: str) -> DataFrame:

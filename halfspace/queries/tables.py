@@ -1,6 +1,6 @@
 """The tables that queries start from: read from a lake where it has them, derived on the fly otherwise."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,6 @@ from halfspace.plans.lake import Lake
 from halfspace.sources.export import Export
 from halfspace.sources.files import Location
 from halfspace.sources.scratch import work_folder
-from halfspace.sources.table import Table
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -51,8 +50,9 @@ class Tables:
         """The bronze table 'calendar', 'lineups', 'events' or 'shots'."""
         return getattr(self._lake.bronze, name).read() if self._lake else self.export.read(f"raw_{name}", extra_columns)
 
-    def _stored_or(self, stored: Callable[[Lake], Table], derived: Callable[[], DataFrame]) -> DataFrame:
-        return stored(self._lake).read() if self._lake and stored(self._lake).exists() else derived()
+    def _written(self, layer: str, name: str) -> DataFrame | None:
+        table = getattr(getattr(self._lake, layer), name) if self._lake else None
+        return table.read() if table and table.exists() else None
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -68,15 +68,15 @@ class Tables:
 
     @cached_property
     def lineups(self) -> DataFrame:
-        return self._stored_or(lambda lake: lake.silver.lineups, lambda: clean_lineups(self.raw("lineups"), self.calendar))
+        return self._written("silver", "lineups") or clean_lineups(self.raw("lineups"), self.calendar)
 
     @cached_property
     def shots(self) -> DataFrame:
-        return self._stored_or(lambda lake: lake.silver.shots, lambda: clean_shots(self.raw("shots")))
+        return self._written("silver", "shots") or clean_shots(self.raw("shots"))
 
     @cached_property
     def valued_events(self) -> DataFrame:
-        return self._stored_or(lambda lake: lake.silver.actions, lambda: value_events(self.raw("events")))
+        return self._written("silver", "actions") or value_events(self.raw("events"))
 
     @cached_property
     def adjusted_events(self) -> DataFrame:
@@ -84,17 +84,15 @@ class Tables:
 
     @cached_property
     def player_matches(self) -> DataFrame:
-        return self._stored_or(
-            lambda lake: lake.gold.player_match, lambda: player_match(self.lineups, self.valued_events, self.shots)
-        )
+        return self._written("gold", "player_match") or player_match(self.lineups, self.valued_events, self.shots)
 
     @cached_property
     def team_matches(self) -> DataFrame:
-        return self._stored_or(lambda lake: lake.gold.team_match, lambda: team_match(self.player_matches))
+        return self._written("gold", "team_match") or team_match(self.player_matches)
 
     @cached_property
     def player_seasons(self) -> DataFrame:
-        return self._stored_or(lambda lake: lake.gold.player_season, lambda: player_season(self.player_matches))
+        return self._written("gold", "player_season") or player_season(self.player_matches)
 
     @cached_property
     def scouted(self) -> DataFrame:
@@ -103,7 +101,7 @@ class Tables:
 
     @cached_property
     def scouting(self) -> DataFrame:
-        return self._stored_or(lambda lake: lake.gold.scouting, lambda: scouting_percentiles(self.player_seasons))
+        return self._written("gold", "scouting") or scouting_percentiles(self.player_seasons)
 
     @cached_property
     def identities(self) -> DataFrame:

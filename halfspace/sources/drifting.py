@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from halfspace.frames import aggregate
 from halfspace.functions.shipping import runs_on_executors
 from halfspace.sources.files import Location
 
@@ -25,9 +26,12 @@ def _parquet_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pq.ParquetFile
 
 
 @runs_on_executors
-def _distinct_schemas(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = {file.schema_arrow.remove_metadata().serialize().to_pybytes() for file in _parquet_files(batches)}
-    yield pa.record_batch({"schema": pa.array(found, pa.binary())})
+def _columns_found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different column of the files, as a schema of its own, with a place at which it occurs."""
+    found = {(place, field) for file in _parquet_files(batches) for place, field in enumerate(file.schema_arrow)}
+    columns = [pa.schema({field.name: field.type}).serialize().to_pybytes() for _, field in found]
+    places = [place for place, _ in found]
+    yield pa.record_batch({"column": pa.array(columns, pa.binary()), "place": pa.array(places, pa.int32())})
 
 
 def _aligned(table: pa.Table, schema: pa.Schema) -> pa.Table:
@@ -57,12 +61,12 @@ def _common_type(types: Iterable[pa.DataType]) -> pa.DataType:
     return pa.string() if pa.types.is_null(common) else common
 
 
-def _common_schema(schemas: Iterable[pa.Schema]) -> pa.Schema:
+def _common_schema(found: Iterable[pa.Field]) -> pa.Schema:
+    """Names that differ only in case are one column, as in Spark; the spelling in lower case is preferred."""
     variants: dict[str, list[pa.Field]] = {}
-    for schema in sorted(schemas, key=lambda each: (-len(each), each.names)):
-        for field in schema:
-            variants.setdefault(field.name.lower(), []).append(field)
-    return pa.schema((fields[0].name, _common_type(field.type for field in fields)) for fields in variants.values())
+    for field in found:
+        variants.setdefault(field.name.lower(), []).append(field)
+    return pa.schema({max(f.name for f in same): _common_type(f.type for f in same) for same in variants.values()})
 
 
 def list_markers(spark: SparkSession, store: str) -> DataFrame:
@@ -83,8 +87,9 @@ def scan_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     files = reader.load(str(folder)).select("content")
-    layouts = files.mapInArrow(_distinct_schemas, "schema binary").distinct().collect()
-    if not layouts:
+    found = files.mapInArrow(_columns_found, "column binary, place int")
+    columns = aggregate(found, ["column"], place="min(place)").orderBy("place", "column").collect()
+    if not columns:
         raise FileNotFoundError(f"there are no Parquet files under {folder}")
-    schema = from_arrow_schema(_common_schema(pa.ipc.read_schema(pa.py_buffer(row["schema"])) for row in layouts))
+    schema = from_arrow_schema(_common_schema(pa.ipc.read_schema(pa.py_buffer(row.column))[0] for row in columns))
     return files.mapInArrow(partial(_aligned_rows, to_arrow_schema(schema)), schema)

@@ -10,8 +10,13 @@ from halfspace.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write")
     folder = f"file://{tempfile.mkdtemp(prefix='halfspace-')}"
     Location(spark, folder).remove_at_exit()

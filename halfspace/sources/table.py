@@ -69,7 +69,7 @@ class Table:
             return self._scan(version, version.parts)
         base, *changes = (derive(self._scan(version, [part]), _part=str(n)) for n, part in enumerate(version.parts))
         newest = aggregate(union_all(changes), version.key, _newest="max(_part)")
-        rows = join_null_safe(union_all([base, *changes]), newest, version.key, "left_anti", "_part < _newest")
+        rows = join_null_safe(union_all([base, *changes]), newest, version.key, "anti", "_part < _newest")
         return rows.drop("_part")
 
     def read_batches(self, batch_ids: Collection[str]) -> DataFrame:

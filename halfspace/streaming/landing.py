@@ -15,6 +15,7 @@ from halfspace.operators.responses import (
     settling_responses,
     with_documents,
 )
+from halfspace.operators.scope import MatchScope
 from halfspace.streaming.runner import LiveTable
 
 
@@ -31,8 +32,8 @@ def stream_calendar(responses: DataFrame, calendar: DataFrame, live: LiveTable)
 def _breakdowns(documents: DataFrame) -> DataFrame:
     fields = ", ".join(f"item.{path} AS {name}" for name, path in EVENTS.fields.items())
     action = f"struct(n AS item_no, category.key AS event_category, {fields})"
-    lists = f"transform(map_entries({EVENTS.item_lists()}), category -> transform(category.value, (item, n) -> {action}))"
-    actions = f"flatten(array_compact({lists}))"
+    of_category = f"category -> transform(category.value, (item, n) -> {action})"
+    actions = f"flatten(array_compact(transform(map_entries({EVENTS.item_lists()}), {of_category})))"
     return project(documents, *EVENTS.request_keys, "fetched_at", "response_id", actions=actions)
 
 
@@ -46,7 +47,7 @@ def stream_events(responses: DataFrame, live: LiveTable) -> StreamingQuery:
     live.begin_empty(_breakdowns(with_documents(responses)).schema)
 
     def merge(batch: DataFrame) -> None:
-        stored = project(live.table.read(), *keys, stored="struct(fetched_at, response_id)")
+        stored = project(MatchScope(batch).narrow(live.table.read()), *keys, stored="struct(fetched_at, response_id)")
         settled = settling_responses(batch, EVENTS).where("state != 'retry'").join(stored, keys, "left")
         earlier = settled.where("stored IS NULL OR struct(fetched_at, response_id) < stored")
         live.table.upsert(_breakdowns(earlier), keys)

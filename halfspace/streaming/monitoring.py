@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfspace.frames import aggregate, project
 from halfspace.operators.ordering import first_per_group
 from halfspace.operators.responses import EARLIEST_FIRST, LISTED_PLAYERS, with_states
+from halfspace.operators.scope import MatchScope
 from halfspace.sources.scratch import materialize
 from halfspace.sources.table import Table
 from halfspace.streaming.runner import LiveTable
@@ -58,11 +59,12 @@ def _readiness(settlements: DataFrame) -> DataFrame:
         settled_players="count(events_at)",
         players_at="max(greatest(lineup_at, events_at))",
     )
+    is_complete = "settled_players = expected_players AND shots_at IS NOT NULL"
     return project(
         players.join(shots, "match_id", "left"),
         *("match_id", "expected_players", "settled_players"),
         shots_settled="shots_at IS NOT NULL",
-        ready_at="if(settled_players = expected_players AND shots_at IS NOT NULL, greatest(players_at, shots_at), NULL)",
+        ready_at=f"if({is_complete}, greatest(players_at, shots_at), NULL)",
     )
 
 
@@ -77,7 +79,7 @@ def stream_match_readiness(responses: DataFrame, live: LiveTable) -> StreamingQu
     live.begin_empty(_readiness(unseen).schema)
 
     def merge(batch: DataFrame) -> None:
-        known = requests.read().join(project(batch, "match_id").distinct(), "match_id", "left_semi")
+        known = MatchScope(batch).narrow(requests.read())
         settlements = materialize(first_per_group(known.unionByName(_settlements(batch)), _REQUEST, EARLIEST_FIRST))
         requests.upsert(settlements, ["match_id"])
         live.table.upsert(_readiness(settlements), ["match_id"])

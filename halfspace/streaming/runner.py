@@ -1,13 +1,14 @@
 """Where a stream's rows come from and where its results go."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from halfspace.sources.scratch import work_folder
+from halfspace.sources.scratch import is_local, work_folder
 from halfspace.sources.table import Table
 
 
@@ -25,6 +26,19 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     return follow(spark, inbox, rows.schema, max(math.ceil(files / batches), 1))
 
 
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream writes files for each of its partitions in every batch, so one machine gets at most one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if is_local(spark):
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 class LiveTable:
     """A folder with a table and the checkpoint of the one stream that feeds it.
 
@@ -44,7 +58,8 @@ class LiveTable:
     def merge_batches(self, stream: DataFrame, merge: Callable[[DataFrame], None]) -> StreamingQuery:
         """Start the stream and hand each batch to ``merge``. An aggregate's batch holds only the changed rows."""
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(lambda batch, _: merge(batch)).trigger(**self._trigger).start()
+        with _fitting_state_partitions(stream.sparkSession):
+            return writer.foreachBatch(lambda batch, _: merge(batch)).trigger(**self._trigger).start()
 
     def mirror(self, aggregates: DataFrame, key: Sequence[str]) -> StreamingQuery:
         """Start a streaming aggregation by ``key`` and keep the table equal to it."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from halfspace import schemas
 from halfspace.frames import aggregate
 from halfspace.functions.football import IS_GOAL, IS_OWN_GOAL, IS_PASS, SUCCEEDED
 from halfspace.functions.numeric import as_decimal, exact_sum
@@ -34,7 +35,7 @@ def stream_scoreboard(raw_shots: DataFrame, live: LiveTable) -> StreamingQuery:
     home_attempt, away_attempt = f"is_home AND NOT {IS_OWN_GOAL}", f"NOT is_home AND NOT {IS_OWN_GOAL}"
     xg = as_decimal("coalesce(xg, 0D)")
     scoreboard = aggregate(
-        raw_shots.where("id IS NOT NULL AND is_home IS NOT NULL").dropDuplicates(),
+        raw_shots.where("id IS NOT NULL AND is_home IS NOT NULL").dropDuplicates(schemas.SHOTS.names),
         ["match_id"],
         home_goals=f"count_if({scores} AND is_home != {IS_OWN_GOAL})",
         away_goals=f"count_if({scores} AND is_home = {IS_OWN_GOAL})",

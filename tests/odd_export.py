@@ -27,6 +27,8 @@ ODD_FILE_NAMES = (
     "shots/match_3_shots.empty",
 )
 
+ODD_CATEGORIES = {"a.b": [{}], 'it\'s "x"/~': [{"deep": {"er": {"still": [1, {}]}}}], "n": {"x": [{}]}}
+
 ODD_ROWS = {
     "raw_calendar": [
         *(listing(n, round=n, home_team="ROVERS é") for n in (1, 2, 3)),
@@ -68,7 +70,7 @@ ODD_ROWS = {
         response(1, "calendar", page(5, 6, None, 6), round=4),
         response(2, "lineups", team_sheet(None), match_id=5),
         response(3, "lineups", team_sheet(1, 2, 2, 3, 4), hour=1, match_id=5),
-        response(4, "events", {"a.b": [{}], 'it\'s "x"/~': [{"deep": {"er": {"still": [1, {}]}}}], "n": {"x": [{}]}}, match_id=5),
+        response(4, "events", ODD_CATEGORIES, match_id=5),
         response(5, "events", '{"passes": [{}]} and more', match_id=5, player_id=2),
         response(6, "events", '{"passes": [{}]}, {"passes": [{}]}', match_id=5, player_id=3),
         response(7, "events", ' \n{"passes": [{"Outcome": true}]}\r\n', match_id=5, player_id=4),
@@ -85,7 +87,9 @@ def _damaged_copies(table: pa.Table, never_null: set[str], random: np.random.Gen
     copies = table.take(random.integers(table.num_rows, size=table.num_rows // 20))
     for index, name in enumerate(copies.column_names):
         if name not in never_null:
-            copies = copies.set_column(index, name, pc.if_else(random.random(copies.num_rows) < 0.2, None, copies[name]))
+            copies = copies.set_column(
+                index, name, pc.if_else(random.random(copies.num_rows) < 0.2, None, copies[name])
+            )
     return copies
 
 

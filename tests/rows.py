@@ -28,8 +28,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def listing(match_id: int | None = 1, **other: object) -> dict:
-    teams = {"home_team": "Reds", "away_team": "Blues"}
-    return {"match_id": match_id, **teams, "round": 1, "status": "Ended", "start_timestamp": 1000, "season_id": 1} | other
+    when = {"season_id": 1, "round": 1, "start_timestamp": 1000}
+    return {"match_id": match_id, "home_team": "Reds", "away_team": "Blues", "status": "Ended", **when} | other
 
 
 def player(player_id: int = 1, **other: object) -> dict:
@@ -81,7 +81,9 @@ def response(response_id: int, kind: str, body: dict | str | None, hour: float =
 
 def page(*match_ids: int | None, status: str | None = "Ended", start: int | None = 1000, home: str = "Reds") -> dict:
     teams = {"homeTeam": {"name": home}, "awayTeam": {"name": "Blues"}}
-    return {"events": [{"id": n, **teams, "status": {"description": status}, "startTimestamp": start} for n in match_ids]}
+    return {
+        "events": [{"id": n, **teams, "status": {"description": status}, "startTimestamp": start} for n in match_ids]
+    }
 
 
 def team_sheet(*player_ids: int | None, minutes: int = 90) -> dict:

@@ -20,11 +20,13 @@ def test_layers_run_alone_and_queries_read_the_lake(spark, data_dir, tmp_path, c
         main([command, root])
     for name in ("xt_profiles", "finishing_profiles", "adjusted_player_match", "club_percentiles"):
         assert_same_rows(getattr(lake.gold, name).read(), run_sql(statement(name), export))
-    set_aside = run_sql(f"SELECT sum(actions) FROM ({statement('audit_action_locations')}) WHERE finding != 'ok'", export)
+    set_aside = run_sql(
+        f"SELECT sum(actions) FROM ({statement('audit_action_locations')}) WHERE finding != 'ok'", export
+    )
     assert f"set aside {set_aside[0][0]} actions" in capsys.readouterr().out
 
-    stored_order = [(row.season_id, row["round"], row.match_id, row.team_side != "home") for row in lake.gold.team_match.read().collect()]
-    assert stored_order == sorted(stored_order)
+    stored_order = lake.gold.team_match.read().selectExpr("season_id", "round", "match_id", "team_side = 'away'")
+    assert stored_order.collect() == sorted(stored_order.collect())
 
     assert all("/gold/player_match/" in path for path in QUERIES["top_match_players"](spark, root).inputFiles())
     main(["query", "top_match_players", root, "--parameters", '{"k": 2}', "--output", str(tmp_path / "top")])

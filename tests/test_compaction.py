@@ -44,16 +44,20 @@ def test_a_folder_without_data_files_is_an_error(spark, tmp_path):
 
 def test_a_store_with_the_feeds_field_names_is_imported_with_its_markers(spark, tmp_path):
     store, bronze = tmp_path / "store", Bronze(spark, tmp_path / "bronze")
+    write(store / "calendar.parquet", match_id=[1], round=[3])
+    write(store / "lineups.parquet", match_id=[1], position=["M"], minutes_played=[90.0])
     dotted = {"eventActionType": ["pass"], "playerCoordinates.x": [50], "event_category": ["passes"]}
     write(store / "events" / "match_1_player_2.parquet", match_id=[1], player_id=[2], **dotted)
     write(store / "shots" / "match_1_shots.parquet", match_id=[1], time=[9], player=[{"id": 2, "slug": "x", "age": 30}])
     (store / "events" / "match_1_player_3.empty").touch()
     (store / "shots" / "match_4.empty").touch()
 
-    import_file_store(store, bronze)
+    import_file_store(store, bronze, season_id=7)
+    assert values(bronze.calendar.read(), "season_id", "round") == [(7, 3)]
+    assert values(bronze.lineups.read(), "player_position", "minutes_played") == [("M", 90)]
     assert values(bronze.events.read(), "event_action_type", "player_coordinates_x", "outcome") == [("pass", 50, None)]
     assert bronze.shots.read().columns == [*schemas.SHOTS.names, "player.age"]
     assert values(bronze.shots.read(), "time_minute", "player_id") == [(9, 2)]
     assert values(bronze.ledger.read(), "match_id", "player_id", "state") == [(1, 3, "empty"), (4, None, "empty")]
     with pytest.raises(FileExistsError):
-        import_file_store(store, bronze)
+        import_file_store(store, bronze, season_id=7)

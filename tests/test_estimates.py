@@ -17,7 +17,8 @@ def test_quantiles_are_within_one_percent_in_rank(spark, export):
     groups = quality.approx_xt_quantiles(spark, export).toPandas().merge(run_sql(sql, export).to_pandas(), how="outer")
     for group in groups.itertuples():
         assert group.actions == len(group.truth)
-        for share, estimate in ((0.25, group.xt_q25), (0.5, group.xt_median), (0.75, group.xt_q75), (0.95, group.xt_q95)):
+        estimates = {0.25: group.xt_q25, 0.5: group.xt_median, 0.75: group.xt_q75, 0.95: group.xt_q95}
+        for share, estimate in estimates.items():
             assert (group.truth < estimate).sum() <= (share + 0.01) * group.actions + 1
             assert (group.truth <= estimate).sum() >= (share - 0.01) * group.actions - 1
 
@@ -25,7 +26,8 @@ def test_quantiles_are_within_one_percent_in_rank(spark, export):
 def test_coverage_counts_are_close(spark, export):
     sql = f"""SELECT season_id, event_category, count() AS actions, count(DISTINCT player_id) AS truth,
             count(DISTINCT (match_id, player_id)) AS appearances
-        FROM raw_events JOIN ({statement("current_calendar")}) USING (match_id) GROUP BY event_category, ROLLUP (season_id)"""
+        FROM raw_events JOIN ({statement("current_calendar")}) USING (match_id)
+        GROUP BY event_category, ROLLUP (season_id)"""
     groups = quality.approx_feed_coverage(spark, export).toPandas().merge(run_sql(sql, export).to_pandas(), how="outer")
     error = (groups.players - groups.truth).abs()
     assert (error <= np.maximum(0.15 * groups.truth, 3)).all()
@@ -61,7 +63,9 @@ def test_spot_checks_are_rows_of_their_tables(spark, export):
         UNION ALL SELECT 'lineups', match_id, player_id, position, NULL, NULL FROM ({statement("silver_lineups")})"""
     candidates = {tuple(row.values()) for row in run_sql(sql, export).to_pylist()}
     drawn = quality.sample_silver_rows(spark, export).collect()
-    assert sorted(row[:2] for row in drawn) == [(name, n) for name in ("actions", "lineups", "shots") for n in range(1, 6)]
+    assert sorted(row[:2] for row in drawn) == [
+        (name, n) for name in ("actions", "lineups", "shots") for n in range(1, 6)
+    ]
     assert {(row[0], *row[2:]) for row in drawn} <= candidates
 
 
@@ -76,5 +80,7 @@ def test_open_schema_ingestion_lands_every_value_of_every_new_field(spark, expor
     columns = ingestion.ingest_open_schema(spark, export)
     from_request = "column_name IN ('response_id', 'item_no', 'match_id', 'event_category')"
     from_items = columns.where(f"NOT ({from_request} OR column_name = 'player_id' AND table_name = 'events')")
-    assert values(from_items, "table_name", "landed_values") == [tuple(r.values()) for r in run_sql(sql, export).to_pylist()]
+    assert values(from_items, "table_name", "landed_values") == [
+        tuple(r.values()) for r in run_sql(sql, export).to_pylist()
+    ]
     assert {"is_home", "deep_er_still", "review_clip_video_slug"} <= set(values(columns.where("is_new"), "column_name"))

@@ -9,7 +9,11 @@ NOW = int(NOON.timestamp())
 
 
 def test_one_unfinished_match_holds_its_season_back(spark):
-    stored = [listing(1), listing(2, season_id=2, round=3, status="Postponed"), listing(3, season_id=2, round=9, status=None)]
+    stored = [
+        listing(1),
+        listing(2, season_id=2, round=3, status="Postponed"),
+        listing(3, season_id=2, round=9, status=None),
+    ]
     fetched = frame(spark, schemas.RESPONSES, [response(1, "shots", None, season_id=3)])
     resumed = resume_rounds(frame(spark, schemas.CALENDAR, stored), fetched)
     assert values(resumed, "season_id", "resume_round", "pending_rows") == [(1, None, 0), (2, 3, 2), (3, 1, 0)]
@@ -32,7 +36,9 @@ def test_a_scan_stops_before_a_bad_page_and_after_a_future_one(spark):
         if body
     ]
     failed_later = response(99, "calendar", None, hour=1, season_id=6, round=2, status_code=500)
-    accepted = accepted_rounds(frame(spark, schemas.CALENDAR, []), frame(spark, schemas.RESPONSES, [*pages, failed_later]))
+    accepted = accepted_rounds(
+        frame(spark, schemas.CALENDAR, []), frame(spark, schemas.RESPONSES, [*pages, failed_later])
+    )
     assert values(accepted, "response_id") == [11, 12, 21, 22, 23, 31, 41, 61]
 
 
@@ -48,13 +54,20 @@ def test_an_update_replaces_a_listing_whole(spark):
 
 
 def test_a_backfill_ends_at_the_first_round_without_an_ended_match(spark):
-    calendar = frame(spark, schemas.CALENDAR, [listing(n, round=n) for n in (1, 2, 4)] + [listing(3, round=3, status="AET")])
+    calendar = frame(
+        spark, schemas.CALENDAR, [listing(n, round=n) for n in (1, 2, 4)] + [listing(3, round=3, status="AET")]
+    )
     assert values(backfill_matches(calendar), "match_id", "stop_round") == [(1, 3), (2, 3)]
     assert values(backfill_matches(calendar, first_round=4), "match_id", "stop_round") == [(4, 5)]
 
 
 def test_file_names_give_the_ledger(spark):
-    names = ("events/match_1_player_02.empty", "shots/match_3_shots.parquet", "shots/match_3.empty", "shots/match_x.empty")
+    names = (
+        "events/match_1_player_02.empty",
+        "shots/match_3_shots.parquet",
+        "shots/match_3.empty",
+        "shots/match_x.empty",
+    )
     files = frame(spark, schemas.STORED_FILES, [(name, 5, NOON) for name in names])
     assert values(ledger_from_files(files), "kind", "match_id", "player_id", "state", "size_bytes") == [
         ("events", 1, 2, "empty", 5),

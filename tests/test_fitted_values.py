@@ -49,7 +49,9 @@ def test_expected_points_of_every_match(spark, export):
         home, away = match.xg[match.is_home], match.xg[~match.is_home]
         win, draw, loss = convolved_outcomes(home, away)
         expected.append((match_id, len(home), len(away), win, draw, loss, 3 * win + draw, 3 * loss + draw))
-    np.testing.assert_allclose(sorted(models.match_expected_points(spark, export).collect()), expected, rtol=0, atol=1e-12)
+    np.testing.assert_allclose(
+        sorted(models.match_expected_points(spark, export).collect()), expected, rtol=0, atol=1e-12
+    )
 
 
 def test_a_grid_gives_nothing_to_moves_that_circle_without_a_goal(spark):
@@ -81,9 +83,9 @@ def test_season_grids_are_the_limit_of_repeating_their_equation(spark, export):
     for season_id, grid in grids.groupby("season_id"):
         moved, taken = moves[moves.season_id == season_id], shots[shots.season_id == season_id]
         counts = [np.bincount(rows.cell, minlength=96) for rows in (moved, taken, taken[taken.shot_type == "goal"])]
-        xt = np.zeros(97)
+        xt, uses = np.zeros(97), np.maximum(counts[0] + counts[1], 1)
         for _ in range(1000):
-            xt[:96] = (counts[2] + np.bincount(moved.cell, xt[moved.arrival], 96)) / np.maximum(counts[0] + counts[1], 1)
+            xt[:96] = (counts[2] + np.bincount(moved.cell, xt[moved.arrival], 96)) / uses
         np.testing.assert_allclose(grid[["moves", "shots", "goals", "xt"]].T, [*counts, xt[:96]], atol=1e-10)
 
 
@@ -106,7 +108,9 @@ def test_ratings_solve_their_equations(spark, export):
 def test_a_season_too_large_for_one_task_is_solved_by_joins(spark):
     games = [(1, "A", "B", 2.0, 0.5), (1, "B", "C", 1.0, 1.5), (1, "C", "A", 0.0, 1.25), (2, "A", "B", 1.0, 3.0)]
     rows = games + [(season, away, home, against, scored) for season, home, away, scored, against in games]
-    sides = frame(spark, "season_id long, team_name string, opponent_name string, xg_for double, xg_against double", rows)
+    sides = frame(
+        spark, "season_id long, team_name string, opponent_name string, xg_for double, xg_against double", rows
+    )
     ratings = rate_teams(sides, tolerance=1e-5, max_pairings_per_task=2)
     assert_ratings_solve_their_equations(ratings, sides.toPandas(), 1e-4)
 

@@ -91,7 +91,9 @@ def test_the_usual_position_is_the_first_of_the_commonest(spark):
 def test_percentiles_share_ties_rank_null_highest_and_skip_rows_outside_a_metric(spark):
     rows = [("M", 70, -0.1), ("M", 80, 0.2), ("M", 80, None), ("M", 90, None), ("M", None, None), (None, 50, 0.3)]
     metrics = {"passing": Metric("accuracy"), "shooting": Metric("quality", among="quality IS NOT NULL")}
-    ranked = with_percentiles(frame(spark, "position string, accuracy int, quality double", rows), ["position"], metrics)
+    ranked = with_percentiles(
+        frame(spark, "position string, accuracy int, quality double", rows), ["position"], metrics
+    )
     assert values(ranked, "position", "passing", "shooting", "cohort_size") == [
         ("M", 0, 0, 5),
         ("M", 25, 100, 5),
@@ -104,7 +106,10 @@ def test_percentiles_share_ties_rank_null_highest_and_skip_rows_outside_a_metric
 
 def test_scouting_takes_outfield_positions_from_180_minutes(spark):
     rows = [("M", 180), ("F", 179), ("G", 900), ("TOTAL", 900), ("N/A", 900), (None, 900), ("D", None)]
-    assert values(eligible_players(frame(spark, "position string, total_minutes int", rows)), "position") == ["M", "N/A"]
+    assert values(eligible_players(frame(spark, "position string, total_minutes int", rows)), "position") == [
+        "M",
+        "N/A",
+    ]
 
 
 def test_teams_are_picked_by_plain_substrings_in_any_case(spark):

@@ -105,7 +105,12 @@ def test_a_refresh_catches_up_on_all_batches_and_equals_a_rebuild(spark, tmp_pat
 
     rebuild_player_match(bronze, rebuilt)
     assert_same_rows(refreshed.read(), rebuilt.read())
-    assert values(refreshed.read(), "team_name", "passes_total") == [("Greens", 0), ("Reds", 0), ("Reds", 2), ("Reds", 3)]
+    assert values(refreshed.read(), "team_name", "passes_total") == [
+        ("Greens", 0),
+        ("Reds", 0),
+        ("Reds", 2),
+        ("Reds", 3),
+    ]
 
 
 def test_new_fields_widen_a_table_and_keep_their_columns(spark, tmp_path):

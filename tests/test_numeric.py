@@ -3,6 +3,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pytest
 
+from halfspace.frames import aggregate
 from halfspace.functions.numeric import exact_round, exact_sum, per_90, percentage, rounded
 from tests.rows import frame, values
 
@@ -36,6 +37,6 @@ def test_exact_sums_equal_decimal_sums_however_the_rows_are_partitioned(spark):
     sums = [Decimal(int(total)).scaleb(-5) for total in units.sum(axis=1)]
     expected = [(key, float(s), float(s.quantize(Decimal("0.0001"), ROUND_HALF_UP))) for key, s in enumerate(sums)]
     for partitions in (1, 7):
-        rows.repartition(partitions).createOrReplaceTempView("terms")
-        summed = spark.sql(f"SELECT key, {exact_sum('value', 5)} a, {exact_sum('value', 5, 4)} b FROM terms GROUP BY key")
+        formulas = {"a": exact_sum("value", 5), "b": exact_sum("value", 5, 4)}
+        summed = aggregate(rows.repartition(partitions), ["key"], **formulas)
         assert values(summed, "key", "a", "b") == expected

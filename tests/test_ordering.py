@@ -27,18 +27,27 @@ def test_sliced_groups_equal_a_plain_window_and_split_the_hot_key(skewed):
     sliced = groups.with_previous("label", "before").with_running_sums(place="1", total="amount + nvl(before, 0)")
     window = "OVER (PARTITION BY key ORDER BY amount DESC, id)"
     plain = derive(skewed, before=f"lag(label) {window}")
-    assert_same_rows(sliced.rows(), derive(plain, place=f"count(*) {window}", total=f"sum(amount + nvl(before, 0)) {window}"))
+    assert_same_rows(
+        sliced.rows(), derive(plain, place=f"count(*) {window}", total=f"sum(amount + nvl(before, 0)) {window}")
+    )
     assert max(values(groups.sliced.groupBy("_slice").count(), "count")) < 400
 
 
 def test_the_greatest_row_is_kept_whole(spark):
-    rows = frame(spark, "key int, first int, other string", [(1, 2, None), (1, 1, "a"), (1, None, "z"), (2, None, None)])
-    assert values(greatest_per_key(rows, ["key"], ["first"]), "key", "first", "other") == [(1, 2, None), (2, None, None)]
+    rows = frame(
+        spark, "key int, first int, other string", [(1, 2, None), (1, 1, "a"), (1, None, "z"), (2, None, None)]
+    )
+    assert values(greatest_per_key(rows, ["key"], ["first"]), "key", "first", "other") == [
+        (1, 2, None),
+        (2, None, None),
+    ]
 
 
 def test_described_values_equal_numpy(spark):
     groups = {"many": np.random.default_rng(1).integers(-50, 50, 501) / 1000, "equal": [0.1] * 3, "two": [0.1, 0.2]}
-    rows = [("passes", name, float(value)) for name, group in {**groups, "one": [0.5], None: [1]}.items() for value in group]
+    rows = [
+        ("passes", name, float(value)) for name, group in {**groups, "one": [0.5], None: [1]}.items() for value in group
+    ]
     actions = frame(spark, "event_category string, event_action_type string, xt_adjusted double", rows)
     described = {row.event_action_type: row[2:] for row in xt_distribution(actions).collect()}
     for name, x in groups.items():

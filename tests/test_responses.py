@@ -46,7 +46,11 @@ def test_states_follow_request_status_and_items(spark):
 def test_every_top_level_list_is_a_category(spark):
     body = {"passes": [{}, {}], "new kind": [{}], "none": [], "rating": 7.1, "meta": {"inner": [{}]}, "text": "[{}]"}
     responses = frame(spark, schemas.RESPONSES, [response(1, "events", body)] * 2)
-    assert values(parse_events(responses), "event_category", "item_no") == [("new kind", 0), ("passes", 0), ("passes", 1)]
+    assert values(parse_events(responses), "event_category", "item_no") == [
+        ("new kind", 0),
+        ("passes", 0),
+        ("passes", 1),
+    ]
     assert values(parse_events(responses, ["new kind"]), "event_category") == ["new kind"]
 
 
@@ -64,7 +68,14 @@ def test_fields_are_flattened_to_any_depth_without_noise(spark):
     deep = 1.5
     for _ in range(40):
         deep = {"d": deep}
-    item = {**deep, "tags": [1, [2]], "by": None, "ok": False, "clip": {"slug": "x", "videoSlug": "é\ud800"}, "empty": {}}
+    item = {
+        **deep,
+        "tags": [1, [2]],
+        "by": None,
+        "ok": False,
+        "clip": {"slug": "x", "videoSlug": "é\ud800"},
+        "empty": {},
+    }
     leaves = flatten_fields(frame(spark, schemas.RESPONSES, [response(1, "shots", {"shotmap": [item, {}]})]))
     assert values(leaves, "field_path", "value_type", "text_value", "number_value", "list_size", "list_json") == [
         ("by", "null", None, None, None, None),

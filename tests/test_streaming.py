@@ -81,7 +81,9 @@ def test_the_scoreboard_ignores_copies_and_credits_own_goals(live, deliver):
     goal = shot("goal", 0.1)
     deliver(totals.stream_scoreboard, schemas.SHOTS, [goal, shot("goal", id=None)])
     deliver(totals.stream_scoreboard, schemas.SHOTS, [goal, shot("goal", 0.2), shot("goal", id=2, goal_type="own")])
-    assert values(live.table.read(), "home_goals", "away_goals", "home_shots", "away_shots", "home_xg") == [(2, 1, 2, 0, 0.3)]
+    assert values(live.table.read(), "home_goals", "away_goals", "home_shots", "away_shots", "home_xg") == [
+        (2, 1, 2, 0, 0.3)
+    ]
 
 
 def test_a_match_is_ready_when_its_last_request_is_settled(live, deliver):
@@ -98,6 +100,10 @@ def test_a_match_is_ready_when_its_last_request_is_settled(live, deliver):
 def test_fetch_health_counts_a_response_once_in_its_own_utc_hour(live, deliver):
     throttled = response(1, "shots", None, hour=0.9, status_code=429)
     deliver(monitoring.stream_fetch_health, schemas.RESPONSES, [throttled, response(2, "shots", {}, hour=900)])
-    deliver(monitoring.stream_fetch_health, schemas.RESPONSES, [throttled, response(3, "shots", None, status_code=None)])
-    hours = values(live.table.read(), "unix_seconds(hour_start)", "responses", "retry", "throttled", "connection_errors")
+    deliver(
+        monitoring.stream_fetch_health, schemas.RESPONSES, [throttled, response(3, "shots", None, status_code=None)]
+    )
+    hours = values(
+        live.table.read(), "unix_seconds(hour_start)", "responses", "retry", "throttled", "connection_errors"
+    )
     assert hours == [(NOON_SECONDS, 2, 2, 1, 1), (NOON_SECONDS + 900 * 3600, 1, 0, 0, 0)]

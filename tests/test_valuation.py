@@ -74,4 +74,9 @@ def test_context_neither_drops_nor_multiplies_actions_and_extra_columns_pass(spa
     events = frame(spark, schemas.EVENTS, [action(), action(), action(player_id=2), action(match_id=2)])
     actions = refine_actions(derive(events, position="'left'", **{"a.b": "7"}), lineups, calendar)
     assert actions.columns == [*ACTION_COLUMNS, "feed_position", "a.b"]
-    assert values(actions, "round", "team_name", "`a.b`") == [(2, "Reds", 7), (2, "Reds", 7), (2, None, 7), (None, None, 7)]
+    assert values(actions, "round", "team_name", "`a.b`") == [
+        (2, "Reds", 7),
+        (2, "Reds", 7),
+        (2, None, 7),
+        (None, None, 7),
+    ]
