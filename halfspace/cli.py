@@ -117,6 +117,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfspace", description="Football match analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(handler: Callable, *paths: str, **options: object) -> argparse.ArgumentParser:
@@ -155,4 +156,5 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.handler(get_session(args.master), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.handler(get_session(args.master, settings), args)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from halfspace.frames import aggregate, derive, project
+from halfspace.frames import aggregate, derive, project, union_all
 from halfspace.functions.numeric import from_units, to_units
 from halfspace.models.classifier import clamped, fit_classifier, held_out
 from halfspace.operators.measures import MEASURE_PLACES
@@ -15,9 +15,13 @@ _EVEN_MATCHES = 4
 
 
 def _histories(team_matches: DataFrame) -> DataFrame:
-    """Per team and round: the struct ``history`` of its matches and their summed xG difference in lower rounds."""
-    units = to_units("xg_diff", MEASURE_PLACES)
-    rounds = aggregate(team_matches, [*TEAM_SEASON, "round"], played="count(xg_diff)", units=f"sum({units})")
+    """Per team and round: the struct ``history`` of its matches and their summed xG difference in lower rounds.
+
+    A match's two sides can be listed in different rounds, so a team also gets a row for its opponent's round.
+    """
+    own = project(team_matches, *TEAM_SEASON, "round", units=to_units("xg_diff", MEASURE_PLACES))
+    met = project(team_matches, "season_id", "round", team_name="opponent_name")
+    rounds = aggregate(union_all([own, met]), [*TEAM_SEASON, "round"], played="count(units)", units="sum(units)")
     before = "OVER (PARTITION BY season_id, team_name ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     total = from_units(f"coalesce(sum(units) {before}, 0D)", MEASURE_PLACES)
     history = f"struct(coalesce(sum(played) {before}, 0) AS played, {total} AS total)"

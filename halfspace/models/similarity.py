@@ -17,11 +17,11 @@ from halfspace.functions.shipping import runs_on_executors
 from halfspace.operators.ordering import top_per_group
 from halfspace.operators.percentiles import GLOBAL_COHORT, SCOUTING_METRICS, SEASON_COHORT
 from halfspace.operators.seasons import PLAYER_POSITION
-from halfspace.operators.skew import splittable, spread
+from halfspace.operators.skew import broadcast_if_few, splittable, spread
 from halfspace.sources.scratch import materialize
 
 PROFILE = tuple(name for name in SCOUTING_METRICS if name != "pct_sav_quality")
-CELL_ROWS = 4096
+CELL_ROWS = 8192
 
 _NEAREST_FIRST = ["squared", "similar_player_id", "similar_season_id"]
 _FOUND_SCHEMA = """season_id bigint, player_id bigint, position string,
@@ -81,10 +81,11 @@ def _split_cells(members: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
         cells = aggregate(members, ["cell"], size="count(*)", widest=f"array_max(array({axes}))")
         large = cells.where(f"size > {cell_rows} AND widest.variance > 0")
         cuts = materialize(project(large, "cell", "widest.axis", "widest.cut"))
-        if cuts.isEmpty():
+        count = cuts.count()
+        if not count:
             return members, levels
-        levels.append(cuts)
-        moved = derive(members.join(cuts, "cell", "left"), cell="concat_ws('', cell, int(profile[axis] > cut))")
+        levels.append(broadcast_if_few(cuts, count))
+        moved = derive(members.join(levels[-1], "cell", "left"), cell="concat_ws('', cell, int(profile[axis] > cut))")
         members = moved.drop("axis", "cut")
 
 

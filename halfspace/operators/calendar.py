@@ -29,8 +29,8 @@ def current_calendar(raw_calendar: DataFrame) -> DataFrame:
 
 
 def with_season(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the season of each row's match. With ``how="left"`` rows of unknown matches stay."""
-    return rows.join(project(calendar, "match_id", "season_id"), "match_id", how)
+    """Set the season of each row's match. With ``how="left"`` rows of unknown matches stay."""
+    return rows.drop("season_id").join(project(calendar, "match_id", "season_id"), "match_id", how)
 
 
 def resume_rounds(raw_calendar: DataFrame, responses: DataFrame) -> DataFrame:

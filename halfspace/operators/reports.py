@@ -1,6 +1,8 @@
 """Reports on players. Each covers all teams in one job; pass ``team`` or ``player`` to narrow it to one."""
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +39,14 @@ _SCOUTING_COLUMNS = """
 """.split()
 
 
-def picked_teams(player_matches: DataFrame, round_number: int, team_patterns: Collection[str]) -> DataFrame:
-    """One round's rows of the teams whose name contains any of the patterns, in any case."""
-    is_picked = F.lit(False)
-    for pattern in team_patterns:
-        is_picked |= F.lower("team_name").contains(pattern.lower())
-    return player_matches.where((F.col("round") == round_number) & is_picked)
+def picked_teams(rows: DataFrame, round_number: int | None, team_patterns: Collection[str] | None) -> DataFrame:
+    """One round's rows of the teams whose name contains any of the patterns, in any case. ``None`` picks all."""
+    if round_number is not None:
+        rows = rows.where(F.col("round") == round_number)
+    if team_patterns is not None:
+        mentions = (F.lower("team_name").contains(pattern.lower()) for pattern in team_patterns)
+        rows = rows.where(reduce(or_, mentions, F.lit(False)))
+    return rows
 
 
 def match_comparison(player_matches: DataFrame, round_number: int, team_patterns: Collection[str]) -> DataFrame:

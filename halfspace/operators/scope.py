@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.frames import project
+from halfspace.operators.skew import broadcast_if_few
 from halfspace.sources.scratch import materialize
 
-# About 30 MB as a hash table.
-MAX_BROADCAST_MATCHES = 1_000_000
-
 
 class MatchScope:
     """The matches that occur in ``rows``."""
@@ -19,5 +17,5 @@ class MatchScope:
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """The rows of these matches. Ids grow with time, so their range lets a scan skip the older files."""
-        matches = F.broadcast(self.matches) if self.size <= MAX_BROADCAST_MATCHES else self.matches
+        matches = broadcast_if_few(self.matches, self.size)
         return stored.where(F.col("match_id").between(*self._id_range)).join(matches, "match_id", "semi")

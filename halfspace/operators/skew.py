@@ -1,4 +1,4 @@
-"""Find the few keys that hold too many rows for one task, so that their rows can take another way."""
+"""Ways to join and group where a few keys hold too many rows for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +11,9 @@ from halfspace.sources.scratch import materialize
 
 MAX_ROWS_PER_KEY = 200_000
 
+# Rows of a few numbers each; this many take some tens of megabytes as a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
 # Bounds the broadcast. Any further large keys take the ordinary way, which gives the same result.
 _MAX_HOT_KEYS = 10_000
 
@@ -35,6 +38,11 @@ class HotKeys:
         return rows.join(F.broadcast(self.keys), self.keys.columns, "anti")
 
 
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Ask for a broadcast join if the rows' measured ``count`` allows it. Otherwise they are shuffled as usual."""
+    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else narrow_rows
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all shuffle partitions, by ``keys`` or in turn, for rows that take more work than their bytes suggest."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

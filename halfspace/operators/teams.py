@@ -91,11 +91,11 @@ def rolling_form(team_matches: DataFrame, span: int = 5) -> DataFrame:
 
 def zone_threat_map(valued_events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Per team and cell of origin: its actions, the threat they created and risked, and the cell's share of it."""
-    located = valued_events.where("xt_zona_x_origen IS NOT NULL AND xt_zona_y_origen IS NOT NULL")
+    zones = {"zone_x": "xt_zona_x_origen", "zone_y": "xt_zona_y_origen"}
+    located = project(valued_events, *APPEARANCE, "xt_delta", "xt_turnover_risk", **zones).dropna(subset=list(zones))
     hot = HotKeys.among(count_actions(valued_events), APPEARANCE, "actions")
-    actions = join_unique(located, project(of_team(lineups), *APPEARANCE, *TEAM_SEASON), APPEARANCE, "inner", hot)
     cells = aggregate(
-        derive(actions, zone_x="xt_zona_x_origen", zone_y="xt_zona_y_origen"),
+        join_unique(located, project(of_team(lineups), *APPEARANCE, *TEAM_SEASON), APPEARANCE, "inner", hot),
         [*TEAM_SEASON, "zone_x", "zone_y"],
         actions="count(*)",
         xt_created=exact_sum("xt_delta", THREAT_PLACES),

@@ -31,12 +31,23 @@ _ROWS = {EVENTS.kind: event_rows, SHOTS.kind: shot_rows}
 
 
 def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZE_TABLES) -> None:
-    """Start a new store from the collector's export, without copying its rows. Absent tables start empty."""
+    """Start a store from the collector's export, without copying its rows.
+
+    Tables that the export lacks start empty. Tables that the store has already are left as they are.
+    """
     for name in tables:
-        if name != "ledger" and export.has(f"raw_{name}"):
-            getattr(bronze, name).adopt(export.path(f"raw_{name}"))
-    if "ledger" in tables and export.has("stored_files"):
-        bronze.ledger.replace(project(ledger_from_files(export.read("stored_files")), *LEDGER_KEY, "state"))
+        table, source = getattr(bronze, name), f"raw_{name}" if name in RAW_TABLES else "stored_files"
+        if table.exists() or not export.has(source):
+            continue
+        if name in RAW_TABLES:
+            table.adopt(export.path(source))
+        else:
+            start_ledger(bronze, export.read(source))
+
+
+def start_ledger(bronze: Bronze, stored_files: DataFrame) -> None:
+    """Begin the ledger with the requests that a listing of per-request files shows to be finished."""
+    bronze.ledger.replace(project(ledger_from_files(stored_files), *LEDGER_KEY, "state"))
 
 
 def fingerprint(responses: DataFrame) -> str:

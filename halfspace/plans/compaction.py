@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from halfspace import schemas
-from halfspace.frames import conform, derive, project
+from halfspace.frames import conform, derive
 from halfspace.operators.fields import with_declared_names
-from halfspace.operators.ledger import ledger_from_files
 from halfspace.operators.responses import EVENTS, LINEUPS, SHOTS
-from halfspace.plans.bronze import LEDGER_KEY
+from halfspace.plans.bronze import start_ledger
 from halfspace.plans.lake import Bronze
 from halfspace.sources.drifting import list_markers, scan_union_by_name
 from halfspace.sources.table import Table
@@ -35,5 +34,4 @@ def import_file_store(store: str, bronze: Bronze, season_id: int) -> None:
     for feed, table, schema in ((EVENTS, bronze.events, schemas.EVENTS), (SHOTS, bronze.shots, schemas.SHOTS)):
         rows = with_declared_names(scan_union_by_name(spark, f"{store}/{feed.kind}"), feed)
         table.replace(conform(rows, schema).hint("rebalance"))
-    markers = conform(list_markers(spark, store), schemas.STORED_FILES)
-    bronze.ledger.replace(project(ledger_from_files(markers), *LEDGER_KEY, "state"))
+    start_ledger(bronze, conform(list_markers(spark, store), schemas.STORED_FILES))

@@ -1,7 +1,8 @@
 """Ready-made queries. Each is a function of ``(spark, folder)`` that returns a DataFrame.
 
-``folder`` is the collector's export or, for the queries that do not ingest, the root of a lake. It is only read:
-a query that writes tables puts them in the shared work folder and returns them as written.
+``folder`` is the collector's export. A query that neither reads responses or file listings nor runs a layer's job
+also takes the root of a lake, and then starts from the tables written there. The folder is only read: a query that
+writes tables puts them in the shared work folder and returns them as written.
 
 The files in ``sql/`` state the same results independently in DuckDB's SQL; the tests compare the two.
 """

@@ -30,9 +30,16 @@ def top_defensive_games(spark: SparkSession, folder: str, team: str | None = Non
     return reports.top_defensive_games(Tables(spark, folder).player_matches, team, k)
 
 
-def top_match_players(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The players who created the most threat in every match."""
-    return reports.top_match_players(Tables(spark, folder).player_matches, k)
+def top_match_players(
+    spark: SparkSession,
+    folder: str,
+    k: int = 10,
+    round_number: int | None = None,
+    team_patterns: Collection[str] | None = None,
+) -> DataFrame:
+    """The players who created the most threat in every match, or among the teams picked by round and name."""
+    picked = reports.picked_teams(Tables(spark, folder).player_matches, round_number, team_patterns)
+    return reports.top_match_players(picked, k)
 
 
 def top_xt_players(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

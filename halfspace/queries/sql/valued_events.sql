@@ -1,10 +1,14 @@
--- Every action with its geometry and both models' values, the latter as decimals. The grid mirrors about the
--- centre line, so its first four rows state all of it.
-WITH half_grid(y, cells) AS (VALUES
-    (0, [.00638, .00779, .00844, .00927, .01126, .01248, .01473, .01853, .02412, .02755, .03467, .03792]),
-    (1, [.00739, .00896, .00977, .01070, .01275, .01400, .01683, .02122, .02756, .03178, .05812, .04617]),
-    (2, [.00846, .01022, .01115, .01214, .01423, .01549, .01852, .02412, .03046, .03608, .09139, .06388]),
-    (3, [.00958, .01132, .01228, .01322, .01511, .01633, .01948, .02534, .03185, .03819, .11186, .07436])
+-- Every action with its geometry and both models' values, the latter as decimals.
+-- The grid is the expected threat of each cell: a row per zone across the pitch, running towards the attacked goal.
+WITH grid(y, cells) AS (VALUES
+    (0, [0.00638, 0.00779, 0.00844, 0.00927, 0.01126, 0.01248, 0.01473, 0.01853, 0.02412, 0.02755, 0.03467, 0.03792]),
+    (1, [0.00739, 0.00896, 0.00977, 0.01070, 0.01275, 0.01400, 0.01683, 0.02122, 0.02756, 0.03178, 0.05812, 0.04617]),
+    (2, [0.00846, 0.01022, 0.01115, 0.01214, 0.01423, 0.01549, 0.01852, 0.02412, 0.03046, 0.03608, 0.09139, 0.06388]),
+    (3, [0.00958, 0.01132, 0.01228, 0.01322, 0.01511, 0.01633, 0.01948, 0.02534, 0.03185, 0.03819, 0.11186, 0.07436]),
+    (4, [0.00958, 0.01132, 0.01228, 0.01322, 0.01511, 0.01633, 0.01948, 0.02534, 0.03185, 0.03819, 0.11186, 0.07436]),
+    (5, [0.00846, 0.01022, 0.01115, 0.01214, 0.01423, 0.01549, 0.01852, 0.02412, 0.03046, 0.03608, 0.09139, 0.06388]),
+    (6, [0.00739, 0.00896, 0.00977, 0.01070, 0.01275, 0.01400, 0.01683, 0.02122, 0.02756, 0.03178, 0.05812, 0.04617]),
+    (7, [0.00638, 0.00779, 0.00844, 0.00927, 0.01126, 0.01248, 0.01473, 0.01853, 0.02412, 0.02755, 0.03467, 0.03792])
 ), shares AS (
     SELECT *, player_coordinates_x / 100 AS x0, player_coordinates_y / 100 AS y0,
         pass_end_coordinates_x / 100 AS x1, pass_end_coordinates_y / 100 AS y1
@@ -24,8 +28,8 @@ WITH half_grid(y, cells) AS (VALUES
     SELECT placed.*, event_action_type AS type, ifnull(outcome, false) AS won,
         ifnull(origin.cells[xt_zona_x_origen + 1], 0) AS o, target.cells[xt_zona_x_destino + 1] AS d
     FROM placed
-    LEFT JOIN half_grid origin ON origin.y = least(xt_zona_y_origen, 7 - xt_zona_y_origen)
-    LEFT JOIN half_grid target ON target.y = least(xt_zona_y_destino, 7 - xt_zona_y_destino)
+    LEFT JOIN grid origin ON origin.y = xt_zona_y_origen
+    LEFT JOIN grid target ON target.y = xt_zona_y_destino
 )
 SELECT *,
     if(d > o AND (event_category = 'passes' AND won OR type = 'ball-carry'), d - o, 0) AS gain,

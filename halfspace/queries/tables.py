@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfspace import schemas
 from halfspace.frames import project
 from halfspace.operators.actions import value_events, with_adjusted_value
 from halfspace.operators.calendar import current_calendar
@@ -18,7 +17,7 @@ from halfspace.operators.seasons import player_season
 from halfspace.operators.shots import clean_shots
 from halfspace.plans.bronze import BRONZE_TABLES, adopt_export
 from halfspace.plans.lake import Lake
-from halfspace.sources.export import Export
+from halfspace.sources.export import EXPORTED_TABLES, Export
 from halfspace.sources.files import Location
 from halfspace.sources.scratch import work_folder
 
@@ -47,8 +46,11 @@ class Tables:
         return self._lake is not None
 
     def raw(self, name: str, extra_columns: bool = False) -> DataFrame:
-        """The bronze table 'calendar', 'lineups', 'events' or 'shots'."""
-        return getattr(self._lake.bronze, name).read() if self._lake else self.export.read(f"raw_{name}", extra_columns)
+        """The bronze table 'calendar', 'lineups', 'events' or 'shots', by default with its declared columns only."""
+        if not self._lake:
+            return self.export.read(f"raw_{name}", extra_columns)
+        rows = getattr(self._lake.bronze, name).read()
+        return rows if extra_columns else project(rows, *EXPORTED_TABLES[f"raw_{name}"].names)
 
     def _written(self, layer: str, name: str) -> DataFrame | None:
         table = getattr(getattr(self._lake, layer), name) if self._lake else None
@@ -64,7 +66,7 @@ class Tables:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return current_calendar(project(self.raw("calendar"), *schemas.CALENDAR.names))
+        return current_calendar(self.raw("calendar"))
 
     @cached_property
     def lineups(self) -> DataFrame:

@@ -32,6 +32,10 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if not Location(self.spark, self.folder).exists():
+            raise FileNotFoundError(f"there is no folder {self.folder}")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -26,8 +26,9 @@ def _local_folder(spark: SparkSession) -> str:
 def _session_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark)
+    shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir() or ""
+    if not current or (shared and not current.startswith(Location(spark, shared).uri())):
+        folder = shared or _local_folder(spark)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

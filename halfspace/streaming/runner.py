@@ -18,12 +18,12 @@ def follow(spark: SparkSession, inbox: str, schema: StructType, files_per_batch:
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of about ``batches`` batches, to fill a live table from history."""
+    """Stored rows as a stream of ``batches`` or a few more batches, to fill a live table from history."""
     spark = rows.sparkSession
     inbox = work_folder(spark, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return follow(spark, inbox, rows.schema, max(math.ceil(files / batches), 1))
+    return follow(spark, inbox, rows.schema, max(files // batches, 1))
 
 
 @contextmanager

@@ -33,6 +33,9 @@ def test_layers_run_alone_and_queries_read_the_lake(spark, data_dir, tmp_path, c
     expected = run_sql(f"FROM ({statement('top_match_players')}) WHERE place <= 2", export)
     assert_same_rows(spark.read.parquet(str(tmp_path / "top")), expected)
 
+    for name in ("team_zone_threat_map", "reconcile_layers", "pending_player_events", "scouting_report"):
+        assert_same_rows(QUERIES[name](spark, root), run_sql(statement(name), export))
+
     main(["ingest", f"{export}/api_responses.parquet", root, "--all-fields"])
     main(["refresh", root])
     assert "is_home" in lake.bronze.events.read().columns
@@ -55,3 +58,10 @@ def test_help_describes_every_query(capsys):
         main(["query", "--help"])
     text = capsys.readouterr().out
     assert all(name in text and function.__doc__ in text for name, function in QUERIES.items())
+
+
+@pytest.mark.parametrize("command", ["refine", "build", "refresh"])
+def test_a_mistyped_lake_is_an_error_and_nothing_is_written(spark, tmp_path, command):
+    with pytest.raises(FileNotFoundError):
+        main([command, str(tmp_path / "absent")])
+    assert not list(tmp_path.iterdir())

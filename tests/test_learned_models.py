@@ -5,6 +5,7 @@ import pytest
 
 from halfspace import schemas
 from halfspace.models.chances import expected_goals
+from halfspace.models.results import predict_results
 from halfspace.models.roles import STYLE_RATES, cluster_roles
 from halfspace.operators.shots import clean_shots
 from halfspace.queries import models
@@ -13,11 +14,6 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.rows import frame, shot, values
 
 
-@pytest.fixture(scope="module")
-def large_export(data_dir):
-    return str(data_dir / "sf0.1")
-
-
 def log_loss(chance, happened):
     return -np.log(np.where(happened, chance, 1 - chance)).mean()
 
@@ -55,7 +51,7 @@ def test_held_out_rows_teach_the_model_nothing(spark):
     assert values(expected_goals(clean_shots(only_held_out)), "model_xg") == pytest.approx([0.5] * 50)
 
 
-def test_result_chances_follow_earlier_matches_only(spark, large_export):
+def test_every_match_gets_the_edge_of_its_teams_earlier_matches(spark, export):
     sql = f"""WITH sides AS ({statement("gold_team_match")})
         SELECT match_id, season_id, round, match_result, match_id % 5 = 0 AS held_out, (
             SELECT ifnull(avg(xg_diff) FILTER (team_name = home.team_name), 0)
@@ -63,11 +59,13 @@ def test_result_chances_follow_earlier_matches_only(spark, large_export):
             FROM sides WHERE season_id = home.season_id AND round < home.round
         ) AS xg_edge
         FROM sides home WHERE team_side = 'home' AND team_name IS NOT NULL AND opponent_name IS NOT NULL"""
-    chances = {"p_home": "W", "p_draw": "D", "p_away": "L"}
-    predicted = models.predict_match_results(spark, large_export).toArrow()
-    assert_same_rows(predicted.drop_columns(list(chances)), run_sql(sql, large_export), inexact=["xg_edge"])
+    predicted = models.predict_match_results(spark, export).drop("p_home", "p_draw", "p_away")
+    assert_same_rows(predicted, run_sql(sql, export), inexact=["xg_edge"])
+
 
-    matches = predicted.to_pandas()
+def test_result_chances_beat_the_overall_frequencies(spark, data_dir):
+    chances = {"p_home": "W", "p_draw": "D", "p_away": "L"}
+    matches = models.predict_match_results(spark, str(data_dir / "sf0.1")).toPandas()
     train, test = matches[~matches.held_out], matches[matches.held_out]
     np.testing.assert_allclose(matches[list(chances)].sum(axis=1), 1)
     given = sum(test[name] * (test.match_result == result) for name, result in chances.items())
@@ -76,6 +74,18 @@ def test_result_chances_follow_earlier_matches_only(spark, large_export):
     assert test.p_home.corr(test.xg_edge) > 0.5
 
 
+def test_a_match_whose_sides_are_listed_in_different_rounds_is_predicted(spark):
+    schema = """season_id long, match_id long, round int, team_side string, team_name string, opponent_name string,
+        match_result string, xg_diff double"""
+    sides = [
+        (1, 1, 1, "home", "Reds", "Blues", "W", 1.0),
+        (1, 1, 1, "away", "Blues", "Reds", "L", -1.0),
+        (1, 2, 2, "home", "Reds", "Blues", "D", 0.5),
+        (1, 2, 9, "away", "Blues", "Reds", "D", -0.5),
+    ]
+    assert values(predict_results(frame(spark, schema, sides)), "match_id", "xg_edge") == [(1, 0), (2, 2)]
+
+
 def test_inferred_positions_beat_bands_of_mean_depth(spark, export):
     sql = f"""SELECT season_id, player_id, count() AS actions, avg(player_coordinates_x) AS mean_x,
             if(position IN ('G', 'D', 'M', 'F'), position, NULL) AS known_position, player_id % 5 = 0 AS held_out
