@@ -49,7 +49,7 @@ def expected_points(shots: DataFrame) -> DataFrame:
         needed=f"least(angles, ceil(try_divide(angles * sqrt({_NEGLIGIBLE_EXPONENT} / 2), spread)))",
     )
     terms = derive(
-        chances.join(splittable(matches), "match_id"),
+        chances.join(splittable(matches, "match_id"), "match_id"),
         k="explode(sequence(0, if(certain_winner IS NULL, needed - 1, 0)))",
     )
     match = ["match_id", "home_shots", "away_shots", "certain_winner"]

@@ -15,14 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfspace.frames import aggregate, project
 from halfspace.functions.numeric import exact_sum
 from halfspace.functions.shipping import runs_on_executors
 from halfspace.operators.measures import MEASURE_PLACES
-from halfspace.operators.skew import splittable
+from halfspace.operators.skew import broadcast_if_few, splittable
 from halfspace.operators.teams import TEAM_SEASON, of_team
-from halfspace.sources.scratch import materialize
+from halfspace.sources.scratch import materialize, materialize_iteration
 
 # A season with more different pairings than this is too large for one task and is solved by joins instead.
 MAX_PAIRINGS_PER_TASK = 500_000
@@ -62,7 +63,7 @@ def _solve_in_tasks(pairings: DataFrame, tolerance: float) -> DataFrame:
 
 def _against(pairings: DataFrame, ratings: DataFrame, their_rating: str, xg: str, name: str) -> DataFrame:
     """Half a sweep: every team's rating ``name``, given one rating of its opponents."""
-    opponents = splittable(project(ratings, "season_id", opponent_name="team_name", theirs=their_rating))
+    opponents = project(splittable(ratings, *TEAM_SEASON), "season_id", opponent_name="team_name", theirs=their_rating)
     return aggregate(
         pairings.join(opponents, ["season_id", "opponent_name"]),
         TEAM_SEASON,
@@ -75,8 +76,8 @@ def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
     for _ in _sweeps():
         attacks = materialize(_against(pairings, ratings, "defence", "xg_for", "attack"))
         defences = _against(pairings, attacks, "attack", "xg_against", "updated")
-        swept = materialize(ratings.drop("attack").join(attacks, TEAM_SEASON).join(defences, TEAM_SEASON))
-        balances = splittable(aggregate(swept, ["season_id"], balance="sqrt(sum(attack) / sum(updated))"))
+        swept = materialize_iteration(ratings.drop("attack").join(attacks, TEAM_SEASON).join(defences, TEAM_SEASON))
+        balances = splittable(aggregate(swept, ["season_id"], balance="sqrt(sum(attack) / sum(updated))"), "season_id")
         ratings = project(
             swept.join(balances, "season_id"),
             *TEAM_SEASON,
@@ -105,8 +106,10 @@ def rate_teams(
             **{name: exact_sum(f"greatest({name}, 0D)", MEASURE_PLACES) for name in ("xg_for", "xg_against")},
         )
     )
-    huge = splittable(pairings.groupBy("season_id").count().where(f"count > {int(max_pairings_per_task)}"))
-    if huge.isEmpty():
+    huge = pairings.groupBy("season_id").count().where(F.col("count") > max_pairings_per_task)
+    huge_count = huge.count()
+    if not huge_count:
         return _solve_in_tasks(pairings, tolerance)
+    huge = broadcast_if_few(huge, huge_count)
     ordinary = _solve_in_tasks(pairings.join(huge, "season_id", "anti"), tolerance)
     return ordinary.unionByName(_solve_by_joins(materialize(pairings.join(huge, "season_id", "semi")), tolerance))

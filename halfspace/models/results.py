@@ -32,7 +32,7 @@ def predict_results(team_matches: DataFrame) -> DataFrame:
     """Every match of two named teams with the gap in their mean xG difference so far and the learned chances."""
     columns = (*TEAM_SEASON, "round", "match_id", "team_side", "opponent_name", "match_result", "xg_diff")
     sides = materialize(project(of_team(team_matches), *columns))
-    histories = splittable(_histories(sides))
+    histories = splittable(_histories(sides), *TEAM_SEASON, "round")
     home = histories.withColumnRenamed("history", "home")
     away = histories.withColumnsRenamed({"team_name": "opponent_name", "history": "away"})
     matches = derive(

@@ -18,7 +18,7 @@ from halfspace.operators.ordering import top_per_group
 from halfspace.operators.percentiles import GLOBAL_COHORT, SCOUTING_METRICS, SEASON_COHORT
 from halfspace.operators.seasons import PLAYER_POSITION
 from halfspace.operators.skew import broadcast_if_few, splittable, spread
-from halfspace.sources.scratch import materialize
+from halfspace.sources.scratch import materialize, materialize_iteration
 
 PROFILE = tuple(name for name in SCOUTING_METRICS if name != "pct_sav_quality")
 CELL_ROWS = 8192
@@ -75,9 +75,8 @@ def _split_cells(members: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
         f"struct(var_pop(profile[{n}]) AS variance, {n} AS axis, int(floor(avg(profile[{n}]))) AS cut)"
         for n in range(len(PROFILE))
     )
-    levels = []
+    members, levels = materialize(members), []
     while True:
-        members = materialize(members)
         cells = aggregate(members, ["cell"], size="count(*)", widest=f"array_max(array({axes}))")
         large = cells.where(f"size > {cell_rows} AND widest.variance > 0")
         cuts = materialize(project(large, "cell", "widest.axis", "widest.cut"))
@@ -86,7 +85,7 @@ def _split_cells(members: DataFrame, cell_rows: int) -> tuple[DataFrame, list[Da
             return members, levels
         levels.append(broadcast_if_few(cuts, count))
         moved = derive(members.join(levels[-1], "cell", "left"), cell="concat_ws('', cell, int(profile[axis] > cut))")
-        members = moved.drop("axis", "cut")
+        members = materialize_iteration(moved.drop("axis", "cut"))
 
 
 def _cells_within(probes: DataFrame, levels: Sequence[DataFrame], reach: str) -> DataFrame:
@@ -112,7 +111,7 @@ def _cells_within(probes: DataFrame, levels: Sequence[DataFrame], reach: str) ->
 def _search(probes: DataFrame, members: DataFrame, k: int, cell_rows: int) -> DataFrame:
     """Compare probes with the members of their cell. A cell with many probes is shared out over several tasks."""
     probes = materialize(probes)
-    loads = splittable(aggregate(probes, ["cell"], shares=f"ceil(count(*) / {cell_rows})"))
+    loads = splittable(aggregate(probes, ["cell"], shares=f"ceil(count(*) / {cell_rows})"), "cell")
 
     def blocks(rows: DataFrame, share: str) -> GroupedData:
         shared = project(rows.join(loads, "cell"), **{name: name for name in rows.columns}, share=share)

@@ -23,7 +23,7 @@ LINEUP_COLUMNS = (
     "minutes_played",
 )
 
-_ROW_PRECEDENCE = ("round", "minutes_played", "team_side", "position", "player_name", "is_starter")
+_ROW_PRECEDENCE = ("round", "minutes_played", "team_side", "player_position", "player_name", "is_starter")
 
 
 def new_lineups(responses: DataFrame, due_matches: DataFrame) -> DataFrame:
@@ -46,9 +46,6 @@ def with_teams(raw_lineups: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def clean_lineups(raw_lineups: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per player and known match. Of several, that of the highest round and then the most minutes stays.
-
-    Repeats are removed last, which leaves the rows partitioned for the joins to each player's totals.
-    """
+    """One row per player and known match. Of several, that of the highest round and then the most minutes stays."""
     order = [F.desc_nulls_last(name) for name in _ROW_PRECEDENCE]
-    return first_per_group(with_teams(raw_lineups, calendar), APPEARANCE, order)
+    return with_teams(first_per_group(raw_lineups, APPEARANCE, order), calendar)

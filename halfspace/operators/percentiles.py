@@ -116,7 +116,7 @@ def with_approximate_percentiles(rows: DataFrame, cohort: Sequence[str], metrics
         below = f"rint({_cuts_below(f'_cuts_{name}', name)} * _size_{name} / {_CUT_POINTS})"
         return f"if({name} IS NULL, NULL, rint(least({below} / greatest(_size_{name} - 1, 1), 1) * 1000) / 10)"
 
-    joined = join_null_safe(players, splittable(sketches), cohort, "left")
+    joined = join_null_safe(players, splittable(sketches, *cohort), cohort, "left")
     return derive(joined, **{name: estimate(name) for name in metrics}).drop(*cuts, *sizes)
 
 

@@ -56,9 +56,10 @@ def join_unique(rows: DataFrame, details: DataFrame, keys: list[str], how: str,
     return hot.without(rows).join(details, keys, how).unionByName(hot_rows)
 
 
-def splittable(details: DataFrame) -> DataFrame:
-    """Prepare the small side of a join, so that Spark can split the other side's oversized partitions.
+def splittable(details: DataFrame, *keys: str) -> DataFrame:
+    """Prepare the small side of a join on ``keys``, so that Spark can split the other side's oversized partitions.
 
     Spark does so only if it has shuffled both sides for that join, not if one arrives partitioned by an aggregation.
+    Moving the rows by a hash of their keys, not in turn, sends them to the same place when a lost task is rerun.
     """
-    return details.hint("rebalance")
+    return details.repartition(F.xxhash64(*keys))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfspace.frames import project, union_all
-from halfspace.functions.numeric import as_decimal, exact_sum
+from halfspace.frames import aggregate, project, union_all
+from halfspace.functions.numeric import as_decimal, from_units, to_units
 from halfspace.functions.pitch import THREAT_PLACES
 from halfspace.operators.actions import ACTION_COLUMNS, COORDINATES, METRES, THREAT, ZONES, refine_actions
 from halfspace.operators.lineups import APPEARANCE
@@ -17,21 +17,17 @@ def silver_refine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the three silver tables and give each one's size and a control total."""
     lake = lake_from_export(spark, folder, RAW_TABLES)
     silver = run_silver(spark, lake.bronze.folder, lake.silver.folder)
-    controls = {
-        "lineups": "double(coalesce(sum(minutes_played), 0))",
-        "shots": f"double(coalesce(sum({as_decimal('xg')}), 0))",
-        "actions": exact_sum("xt_delta", THREAT_PLACES),
-    }
+    terms = {"lineups": "minutes_played", "shots": as_decimal("xg"), "actions": to_units("xt_delta", THREAT_PLACES)}
     return union_all(
         project(
-            getattr(silver, name).read(),
+            aggregate(getattr(silver, name).read(), APPEARANCE, size="count(*)", control=f"sum({term})"),
             table_name=f"'{name}'",
-            row_count="count(*)",
+            row_count="coalesce(sum(size), 0)",
             matches="count(DISTINCT match_id)",
             players="count(DISTINCT player_id)",
-            control_total=control,
+            control_total=from_units("coalesce(sum(control), 0)", THREAT_PLACES if name == "actions" else 0),
         )
-        for name, control in controls.items()
+        for name, term in terms.items()
     )
 
 

@@ -42,3 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     _session_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_iteration(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that a loop feeds back into itself.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. After some twenty iterations
+    that number has millions of digits and planning stalls. Parquet files start again from their true size.
+    """
+    folder = work_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

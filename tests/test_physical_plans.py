@@ -11,6 +11,8 @@ from halfspace.operators import skew
 from halfspace.operators.actions import with_context
 from halfspace.operators.calendar import current_calendar, with_season
 from halfspace.operators.lineups import clean_lineups
+from halfspace.operators.matches import player_match
+from halfspace.queries.tables import Tables
 from tests.rows import values
 
 
@@ -29,8 +31,10 @@ def test_valuing_actions_is_one_compiled_stage(spark, export, name):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_each_input_of_the_player_match_rows_is_shuffled_by_player_once(spark, export):
-    text = plan(QUERIES["team_match_totals"](spark, export))
+def test_each_input_of_the_player_match_table_is_shuffled_once(spark, export):
+    tables = Tables(spark, export)
+    text = plan(player_match(QUERIES["silver_lineups"](spark, export), tables.valued_events, tables.shots))
+    assert text.count("Exchange") == 3
     assert len(re.findall(r"Exchange hashpartitioning\(match_id#\w+, player_id#\w+, \d+\)", text)) == 3
     assert not re.search("Cartesian|NestedLoop|Python", text)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from halfspace.sources import table as table_module
 from halfspace.sources.files import Location
-from halfspace.sources.scratch import work_folder
+from halfspace.sources.scratch import materialize_iteration, work_folder
 from halfspace.sources.table import Table
 from tests.rows import frame, values
 
@@ -88,6 +88,13 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in work_folder(spark, "test")
 
 
+def test_size_estimates_do_not_grow_over_the_iterations_of_a_loop(spark):
+    rows = spark.range(10)
+    for _ in range(5):
+        rows = materialize_iteration(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
