@@ -91,6 +91,12 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     print("set aside", run_quarantine(lake.bronze.events.read(), lake.silver).count(), "actions")
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of replaced tables and stopped writes, which can be removed while no job is running."""
+    for folder in Lake(spark, args.lake).unused_folders():
+        print(folder)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a folder of small Parquet files with drifting schemas as one table."""
     compact_files(args.folder, Table(spark, args.table))
@@ -133,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     for handler in (_ingest, _run):
         ingesting = command(handler, "responses", "lake")
         ingesting.add_argument("--all-fields", action="store_true", help="also store the feed's undeclared fields")
-    for handler in (_refine, _build, _profiles, _refresh, _quarantine):
+    for handler in (_refine, _build, _profiles, _refresh, _quarantine, _unused):
         command(handler, "lake")
     command(_compact, "folder", "table")
 

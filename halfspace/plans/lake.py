@@ -1,6 +1,6 @@
 """The tables of each layer, and the order in which they are stored."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from halfspace import schemas
@@ -34,7 +34,7 @@ class Gold:
     """The four core tables for analysts, and the profiles that are built on request."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, *order: object) -> Table:
+        def table(name: str, *order: Column | str) -> Table:
             return Table(spark, f"{folder}/{name}", order_by=["season_id", *order] if order else ())
 
         self.folder = str(folder)
@@ -59,3 +59,8 @@ class Lake:
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.silver = Silver(spark, f"{root}/silver")
         self.gold = Gold(spark, f"{root}/gold")
+
+    def unused_folders(self) -> list[str]:
+        """The data that no table of the lake uses any more."""
+        members = (member for layer in (self.bronze, self.silver, self.gold) for member in vars(layer).values())
+        return [folder for member in members if isinstance(member, Table) for folder in member.unused_folders()]

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from halfspace.cli import QUERIES
@@ -8,9 +10,19 @@ from halfspace.queries.statements import has_statement, statement
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
-def test_query_equals_its_sql(spark, export, name):
-    assert_same_rows(QUERIES[name](spark, export), run_sql(statement(name), export))
+@pytest.fixture(scope="class")
+def results(request, spark, export):
+    """The selected queries' rows as futures. On small data planning takes most of the time, so several run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda query: query(spark, export).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryStatedQuery:
+    @pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
+    def test_equals_its_sql(self, results, export, name):
+        assert_same_rows(results[name].result(), run_sql(statement(name), export))
 
 
 @pytest.mark.usefixtures("many_partitions")

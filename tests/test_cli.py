@@ -42,6 +42,11 @@ def test_layers_run_alone_and_queries_read_the_lake(spark, data_dir, tmp_path, c
     refreshed = run_sql(statement("incremental_gold_refresh"), export).drop_columns("refreshed")
     assert_same_rows(lake.gold.player_match.read(), refreshed)
 
+    main(["quarantine", root])
+    capsys.readouterr()
+    main(["unused", root])
+    assert [line.split("/data/")[0] for line in capsys.readouterr().out.splitlines()] == [lake.silver.quarantine.path]
+
 
 def test_a_stream_follows_an_inbox(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "live"
