@@ -11,19 +11,21 @@ from pyspark.sql.types import StructType
 from halfspace.sources.scratch import is_local, work_folder
 from halfspace.sources.table import Table
 
+MAX_FILES_PER_BATCH = 1000
 
-def follow(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that land in ``inbox``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
+
+def follow(spark: SparkSession, inbox: str, schema: StructType, files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The rows of the Parquet files that land in ``inbox``, as a stream of up to ``files`` per batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(str(inbox))
 
 
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of ``batches`` or a few more batches, to fill a live table from history."""
+    """Stored rows as a stream of at least ``batches`` batches, to fill a live table from history."""
     spark = rows.sparkSession
     inbox = work_folder(spark, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return follow(spark, inbox, rows.schema, max(files // batches, 1))
+    return follow(spark, inbox, rows.schema, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
 
 
 @contextmanager

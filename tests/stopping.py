@@ -1,9 +1,12 @@
-"""Stop a job in the middle, as a lost machine would."""
+"""Disturb a job in the middle, as a lost machine would."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from halfspace.sources.files import Location
 
 
@@ -25,3 +28,24 @@ def stopping_after(writes: int) -> Iterator[None]:
 
     with mock.patch.object(Location, "publish_text", publish_or_stop):
         yield
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession, seconds: float = 1.0) -> Iterator[None]:
+    """Make Spark forget all shuffle output, again and again at growing intervals, so that stages have to be rerun."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    done = threading.Event()
+
+    def lose() -> None:
+        pause = seconds
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.25
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

@@ -8,6 +8,7 @@ from halfspace.cli import QUERIES
 from halfspace.operators import skew
 from halfspace.queries.statements import has_statement, statement
 from tests.comparing import assert_same_rows, run_sql
+from tests.stopping import losing_shuffle_files
 
 
 @pytest.fixture(scope="class")
@@ -35,3 +36,11 @@ def test_result_holds_when_groups_span_many_partitions(spark, export, name):
 def test_result_holds_when_many_keys_count_as_hot(spark, export, name, monkeypatch):
     monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 30)
     assert_same_rows(QUERIES[name](spark, export), run_sql(statement(name), export))
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("name", ["scouting_report", "player_club_spells", "ingest_events"])
+def test_result_holds_when_stages_are_rerun(spark, export, name):
+    with losing_shuffle_files(spark):
+        result = QUERIES[name](spark, export).toArrow()
+    assert_same_rows(result, run_sql(statement(name), export))
