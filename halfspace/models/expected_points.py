@@ -43,7 +43,10 @@ def expected_points(shots: DataFrame) -> DataFrame:
     )
     matches = project(
         derive(matches, angles=f"floor(least(greatest(home_shots, away_shots), abs(lead) + {_REACH}) / 2) + 1"),
-        *("match_id", "home_shots", "away_shots", "angles"),
+        "match_id",
+        "home_shots",
+        "away_shots",
+        "angles",
         certain_winner=f"if(abs(lead) > {_REACH}, signum(lead), NULL)",
         # The function's modulus is at most exp(-2 * (spread * angle / pi) ^ 2).
         needed=f"least(angles, ceil(try_divide(angles * sqrt({_NEGLIGIBLE_EXPONENT} / 2), spread)))",
@@ -67,7 +70,9 @@ def expected_points(shots: DataFrame) -> DataFrame:
     )
     probabilities = project(
         outcomes,
-        *("match_id", "home_shots", "away_shots"),
+        "match_id",
+        "home_shots",
+        "away_shots",
         p_home=_probability("(1 - draw + edge) / 2"),
         p_draw=_probability("draw"),
         p_away=_probability("(1 - draw - edge) / 2"),

@@ -50,6 +50,9 @@ def infer_positions(identities: DataFrame, events: DataFrame, calendar: DataFram
     return project(
         model.with_chances(players),
         *PLAYER_SEASON,
-        *("actions", "mean_x", "known_position", "held_out"),
+        "actions",
+        "mean_x",
+        "known_position",
+        "held_out",
         predicted_position=f"array{POSITIONS}[array_position(chances, array_max(chances)) - 1]",
     )

@@ -47,7 +47,12 @@ def predict_results(team_matches: DataFrame) -> DataFrame:
     model = fit_classifier(matches.where("NOT held_out"), [clamped(strength_gap, -3, 3)], label, classes=3)
     return project(
         model.with_chances(matches),
-        *("match_id", "season_id", "round", "match_result", "held_out", "xg_edge"),
+        "match_id",
+        "season_id",
+        "round",
+        "match_result",
+        "held_out",
+        "xg_edge",
         p_home="chances[0]",
         p_draw="chances[1]",
         p_away="chances[2]",

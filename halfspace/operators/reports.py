@@ -108,11 +108,21 @@ def top_match_players(player_matches: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` long appearances that created the most threat in each match."""
     return project(
         top_per_group(player_matches.where(_LONG_APPEARANCE), ["match_id"], [F.desc("xt_total"), "player_id"], k),
-        *("match_id", "place", "player_id", "team_name", "player_name", "position", "minutes_played"),
+        "match_id",
+        "place",
+        "player_id",
+        "team_name",
+        "player_name",
+        "position",
+        "minutes_played",
         f"{exact_round('xt_total', MEASURE_PLACES, 3)} AS xt",
-        *("progressive_passes", "key_passes", "shots_total"),
+        "progressive_passes",
+        "key_passes",
+        "shots_total",
         f"{rounded('xg_total', 2)} AS xg",
-        *("goals_total", "recoveries", "tackles_won"),
+        "goals_total",
+        "recoveries",
+        "tackles_won",
     )
 
 

@@ -36,18 +36,13 @@ def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZ
     Tables that the export lacks start empty. Tables that the store has already are left as they are.
     """
     for name in tables:
-        table, source = getattr(bronze, name), f"raw_{name}" if name in RAW_TABLES else "stored_files"
+        table, source = bronze.tables[name], f"raw_{name}" if name in RAW_TABLES else "stored_files"
         if table.exists() or not export.has(source):
             continue
         if name in RAW_TABLES:
             table.adopt(export.path(source))
         else:
-            start_ledger(bronze, export.read(source))
-
-
-def start_ledger(bronze: Bronze, stored_files: DataFrame) -> None:
-    """Begin the ledger with the requests that a listing of per-request files shows to be finished."""
-    bronze.ledger.replace(project(ledger_from_files(stored_files), *LEDGER_KEY, "state"))
+            table.replace(project(ledger_from_files(export.read(source)), *LEDGER_KEY, "state"))
 
 
 def fingerprint(responses: DataFrame) -> str:

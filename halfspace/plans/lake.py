@@ -7,11 +7,22 @@ from halfspace import schemas
 from halfspace.sources.table import Table
 
 
-class Bronze:
+class Layer:
+    """A folder of tables, each of which is an attribute named like its subfolder."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = str(folder)
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        return {name: member for name, member in vars(self).items() if isinstance(member, Table)}
+
+
+class Bronze(Layer):
     """What the feed sent, flattened but otherwise untouched, and the ledger of finished requests."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = str(folder)
+        super().__init__(folder)
         self.calendar = Table(spark, f"{folder}/calendar", schemas.CALENDAR, ["season_id", "round", "match_id"])
         self.lineups = Table(spark, f"{folder}/lineups", schemas.LINEUPS)
         self.events = Table(spark, f"{folder}/events", schemas.EVENTS)
@@ -19,25 +30,25 @@ class Bronze:
         self.ledger = Table(spark, f"{folder}/ledger", schemas.LEDGER)
 
 
-class Silver:
+class Silver(Layer):
     """Clean lineups and shots, valued actions, and the actions set aside for review."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = str(folder)
+        super().__init__(folder)
         self.lineups = Table(spark, f"{folder}/lineups")
         self.shots = Table(spark, f"{folder}/shots")
         self.actions = Table(spark, f"{folder}/actions")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
 
-class Gold:
+class Gold(Layer):
     """The four core tables for analysts, and the profiles that are built on request."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         def table(name: str, *order: Column | str) -> Table:
             return Table(spark, f"{folder}/{name}", order_by=["season_id", *order] if order else ())
 
-        self.folder = str(folder)
+        super().__init__(folder)
         self.player_match = table("player_match")
         self.team_match = table("team_match", "round", "match_id", F.desc("team_side"))
         self.player_season = table("player_season", "player_id", F.asc_nulls_last("position"))
@@ -62,5 +73,5 @@ class Lake:
 
     def unused_folders(self) -> list[str]:
         """The data that no table of the lake uses any more."""
-        members = (member for layer in (self.bronze, self.silver, self.gold) for member in vars(layer).values())
-        return [folder for member in members if isinstance(member, Table) for folder in member.unused_folders()]
+        tables = (table for layer in (self.bronze, self.silver, self.gold) for table in layer.tables.values())
+        return [folder for table in tables for folder in table.unused_folders()]

@@ -18,7 +18,7 @@ def gold_build_job(spark: SparkSession, folder: str) -> DataFrame:
     run_silver(spark, lake.bronze.folder, lake.silver.folder)
     gold = run_gold(spark, lake.silver.folder, lake.gold.folder)
     rows = union_all(
-        project(getattr(gold, name).read(), "season_id", "passes_total", "xt_total", table_name=f"'{name}'")
+        project(gold.tables[name].read(), "season_id", "passes_total", "xt_total", table_name=f"'{name}'")
         for name in ("player_match", "team_match", "player_season", "scouting")
     )
     return aggregate(

@@ -64,7 +64,7 @@ def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole ingestion and give each bronze table's size before and after."""
     lake, responses = _start(spark, folder)
-    tables = {name: getattr(lake.bronze, name) for name in BRONZE_TABLES}
+    tables = lake.bronze.tables
     before = {name: project(table.read(), is_after="false") for name, table in tables.items()}
     run_bronze(responses, lake.bronze.folder)
     return union_all(

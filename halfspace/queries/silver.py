@@ -20,7 +20,7 @@ def silver_refine_job(spark: SparkSession, folder: str) -> DataFrame:
     terms = {"lineups": "minutes_played", "shots": as_decimal("xg"), "actions": to_units("xt_delta", THREAT_PLACES)}
     return union_all(
         project(
-            aggregate(getattr(silver, name).read(), APPEARANCE, size="count(*)", control=f"sum({term})"),
+            aggregate(silver.tables[name].read(), APPEARANCE, size="count(*)", control=f"sum({term})"),
             table_name=f"'{name}'",
             row_count="coalesce(sum(size), 0)",
             matches="count(DISTINCT match_id)",

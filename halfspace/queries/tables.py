@@ -16,10 +16,11 @@ from halfspace.operators.profiles import finishing_profiles, player_identity, xt
 from halfspace.operators.seasons import player_season
 from halfspace.operators.shots import clean_shots
 from halfspace.plans.bronze import BRONZE_TABLES, adopt_export
-from halfspace.plans.lake import Lake
+from halfspace.plans.lake import Bronze, Lake
 from halfspace.sources.export import EXPORTED_TABLES, Export
 from halfspace.sources.files import Location
 from halfspace.sources.scratch import work_folder
+from halfspace.sources.table import Table
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -39,22 +40,19 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.export = Export(spark, str(folder))
-        self._lake = Lake(spark, folder) if Location(spark, f"{folder}/bronze").exists() else None
-
-    @property
-    def is_lake(self) -> bool:
-        return self._lake is not None
+        self.is_lake = Location(spark, f"{folder}/bronze").exists()
+        self._bronze = Bronze(spark, f"{folder}/bronze")
 
     def raw(self, name: str, extra_columns: bool = False) -> DataFrame:
         """The bronze table 'calendar', 'lineups', 'events' or 'shots', by default with its declared columns only."""
-        if not self._lake:
+        if not self.is_lake:
             return self.export.read(f"raw_{name}", extra_columns)
-        rows = getattr(self._lake.bronze, name).read()
+        rows = self._bronze.tables[name].read()
         return rows if extra_columns else project(rows, *EXPORTED_TABLES[f"raw_{name}"].names)
 
-    def _written(self, layer: str, name: str) -> DataFrame | None:
-        table = getattr(getattr(self._lake, layer), name) if self._lake else None
-        return table.read() if table and table.exists() else None
+    def _written(self, path_in_lake: str) -> DataFrame | None:
+        table = Table(self.export.spark, f"{self.export.folder}/{path_in_lake}")
+        return table.read() if self.is_lake and table.exists() else None
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -62,7 +60,7 @@ class Tables:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._lake.bronze.ledger.read() if self._lake else ledger_from_files(self.export.read("stored_files"))
+        return self._bronze.ledger.read() if self.is_lake else ledger_from_files(self.export.read("stored_files"))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -70,15 +68,15 @@ class Tables:
 
     @cached_property
     def lineups(self) -> DataFrame:
-        return self._written("silver", "lineups") or clean_lineups(self.raw("lineups"), self.calendar)
+        return self._written("silver/lineups") or clean_lineups(self.raw("lineups"), self.calendar)
 
     @cached_property
     def shots(self) -> DataFrame:
-        return self._written("silver", "shots") or clean_shots(self.raw("shots"))
+        return self._written("silver/shots") or clean_shots(self.raw("shots"))
 
     @cached_property
     def valued_events(self) -> DataFrame:
-        return self._written("silver", "actions") or value_events(self.raw("events"))
+        return self._written("silver/actions") or value_events(self.raw("events"))
 
     @cached_property
     def adjusted_events(self) -> DataFrame:
@@ -86,15 +84,15 @@ class Tables:
 
     @cached_property
     def player_matches(self) -> DataFrame:
-        return self._written("gold", "player_match") or player_match(self.lineups, self.valued_events, self.shots)
+        return self._written("gold/player_match") or player_match(self.lineups, self.valued_events, self.shots)
 
     @cached_property
     def team_matches(self) -> DataFrame:
-        return self._written("gold", "team_match") or team_match(self.player_matches)
+        return self._written("gold/team_match") or team_match(self.player_matches)
 
     @cached_property
     def player_seasons(self) -> DataFrame:
-        return self._written("gold", "player_season") or player_season(self.player_matches)
+        return self._written("gold/player_season") or player_season(self.player_matches)
 
     @cached_property
     def scouted(self) -> DataFrame:
@@ -103,7 +101,7 @@ class Tables:
 
     @cached_property
     def scouting(self) -> DataFrame:
-        return self._written("gold", "scouting") or scouting_percentiles(self.player_seasons)
+        return self._written("gold/scouting") or scouting_percentiles(self.player_seasons)
 
     @cached_property
     def identities(self) -> DataFrame:

@@ -33,14 +33,16 @@ def _settlements(responses: DataFrame) -> DataFrame:
     """The deliveries that settle a request for a match. That of a lineup lists who was on the pitch."""
     answers = project(
         with_states(responses.where("kind != 'calendar'")).where("state IN ('loaded', 'empty')"),
-        *("match_id", "kind", "fetched_at", "response_id"),
+        "match_id",
+        "kind",
+        *EARLIEST_FIRST,
         player_id="if(kind = 'events', player_id, NULL)",
         players=f"if(kind = 'lineups', {LISTED_PLAYERS}, NULL)",
     )
     return project(
         answers.where("kind != 'lineups' OR array_size(players) > 0"),
         *_REQUEST,
-        *("fetched_at", "response_id"),
+        *EARLIEST_FIRST,
         on_pitch="array_distinct(filter(players, entry -> entry.statistics.minutesPlayed > 0).player.id)",
     )
 
@@ -62,7 +64,9 @@ def _readiness(settlements: DataFrame) -> DataFrame:
     is_complete = "settled_players = expected_players AND shots_at IS NOT NULL"
     return project(
         players.join(shots, "match_id", "left"),
-        *("match_id", "expected_players", "settled_players"),
+        "match_id",
+        "expected_players",
+        "settled_players",
         shots_settled="shots_at IS NOT NULL",
         ready_at=f"if({is_complete}, greatest(players_at, shots_at), NULL)",
     )

@@ -13,8 +13,15 @@ from halfspace.sources.export import EXPORTED_TABLES
 
 # Means, spreads and interpolated values may differ in their last bits. Every other double must be identical.
 INEXACT_COLUMNS = {
-    *("xt_mean", "xt_std", "xt_q25", "xt_median", "xt_q75"),
-    *("median_x_m", "median_y_m", "median_pass_m", "long_pass_m"),
+    "xt_mean",
+    "xt_std",
+    "xt_q25",
+    "xt_median",
+    "xt_q75",
+    "median_x_m",
+    "median_y_m",
+    "median_pass_m",
+    "long_pass_m",
     "team_share",
 }
 

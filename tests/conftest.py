@@ -3,8 +3,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from halfspace.frames import derive
 from halfspace.session import get_session
 from tests.odd_export import write_odd_export
 
@@ -58,3 +59,10 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
     """Keep small data spread over all shuffle partitions, and broadcast none of it, as on a large cluster."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def skewed(spark: SparkSession) -> DataFrame:
+    """2000 rows, of which one key holds half and the null key a quarter."""
+    key = "CASE WHEN id % 2 = 0 THEN 5 WHEN id % 4 = 1 THEN id % 37 END"
+    return derive(spark.range(2000), key=key, amount="pmod(hash(id), 9)", label="nullif(pmod(hash(id, 1), 3), 0)")

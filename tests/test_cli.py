@@ -19,7 +19,7 @@ def test_layers_run_alone_and_queries_read_the_lake(spark, data_dir, tmp_path, c
     for command in ("refine", "build", "profiles", "quarantine"):
         main([command, root])
     for name in ("xt_profiles", "finishing_profiles", "adjusted_player_match", "club_percentiles"):
-        assert_same_rows(getattr(lake.gold, name).read(), run_sql(statement(name), export))
+        assert_same_rows(lake.gold.tables[name].read(), run_sql(statement(name), export))
     set_aside = run_sql(
         f"SELECT sum(actions) FROM ({statement('audit_action_locations')}) WHERE finding != 'ok'", export
     )

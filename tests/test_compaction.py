@@ -58,6 +58,11 @@ def test_a_store_with_the_feeds_field_names_is_imported_with_its_markers(spark,
     assert values(bronze.events.read(), "event_action_type", "player_coordinates_x", "outcome") == [("pass", 50, None)]
     assert bronze.shots.read().columns == [*schemas.SHOTS.names, "player.age"]
     assert values(bronze.shots.read(), "time_minute", "player_id") == [(9, 2)]
-    assert values(bronze.ledger.read(), "match_id", "player_id", "state") == [(1, 3, "empty"), (4, None, "empty")]
+    assert values(bronze.ledger.read(), "match_id", "player_id", "state") == [
+        (1, 2, "loaded"),
+        (1, 3, "empty"),
+        (1, None, "loaded"),
+        (4, None, "empty"),
+    ]
     with pytest.raises(FileExistsError):
         import_file_store(store, bronze, season_id=7)

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from halfspace.operators.percentiles import SCOUTING_METRICS, Metric, with_approximate_percentiles
-from halfspace.queries import gold, ingestion, quality
+from halfspace.queries import gold, quality
 from halfspace.queries.statements import statement
 from tests.comparing import run_sql
-from tests.rows import frame, values
+from tests.rows import frame
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, export):
@@ -54,33 +54,3 @@ def test_percentile_estimates_hold_for_cohorts_of_any_size(spark):
         assert (cohort.estimate - exact).abs().max() <= 1.4
         assert cohort.estimate.is_monotonic_increasing
         assert cohort.estimate.between(0, 100).all()
-
-
-def test_spot_checks_are_rows_of_their_tables(spark, export):
-    sql = f"""SELECT 'actions', match_id, player_id, event_category, x_origen_m, y_origen_m
-            FROM ({statement("silver_actions")}) WHERE player_coordinates_x IS NOT NULL
-        UNION ALL SELECT 'shots', match_id, player_id, shot_type, x_m, y_m FROM ({statement("silver_shots")})
-        UNION ALL SELECT 'lineups', match_id, player_id, position, NULL, NULL FROM ({statement("silver_lineups")})"""
-    candidates = {tuple(row.values()) for row in run_sql(sql, export).to_pylist()}
-    drawn = quality.sample_silver_rows(spark, export).collect()
-    assert sorted(row[:2] for row in drawn) == [
-        (name, n) for name in ("actions", "lineups", "shots") for n in range(1, 6)
-    ]
-    assert {(row[0], *row[2:]) for row in drawn} <= candidates
-
-
-def test_open_schema_ingestion_lands_every_value_of_every_new_field(spark, export):
-    sql = f"""SELECT kind, count() FROM ({statement("response_leaves")})
-        SEMI JOIN (
-            FROM ({statement("request_outcomes")}) ANTI JOIN raw_events USING (match_id, player_id)
-            WHERE kind = 'events' OR match_id NOT IN (SELECT match_id FROM raw_shots)
-        ) USING (response_id)
-        WHERE value_type != 'null' AND NOT regexp_matches(field_path, 'fieldTranslations|slug|userCount')
-        GROUP BY kind, field_path ORDER BY ALL"""
-    columns = ingestion.ingest_open_schema(spark, export)
-    from_request = "column_name IN ('response_id', 'item_no', 'match_id', 'event_category')"
-    from_items = columns.where(f"NOT ({from_request} OR column_name = 'player_id' AND table_name = 'events')")
-    assert values(from_items, "table_name", "landed_values") == [
-        tuple(r.values()) for r in run_sql(sql, export).to_pylist()
-    ]
-    assert {"is_home", "deep_er_still", "review_clip_video_slug"} <= set(values(columns.where("is_new"), "column_name"))

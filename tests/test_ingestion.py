@@ -8,8 +8,10 @@ from halfspace.operators.responses import EVENTS, SHOTS
 from halfspace.plans.bronze import BRONZE_TABLES, append_unstored, fingerprint, run_bronze
 from halfspace.plans.lake import Bronze
 from halfspace.plans.refresh import rebuild_player_match, refresh_player_match
+from halfspace.queries import ingestion
+from halfspace.queries.statements import statement
 from halfspace.sources.table import Table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import breakdown, frame, page, response, shot_map, team_sheet, values
 from tests.stopping import StoppedError, stopping_after
 
@@ -79,7 +81,7 @@ def test_a_run_that_is_stopped_at_every_write_ends_like_an_unbroken_one(spark, t
     with stopping_after(1):
         restarted = ingest(spark, tmp_path, FIRST_BATCH)
     for name in BRONZE_TABLES:
-        assert_same_rows(getattr(restarted, name).read(), getattr(unbroken, name).read())
+        assert_same_rows(restarted.tables[name].read(), unbroken.tables[name].read())
 
 
 def test_the_next_batch_repairs_the_ledger_for_rows_of_a_stopped_run(spark, tmp_path):
@@ -137,3 +139,20 @@ def test_a_feed_with_endless_fields_is_refused_not_cut_off(spark, tmp_path, monk
     responses = frame(spark, schemas.RESPONSES, [response(1, "events", breakdown(a=1, b=2, c=3))])
     with pytest.raises(ValueError, match="over 2 fields"):
         append_unstored(Bronze(spark, tmp_path).events, responses, EVENTS, "batch", all_fields=True)
+
+
+def test_open_schema_ingestion_lands_every_value_of_every_new_field(spark, export):
+    sql = f"""SELECT kind, count() FROM ({statement("response_leaves")})
+        SEMI JOIN (
+            FROM ({statement("request_outcomes")}) ANTI JOIN raw_events USING (match_id, player_id)
+            WHERE kind = 'events' OR match_id NOT IN (SELECT match_id FROM raw_shots)
+        ) USING (response_id)
+        WHERE value_type != 'null' AND NOT regexp_matches(field_path, 'fieldTranslations|slug|userCount')
+        GROUP BY kind, field_path ORDER BY ALL"""
+    columns = ingestion.ingest_open_schema(spark, export)
+    from_request = "column_name IN ('response_id', 'item_no', 'match_id', 'event_category')"
+    from_items = columns.where(f"NOT ({from_request} OR column_name = 'player_id' AND table_name = 'events')")
+    assert values(from_items, "table_name", "landed_values") == [
+        tuple(r.values()) for r in run_sql(sql, export).to_pylist()
+    ]
+    assert {"is_home", "deep_er_still", "review_clip_video_slug"} <= set(values(columns.where("is_new"), "column_name"))

@@ -1,26 +1,14 @@
-"""The skew-proof building blocks agree with plain windows and with NumPy."""
+"""The skew-proof building blocks agree with plain windows."""
 
-from collections import Counter
-
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfspace.frames import derive
 from halfspace.operators.ordering import SortedGroups, greatest_per_key
-from halfspace.operators.profiling import xt_distribution
-from halfspace.operators.sampling import sample_rows
 from tests.comparing import assert_same_rows
 from tests.rows import frame, values
 
 
-@pytest.fixture
-def skewed(spark):
-    """2000 rows, of which one key holds half and the null key a quarter."""
-    key = "CASE WHEN id % 2 = 0 THEN 5 WHEN id % 4 = 1 THEN id % 37 END"
-    return derive(spark.range(2000), key=key, amount="pmod(hash(id), 9)", label="nullif(pmod(hash(id, 1), 3), 0)")
-
-
 @pytest.mark.usefixtures("many_partitions")
 def test_sliced_groups_equal_a_plain_window_and_split_the_hot_key(skewed):
     groups = SortedGroups.of(skewed, ["key"], [F.desc("amount"), "id"])
@@ -41,34 +29,3 @@ def test_the_greatest_row_is_kept_whole(spark):
         (1, 2, None),
         (2, None, None),
     ]
-
-
-def test_described_values_equal_numpy(spark):
-    groups = {"many": np.random.default_rng(1).integers(-50, 50, 501) / 1000, "equal": [0.1] * 3, "two": [0.1, 0.2]}
-    rows = [
-        ("passes", name, float(value)) for name, group in {**groups, "one": [0.5], None: [1]}.items() for value in group
-    ]
-    actions = frame(spark, "event_category string, event_action_type string, xt_adjusted double", rows)
-    described = {row.event_action_type: row[2:] for row in xt_distribution(actions).collect()}
-    for name, x in groups.items():
-        expected = (len(x), np.mean(x), np.std(x, ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1]))
-        assert described[name] == pytest.approx(expected)
-    assert described["equal"][2] == 0
-    assert described["one"] == (1, 0.5, None, *[0.5] * 5)
-    assert None not in described
-
-
-def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed):
-    drawn = values(sample_rows(skewed), "draw_no", "id")
-    assert [number for number, _ in drawn] == [1, 2, 3, 4, 5]
-    assert values(sample_rows(skewed.repartition(3).sortWithinPartitions("amount")), "draw_no", "id") == drawn
-    assert values(sample_rows(skewed, seed=1), "draw_no", "id") != drawn
-
-
-def test_identical_rows_are_separate_candidates_and_drawn_at_most_once(spark, skewed):
-    few = frame(spark, "key int", [(1,), (1,), (None,)])
-    assert values(sample_rows(few), "key") == [1, 1, None]
-    assert sample_rows(few.limit(0)).collect() == []
-    drawn = Counter(values(sample_rows(skewed.select("key"), 200), "key"))
-    assert 75 < drawn[5] < 125
-    assert 30 < drawn[None] < 70
