@@ -107,3 +107,19 @@ def test_fetch_health_counts_a_response_once_in_its_own_utc_hour(live, deliver):
         live.table.read(), "unix_seconds(hour_start)", "responses", "retry", "throttled", "connection_errors"
     )
     assert hours == [(NOON_SECONDS, 2, 2, 1, 1), (NOON_SECONDS + 900 * 3600, 1, 0, 0, 0)]
+
+
+def test_with_an_interval_a_stream_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    inbox, live = tmp_path / "inbox", LiveTable(spark, tmp_path / "live", interval="100 milliseconds")
+    inbox.mkdir()
+    stream = totals.stream_scoreboard(follow(spark, inbox, schemas.SHOTS), live)
+    try:
+        for goals in (1, 2):
+            pq.write_table(arrow_table(schemas.SHOTS, [shot("goal", id=goals)]), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{goals}.parquet")
+            stream.processAllAvailable()
+            assert values(live.table.read(), "home_goals") == [goals]
+    finally:
+        stream.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
