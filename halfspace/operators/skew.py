@@ -63,3 +63,8 @@ def splittable(details: DataFrame, *keys: str) -> DataFrame:
     Moving the rows by a hash of their keys, not in turn, sends them to the same place when a lost task is rerun.
     """
     return details.repartition(F.xxhash64(*keys))
+
+
+def joinable(narrow_rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """The small side of a join with hot ``keys``: broadcast if its measured ``count`` allows, else splittable."""
+    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else splittable(narrow_rows, *keys)
