@@ -95,7 +95,7 @@ def search_index(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    beam: int = 96,
+    beam: int = 128,
     block_rows: int = 8192,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
