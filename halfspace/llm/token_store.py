@@ -196,7 +196,7 @@ def _write_shards(texts: DataFrame, folder: str, encoder: Encoder, end_id: int,
                     columns = [keys, np.full(len(keys), number), starts, np.diff(offsets)]
                     yield pa.record_batch(columns, names=["doc_id", "shard", "offset", "n_tokens"])
 
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.desc("text"))
+    ordered = texts.dropna(subset="doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.desc("text"))
     return materialize(ordered.mapInArrow(write, _PLACES))
 
 
