@@ -49,14 +49,19 @@ def differenced(sizes: Sequence[int], windows: int) -> list[Window]:
 
 
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
-    """Start from the fewest windows that could hold the items, and add more as long as one exceeds ``capacity``."""
-    windows = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        partition = differenced(sizes, windows)
-        excess = sum(max(0, load - capacity) for load, _ in partition)
-        if not excess:
-            return partition
-        windows += math.ceil(excess / capacity)
+    """Partition items into the fewest windows that could hold them, and into more whenever ``capacity`` is exceeded.
+
+    The windows that fit are final. The items of the overfull ones need at least one window more than they had, and
+    are differenced again.
+    """
+    filled, waiting = [], list(range(len(sizes)))
+    while waiting:
+        own = [sizes[item] for item in waiting]
+        windows = max(math.ceil(sum(own) / capacity), sum(2 * size > capacity for size in own))
+        partition = [(load, tuple(waiting[n] for n in items)) for load, items in differenced(own, windows)]
+        filled += [window for window in partition if window[0] <= capacity]
+        waiting = [item for load, items in partition if load > capacity for item in items]
+    return filled
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -88,7 +93,7 @@ def pack_documents(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    group_size: int = 256,
+    group_size: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Encode every whole text, follow it by ``end_id`` and place all ids in sequences of at most ``capacity``.
