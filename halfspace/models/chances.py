@@ -1,13 +1,12 @@
 """Learn how likely a shot is to score and a pass to arrive.
 
 Training reads the rows once. Rows that are nearly alike are counted together, and the regression iterates over those
-cells, whose number depends on the size of the pitch and not on the size of the data.
+cells, whose number depends on the pitch and the vocabulary, not on the number of rows.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfspace.frames import aggregate, derive, project
 from halfspace.functions.football import IS_GOAL, IS_PASS, SUCCEEDED
@@ -15,13 +14,29 @@ from halfspace.functions.pitch import STANDARD_PITCH, Pitch
 from halfspace.models.classifier import clamped, fit_classifier, held_out
 from halfspace.operators.actions import COORDINATES, with_metres
 from halfspace.operators.lineups import APPEARANCE
-from halfspace.operators.ordering import top_per_group
+from halfspace.operators.skew import joinable
 from halfspace.sources.scratch import materialize
 
 GOAL_WIDTH_METRES = 7.32
 
-# The commonest values of a text input get a weight of their own. Rarer and unseen ones are scored as average.
-_WEIGHTED_VALUES = 16
+# Every value of a text input starts with this many made-up hits and misses that are just as expected.
+_PRIOR_ROWS = 2
+
+
+def _odds_ratios(cells: DataFrame, outcome: str, text: str) -> DataFrame:
+    """For every value of a text input: its smoothed odds of the outcome, divided by those that ``chance`` expects."""
+    hits, misses = (f"(sum(if({happened}, size, 0)) + {_PRIOR_ROWS})" for happened in (outcome, f"NOT {outcome}"))
+    due_hits, due_misses = (f"(sum(size * {chance}) + {_PRIOR_ROWS})" for chance in ("chance", "(1 - chance)"))
+    ratio = clamped(f"{hits} / {misses} * {due_misses} / {due_hits}", 0.01, 100)
+    ratios = materialize(aggregate(cells, [text], ratio=ratio))
+    return joinable(ratios, ratios.count(), text)
+
+
+def _corrected(rows: DataFrame, ratios: DataFrame, text: str) -> DataFrame:
+    """Multiply the odds of ``chance`` by the ratio of each row's value. Unseen values change nothing."""
+    odds = "chance * coalesce(ratio, 1)"
+    chance = clamped(f"{odds} / ({odds} + (1 - chance))", 1e-9, 1 - 1e-9)
+    return derive(rows.join(ratios, text, "left"), chance=chance).drop("ratio")
 
 
 def _with_learned_chance(
@@ -29,7 +44,8 @@ def _with_learned_chance(
 ) -> DataFrame:
     """Add ``chance`` of the boolean ``outcome``, learned from the rows that are not ``held_out``.
 
-    ``numbers`` and ``texts`` are the inputs. Rows are alike if their texts and the whole parts of ``cell`` agree.
+    A regression on ``numbers`` is corrected, one text input after the other, for every value that occurs in training.
+    Rows are alike if their texts and the whole parts of ``cell`` agree.
     """
     codes = {f"_{name}_code": f"xxhash64({name})" for name in texts}
     bins = {f"_bin_{n}": f"floor({formula})" for n, formula in enumerate(cell)}
@@ -38,13 +54,12 @@ def _with_learned_chance(
     training = derive(inputs.where("NOT held_out"), **bins)
     cells = materialize(aggregate(training, [outcome, *codes, *bins], size="count(*)", **means))
 
-    values = cells.selectExpr("size", f"posexplode(array({', '.join(codes)})) AS (input, code)")
-    sizes = aggregate(values, ["input", "code"], size="sum(size)")
-    common = top_per_group(sizes, ["input"], [F.desc("size"), "code"], _WEIGHTED_VALUES).select("input", "code")
-    flags = [f"int({list(codes)[number]} = {code}L)" for number, code in sorted(common.collect())]
-
-    model = fit_classifier(cells, [*numbers, *flags], outcome, classes=2, weight="size")
-    return derive(model.with_chances(inputs), chance="chances[1]")
+    model = fit_classifier(cells, list(numbers), outcome, classes=2, weight="size")
+    cells, scored = (derive(model.with_chances(table), chance="chances[1]") for table in (cells, inputs))
+    for code in codes:
+        ratios = _odds_ratios(cells, outcome, code)
+        cells, scored = _corrected(cells, ratios, code), _corrected(scored, ratios, code)
+    return scored
 
 
 def expected_goals(shots: DataFrame, pitch: Pitch = STANDARD_PITCH) -> DataFrame:

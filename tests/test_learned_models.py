@@ -51,6 +51,16 @@ def test_held_out_rows_teach_the_model_nothing(spark):
     assert values(expected_goals(clean_shots(only_held_out)), "model_xg") == pytest.approx([0.5] * 50)
 
 
+def test_rare_situations_are_learned_beside_any_number_of_commoner_ones(spark):
+    common = [shot("goal" if n < 40 else "miss", situation=f"usual {kind}") for kind in range(40) for n in range(100)]
+    rare = [shot("goal", situation="always")] * 90 + [shot("miss", situation="never")] * 90
+    held_out = [shot("goal", match_id=5, situation=situation) for situation in ("never", "unseen")] * 500
+    scored = expected_goals(clean_shots(frame(spark, schemas.SHOTS, common + rare + held_out)))
+    chances = dict(values(scored, "situation", "model_xg"))
+    assert chances["always"] > 0.95 and chances["never"] < 0.05
+    assert chances["unseen"] == pytest.approx(0.4, abs=0.02)
+
+
 def test_every_match_gets_the_edge_of_its_teams_earlier_matches(spark, export):
     sql = f"""WITH sides AS ({statement("gold_team_match")})
         SELECT match_id, season_id, round, match_result, match_id % 5 = 0 AS held_out, (
