@@ -1,14 +1,17 @@
 """Find each player's nearest neighbours by percentile profile, without pairing everyone in a cohort.
 
-Each cohort is halved along its widest axis until every cell fits one task (a k-d tree, built and walked by joins).
-A player is first compared with their own cell. The k-th distance found there is a radius, and only the other cells
-that reach into it are searched as well. A task compares two bounded blocks and returns ``k`` rows per player.
+Each cohort is halved along its widest axis, again and again (a k-d tree): by joins until every cell fits one task, and
+within the task down to leaves of a few rows with a bounding box each. A player is first compared with the nearest
+leaves. The k-th distance found so far is a radius, and only the leaves and cells that reach into it are searched too.
+The approximate search asks them to reach well into it (Arya et al., 1998), which leaves few at any size of cohort.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, GroupedData
 
 from halfspace.frames import aggregate, derive, project
@@ -26,33 +29,70 @@ CELL_ROWS = 8192
 _NEAREST_FIRST = ["squared", "similar_player_id", "similar_season_id"]
 _FOUND_SCHEMA = """season_id bigint, player_id bigint, position string,
     similar_season_id bigint, similar_player_id bigint, squared bigint"""
-_PROBES_PER_STEP = 128
+_LEAF_ROWS = 32
+_NEAREST_LEAVES = 4
+
+# How far a leaf or cell must reach into the radius for the approximate search to look at it.
+APPROXIMATE_REACH = 0.6
 
 
 def _profiles(rows: pa.Table) -> np.ndarray:
-    return rows["profile"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).astype(np.float64)
+    return rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, len(PROFILE)).astype(np.float64)
 
 
-@runs_on_executors
-def _search_block(probes: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each probe's ``k`` nearest members of another player, within its ``limit`` of squared distance."""
-    members = members.sort_by([("player_id", "ascending"), ("season_id", "ascending")])
+def _leaves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    if len(rows) <= _LEAF_ROWS:
+        return [rows]
+    own = points[rows]
+    ordered = rows[np.argsort(own[:, own.var(axis=0).argmax()], kind="stable")]
+    return [leaf for half in np.array_split(ordered, 2) for leaf in _leaves(points, half)]
+
+
+def _box_distances(points: np.ndarray, boxed: list[np.ndarray]) -> np.ndarray:
+    """The squared distance from the bounding box of each group of ``boxed`` points to each of ``points``."""
+    lows, highs = (np.array([bound(own, axis=0) for own in boxed]) for bound in (np.min, np.max))
+    apart = np.zeros((len(boxed), len(points)), np.float32)
+    for axis in range(points.shape[1]):
+        values, places = np.unique(points[:, axis], return_inverse=True)
+        gaps = np.maximum(0, np.maximum(lows[:, axis, None] - values, values - highs[:, axis, None]))
+        apart += np.square(gaps, dtype=np.float32).take(places, axis=1)
+    return apart
+
+
+def _nearest_keys(probes: pa.Table, members: pa.Table, k: int, reach: float) -> tuple[np.ndarray, int]:
+    """For each probe ``k`` keys, infinite where too few members are near, and the number of pairs compared.
+
+    Profiles are whole numbers, so the key squared distance * members + row is exact and breaks ties by row.
+    """
     points, others, count = _profiles(probes), _profiles(members), members.num_rows
     probe_ids, member_ids = probes["player_id"].to_numpy(), members["player_id"].to_numpy()
+    own_terms, other_terms = (points**2).sum(axis=1) * count, (others**2).sum(axis=1) * count + np.arange(count)
+    leaves = _leaves(others, np.arange(count))
+    apart = _box_distances(points, [others[leaf] for leaf in leaves])
+    nearest, radius, compared = np.full((len(points), k), np.inf), probes["limit"].to_numpy().copy(), 0
+
+    is_first = (apart <= np.sort(apart, axis=0)[:_NEAREST_LEAVES][-1]) & np.isinf(radius)
+    for is_opening in (True, False):
+        for leaf, distances, first in zip(leaves, apart, is_first, strict=True):
+            asking = np.flatnonzero(first if is_opening else ~first & (distances <= reach**2 * radius))
+            keys = own_terms[asking, None] + other_terms[leaf] - (2 * count) * (points[asking] @ others[leaf].T)
+            keys[probe_ids[asking, None] == member_ids[leaf]] = np.inf
+            nearest[asking] = np.partition(np.hstack([nearest[asking], keys]), k - 1)[:, :k]
+            radius[asking] = np.minimum(radius[asking], np.floor(nearest[asking, -1] / count))
+            compared += keys.size
+    return nearest, compared
+
 
-    # Profiles are whole numbers, so squared distance * count + index is exact and breaks ties by id.
-    offsets = (others**2).sum(axis=1) * count + np.arange(count)
-    nearest = np.empty((len(points), min(k, count)))
-    for start in range(0, len(points), _PROBES_PER_STEP):
-        step = slice(start, start + _PROBES_PER_STEP)
-        keys = (points[step] * (-2 * count)) @ others.T + offsets
-        keys[probe_ids[step, None] == member_ids] = np.inf
-        keys.partition(nearest.shape[1] - 1)
-        nearest[step] = keys[:, : nearest.shape[1]]
-
-    squared = np.floor(nearest / count) + (points**2).sum(axis=1, keepdims=True)
+@runs_on_executors
+def _search_block(k: int, reach: float, tally: Accumulator | None, probes: pa.Table, members: pa.Table) -> pa.Table:
+    """Each probe's ``k`` nearest members of another player, within its ``limit`` of squared distance."""
+    members = members.sort_by([("player_id", "ascending"), ("season_id", "ascending")])
+    nearest, compared = _nearest_keys(probes, members, k, reach)
+    if tally is not None:
+        tally.add(compared)
+    squared = np.floor(nearest / members.num_rows)
     kept = np.isfinite(squared) & (squared <= probes["limit"].to_numpy()[:, None])
-    found = members.take(nearest[kept].astype(np.int64) % count)
+    found = members.take(nearest[kept].astype(np.int64) % members.num_rows)
     return (
         probes.select(["season_id", "player_id", "position"])
         .take(np.nonzero(kept)[0])
@@ -108,7 +148,7 @@ def _cells_within(probes: DataFrame, levels: Sequence[DataFrame], reach: str) ->
     return probes.drop("gaps")
 
 
-def _search(probes: DataFrame, members: DataFrame, k: int, cell_rows: int) -> DataFrame:
+def _search(probes: DataFrame, members: DataFrame, compare: Callable, cell_rows: int) -> DataFrame:
     """Compare probes with the members of their cell. A cell with many probes is shared out over several tasks."""
     probes = materialize(probes)
     loads = splittable(aggregate(probes, ["cell"], shares=f"ceil(count(*) / {cell_rows})"), "cell")
@@ -119,15 +159,20 @@ def _search(probes: DataFrame, members: DataFrame, k: int, cell_rows: int) -> Da
 
     asking = blocks(probes, "pmod(xxhash64(season_id, player_id), shares)")
     answering = blocks(members, "explode(sequence(0L, shares - 1))")
-    return asking.cogroup(answering).applyInArrow(lambda left, right: _search_block(left, right, k), _FOUND_SCHEMA)
+    return asking.cogroup(answering).applyInArrow(lambda left, right: compare(left, right), _FOUND_SCHEMA)
 
 
 def nearest_players(
-    percentiles: DataFrame, cohort: Sequence[str], k: int = 5, reach: float = 1.0, cell_rows: int = CELL_ROWS
+    percentiles: DataFrame,
+    cohort: Sequence[str],
+    k: int = 5,
+    reach: float = 1.0,
+    cell_rows: int = CELL_ROWS,
+    pairs_compared: Accumulator | None = None,
 ) -> DataFrame:
     """Each row's ``k`` nearest rows of other players in its cohort, by Euclidean distance; ties go to the lower id.
 
-    With ``reach`` 1 the result is exact. Below 1, only the cells within that share of the radius are searched.
+    With ``reach`` 1 the result is exact. Below 1, only what lies within that share of the radius is searched.
     """
     points = materialize(
         project(
@@ -138,14 +183,15 @@ def nearest_players(
             limit="double('Infinity')",
         )
     )
+    compare = partial(_search_block, k, reach, pairs_compared)
     members, levels = _split_cells(_possible_neighbours(points, k), cell_rows)
-    found = _search(_cells_within(points, levels, reach="0"), members, k, cell_rows)
+    found = _search(_cells_within(points, levels, reach="0"), members, compare, cell_rows)
     if levels:
         found = materialize(found)
         radii = aggregate(found, PLAYER_POSITION, radius=f"if(count(*) = {k}, max(squared), NULL)")
         probes = derive(points.join(radii, PLAYER_POSITION, "left"), limit="coalesce(radius, limit)")
         abroad = _cells_within(probes, levels, reach=f"limit * {reach**2}D").where("apart > 0")
-        found = found.union(_search(abroad, members, k, cell_rows))
+        found = found.union(_search(abroad, members, compare, cell_rows))
     nearest = top_per_group(found, PLAYER_POSITION, _NEAREST_FIRST, k)
     similar = ("similar_season_id", "similar_player_id")
     return project(nearest, *PLAYER_POSITION, "place", *similar, distance="sqrt(squared) / 10")
@@ -156,6 +202,6 @@ def similar_in_season(scouting: DataFrame, k: int = 5) -> DataFrame:
     return nearest_players(scouting, SEASON_COHORT, k).drop("similar_season_id")
 
 
-def similar_anywhere(global_percentiles: DataFrame, k: int = 5, reach: float = 0.55) -> DataFrame:
+def similar_anywhere(global_percentiles: DataFrame, k: int = 5, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """Close replacements of the same position from any competition and season. Distances are true ones."""
     return nearest_players(global_percentiles, GLOBAL_COHORT, k, reach)

@@ -3,12 +3,13 @@
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfspace import schemas
 from halfspace.models.expected_points import expected_points
 from halfspace.models.ratings import rate_teams
-from halfspace.models.similarity import PROFILE, nearest_players
+from halfspace.models.similarity import APPROXIMATE_REACH, PROFILE, nearest_players
 from halfspace.models.threat_grids import fit_threat_grids
 from halfspace.queries import models
 from halfspace.queries.statements import statement
@@ -149,8 +150,23 @@ def test_approximate_neighbours_have_true_distances_and_are_mostly_the_nearest(s
     if search == "whole query":
         found = models.approx_similar_players(spark, export).collect()
     else:
-        found = nearest_players(spark.createDataFrame(players), ["position"], reach=0.55, cell_rows=60).collect()
+        found = nearest_players(spark.createDataFrame(players), ["position"], 5, APPROXIMATE_REACH, 60).collect()
     truth = brute_force_distances(players.to_pandas())
     assert len(found) == sum(len(ranked[:5]) for ranked in truth.values())
     assert all((row.distance, row.similar_player_id, row.similar_season_id) in truth[row[:3]] for row in found)
     assert np.mean([row.distance <= truth[row[:3]][:5][-1][0] for row in found]) >= 0.95
+
+
+@pytest.mark.parametrize(("reach", "least_hits", "most_pairs"), [(APPROXIMATE_REACH, 0.95, 0.06), (1, 1, 0.4)])
+def test_a_search_among_many_scattered_profiles_compares_a_small_share_of_pairs(spark, reach, least_hits, most_pairs):
+    count, checked = 40_000, 300
+    tenths = np.random.default_rng(5).integers(0, 1001, (count, len(PROFILE)))
+    keys = {"season_id": [1] * count, "player_id": range(count), "position": ["M"] * count}
+    players = spark.createDataFrame(pa.table(keys | dict(zip(PROFILE, tenths.T / 10, strict=True))))
+    pairs = spark.sparkContext.accumulator(0)
+    found = nearest_players(players, ["position"], reach=reach, pairs_compared=pairs).toArrow().to_pandas()
+    fifth = np.array([np.sqrt(np.partition(((tenths - own) ** 2).sum(axis=1), 5)[5]) / 10 for own in tenths[:checked]])
+    some = found[found.player_id < checked]
+    assert len(found) == 5 * count
+    assert np.mean(some.distance <= fifth[some.player_id]) >= least_hits
+    assert pairs.value < most_pairs * count**2
