@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from halfspace import schemas
 from halfspace.plans.all_layers import run_all_layers
 from halfspace.plans.bronze import adopt_export, run_bronze
-from halfspace.plans.compaction import compact_files, import_file_store
+from halfspace.plans.compaction import compact_files
 from halfspace.plans.gold import run_gold, run_profiles
+from halfspace.plans.importing import Store, import_stores
 from halfspace.plans.lake import Lake
-from halfspace.plans.refresh import refresh_player_match
+from halfspace.plans.publishing import publish_gold
+from halfspace.plans.refresh import refresh_lake
 from halfspace.plans.silver import run_quarantine, run_silver
 from halfspace.queries import feed, gold, ingestion, models, quality, reports, silver, streams
 from halfspace.queries.tables import Tables
@@ -42,13 +44,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a lake from the collector's export, without copying it."""
-    adopt_export(Export(spark, args.export), Lake(spark, args.lake).bronze)
+    """Start a lake from the collector's export."""
+    adopt_export(Export(spark, args.export), Lake(spark, args.lake).bronze, copy=args.copy)
 
 
 def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a lake from one season's store with a file per request."""
-    import_file_store(args.store, Lake(spark, args.lake).bronze, args.season_id)
+    """Add seasons to a lake from stores with a file per request."""
+    stores = [Store(int(season_id), *paths) for season_id, *paths in args.store]
+    import_stores(spark, stores, Lake(spark, args.lake).bronze.folder)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,9 +83,14 @@ def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Recompute the player-match rows of the matches that ingestion has changed."""
-    lake = Lake(spark, args.lake)
-    print("refreshed", refresh_player_match(lake.bronze, lake.gold.player_match).count(), "matches")
+    """Bring the silver and core gold tables up to date for the matches that ingestion has changed."""
+    print("refreshed", refresh_lake(Lake(spark, args.lake)).count(), "matches")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the four core gold tables as plain Parquet at fixed paths."""
+    for name, path in publish_gold(spark, Lake(spark, args.lake).gold.folder, args.target).items():
+        print(name, path)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +100,7 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of replaced tables and stopped writes, which can be removed while no job is running."""
+    """List the folders of replaced tables and stopped writes, which can be removed once all jobs have finished."""
     for folder in Lake(spark, args.lake).unused_folders():
         print(folder)
 
@@ -134,13 +142,16 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    command(_adopt, "export", "lake")
-    command(_import_files, "store", "lake").add_argument("--season-id", type=int, required=True)
+    adopting = command(_adopt, "export", "lake")
+    adopting.add_argument("--copy", action="store_true", help="copy its rows into partitions instead of linking them")
+    store = {"nargs": len(Store._fields), "metavar": tuple(map(str.upper, Store._fields)), "help": "once per season"}
+    command(_import_files, "lake").add_argument("--store", action="append", required=True, **store)
     for handler in (_ingest, _run):
         ingesting = command(handler, "responses", "lake")
         ingesting.add_argument("--all-fields", action="store_true", help="also store the feed's undeclared fields")
     for handler in (_refine, _build, _profiles, _refresh, _quarantine, _unused):
         command(handler, "lake")
+    command(_publish, "lake", "target")
     command(_compact, "folder", "table")
 
     stream = command(_stream)

@@ -53,9 +53,31 @@ def exact_sum(value: str, places: int, to_places: int | None = None) -> str:
     return from_units(units, places) if to_places is None else _round_units(units, places, to_places)
 
 
-def as_decimal(value: str) -> str:
-    """A feed number of any precision as a decimal, so that sums of it do not depend on the order of the rows."""
-    return f"CAST({value} AS DECIMAL(36, 18))"
+def _feed_sum_parts(value: str, condition: str = "true", minus: str | None = None) -> tuple[str, str]:
+    """Aggregates: the sum of a feed number of any precision, less ``minus``, over the rows that meet ``condition``.
+
+    The first part adds up as decimals, so that it does not depend on the order of the rows. The second adds up, as
+    doubles, the values that are too large for that, and is 0 for any plausible feed.
+    """
+    decimal, outsized = "if(abs({0}) < 1e6, CAST({0} AS DECIMAL(36, 18)), 0)", "if(abs({0}) < 1e6, 0D, {0})"
+    terms = (" - ".join(part.format(term) for term in (value, minus) if term) for part in (decimal, outsized))
+    return tuple(f"sum(if({condition}, {term}, 0))" for term in terms)
+
+
+def feed_sum(value: str, condition: str = "true", minus: str | None = None, places: int | None = None) -> str:
+    """Aggregate: both parts of a sum of feed numbers as one double, rounded exactly to ``places`` on request."""
+    decimal, outsized = _feed_sum_parts(value, condition, minus)
+    return f"(double({decimal if places is None else f'round({decimal}, {places})'}) + {outsized})"
+
+
+def feed_subtotal(value: str, condition: str = "true", minus: str | None = None) -> str:
+    """Aggregate: both parts of a sum of feed numbers as a struct, to be added up further by :func:`feed_total`."""
+    return "named_struct('exact', {}, 'outsized', {})".format(*_feed_sum_parts(value, condition, minus))
+
+
+def feed_total(subtotal: str, over: str = "") -> str:
+    """Aggregate, or a window function with ``over``: the sum of subtotals as a double."""
+    return f"(double(sum({subtotal}.exact) {over}) + sum({subtotal}.outsized) {over})"
 
 
 def percentage(part: str, whole: str) -> str:

@@ -10,6 +10,6 @@ Function = TypeVar("Function", bound=Callable)
 
 
 def runs_on_executors(function: Function) -> Function:
-    """Send ``function`` to tasks as code instead of by name. It may call helpers of its own module only."""
+    """Send ``function`` to tasks as code instead of by name. It may call its module's helpers and marked ones."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function

@@ -29,8 +29,10 @@ def current_calendar(raw_calendar: DataFrame) -> DataFrame:
 
 
 def with_season(rows: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
-    """Set the season of each row's match. With ``how="left"`` rows of unknown matches stay."""
-    return rows.drop("season_id").join(project(calendar, "match_id", "season_id"), "match_id", how)
+    """Add the season of each row's match, unless the rows have it. With ``how="left"`` unknown matches stay."""
+    if "season_id" in rows.columns:
+        return rows if how == "left" else rows.where("season_id IS NOT NULL")
+    return rows.join(project(calendar, "match_id", "season_id"), "match_id", how)
 
 
 def resume_rounds(raw_calendar: DataFrame, responses: DataFrame) -> DataFrame:
@@ -74,25 +76,27 @@ def accepted_rounds(raw_calendar: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def accepted_matches(raw_calendar: DataFrame, responses: DataFrame) -> DataFrame:
-    """One listing per match on the accepted pages: the last one of its highest round."""
-    listings = calendar_rows(items(_accepted_pages(raw_calendar, responses), CALENDAR)).where("match_id IS NOT NULL")
-    latest = greatest_per_key(listings, ["match_id"], ["round", "response_id", "item_no"])
-    return project(latest, *schemas.CALENDAR.names)
+    """One listing per match on the accepted pages, the last one of its highest round, and when it was fetched."""
+    listings = calendar_rows(items(_accepted_pages(raw_calendar, responses), CALENDAR), "fetched_at")
+    latest = greatest_per_key(listings.where("match_id IS NOT NULL"), ["match_id"], ["round", "response_id", "item_no"])
+    return project(latest, *schemas.CALENDAR.names, "fetched_at")
 
 
-def upsert_calendar(calendar: DataFrame, updates: DataFrame, batch_id: str) -> DataFrame:
-    """Let each update replace its match's row whole. Both sides have one row per match.
+def upsert_calendar(calendar: DataFrame, updates: DataFrame, version: int) -> DataFrame:
+    """Let each update replace its match's row whole, unless that was fetched later. Both have one row per match.
 
-    ``row_source`` is 'kept', 'inserted' or 'replaced'. ``changed_by`` becomes ``batch_id`` where any value is new.
+    ``row_source`` is 'kept', 'inserted' or 'replaced'. ``changed_in`` becomes ``version`` where any value is new.
     """
-    changed_by = "changed_by" if "changed_by" in calendar.columns else "NULL"
-    stored = project(calendar, "match_id", stored=_LISTING, changed_by=changed_by)
-    fetched = project(updates, "match_id", fetched=_LISTING).withColumn("batch_id", F.lit(batch_id))
+    calendar = derive(calendar, **dict.fromkeys({"changed_in", "fetched_at"} - set(calendar.columns), "NULL"))
+    stored = project(calendar, "match_id", "changed_in", stored=_LISTING, stored_at="fetched_at")
+    both = stored.join(project(updates, "match_id", "fetched_at", fetched=_LISTING), "match_id", "full")
+    both = derive(both, fetched="if(fetched_at < stored_at, NULL, fetched)")
     return project(
-        derive(stored.join(fetched, "match_id", "full"), listing="coalesce(fetched, stored)"),
+        derive(both, listing="coalesce(fetched, stored)"),
         "listing.*",
         row_source="CASE WHEN fetched IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'replaced' END",
-        changed_by="if(listing <=> stored, changed_by, batch_id)",
+        fetched_at="greatest(fetched_at, stored_at)",
+        changed_in=f"if(listing <=> stored, coalesce(changed_in, {version - 1}L), {version}L)",
     )
 
 

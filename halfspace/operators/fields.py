@@ -1,23 +1,13 @@
-"""The feed's fields beyond the declared ones: finding them, flattening them and landing them as columns."""
+"""The feed's fields beyond the declared ones: finding them and flattening them."""
 
-import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from halfspace.frames import aggregate, project, quoted, union_all
-from halfspace.functions.json_leaves import field_counts, item_leaves
-from halfspace.operators.responses import FEEDS, SHOTS, SOURCE, Feed, distinct_documents
-
-# Parts of field names that mark presentation details of the feed rather than match data.
-NOISE = ("fieldTranslations", "slug", "userCount")
-
-# More fields than this mean that the feed uses data as keys, which no table can follow.
-MAX_OPEN_FIELDS = 2000
-
-_COLUMN_TYPES = {"string": StringType(), "number": DoubleType(), "boolean": BooleanType(), "list": StringType()}
+from halfspace.functions.json_leaves import leaves_of
+from halfspace.operators.responses import FEEDS, NOISE, SHOTS, SOURCE, Feed, distinct_documents, items
 
 
 def _leaf_columns(schema: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
@@ -40,84 +30,42 @@ def drop_columns_matching(rows: DataFrame, parts: Collection[str] = NOISE) -> Da
 
 
 def with_declared_names(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Bring rows that use the feed's own field names, nested or dotted, to the declared names, without noise."""
-    return drop_columns_matching(flatten_structs(rows)).withColumnsRenamed({at: to for to, at in feed.fields.items()})
-
-
-def with_undeclared_leaves(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``leaves``: per list and item, the fields that are neither declared nor noise."""
-    return documents.withColumn("leaves", item_leaves("body", feed.lists, set(feed.fields.values()), NOISE))
+    """Bring rows that use the feed's own field names, nested or dotted, to the declared names, without its noise."""
+    flat = drop_columns_matching(flatten_structs(rows), feed.noise)
+    return flat.withColumnsRenamed({path: name for name, path in feed.fields.items()})
 
 
 def flatten_fields(responses: DataFrame, feed: Feed = SHOTS) -> DataFrame:
-    """One row per leaf of every item of a feed, known or not, without the noise fields."""
-    documents = distinct_documents(responses, feed).withColumn("lists", item_leaves("body", feed.lists, (), NOISE))
-    lists = documents.selectExpr("response_id", "explode_outer(lists) AS (list_name, items)")
-    listed = lists.selectExpr("response_id", "list_name", "posexplode(items) AS (item_no, leaves)")
+    """One row per leaf of every item of a feed, known or not, without its noise fields."""
+    listed = items(distinct_documents(responses, feed), feed, "variant")
     return project(
-        listed.selectExpr("*", "inline(leaves)"),
+        project(listed, *SOURCE, "list_name", f"inline({leaves_of('item')})").where(~feed.is_noise("field_path")),
         *SOURCE,
         "list_name",
         "field_path",
         "value_type",
-        text_value="if(value_type IN ('string', 'boolean'), text, NULL)",
-        number_value="if(value_type = 'number', double(text), NULL)",
-        list_size="if(value_type = 'list', json_array_length(text), NULL)",
-        list_json="if(value_type = 'list', text, NULL)",
+        text_value="if(value_type IN ('string', 'boolean'), string(value), NULL)",
+        number_value="if(value_type = 'number', double(value), NULL)",
+        list_size="if(value_type = 'list', size(CAST(value AS ARRAY<VARIANT>)), NULL)",
+        list_json="if(value_type = 'list', to_json(value), NULL)",
     )
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Which fields the items of each kind really have: with which type, how often, and since and until when."""
-    documents = union_all(
-        distinct_documents(responses, feed).withColumn("fields", field_counts("body", feed.lists)) for feed in FEEDS
-    )
+    field = ["kind", "field_path", "value_type"]
+    fields = f"inline(array_distinct(transform({leaves_of('item')}, leaf -> struct(leaf.field_path, leaf.value_type))))"
+
+    def per_response(feed: Feed) -> DataFrame:
+        listed = items(distinct_documents(responses, feed), feed, "variant")
+        found = project(listed, "response_id", "fetched_at", "kind", f"{fields} AS (field_path, value_type)")
+        return aggregate(found, ["response_id", "fetched_at", *field], elements="count(*)")
+
     return aggregate(
-        project(documents, "kind", "fetched_at", "inline_outer(fields)").where("field_path IS NOT NULL"),
-        ["kind", "field_path", "value_type"],
+        union_all(map(per_response, FEEDS)),
+        field,
         elements="sum(elements)",
         responses="count(*)",
         first_seen="min(fetched_at)",
         last_seen="max(fetched_at)",
     )
-
-
-def _column_name(field_path: str, value_type: str, taken: Collection[str]) -> str:
-    """The path in snake case. If that is taken, the value type and then a number tell the columns apart."""
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", field_path)
-    plain = re.sub(r"\W+", "_", words).strip("_").lower() or "field"
-    names = (plain, f"{plain}_{value_type}", *(f"{plain}_{value_type}_{n}" for n in range(2, len(taken) + 2)))
-    return next(name for name in names if name not in taken)
-
-
-def open_columns(leafed: DataFrame, feed: Feed, stored: StructType) -> list[StructField]:
-    """A column for every field that :func:`with_undeclared_leaves` has found.
-
-    Each column records its field and value type as metadata, and a stored column keeps its name. A field that
-    changes type gets a second column, so no stored value ever needs converting. Lists are kept as JSON text.
-    """
-    leaves = project(leafed, "inline(flatten(flatten(map_values(leaves))))").where("value_type != 'null'")
-    found = project(leaves, "field_path", "value_type").distinct().limit(MAX_OPEN_FIELDS + 1).collect()
-    if len(found) > MAX_OPEN_FIELDS:
-        raise ValueError(f"the {feed.kind} feed has over {MAX_OPEN_FIELDS} fields; use flatten_fields instead")
-
-    known = {(column.metadata.get("field_path"), column.metadata.get("value_type")): column for column in stored}
-    taken = {name.lower() for name in (*stored.names, *SOURCE)}
-    for field_path, value_type in sorted(found):
-        if (field_path, value_type) not in known:
-            name = _column_name(field_path, value_type, taken)
-            taken.add(name)
-            origin = {"field_path": field_path, "value_type": value_type}
-            known[field_path, value_type] = StructField(name, _COLUMN_TYPES[value_type], metadata=origin)
-    return [known[field_path, value_type] for field_path, value_type in sorted(found)]
-
-
-def _leaf_value(column: StructField) -> Column:
-    field_path, value_type = column.metadata["field_path"], column.metadata["value_type"]
-    matching = F.filter("leaves", lambda leaf: (leaf.field_path == field_path) & (leaf.value_type == value_type))
-    return F.get(matching, 0).text.cast(column.dataType).alias(column.name, metadata=column.metadata)
-
-
-def with_open_columns(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
-    """Replace each row's own array of ``leaves`` by the given :func:`open_columns`."""
-    return rows.select(*(name for name in rows.columns if name != "leaves"), *map(_leaf_value, columns))

@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 
 from halfspace.functions import football as fb
-from halfspace.functions.numeric import as_decimal, exact_sum
+from halfspace.functions.numeric import exact_sum, feed_sum
 from halfspace.functions.pitch import THREAT_PLACES
 
 # Threat and expected goals are rounded per player and match; every coarser total adds up these rounded values.
 MEASURE_PLACES = 4
 
 # Shooting added value (SAV): what the strike added to the chance. A blocked shot says nothing about the strike.
-SHOT_ADDED_VALUE = f"if({fb.IS_UNBLOCKED}, {as_decimal('xgot')} - {as_decimal('xg')}, NULL)"
+SHOT_ADDED_VALUE = {"value": "xgot", "minus": "xg", "condition": fb.IS_UNBLOCKED}
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ def _threat(name: str, value: str, condition: str = "true", in_season: str | Non
     return Measure(name, threat_sum(value, condition), is_count=False, in_season=in_season or name, in_team=name)
 
 
-def _chances(name: str, value: str, in_team: str | None = None) -> Measure:
-    formula = f"double(round(coalesce(sum({value}), 0), {MEASURE_PLACES}))"
+def _chances(name: str, in_team: str | None = None, **terms: str) -> Measure:
+    formula = feed_sum(**terms, places=MEASURE_PLACES)
     return Measure(name, formula, is_count=False, in_season=name, in_team=in_team or name)
 
 
@@ -73,9 +73,9 @@ ACTION_MEASURES = (
 SHOT_MEASURES = (
     _count("shots_total", in_team="shots_for"),
     _count("goals_total", fb.IS_GOAL, in_team="goals_for"),
-    _chances("xg_total", as_decimal("xg"), in_team="xg_for"),
-    _chances("xgot_total", as_decimal("xgot"), in_team="xgot_for"),
-    _chances("sav_total", SHOT_ADDED_VALUE),
+    _chances("xg_total", value="xg", in_team="xg_for"),
+    _chances("xgot_total", value="xgot", in_team="xgot_for"),
+    _chances("sav_total", **SHOT_ADDED_VALUE),
 )
 
 MEASURES = (*ACTION_MEASURES, *SHOT_MEASURES)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from halfspace.frames import aggregate, derive, project
 from halfspace.functions import football as fb
-from halfspace.functions.numeric import as_decimal, exact_sum, per_90, rounded
+from halfspace.functions.numeric import exact_sum, feed_subtotal, feed_total, per_90, rounded
 from halfspace.functions.threat import ADJUSTED_PLACES
 from halfspace.operators.calendar import with_season
 from halfspace.operators.lineups import APPEARANCE
@@ -77,23 +77,23 @@ def finishing_profiles(
         "shots": "count(*)",
         "goals": f"count_if({fb.IS_GOAL})",
         "unblocked": f"count_if({fb.IS_UNBLOCKED})",
-        "xg": f"sum({as_decimal('xg')})",
-        "xgot": f"sum({as_decimal('xgot')})",
-        "sav": f"sum({SHOT_ADDED_VALUE})",
+        "xg": feed_subtotal("xg"),
+        "xgot": feed_subtotal("xgot"),
+        "sav": feed_subtotal(**SHOT_ADDED_VALUE),
     }
     sums = {
         "shots_total": "sum(shots)",
         "goals_total": "sum(goals)",
-        "xg_total": "double(sum(xg))",
-        "xgot_total": "double(sum(xgot))",
-        "finishing_skill_total": "sum(goals) - double(sum(xg))",
-        "sav_total": "double(sum(sav))",
+        "xg_total": feed_total("xg"),
+        "xgot_total": feed_total("xgot"),
+        "finishing_skill_total": f"sum(goals) - {feed_total('xg')}",
+        "sav_total": feed_total("sav"),
     }
     totals = aggregate(
         with_season(aggregate(shots, APPEARANCE, **terms), calendar),
         PLAYER_SEASON,
         **sums,
-        sav_per_shot="try_divide(double(sum(sav)), sum(unblocked))",
+        sav_per_shot=f"try_divide({feed_total('sav')}, sum(unblocked))",
     )
     rates = {_rate_name(name): rounded(per_90(name), 3) for name in sums}
     return derive(_onto_outfield_players(identities, totals, min_minutes), **rates)

@@ -5,12 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfspace.frames import aggregate, derive, project, union_all
+from halfspace.frames import aggregate, derive, join_null_safe, project, union_all
 from halfspace.functions.numeric import from_units, to_units
 from halfspace.functions.threat import ADJUSTED_PLACES
 from halfspace.operators.calendar import with_season
 from halfspace.operators.lineups import APPEARANCE
 from halfspace.operators.sampling import sample_rows
+from halfspace.operators.skew import broadcast_if_few
 
 ACTION_KIND = ["event_category", "event_action_type"]
 
@@ -21,14 +22,14 @@ def category_counts(events: DataFrame) -> DataFrame:
 
 
 def action_catalog(events: DataFrame) -> DataFrame:
-    """Actions per category and type, both ranked by size. The windows see one row per word of the vocabulary."""
-    kinds = derive(
-        aggregate(events, ACTION_KIND, actions="count(*)"),
-        category_actions="sum(actions) OVER (PARTITION BY event_category)",
+    """Actions per category and type, both ranked by size. Only the categories, one row each, are ranked together."""
+    kinds = aggregate(events, ACTION_KIND, actions="count(*)")
+    categories = derive(
+        aggregate(kinds, ["event_category"], category_actions="sum(actions)"),
+        category_place="row_number() OVER (ORDER BY category_actions DESC, event_category)",
     )
     return derive(
-        kinds,
-        category_place="dense_rank() OVER (ORDER BY category_actions DESC, event_category)",
+        join_null_safe(kinds, categories, ["event_category"]),
         type_place="""row_number() OVER (
             PARTITION BY event_category ORDER BY actions DESC, event_action_type NULLS LAST)""",
     )
@@ -100,16 +101,25 @@ def event_preview(
     categories: Collection[str] = ("passes", "shots", "duels"),
     n: int = 10,
 ) -> DataFrame:
-    """The first ``n`` actions of the given categories by round, match and player. Names are looked up for those."""
+    """The first ``n`` actions of the given categories by round, match and player.
+
+    They lie in the first ``n`` matches that have such actions, so only those matches' rows are fetched and sorted.
+    """
+    chosen = events.where(F.col("event_category").isin(list(categories)))
+    matches = project(chosen, "match_id").distinct().join(project(calendar, "match_id", "round"), "match_id", "left")
+    earliest = matches.orderBy(F.asc_nulls_last("round"), "match_id").limit(n).collect()
+    is_early = F.col("match_id").isin([match.match_id for match in earliest])
+    context = project(calendar.where(is_early), "match_id", "round", "home_team")
+
     shown = [*APPEARANCE, "event_category", "player_coordinates_x", "player_coordinates_y"]
     order = [F.asc_nulls_last(name) for name in ("round", *shown)]
     first = (
-        project(events.where(F.col("event_category").isin(list(categories))), *shown)
-        .join(project(calendar, "match_id", "round", "home_team"), "match_id", "left")
+        project(chosen.where(is_early), *shown)
+        .join(broadcast_if_few(context, len(earliest)), "match_id", "left")
         .orderBy(*order)
         .limit(n)
         .withColumn("line_no", F.row_number().over(Window.orderBy(*order)))
-        .join(project(lineups, *APPEARANCE, "player_name"), APPEARANCE, "left")
+        .join(project(lineups.where(is_early), *APPEARANCE, "player_name"), APPEARANCE, "left")
     )
     return project(first, "line_no", "round", "match_id", "home_team", "player_id", "player_name", *shown[2:])
 

@@ -11,7 +11,8 @@ from halfspace.frames import aggregate, derive, project
 from halfspace.functions.numeric import exact_round, exact_sum, rounded
 from halfspace.operators.measures import MEASURE_PLACES
 from halfspace.operators.ordering import number_rows, top_per_group
-from halfspace.operators.seasons import PLAYER_LABELS
+from halfspace.operators.percentiles import SCOUTING_METRICS
+from halfspace.operators.seasons import PLAYER_LABELS, PLAYER_POSITION
 from halfspace.operators.teams import TEAM_SEASON, of_team
 
 # An appearance is worth ranking if it lasted longer than one half.
@@ -155,3 +156,21 @@ def radar_values(scouting: DataFrame, player: str | None = None) -> DataFrame:
     )
     charted = derive(players, pct_sav_quality="coalesce(pct_sav_quality, 0D)")
     return project(charted, *PLAYER_LABELS, "total_minutes", f"inline(array({slices}))")
+
+
+def scouting_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that 'entered', 'left' or 'changed' between two scouting tables, with some of their values in both.
+
+    A player who has not played changes too when their cohort moves their percentiles.
+    """
+    whole_row = f"struct({', '.join(before.columns)})"
+    old, new = project(before, *PLAYER_POSITION, before=whole_row), project(after, *PLAYER_POSITION, after=whole_row)
+    shown = ("total_minutes", "pct_xt", "pct_xg")
+    moved = " + ".join(f"int(NOT before.{name} <=> after.{name})" for name in SCOUTING_METRICS)
+    return project(
+        old.join(new, PLAYER_POSITION, "full").where("NOT before <=> after"),
+        *PLAYER_POSITION,
+        change_type="CASE WHEN before IS NULL THEN 'entered' WHEN after IS NULL THEN 'left' ELSE 'changed' END",
+        **{f"{name}_{side}": f"{side}.{name}" for name in shown for side in ("before", "after")},
+        percentiles_changed=f"if(before IS NULL OR after IS NULL, NULL, {moved})",
+    )

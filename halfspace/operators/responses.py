@@ -2,8 +2,10 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfspace import schemas
@@ -15,6 +17,9 @@ SOURCE = ("response_id", "item_no")
 
 EARLIEST_FIRST = ("fetched_at", "response_id")
 
+# Parts of field names that mark presentation details of a shot map rather than match data.
+NOISE = ("fieldTranslations", "slug", "userCount")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,6 +30,7 @@ class Feed:
     lists: Mapping[str, str] | None
     item_type: str
     fields: Mapping[str, str]
+    noise: tuple[str, ...] = ()
 
     @property
     def is_request(self) -> str:
@@ -39,6 +45,13 @@ class Feed:
         entries = (f"'{name}', try_variant_get(document, '$[0].{at}', '{array}')" for name, at in self.lists.items())
         return f"map({', '.join(entries)})"
 
+    def declared_item(self, variant: str) -> str:
+        """Formula: the declared fields of an item that is given as a variant."""
+        return f"try_variant_get({variant}, '$', '{self.item_type}')"
+
+    def is_noise(self, field_path: Column | str) -> Column:
+        return reduce(or_, (F.contains(field_path, F.lit(part)) for part in self.noise), F.lit(False))
+
     @property
     def item_count(self) -> str:
         """Formula: the number of items in ``document``."""
@@ -119,6 +132,7 @@ SHOTS = Feed(
         "xg": "xg",
         "xgot": "xgot",
     },
+    noise=NOISE,
 )
 
 FEEDS = (CALENDAR, LINEUPS, EVENTS, SHOTS)
@@ -179,18 +193,13 @@ def settling_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return first_per_group(answers, feed.request_keys, [F.expr("state = 'retry'"), *EARLIEST_FIRST])
 
 
-def items(documents: DataFrame, feed: Feed, alongside: str | None = None) -> DataFrame:
+def items(documents: DataFrame, feed: Feed, item_type: str | None = None) -> DataFrame:
     """One row per listed ``item``, with the ``list_name`` of its list and its place ``item_no`` there, from 0.
 
-    ``alongside`` names a column that maps list names to one value per item; it becomes that item's value.
+    An item has the feed's declared fields, unless another ``item_type`` such as 'variant' is given.
     """
-    lists = documents.selectExpr("*", f"explode({feed.item_lists()}) AS (list_name, item)").drop("document", "body")
-    if alongside is None:
-        return lists.selectExpr("* EXCEPT (item)", "posexplode(item) AS (item_no, item)")
-    pairs = derive(lists, **{alongside: f"{alongside}[list_name]"}).selectExpr(
-        f"* EXCEPT (item, {alongside})", f"posexplode(arrays_zip(item, {alongside})) AS (item_no, pair)"
-    )
-    return pairs.selectExpr("* EXCEPT (pair)", "pair.*")
+    lists = documents.selectExpr("*", f"explode({feed.item_lists(item_type)}) AS (list_name, item)")
+    return lists.drop("document", "body").selectExpr("* EXCEPT (item)", "posexplode(item) AS (item_no, item)")
 
 
 def _with_fields(listed: DataFrame, feed: Feed) -> DataFrame:

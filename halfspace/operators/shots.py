@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from halfspace.frames import aggregate, project
 from halfspace.functions.football import IS_ATTEMPT, IS_GOAL
-from halfspace.functions.numeric import as_decimal, rounded
+from halfspace.functions.numeric import feed_subtotal, feed_total, rounded
 from halfspace.functions.pitch import STANDARD_PITCH, Pitch
 
 
@@ -37,8 +37,8 @@ def shot_timeline(shots: DataFrame) -> DataFrame:
         shots="count(*)",
         home_goals=f"count_if(is_home AND {IS_GOAL})",
         away_goals=f"count_if(NOT is_home AND {IS_GOAL})",
-        home_xg=f"sum(if(is_home, {as_decimal('xg')}, 0))",
-        away_xg=f"sum(if(is_home, 0, {as_decimal('xg')}))",
+        home_xg=feed_subtotal("xg", "is_home"),
+        away_xg=feed_subtotal("xg", "NOT is_home"),
     )
     so_far = "OVER (PARTITION BY match_id ORDER BY minute ROWS UNBOUNDED PRECEDING)"
     return project(
@@ -47,5 +47,5 @@ def shot_timeline(shots: DataFrame) -> DataFrame:
         "minute",
         "shots",
         **{name: f"sum({name}) {so_far}" for name in ("home_goals", "away_goals")},
-        **{name: f"double(sum({name}) {so_far})" for name in ("home_xg", "away_xg")},
+        **{name: feed_total(name, so_far) for name in ("home_xg", "away_xg")},
     )

@@ -14,7 +14,8 @@ MAX_ROWS_PER_KEY = 200_000
 # Rows of a few numbers each; this many take some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
-# Bounds the broadcast. Any further large keys take the ordinary way, which gives the same result.
+# Bounds the broadcast. A key that is not among this many largest holds under a ten-thousandth of the rows, so it takes
+# the ordinary way, where adaptive execution still splits its partition.
 _MAX_HOT_KEYS = 10_000
 
 

@@ -90,12 +90,17 @@ def rolling_form(team_matches: DataFrame, span: int = 5) -> DataFrame:
 
 
 def zone_threat_map(valued_events: DataFrame, lineups: DataFrame) -> DataFrame:
-    """Per team and cell of origin: its actions, the threat they created and risked, and the cell's share of it."""
+    """Per team and cell of origin: its actions, the threat they created and risked, and the cell's share of it.
+
+    Silver actions know their team already; only other actions are joined to the ``lineups``.
+    """
     zones = {"zone_x": "xt_zona_x_origen", "zone_y": "xt_zona_y_origen"}
-    located = project(valued_events, *APPEARANCE, "xt_delta", "xt_turnover_risk", **zones).dropna(subset=list(zones))
-    hot = HotKeys.among(count_actions(valued_events), APPEARANCE, "actions")
+    located = derive(valued_events, **zones).dropna(subset=list(zones))
+    if not set(TEAM_SEASON) <= set(located.columns):
+        hot = HotKeys.among(count_actions(valued_events), APPEARANCE, "actions")
+        located = join_unique(located, project(lineups, *APPEARANCE, *TEAM_SEASON), APPEARANCE, "inner", hot)
     cells = aggregate(
-        join_unique(located, project(of_team(lineups), *APPEARANCE, *TEAM_SEASON), APPEARANCE, "inner", hot),
+        of_team(located),
         [*TEAM_SEASON, "zone_x", "zone_y"],
         actions="count(*)",
         xt_created=exact_sum("xt_delta", THREAT_PLACES),

@@ -1,7 +1,8 @@
 """Ingestion: merge a batch of fetched responses into the bronze tables and the ledger.
 
-Every step writes its table all or nothing and under the batch's id. A step that finds its batch in the table is
-skipped, so a stopped run can be started again and a finished one repeated, and both leave the same tables.
+The ledger and the stored rows alone decide which requests are due, so any batch can be offered again at any time.
+Every step writes its table all or nothing and notes the run that it belongs to. A stopped run that is started again
+skips the steps that it has done, and leaves the same tables as an unbroken one.
 """
 
 from collections.abc import Callable, Collection
@@ -13,25 +14,24 @@ from pyspark.sql import functions as F
 from halfspace import schemas
 from halfspace.frames import conform, derive, project, union_all
 from halfspace.operators.calendar import accepted_matches, current_calendar, upsert_calendar
-from halfspace.operators.fields import open_columns, with_open_columns, with_undeclared_leaves
 from halfspace.operators.ledger import ledger_from_files, pending_lineups, pending_player_events, pending_shot_matches
 from halfspace.operators.lineups import new_lineups
+from halfspace.operators.open_columns import items_with_leaves, with_open_columns
 from halfspace.operators.responses import EVENTS, SHOTS, Feed, event_rows, items, settling_responses, shot_rows
-from halfspace.operators.scope import MatchScope
-from halfspace.plans.lake import Bronze
+from halfspace.plans.lake import RAW_TABLES, Bronze
 from halfspace.sources.export import Export
+from halfspace.sources.scope import MATCHES, SEASONS, Scope, matches_in
 from halfspace.sources.scratch import materialize
 from halfspace.sources.table import Table
 
-RAW_TABLES = ("calendar", "lineups", "events", "shots")
 BRONZE_TABLES = (*RAW_TABLES, "ledger")
 LEDGER_KEY = ("kind", "match_id", "player_id")
 
 _ROWS = {EVENTS.kind: event_rows, SHOTS.kind: shot_rows}
 
 
-def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZE_TABLES) -> None:
-    """Start a store from the collector's export, without copying its rows.
+def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZE_TABLES, copy: bool = False) -> None:
+    """Start a store from the collector's export. Its rows stay where they are, unless they are to be partitioned.
 
     Tables that the export lacks start empty. Tables that the store has already are left as they are.
     """
@@ -39,10 +39,12 @@ def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZ
         table, source = bronze.tables[name], f"raw_{name}" if name in RAW_TABLES else "stored_files"
         if table.exists() or not export.has(source):
             continue
-        if name in RAW_TABLES:
-            table.adopt(export.path(source))
-        else:
+        if name not in RAW_TABLES:
             table.replace(project(ledger_from_files(export.read(source)), *LEDGER_KEY, "state"))
+        elif copy:
+            table.replace(export.read(source, extra_columns=True))
+        else:
+            table.adopt(export.path(source))
 
 
 def fingerprint(responses: DataFrame) -> str:
@@ -52,33 +54,24 @@ def fingerprint(responses: DataFrame) -> str:
     return f"{count}-{digest}"
 
 
-def recorded_batches(bronze: Bronze, feed: Feed = SHOTS) -> list[str]:
-    """The batches whose step for ``feed`` has finished, oldest first. Shots are the last step of a batch."""
-    steps = (entry.rpartition("/") for entry in bronze.ledger.batch_ids())
-    return [batch_id for batch_id, _, kind in steps if kind == feed.kind]
-
-
-def last_finished_batch(bronze: Bronze) -> str:
-    """What a table that is built from ``bronze`` now is known to include."""
-    return ["none", *recorded_batches(bronze)][-1]
-
-
-def append_responses(table: Table, settled: DataFrame, feed: Feed, batch_id: str, all_fields: bool = False) -> None:
-    """Append the items of settling events or shots responses: the declared fields, or all that the feed sent."""
+def _rows_for(table: Table, settled: DataFrame, feed: Feed, all_fields: bool) -> DataFrame:
+    """The items of settling events or shots responses: their declared fields, or all that the feed sent."""
     if all_fields:
-        leafed = materialize(with_undeclared_leaves(settled, feed).drop("body"))
-        declared = _ROWS[feed.kind](items(leafed, feed, alongside="leaves"), "leaves")
-        rows = with_open_columns(declared, open_columns(leafed, feed, table.read().schema))
-    else:
-        rows = _ROWS[feed.kind](items(settled, feed))
-    table.append(rows, batch_id)
+        return with_open_columns(_ROWS[feed.kind](items_with_leaves(settled, feed), "leaves"), table.read())
+    return _ROWS[feed.kind](items(settled, feed))
 
 
-def append_unstored(table: Table, responses: DataFrame, feed: Feed, batch_id: str, all_fields: bool = False) -> None:
+def append_unstored(table: Table, responses: DataFrame, feed: Feed, all_fields: bool = False) -> None:
     """Append the rows of every request that has none in ``table``, whatever the lineups and the ledger say."""
-    stored = project(table.read(), *feed.request_keys).distinct()
+    stored = project(table.read(matches_in(responses)), *feed.request_keys).distinct()
     unstored = settling_responses(responses, feed).join(stored, list(feed.request_keys), "anti")
-    append_responses(table, unstored, feed, batch_id, all_fields)
+    table.append(_rows_for(table, unstored, feed, all_fields))
+
+
+def record_requests(ledger: Table, entries: DataFrame, notes: dict) -> None:
+    """Replace the ledger's rows of these requests. Its note for a kind is the version of that table which it knows."""
+    entries = materialize(conform(entries, schemas.LEDGER))
+    ledger.upsert(entries, Scope(entries, MATCHES, "kind", "player_id"), notes)
 
 
 class Ingest:
@@ -96,19 +89,30 @@ class Ingest:
         self.all_fields = all_fields
 
     def calendar(self) -> None:
-        """Upsert the matches on the pages that each season's scan accepts."""
-        table = self.bronze.calendar
-        if self.batch_id not in table.batch_ids():
-            stored = table.read()
-            merged = upsert_calendar(current_calendar(stored), accepted_matches(stored, self.responses), self.batch_id)
-            table.replace(merged, self.batch_id)
+        """Upsert the matches on the pages that each season's scan accepts.
+
+        Adopted or imported listings may repeat a match, so the first batch after them rewrites the whole calendar.
+        """
+        table, notes = self.bronze.calendar, {"batch": self.batch_id}
+        last_batch, version = table.notes.get("batch"), table.version + 1
+        if last_batch == self.batch_id:
+            return
+        stored = table.read()
+        updates = accepted_matches(stored, self.responses)
+        if last_batch is None:
+            table.replace(upsert_calendar(current_calendar(stored), updates, version), notes)
+        else:
+            updates = materialize(updates)
+            stored = table.read(matches_in(updates))
+            moved = Scope(union_all([stored, updates]), SEASONS, "match_id")
+            table.upsert(upsert_calendar(stored, updates, version), moved, notes)
 
     def lineups(self) -> None:
         """Append the lineups of ended matches that have none. A stored match is never revised."""
         table = self.bronze.lineups
-        if self.batch_id not in table.batch_ids():
-            due = pending_lineups(self._in_scope(self.bronze.calendar), self._in_scope(table))
-            table.append(new_lineups(self.responses, due), self.batch_id)
+        if table.notes.get("run") != self._run:
+            due = pending_lineups(self.bronze.calendar.read(self._matches), table.read(self._matches))
+            table.append(new_lineups(self.responses, due), {"run": self._run})
 
     def events(self) -> None:
         """Store the actions of every player who was on the pitch, once per match."""
@@ -119,35 +123,38 @@ class Ingest:
         self._settle(SHOTS, self.bronze.shots, pending_shot_matches)
 
     @cached_property
-    def _scope(self) -> MatchScope:
-        return MatchScope(self.responses)
+    def _run(self) -> int:
+        """Every run writes the calendar first and a restart does not, so the calendar's version identifies a run."""
+        return self.bronze.calendar.version
 
-    def _in_scope(self, table: Table) -> DataFrame:
-        return self._scope.narrow(table.read())
+    @cached_property
+    def _matches(self) -> Scope:
+        return matches_in(self.responses)
 
     def _settle(self, feed: Feed, table: Table, pending: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store the rows of the due requests, and only then record their outcome in the ledger."""
-        if self.batch_id in recorded_batches(self.bronze, feed):
+        ledger, keys, run_note = self.bronze.ledger, list(feed.request_keys), f"{feed.kind}_run"
+        if ledger.notes.get(run_note) == self._run:
             return
-        keys = list(feed.request_keys)
-        unrecorded = materialize(self._unrecorded_requests(feed, table))
-        due = pending(self._in_scope(self.bronze.lineups), self._in_scope(self.bronze.ledger))
+        is_stored = table.notes.get("run") == self._run
+        before = table.version - is_stored
+        unrecorded = materialize(self._unrecorded_requests(feed, table, before))
+        due = pending(self.bronze.lineups.read(self._matches), ledger.read(self._matches))
         settled = settling_responses(self.responses, feed).join(due, keys, "semi").join(unrecorded, keys, "anti")
-        settled = materialize(settled if self.all_fields else settled.drop("body"))
-        append_responses(table, settled, feed, self.batch_id, self.all_fields)
+        settled = materialize(settled.drop("body"))
+        if not is_stored:
+            table.append(_rows_for(table, settled, feed, self.all_fields), {"run": self._run})
 
-        loaded = project(table.read_batches([self.batch_id]), *keys, state="'loaded'").distinct()
-        decided = loaded.union(project(settled.where("state != 'loaded'"), *keys, "state"))
-        changes = [decided.withColumn("batch_id", F.lit(self.batch_id)), derive(unrecorded, state="'loaded'")]
-        entries = conform(derive(union_all(changes), kind=f"'{feed.kind}'"), schemas.LEDGER)
-        self.bronze.ledger.upsert(entries, LEDGER_KEY, f"{self.batch_id}/{feed.kind}")
+        decided = project(settled, *keys, "state").withColumn("batch_id", F.lit(self.batch_id))
+        entries = derive(union_all([decided, derive(unrecorded, state="'loaded'")]), kind=f"'{feed.kind}'")
+        record_requests(ledger, entries, {run_note: self._run, feed.kind: before + 1})
 
-    def _unrecorded_requests(self, feed: Feed, table: Table) -> DataFrame:
+    def _unrecorded_requests(self, feed: Feed, table: Table, version: int) -> DataFrame:
         """Requests whose rows came with an adopted table or a stopped run, and which the ledger does not call loaded.
 
-        The ledger knows all rows up to the last batch that it recorded, so only the rows stored since are scanned.
+        Only the rows that were stored since the ledger last caught up are scanned, which usually are none.
         """
-        recent = table.read_since(recorded_batches(self.bronze, feed), without=self.batch_id)
+        recent = table.read(after=self.bronze.ledger.notes.get(feed.kind, 0), version=version)
         recorded = self.bronze.ledger.read().where(f"kind = '{feed.kind}' AND state = 'loaded'")
         return project(recent, *feed.request_keys).distinct().join(recorded, list(feed.request_keys), "anti")
 

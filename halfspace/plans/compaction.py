@@ -1,42 +1,11 @@
-"""Turn a store that keeps one small file per request into tables of few, large files."""
+"""Turn a folder of many small files into a table of few, large ones."""
 
 from pyspark.sql import DataFrame
 
-from halfspace import schemas
-from halfspace.frames import aggregate, conform, derive, project, union_all
-from halfspace.operators.fields import with_declared_names
-from halfspace.operators.ledger import ledger_from_files
-from halfspace.operators.responses import EVENTS, LINEUPS, SHOTS
-from halfspace.plans.bronze import LEDGER_KEY
-from halfspace.plans.lake import Bronze
-from halfspace.sources.drifting import list_markers, scan_union_by_name
+from halfspace.sources.drifting import scan_union_by_name
 from halfspace.sources.table import Table
 
 
 def compact_files(folder: str, table: Table) -> DataFrame:
     """Replace ``table`` by all rows of the files in ``folder``, which is only read, and return it as written."""
     return table.replace(scan_union_by_name(table.spark, folder).hint("rebalance"))
-
-
-def import_file_store(store: str, bronze: Bronze, season_id: int) -> None:
-    """Fill a new lake from a single-machine collector's store of one season.
-
-    The store holds ``calendar.parquet``, ``lineups.parquet`` and the folders ``events`` and ``shots``. Its files may
-    use the feed's own field names, nested or dotted. The ledger is written last, from the rows and the markers, so a
-    stopped import can be started again.
-    """
-    spark = bronze.ledger.spark
-    if bronze.ledger.exists():
-        raise FileExistsError(f"{bronze.folder} is in use already; import into a new lake")
-    calendar = derive(spark.read.parquet(f"{store}/calendar.parquet"), season_id=str(int(season_id)))
-    bronze.calendar.replace(conform(calendar, schemas.CALENDAR))
-    lineups = with_declared_names(spark.read.parquet(f"{store}/lineups.parquet"), LINEUPS)
-    bronze.lineups.replace(conform(lineups, schemas.LINEUPS))
-
-    requests = [ledger_from_files(conform(list_markers(spark, store), schemas.STORED_FILES))]
-    for feed, schema in ((EVENTS, schemas.EVENTS), (SHOTS, schemas.SHOTS)):
-        rows = with_declared_names(scan_union_by_name(spark, f"{store}/{feed.kind}"), feed)
-        stored = bronze.tables[feed.kind].replace(conform(rows, schema).hint("rebalance"))
-        requests.append(project(stored, *feed.request_keys, kind=f"'{feed.kind}'", state="'loaded'"))
-    state = "if(bool_or(state = 'loaded'), 'loaded', 'empty')"
-    bronze.ledger.replace(aggregate(union_all(requests), LEDGER_KEY, state=state))

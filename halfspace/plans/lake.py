@@ -1,54 +1,73 @@
-"""The tables of each layer, and the order in which they are stored."""
+"""The tables of each layer, how they are partitioned and the order in which they are stored."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfspace import schemas
+from halfspace.sources.scope import MATCHES, SEASONS
 from halfspace.sources.table import Table
 
+RAW_TABLES = ("calendar", "lineups", "events", "shots")
+CORE_GOLD_TABLES = ("player_match", "team_match", "player_season", "scouting")
+
+# The note in which a silver or gold table records the versions of the raw tables that it reflects.
+BUILT_FROM = "bronze"
+
 
 class Layer:
-    """A folder of tables, each of which is an attribute named like its subfolder."""
+    """A folder of tables, each of which is an attribute named like its subfolder.
 
-    def __init__(self, folder: str) -> None:
+    Tables that are sorted by season are partitioned by ranges of seasons, all others by ranges of matches. Results
+    that will never be refreshed need not be ``partitioned``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, partitioned: bool = True) -> None:
+        self.spark = spark
         self.folder = str(folder)
+        self._partitioned = partitioned
 
     @property
     def tables(self) -> dict[str, Table]:
         return {name: member for name, member in vars(self).items() if isinstance(member, Table)}
 
+    def _table(self, name: str, *order_in_season: Column | str, schema: StructType | None = None) -> Table:
+        order, ranges = (["season_id", *order_in_season], SEASONS) if order_in_season else ((), MATCHES)
+        return Table(self.spark, f"{self.folder}/{name}", schema, order, ranges if self._partitioned else None)
+
 
 class Bronze(Layer):
     """What the feed sent, flattened but otherwise untouched, and the ledger of finished requests."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
-        self.calendar = Table(spark, f"{folder}/calendar", schemas.CALENDAR, ["season_id", "round", "match_id"])
-        self.lineups = Table(spark, f"{folder}/lineups", schemas.LINEUPS)
-        self.events = Table(spark, f"{folder}/events", schemas.EVENTS)
-        self.shots = Table(spark, f"{folder}/shots", schemas.SHOTS)
-        self.ledger = Table(spark, f"{folder}/ledger", schemas.LEDGER)
+        super().__init__(spark, folder)
+        self.calendar = self._table("calendar", "round", "match_id", schema=schemas.CALENDAR)
+        self.lineups = self._table("lineups", schema=schemas.LINEUPS)
+        self.events = self._table("events", schema=schemas.EVENTS)
+        self.shots = self._table("shots", schema=schemas.SHOTS)
+        self.ledger = self._table("ledger", schema=schemas.LEDGER)
+
+    def versions(self) -> dict[str, int]:
+        return {name: self.tables[name].version for name in RAW_TABLES}
 
 
 class Silver(Layer):
     """Clean lineups and shots, valued actions, and the actions set aside for review."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
-        self.lineups = Table(spark, f"{folder}/lineups")
-        self.shots = Table(spark, f"{folder}/shots")
-        self.actions = Table(spark, f"{folder}/actions")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+    def __init__(self, spark: SparkSession, folder: str, partitioned: bool = True) -> None:
+        super().__init__(spark, folder, partitioned)
+        self.lineups = self._table("lineups")
+        self.shots = self._table("shots")
+        self.actions = self._table("actions")
+        self.quarantine = self._table("quarantine")
 
 
 class Gold(Layer):
     """The four core tables for analysts, and the profiles that are built on request."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, *order: Column | str) -> Table:
-            return Table(spark, f"{folder}/{name}", order_by=["season_id", *order] if order else ())
-
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, partitioned: bool = True) -> None:
+        super().__init__(spark, folder, partitioned)
+        table = self._table
         self.player_match = table("player_match")
         self.team_match = table("team_match", "round", "match_id", F.desc("team_side"))
         self.player_season = table("player_season", "player_id", F.asc_nulls_last("position"))
@@ -65,11 +84,11 @@ class Gold(Layer):
 class Lake:
     """The three layers under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, partitioned: bool = True) -> None:
         self.root = str(root)
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.silver = Silver(spark, f"{root}/silver")
-        self.gold = Gold(spark, f"{root}/gold")
+        self.silver = Silver(spark, f"{root}/silver", partitioned)
+        self.gold = Gold(spark, f"{root}/gold", partitioned)
 
     def unused_folders(self) -> list[str]:
         """The data that no table of the lake uses any more."""

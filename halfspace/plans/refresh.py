@@ -1,59 +1,128 @@
-"""Bring the player-match table up to date after ingestion, recomputing only the matches that changed."""
+"""Bring the silver and gold tables up to date after ingestion, recomputing only the matches and seasons concerned.
 
-from collections.abc import Collection
+Every table notes the versions of the raw tables that it reflects, and catches up from there on its own. So a refresh
+can be repeated or restarted, may cover any number of batches, and always ends with the tables of a full rebuild.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from halfspace import schemas
 from halfspace.frames import project, union_all
-from halfspace.operators.actions import value_events
+from halfspace.operators.actions import refine_actions, value_events
 from halfspace.operators.calendar import current_calendar
 from halfspace.operators.lineups import clean_lineups
-from halfspace.operators.matches import player_match
-from halfspace.operators.scope import MatchScope
+from halfspace.operators.matches import player_match, team_match
+from halfspace.operators.percentiles import scouting_percentiles
+from halfspace.operators.seasons import player_season
 from halfspace.operators.shots import clean_shots
-from halfspace.plans.bronze import last_finished_batch, recorded_batches
-from halfspace.plans.lake import Bronze
+from halfspace.plans.bronze import run_bronze
+from halfspace.plans.lake import BUILT_FROM, RAW_TABLES, Bronze, Lake
+from halfspace.sources.scope import SEASONS, Scope, matches_in
 from halfspace.sources.table import Table
 
 
-def affected_matches(bronze: Bronze, batch_ids: Collection[str]) -> MatchScope:
-    """The matches whose calendar row these batches changed, or to which they added lineups, actions or shots."""
-    changed = bronze.calendar.read().where(F.col("changed_by").isin(list(batch_ids)) if batch_ids else F.lit(False))
-    added = (table.read_batches(batch_ids) for table in (bronze.lineups, bronze.events, bronze.shots))
-    return MatchScope(union_all(project(rows, "match_id") for rows in (changed, *added)))
+def affected_matches(bronze: Bronze, since: Mapping[str, int]) -> Scope:
+    """The matches whose calendar row has changed after these versions, or that have gained any other rows."""
+    changes = {name: bronze.tables[name].read(after=since[name]) for name in RAW_TABLES}
+    if "changed_in" in changes["calendar"].columns:
+        changes["calendar"] = changes["calendar"].where(f"changed_in IS NULL OR changed_in > {since['calendar']}")
+    return matches_in(union_all(project(rows, "match_id") for rows in changes.values()))
+
+
+class _Refresh:
+    """Catches tables up with the raw tables. Those that are equally far behind share one search for the changes."""
+
+    def __init__(self, bronze: Bronze) -> None:
+        self.bronze = bronze
+        self.notes = {BUILT_FROM: bronze.versions()}
+        self._found: dict[tuple, Scope] = {}
+
+    def is_behind(self, table: Table) -> bool:
+        if not table.exists():
+            raise FileNotFoundError(f"there is no table to refresh at {table.path}; build it first")
+        return table.notes.get(BUILT_FROM) != self.notes[BUILT_FROM]
 
+    def matches_for(self, table: Table) -> Scope:
+        since = table.notes.get(BUILT_FROM) or dict.fromkeys(RAW_TABLES, 0)
+        if (key := tuple(since.items())) not in self._found:
+            self._found[key] = affected_matches(self.bronze, since)
+        return self._found[key]
 
-def _player_match(calendar: DataFrame, lineups: DataFrame, events: DataFrame, shots: DataFrame) -> DataFrame:
-    return player_match(clean_lineups(lineups, current_calendar(calendar)), value_events(events), clean_shots(shots))
+    def by_match(self, table: Table, build: Callable[[Scope], DataFrame]) -> None:
+        if self.is_behind(table):
+            matches = self.matches_for(table)
+            table.upsert(build(matches), matches, self.notes)
 
+    def by_season(self, table: Table, player_matches: Table, build: Callable[[Scope], DataFrame], *keys: str) -> None:
+        """Replace rows in the seasons that the affected matches are in now, or were in when ``table`` was written."""
+        if self.is_behind(table):
+            matches, versions = self.matches_for(table), (table.notes.get("player_match"), player_matches.version)
+            seasons = Scope(union_all(player_matches.read(matches, version=n) for n in versions), SEASONS, *keys)
+            table.upsert(build(seasons), seasons, {**self.notes, "player_match": versions[-1]})
 
-def _bronze_rows(bronze: Bronze) -> list[DataFrame]:
-    return [table.read() for table in (bronze.calendar, bronze.lineups, bronze.events, bronze.shots)]
+    def calendar(self, matches: Scope | None) -> DataFrame:
+        return current_calendar(self.bronze.calendar.read(matches))
+
+    def lineups(self, matches: Scope | None) -> DataFrame:
+        return clean_lineups(self.bronze.lineups.read(matches), self.calendar(matches))
+
+    def shots(self, matches: Scope | None) -> DataFrame:
+        return clean_shots(self.bronze.shots.read(matches))
+
+    def player_match(self, matches: Scope | None) -> DataFrame:
+        events = project(self.bronze.events.read(matches), *schemas.EVENTS.names)
+        return player_match(self.lineups(matches), value_events(events), self.shots(matches))
 
 
 def rebuild_player_match(bronze: Bronze, table: Table) -> None:
     """Replace the player-match table in full, straight from bronze."""
-    as_of = last_finished_batch(bronze)
-    table.replace(_player_match(*_bronze_rows(bronze)), as_of)
+    refresh = _Refresh(bronze)
+    table.replace(refresh.player_match(None), refresh.notes)
+
 
+def refresh_player_match(bronze: Bronze, table: Table) -> DataFrame:
+    """Refresh the player-match table alone, straight from bronze, and return the affected matches."""
+    refresh = _Refresh(bronze)
+    matches = refresh.matches_for(table)
+    refresh.by_match(table, refresh.player_match)
+    return matches.keys
 
-def _batches_since(bronze: Bronze, table: Table) -> list[str]:
-    """The batches that ``table`` may lack: those finished after it was built, and those that never finished."""
-    finished, as_of = recorded_batches(bronze), table.batch_ids()[-1:]
-    included = next((finished[: n + 1] for n, batch_id in enumerate(finished) if batch_id in as_of), [])
-    return [batch_id for batch_id in bronze.calendar.batch_ids() if batch_id not in included]
 
+def refresh_lake(lake: Lake) -> DataFrame:
+    """Refresh the three silver and the four core gold tables, and return the matches that scouting has caught up on."""
+    refresh, silver, gold = _Refresh(lake.bronze), lake.silver, lake.gold
 
-def refresh_player_match(bronze: Bronze, table: Table) -> DataFrame:
-    """Replace the rows of the matches that were affected since ``table`` was built, and return those matches.
-
-    The result equals a full rebuild. The silver tables and the other gold tables stay as they are.
-    """
-    if not table.exists():
-        raise FileNotFoundError(f"there is no table to refresh at {table.path}; build it first")
-    as_of = last_finished_batch(bronze)
-    affected = affected_matches(bronze, _batches_since(bronze, table))
-    if affected.size:
-        table.upsert(_player_match(*map(affected.narrow, _bronze_rows(bronze))), ["match_id"], as_of)
-    return affected.matches
+    def actions(matches: Scope) -> DataFrame:
+        return refine_actions(lake.bronze.events.read(matches), silver.lineups.read(matches), refresh.calendar(matches))
+
+    def player_matches(matches: Scope) -> DataFrame:
+        return player_match(silver.lineups.read(matches), silver.actions.read(matches), silver.shots.read(matches))
+
+    def team_matches(_: Scope) -> DataFrame:
+        return team_match(gold.player_match.read(refresh.matches_for(gold.team_match)))
+
+    def player_seasons(seasons: Scope) -> DataFrame:
+        return player_season(gold.player_match.read(matches_in(gold.team_match.read(seasons))))
+
+    def scouting(seasons: Scope) -> DataFrame:
+        return scouting_percentiles(gold.player_season.read(seasons))
+
+    refresh.by_match(silver.lineups, refresh.lineups)
+    refresh.by_match(silver.shots, refresh.shots)
+    refresh.by_match(silver.actions, actions)
+    refresh.by_match(gold.player_match, player_matches)
+    affected = refresh.matches_for(gold.scouting)
+    refresh.by_season(gold.team_match, gold.player_match, team_matches, "match_id")
+    refresh.by_season(gold.player_season, gold.player_match, player_seasons)
+    refresh.by_season(gold.scouting, gold.player_match, scouting)
+    return affected.keys
+
+
+def ingest_and_refresh(responses: DataFrame, root: str, all_fields: bool = False) -> Lake:
+    """Merge ``responses`` into a built lake and carry them through all its core tables, without a rebuild."""
+    lake = Lake(responses.sparkSession, root)
+    run_bronze(responses, lake.bronze.folder, all_fields=all_fields)
+    refresh_lake(lake)
+    return lake

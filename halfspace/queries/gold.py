@@ -1,35 +1,55 @@
 """The gold tables: players and teams by match and by season, percentiles and profiles."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.frames import aggregate, project, union_all
 from halfspace.functions.numeric import exact_sum
 from halfspace.operators import actions, matches, percentiles, seasons
 from halfspace.operators.measures import MEASURE_PLACES
-from halfspace.plans.bronze import RAW_TABLES
-from halfspace.plans.gold import run_gold
-from halfspace.plans.silver import run_silver
+from halfspace.plans.all_layers import rebuild_lake, run_all_layers
+from halfspace.plans.lake import CORE_GOLD_TABLES, RAW_TABLES
+from halfspace.plans.publishing import publish_gold
 from halfspace.queries.tables import Tables, lake_from_export, scratch_lake
+from halfspace.sources.scratch import materialize
 
 
-def gold_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver and then the four core gold tables, and give each one's size and control totals per season."""
-    lake = lake_from_export(spark, folder, RAW_TABLES)
-    run_silver(spark, lake.bronze.folder, lake.silver.folder)
-    gold = run_gold(spark, lake.silver.folder, lake.gold.folder)
+def _control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = union_all(
-        project(gold.tables[name].read(), "season_id", "passes_total", "xt_total", table_name=f"'{name}'")
-        for name in ("player_match", "team_match", "player_season", "scouting")
+        project(table, "season_id", "passes_total", "xt_total", table_name=f"'{name}'", width=str(len(table.columns)))
+        for name, table in tables.items()
     )
     return aggregate(
         rows,
         ["table_name", "season_id"],
         row_count="count(*)",
+        column_count="max(width)",
         passes_total="sum(passes_total)",
         xt_total=exact_sum("xt_total", MEASURE_PLACES),
     )
 
 
+def gold_build_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver and then the four core gold tables, and give each one's size and control totals per season."""
+    gold = rebuild_lake(lake_from_export(spark, folder, RAW_TABLES)).gold
+    return _control_totals({name: gold.tables[name].read() for name in CORE_GOLD_TABLES}).drop("column_count")
+
+
+def publish_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the gold tables before and after ingestion, and give what a plain Parquet reader finds each time."""
+    lake = rebuild_lake(lake_from_export(spark, folder))
+
+    def published(edition: int) -> DataFrame:
+        paths = publish_gold(spark, lake.gold.folder, f"{lake.root}/published")
+        found = {name: spark.read.parquet(path, recursiveFileLookup=True) for name, path in paths.items()}
+        return materialize(project(_control_totals(found), f"{edition} AS edition", "*"))
+
+    first = published(1)
+    run_all_layers(Tables(spark, folder).responses, lake.root)
+    return first.union(published(2))
+
+
 def player_match_action_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's threat and action counts in a match, with or without a lineup row."""
     return matches.action_totals(Tables(spark, folder).valued_events)
@@ -42,7 +62,9 @@ def player_match_shot_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_player_match(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listed player and match, with 25 measures."""
-    return scratch_lake(spark).gold.player_match.replace(Tables(spark, folder).player_matches)
+    tables = Tables(spark, folder)
+    rows = matches.player_match(tables.lineups, tables.valued_events, tables.shots)
+    return scratch_lake(spark).gold.player_match.replace(rows)
 
 
 def team_match_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +74,7 @@ def team_match_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_team_match(spark: SparkSession, folder: str) -> DataFrame:
     """One row per side and match, with the opponent's figures, the result and a possession proxy."""
-    return scratch_lake(spark).gold.team_match.replace(Tables(spark, folder).team_matches)
+    return scratch_lake(spark).gold.team_match.replace(matches.team_match(Tables(spark, folder).player_matches))
 
 
 def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,12 +84,13 @@ def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_player_season(spark: SparkSession, folder: str) -> DataFrame:
     """The master player table: season totals with efficiency ratios and rates per 90 minutes."""
-    return scratch_lake(spark).gold.player_season.replace(Tables(spark, folder).player_seasons)
+    return scratch_lake(spark).gold.player_season.replace(seasons.player_season(Tables(spark, folder).player_matches))
 
 
 def gold_scouting_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Outfield players with 180 minutes in a position, and their 14 percentiles among that season's peers."""
-    return scratch_lake(spark).gold.scouting.replace(Tables(spark, folder).scouting)
+    ranked = percentiles.scouting_percentiles(Tables(spark, folder).player_seasons)
+    return scratch_lake(spark).gold.scouting.replace(ranked)
 
 
 def club_season(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from halfspace import schemas
 from halfspace.frames import derive, project, quoted, union_all
 from halfspace.operators.percentiles import SCOUTING_METRICS
+from halfspace.operators.reports import scouting_changes
 from halfspace.operators.responses import EVENTS, SHOTS, SOURCE
 from halfspace.operators.seasons import PLAYER_LABELS
-from halfspace.plans.all_layers import run_all_layers
-from halfspace.plans.bronze import BRONZE_TABLES, LEDGER_KEY, Ingest, append_unstored, fingerprint, run_bronze
+from halfspace.plans.all_layers import rebuild_lake, run_all_layers
+from halfspace.plans.bronze import BRONZE_TABLES, LEDGER_KEY, Ingest, append_unstored, run_bronze
 from halfspace.plans.lake import Lake
-from halfspace.plans.refresh import rebuild_player_match, refresh_player_match
+from halfspace.plans.refresh import ingest_and_refresh, rebuild_player_match, refresh_player_match
 from halfspace.queries.tables import Tables, lake_from_export
 
 
@@ -43,15 +44,17 @@ def ingest_lineups(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The actions that ingestion appends: those of each player on the pitch whose request was still open."""
     ingest = _up_to_lineups(spark, folder, "events", "ledger")
+    before = ingest.bronze.events.version
     ingest.events()
-    return project(ingest.bronze.events.read_batches([ingest.batch_id]), *SOURCE, *schemas.EVENTS.names)
+    return project(ingest.bronze.events.read(after=before), *SOURCE, *schemas.EVENTS.names)
 
 
 def ingest_shots(spark: SparkSession, folder: str) -> DataFrame:
     """The shots that ingestion appends: those of each match with a lineup whose request was still open."""
     ingest = _up_to_lineups(spark, folder, "shots", "ledger")
+    before = ingest.bronze.shots.version
     ingest.shots()
-    return project(ingest.bronze.shots.read_batches([ingest.batch_id]), *SOURCE, *schemas.SHOTS.names)
+    return project(ingest.bronze.shots.read(after=before), *SOURCE, *schemas.SHOTS.names)
 
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +85,10 @@ def bronze_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_open_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Land unstored events and shots with every field the feed sends, and describe the widened tables' columns."""
     lake, responses = _start(spark, folder, "events", "shots")
-    batch_id, descriptions = fingerprint(responses), []
+    descriptions = []
     for feed, table in ((EVENTS, lake.bronze.events), (SHOTS, lake.bronze.shots)):
         known = table.read().columns
-        append_unstored(table, responses, feed, batch_id, all_fields=True)
+        append_unstored(table, responses, feed, all_fields=True)
         widened = table.read()
         columns = (
             f"""named_struct('column_name', '{name}', 'data_type', '{data_type}', 'is_new', {name not in known},
@@ -113,3 +116,10 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     affected = derive(refresh_player_match(lake.bronze, lake.gold.player_match), refreshed="true")
     rows = lake.gold.player_match.read()
     return project(rows.join(affected, "match_id", "left"), *rows.columns, refreshed="refreshed IS TRUE")
+
+
+def lake_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a lake, carry the responses through it without a rebuild, and give the scouting rows that changed."""
+    lake, responses = _start(spark, folder)
+    before = rebuild_lake(lake).gold.scouting.read()
+    return scouting_changes(before, ingest_and_refresh(responses, lake.root).gold.scouting.read())

@@ -55,7 +55,7 @@ def sample_silver_rows(spark: SparkSession, folder: str, n: int = 5, seed: int =
 
 def reconcile_layers(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:
     """Whether bronze, the written silver and the written gold agree on each team's matches, players and minutes."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, as_written=True)
     lineups, player_matches = tables.lineups, tables.player_matches
     if not tables.is_lake:
         lake = scratch_lake(spark)
@@ -66,7 +66,7 @@ def reconcile_layers(spark: SparkSession, folder: str, team: str | None = None)
 
 def audit_player_match(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:
     """Missing core measures and impossible pass counts in each team's rows of the written player-match table."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, as_written=True)
     player_matches = tables.player_matches
     if not tables.is_lake:
         player_matches = scratch_lake(spark).gold.player_match.replace(player_matches)

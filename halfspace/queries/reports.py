@@ -1,6 +1,7 @@
 """Reports for coaches and scouts."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,8 @@ def match_comparison(
     spark: SparkSession, folder: str, round_number: int = 3, team_patterns: Collection[str] = ("athletic", "rovers")
 ) -> DataFrame:
     """The teams picked by name in one round, side by side."""
-    return reports.match_comparison(Tables(spark, folder).player_matches, round_number, team_patterns)
+    picked = partial(reports.picked_teams, round_number=round_number, team_patterns=team_patterns)
+    return reports.match_comparison(Tables(spark, folder).player_matches_of(picked), round_number, team_patterns)
 
 
 def multi_position_players(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfspace.frames import aggregate, project, union_all
-from halfspace.functions.numeric import as_decimal, from_units, to_units
+from halfspace.frames import project, union_all
+from halfspace.functions.numeric import exact_sum, feed_sum
 from halfspace.functions.pitch import THREAT_PLACES
 from halfspace.operators.actions import ACTION_COLUMNS, COORDINATES, METRES, THREAT, ZONES, refine_actions
-from halfspace.operators.lineups import APPEARANCE
+from halfspace.operators.lineups import APPEARANCE, clean_lineups
 from halfspace.operators.profiling import ACTION_KIND
-from halfspace.plans.bronze import RAW_TABLES
+from halfspace.operators.shots import clean_shots
+from halfspace.plans.lake import RAW_TABLES
 from halfspace.plans.silver import run_silver
 from halfspace.queries.tables import Tables, lake_from_export, scratch_lake
 
@@ -17,28 +18,33 @@ def silver_refine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the three silver tables and give each one's size and a control total."""
     lake = lake_from_export(spark, folder, RAW_TABLES)
     silver = run_silver(spark, lake.bronze.folder, lake.silver.folder)
-    terms = {"lineups": "minutes_played", "shots": as_decimal("xg"), "actions": to_units("xt_delta", THREAT_PLACES)}
+    totals = {
+        "lineups": "double(sum(minutes_played))",
+        "shots": feed_sum("xg"),
+        "actions": exact_sum("xt_delta", THREAT_PLACES),
+    }
     return union_all(
         project(
-            aggregate(silver.tables[name].read(), APPEARANCE, size="count(*)", control=f"sum({term})"),
+            silver.tables[name].read(),
             table_name=f"'{name}'",
-            row_count="coalesce(sum(size), 0)",
+            row_count="count(*)",
             matches="count(DISTINCT match_id)",
             players="count(DISTINCT player_id)",
-            control_total=from_units("coalesce(sum(control), 0)", THREAT_PLACES if name == "actions" else 0),
+            control_total=f"coalesce({total}, 0D)",
         )
-        for name, term in terms.items()
+        for name, total in totals.items()
     )
 
 
 def silver_lineups(spark: SparkSession, folder: str) -> DataFrame:
     """One clean lineup row per player and match, with team name and season."""
-    return scratch_lake(spark).silver.lineups.replace(Tables(spark, folder).lineups)
+    tables = Tables(spark, folder)
+    return scratch_lake(spark).silver.lineups.replace(clean_lineups(tables.raw("lineups"), tables.calendar))
 
 
 def silver_shots(spark: SparkSession, folder: str) -> DataFrame:
     """The shots without placeholders and own goals, in metres."""
-    return scratch_lake(spark).silver.shots.replace(Tables(spark, folder).shots)
+    return scratch_lake(spark).silver.shots.replace(clean_shots(Tables(spark, folder).raw("shots")))
 
 
 def silver_actions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The tables that queries start from: read from a lake where it has them, derived on the fly otherwise."""
+"""The tables that queries start from: read from a lake where they are current there, derived on the fly otherwise."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +16,34 @@ from halfspace.operators.profiles import finishing_profiles, player_identity, xt
 from halfspace.operators.seasons import player_season
 from halfspace.operators.shots import clean_shots
 from halfspace.plans.bronze import BRONZE_TABLES, adopt_export
-from halfspace.plans.lake import Bronze, Lake
+from halfspace.plans.lake import BUILT_FROM, Bronze, Lake
 from halfspace.sources.export import EXPORTED_TABLES, Export
 from halfspace.sources.files import Location
-from halfspace.sources.scratch import work_folder
+from halfspace.sources.scope import matches_in
+from halfspace.sources.scratch import materialize, work_folder
 from halfspace.sources.table import Table
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
-    """A new, empty lake in the shared work folder."""
-    return Lake(spark, work_folder(spark, "lake"))
+    """A new, empty lake in the shared work folder, for results that are written once."""
+    return Lake(spark, work_folder(spark, "lake"), partitioned=False)
 
 
 def lake_from_export(spark: SparkSession, folder: str, tables: Collection[str] = BRONZE_TABLES) -> Lake:
     """A new lake in the shared work folder whose bronze ``tables`` start as those of an export."""
-    lake = scratch_lake(spark)
+    lake = Lake(spark, work_folder(spark, "lake"))
     adopt_export(Export(spark, str(folder)), lake.bronze, tables)
     return lake
 
 
 class Tables:
-    """Lazy access to every layer's tables for one export folder or lake."""
+    """Lazy access to every layer's tables for one export folder or lake.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A written table that is behind the raw tables is not used, unless it is wanted ``as_written``, as by an audit.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_written: bool = False) -> None:
+        self._as_written = as_written
         self.export = Export(spark, str(folder))
         self.is_lake = Location(spark, f"{folder}/bronze").exists()
         self._bronze = Bronze(spark, f"{folder}/bronze")
@@ -51,8 +56,19 @@ class Tables:
         return rows if extra_columns else project(rows, *EXPORTED_TABLES[f"raw_{name}"].names)
 
     def _written(self, path_in_lake: str) -> DataFrame | None:
+        if not self.is_lake:
+            return None
         table = Table(self.export.spark, f"{self.export.folder}/{path_in_lake}")
-        return table.read() if self.is_lake and table.exists() else None
+        is_usable = table.exists() if self._as_written else table.notes.get(BUILT_FROM) == self._bronze.versions()
+        return table.read() if is_usable else None
+
+    def player_matches_of(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The player-match rows that ``pick`` keeps, judging by their lineup columns. Only their actions are valued."""
+        if written := self._written("gold/player_match"):
+            return pick(written)
+        lineups = materialize(pick(self.lineups))
+        matches = matches_in(lineups)
+        return player_match(lineups, matches.only(self.valued_events), matches.only(self.shots))
 
     @cached_property
     def responses(self) -> DataFrame:

@@ -1,95 +1,151 @@
-"""Read a folder of many small Parquet files whose schemas differ.
+"""Read folders of many small Parquet files whose schemas differ.
 
-Spark's ``mergeSchema`` refuses a column that is a 64-bit integer in one file and a double in another, which is what
-a writer that infers types per file produces. So Spark hands the files to its tasks as bytes, and Arrow decodes them.
+Spark's ``mergeSchema`` refuses a column that is a 64-bit integer in one file and a double in another, which is what a
+writer that infers types per file produces. So tasks read just the files' footers, the files are grouped by the types
+that they need to be read with, and Spark's own Parquet reader scans each group.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import json
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, partial
+from itertools import batched, groupby
 
 import pyarrow as pa
+import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-
-from halfspace.frames import aggregate
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from halfspace.frames import aggregate, derive, quoted, union_all
 from halfspace.functions.shipping import runs_on_executors
-from halfspace.sources.files import Location
+from halfspace.sources.files import Location, resolve_uri
+from halfspace.sources.scratch import materialize, materialize_iteration
 
-_ROWS_PER_BATCH = 50_000
+# One plan names about this many files at most. Of more, each such batch is first copied to the shared work folder.
+FILES_PER_BATCH = 50_000
 
 
-def _parquet_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pq.ParquetFile]:
-    for batch in batches:
-        for content in batch["content"]:
-            yield pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+@runs_on_executors
+def _files_under(suffix: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        file_system, root = resolve_uri(folder)
+        found = file_system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
+        names = (file.path.removeprefix(root) for file in found if file.is_file and file.path.endswith(suffix))
+        for paths in batched((folder + name for name in names if "/_" not in name and "/." not in name), 10_000):
+            yield pa.record_batch({"path": list(paths)})
+
+
+def list_files(spark: SparkSession, folders: Sequence[str], suffix: str) -> DataFrame:
+    """The ``path`` of each file under ``folders`` whose name ends in ``suffix``, listed by tasks.
+
+    Files of zero bytes count. As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    """
+    locations = [Location(spark, folder) for folder in folders]
+    if absent := [location.uri() for location in locations if not location.exists()]:
+        raise FileNotFoundError(f"there is no folder {absent[0]}")
+    uris = spark.createDataFrame(pa.table({"folder": [location.uri() for location in locations]}))
+    return uris.mapInArrow(partial(_files_under, suffix), "path string")
 
 
 @runs_on_executors
-def _columns_found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different column of the files, as a schema of its own, with a place at which it occurs."""
-    found = {(place, field) for file in _parquet_files(batches) for place, field in enumerate(file.schema_arrow)}
-    columns = [pa.schema({field.name: field.type}).serialize().to_pybytes() for _, field in found]
-    places = [place for place, _ in found]
-    yield pa.record_batch({"column": pa.array(columns, pa.binary()), "place": pa.array(places, pa.int32())})
+def _with_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def footer(uri: str) -> bytes:
+        file_system, path = resolve_uri(uri)
+        return pq.read_schema(path, filesystem=file_system).remove_metadata().serialize().to_pybytes()
+
+    for batch in batches:
+        yield batch.append_column("footer", pa.array(map(footer, batch["path"].to_pylist()), pa.binary()))
 
 
-def _aligned(table: pa.Table, schema: pa.Schema) -> pa.Table:
-    columns = {name.lower(): column for name, column in zip(table.column_names, table.columns, strict=True)}
-    absent = pa.nulls(table.num_rows)
-    return pa.table([columns.get(field.name.lower(), absent).cast(field.type, safe=False) for field in schema], schema)
+def _schema_in(footer: bytes) -> StructType:
+    return from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(footer)))
 
 
-@runs_on_executors
-def _aligned_rows(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, waiting_rows = [schema.empty_table()], 0
-    for file in _parquet_files(batches):
-        waiting.append(_aligned(file.read(use_threads=False), schema))
-        waiting_rows += waiting[-1].num_rows
-        if waiting_rows >= _ROWS_PER_BATCH:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches(_ROWS_PER_BATCH)
-            waiting, waiting_rows = waiting[:1], 0
-    yield from pa.concat_tables(waiting).combine_chunks().to_batches()
-
-
-def _common_type(types: Iterable[pa.DataType]) -> pa.DataType:
-    """The narrowest type that holds all of ``types``. It is text if they conflict or the column was always null."""
-    try:
-        common = pa.unify_schemas([pa.schema({"column": each}) for each in types], promote_options="permissive")[0].type
-    except (pa.ArrowTypeError, pa.ArrowInvalid):
-        return pa.string()
-    return pa.string() if pa.types.is_null(common) else common
-
-
-def _common_schema(found: Iterable[pa.Field]) -> pa.Schema:
-    """Names that differ only in case are one column, as in Spark; the spelling in lower case is preferred."""
-    variants: dict[str, list[pa.Field]] = {}
-    for field in found:
-        variants.setdefault(field.name.lower(), []).append(field)
-    return pa.schema({max(f.name for f in same): _common_type(f.type for f in same) for same in variants.values()})
-
-
-def list_markers(spark: SparkSession, store: str) -> DataFrame:
-    """The ``*.empty`` files in the folders of ``store`` as ``file_path``, such as 'shots/match_7.empty'.
-
-    The DataFrame readers give no row for a file of zero bytes; this older reader does.
+def _common_type(one: DataType, other: DataType) -> DataType:
+    """A type that holds both, or text. Names that differ only in case are one field, preferably in lower case."""
+    if one == other or NullType() in (one, other):
+        return other if one == NullType() else one
+    if isinstance(one, StructType) and isinstance(other, StructType):
+        fields: dict[str, StructField] = {}
+        for field in (*one, *other):
+            known = fields.get(field.name.lower(), field)
+            fields[field.name.lower()] = StructField(
+                max(known.name, field.name), _common_type(known.dataType, field.dataType)
+            )
+        return StructType(list(fields.values()))
+    if isinstance(one, ArrayType) and isinstance(other, ArrayType):
+        return ArrayType(_common_type(one.elementType, other.elementType))
+    if isinstance(one, NumericType) and isinstance(other, NumericType):
+        return LongType() if isinstance(one, IntegralType) and isinstance(other, IntegralType) else DoubleType()
+    return StringType()
+
+
+def _read_type(common: DataType, own: DataType | None) -> DataType:
+    """The shape of ``common`` with a file's ``own`` types, so that a cast leads from one to the other.
+
+    A field that the file holds without a type is asked for under a name that it lacks, which gives nulls. One that no
+    file has a type for is text.
     """
-    pattern = f"{store}/*/*.empty"
-    markers = spark.sparkContext.wholeTextFiles(pattern) if Location(spark, pattern).has_matches() else []
-    files = spark.createDataFrame(markers, "path string, content string")
-    return files.selectExpr("substring_index(path, '/', -2) AS file_path")
+    if isinstance(common, StructType) and isinstance(own, StructType | None):
+        types = {field.name.lower(): field.dataType for field in own or ()}
+        fields = []
+        for field in common:
+            name, found = field.name, types.get(field.name.lower())
+            if found == NullType():
+                name, found = f"{name} (always null)", None
+            fields.append(StructField(name, _read_type(field.dataType, found)))
+        return StructType(fields)
+    if isinstance(common, ArrayType) and isinstance(own, ArrayType | None):
+        return ArrayType(_read_type(common.elementType, own and own.elementType))
+    return own or (StringType() if common == NullType() else common)
+
+
+@runs_on_executors
+def _read_schemas(common: StructType, footers: pa.Array) -> pa.Array:
+    return pa.array(map(cache(lambda footer: _read_type(common, _schema_in(footer)).json()), footers.to_pylist()))
 
 
-def scan_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the ``*.parquet`` files under ``folder``; other files, such as markers, are ignored.
+def scan_union_by_name(spark: SparkSession, *folders: str, if_empty: StructType | None = None) -> DataFrame:
+    """All rows of the ``*.parquet`` files under ``folders``; other files, such as markers, are ignored.
 
-    Columns are aligned by name, absent ones are null, and numeric types are widened.
+    Columns are aligned by name, absent ones are null, and numeric types are widened. Without any file the result has
+    the schema ``if_empty``, or else it is an error.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    files = reader.load(str(folder)).select("content")
-    found = files.mapInArrow(_columns_found, "column binary, place int")
-    columns = aggregate(found, ["column"], place="min(place)").orderBy("place", "column").collect()
-    if not columns:
-        raise FileNotFoundError(f"there are no Parquet files under {folder}")
-    schema = from_arrow_schema(_common_schema(pa.ipc.read_schema(pa.py_buffer(row.column))[0] for row in columns))
-    return files.mapInArrow(partial(_aligned_rows, to_arrow_schema(schema)), schema)
+    paths = list_files(spark, folders, ".parquet").repartition(spark.sparkContext.defaultParallelism, "path")
+    files = materialize(paths.mapInArrow(_with_footers, "path string, footer binary"))
+    common, file_count = StructType(), 0
+    footers = aggregate(files, ["footer"], files="count(*)", first="min(path)").orderBy("first")
+    for row in footers.toLocalIterator():
+        common, file_count = _common_type(common, _schema_in(row.footer)), file_count + row.files
+    if not file_count:
+        if if_empty is None:
+            raise FileNotFoundError(f"there are no Parquet files under {', '.join(map(str, folders))}")
+        return spark.createDataFrame([], if_empty).limit(0)
+
+    def scan(schema: StructType, group: list[str]) -> DataFrame:
+        pairs = zip(schema.names, _read_type(common, None), strict=True)
+        columns = (F.col(quoted(name)).cast(field.dataType).alias(field.name) for name, field in pairs)
+        return spark.read.schema(schema).parquet(*group).select(*columns)
+
+    files = files.withColumn("layout", F.arrow_udf(lambda footer: _read_schemas(common, footer), "string")("footer"))
+    files = derive(files, batch=f"pmod(xxhash64(path), {math.ceil(file_count / FILES_PER_BATCH)})")
+    groups = aggregate(files, ["batch", "layout"], paths="collect_list(path)").orderBy("batch").toLocalIterator()
+    batches = (
+        union_all(scan(StructType.fromJson(json.loads(row.layout)), row.paths) for row in rows)
+        for _, rows in groupby(groups, key=lambda row: row.batch)
+    )
+    return union_all(map(materialize_iteration, batches) if file_count > FILES_PER_BATCH else batches)

@@ -1,22 +1,37 @@
 """Small file operations on whichever file system Spark is configured for."""
 
 import uuid
+from functools import cache
+from typing import Self
 
-from py4j.java_gateway import JavaObject
+import pyarrow.fs
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
+from halfspace.functions.shipping import runs_on_executors
+
+
+@runs_on_executors
+def resolve_uri(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for the :meth:`Location.uri` of a file, for use inside tasks."""
+    if uri.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
+
 
 class Location:
     """A path, local or remote, resolved the way Spark's own readers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = self._hadoop("fs.Path")(str(path))
+        self._new_path = _path_class(spark._jvm)
+        self._path = self._new_path(str(path))
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _hadoop(self, class_name: str) -> JavaObject:
-        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")
-
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._path).toString()
@@ -30,10 +45,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def has_matches(self) -> bool:
-        """Whether this path, read as a glob pattern, matches anything."""
-        return bool(self._file_system.globStatus(self._path))
-
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -43,7 +54,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
-        draft = self._hadoop("fs.Path")(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
+        draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -52,6 +63,12 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"another writer has created {self.uri()}")
 
+    def move_to(self, target: Self) -> None:
+        """Rename this file or folder. An existing target is never replaced."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(f"{self.uri()} cannot be moved to {target.uri()}")
+
     def remove_at_exit(self) -> None:
         """Have the JVM remove this folder when it ends. Only for folders that this run has made."""
         self._file_system.deleteOnExit(self._path)

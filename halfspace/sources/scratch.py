@@ -1,5 +1,6 @@
 """Intermediate results, kept in the folder that the cluster shares through ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
 
@@ -10,13 +11,8 @@ from halfspace.sources.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def _local_folder(spark: SparkSession) -> str:
-    if not is_local(spark):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write")
     folder = f"file://{tempfile.mkdtemp(prefix='halfspace-')}"
     Location(spark, folder).remove_at_exit()

@@ -1,160 +1,239 @@
-"""Parquet tables whose every write is all or nothing.
+"""Parquet tables whose every write is all or nothing, and costs only what it touches.
 
 Spark's own ``overwrite`` removes the old files first and its ``append`` shows files one by one, so a stop leaves half
-a table. Here each write goes to a new folder under ``data/`` and counts only once a small file under ``versions/``
-names it. Nothing is changed in place or removed, so a job may also read the table that it replaces.
+a table. Here each write goes to a new folder under ``data/``, partitioned by ranges of a key, and counts only once a
+small file under ``versions/`` names it. Nothing is changed in place or removed, so a job may also read the table that
+it replaces.
 
 A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, NullType, StructField, StructType
 
-from halfspace.frames import aggregate, derive, join_null_safe, union_all
+from halfspace.frames import derive, quoted, union_all
 from halfspace.schemas import widened
 from halfspace.sources.export import scan_table
 from halfspace.sources.files import Location
+from halfspace.sources.scope import Ranges, Scope
 
-# Readers merge an upserted table's parts, so the table is rewritten as one part when it has this many.
-MAX_UPSERTED_PARTS = 16
+# The appended pieces of a range are merged with each other when there are more than this.
+MAX_PIECES_PER_RANGE = 8
 
 
 class _Part(NamedTuple):
+    """The folder of one write, and those of its ranges that still count; None if it is not partitioned.
+
+    ``whole`` names the columns that were still whole numbers when it was written.
+    """
+
     location: str
-    batch_id: str | None
+    number: int
+    ranges: list[int] | None
+    whole: Sequence[str] = ()
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Version:
-    """What one file under ``versions/`` says. With a ``key``, later parts replace the earlier rows of their keys."""
+    """What one file under ``versions/`` says."""
 
     number: int = 0
     schema: dict | None = None
+    ranges: Ranges | None = None
     parts: list[_Part] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    batch_ids: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+
+def _restricted(parts: Sequence[_Part], ranges: Collection[int], inside: bool) -> list[_Part]:
+    """The partitioned parts, cut down to their ranges inside or outside of ``ranges``."""
+    cut = (part._replace(ranges=[n for n in part.ranges or () if (n in ranges) == inside]) for part in parts)
+    return [part for part in cut if part.ranges]
+
+
+def _unpartitioned(parts: Sequence[_Part]) -> list[_Part]:
+    return [part for part in parts if part.ranges is None]
 
 
 class Table:
     """A table at ``path``. With a declared ``schema`` it reads as empty until it is written.
 
-    A write may name the batch of input that it comes from, which lets a restarted job see what it has done.
+    A write may add ``notes``, such as which input it includes, which let a restarted or later job see what is done.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, order_by: Sequence[Column | str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        order_by: Sequence[Column | str] = (),
+        ranges: Ranges | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path)
+        self.order_by = order_by
         self._declared = schema or StructType()
-        self._order_by = order_by
+        self._seen = self._unwritten = _Version(ranges=ranges)
+
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._latest().number
+
+    @property
+    def notes(self) -> dict:
+        return self._latest().notes
 
     def exists(self) -> bool:
-        return self._latest().number > 0
-
-    def batch_ids(self) -> list[str]:
-        """Every batch that has been written, oldest first."""
-        return self._latest().batch_ids
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the result."""
-        version = self._latest()
-        if not version.key or len(version.parts) == 1:
-            return self._scan(version, version.parts)
-        base, *changes = (derive(self._scan(version, [part]), _part=str(n)) for n, part in enumerate(version.parts))
-        newest = aggregate(union_all(changes), version.key, _newest="max(_part)")
-        rows = join_null_safe(union_all([base, *changes]), newest, version.key, "anti", "_part < _newest")
-        return rows.drop("_part")
-
-    def read_batches(self, batch_ids: Collection[str]) -> DataFrame:
-        """The rows that these batches appended."""
-        version = self._latest()
-        return self._scan(version, [part for part in version.parts if part.batch_id in batch_ids])
-
-    def read_since(self, batch_ids: Collection[str], without: str) -> DataFrame:
-        """The rows appended after the last of ``batch_ids``, or all if none was written, except those of one batch."""
-        version = self._latest()
-        start = max((n + 1 for n, part in enumerate(version.parts) if part.batch_id in batch_ids), default=0)
-        return self._scan(version, [part for part in version.parts[start:] if part.batch_id != without])
+        return self.version > 0
+
+    def read(self, scope: Scope | None = None, after: int = 0, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at ``version``. Later writes do not change the result.
+
+        With a ``scope`` only the rows of its keys are read, and with ``after`` only those written after that version.
+        """
+        state = self._latest() if version is None else self._load(version)
+        parts = [part for part in state.parts if part.number > after]
+        if scope and scope.ranges == state.ranges:
+            parts = _unpartitioned(parts) + _restricted(parts, scope.touched, inside=True)
+        rows = self._scan(state, parts)
+        rows = (rows.where(f"_version > {int(after)}") if after else rows).drop("_version")
+        return scope.only(rows) if scope else rows
 
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet data, which stays where it is and is only ever read."""
         schema = scan_table(self.spark, parquet_path, self._declared, extra_columns=True).schema
-        self._commit(_Version(), schema, [_Part(Location(self.spark, parquet_path).uri(), None)])
+        part = _Part(Location(self.spark, parquet_path).uri(), 1, None)
+        self._commit(replace(self._unwritten, schema=schema.jsonValue()), [part], None)
 
-    def replace(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace the whole table and return it as written."""
-        version = self._latest()
-        part = self._write(rows.orderBy(*self._order_by) if self._order_by else rows, batch_id)
-        return self._scan(self._commit(version, rows.schema, [part]), [part])
-
-    def append(self, rows: DataFrame, batch_id: str) -> None:
-        """Add a batch's rows, unless that batch is stored. New columns widen the table and are null in older rows."""
-        version = self._latest()
-        if batch_id not in version.batch_ids:
-            schema = self._schema_with(version, rows)
-            self._commit(version, schema, [*version.parts, self._write(rows, batch_id)], version.key)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: str | None = None) -> None:
-        """Replace all stored rows of each key in ``rows``. Only ``rows`` are written, not the rest of the table."""
-        version = self._latest()
-        if version.key and version.key != list(key):
-            raise ValueError(f"{self.path} is upserted by {version.key}, not by {list(key)}")
-        schema = self._schema_with(version, rows)
-        version = self._commit(version, schema, [*version.parts, self._write(rows, batch_id)], key)
-        if len(version.parts) >= MAX_UPSERTED_PARTS:
-            self.replace(self.read().hint("rebalance"))
+        state = replace(self._latest(), schema=rows.schema.jsonValue())
+        self._commit(state, self._write(state, self._stamped(state, rows)), notes)
+        return self.read()
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add rows. New columns widen the table and are null in older rows."""
+        state = self._widened_for(rows)
+        parts = state.parts + self._write(state, self._stamped(state, rows))
+        pieces = Counter(number for part in parts for number in part.ranges or ())
+        if crowded := {number for number, count in pieces.items() if count > MAX_PIECES_PER_RANGE}:
+            merged = self._write(state, self._scan(state, _restricted(parts, crowded, inside=True)))
+            parts = _unpartitioned(parts) + _restricted(parts, crowded, inside=False) + merged
+        self._commit(state, parts, notes)
+
+    def upsert(self, rows: DataFrame, scope: Scope, notes: Mapping | None = None) -> None:
+        """Replace the stored rows of the keys in ``scope`` by ``rows``, which must all have one of these keys.
+
+        Only the ranges that the scope touches are rewritten, and, once, any data that is not partitioned yet.
+        """
+        state = self._widened_for(rows)
+        if state.ranges not in (None, scope.ranges):
+            raise ValueError(f"{self.path} is partitioned by {state.ranges}, not by {scope.ranges}")
+        state = replace(state, ranges=scope.ranges)
+        touched = _unpartitioned(state.parts) + _restricted(state.parts, scope.touched, inside=True)
+        written = self._write(state, union_all([scope.without(self._scan(state, touched)), self._stamped(state, rows)]))
+        self._commit(state, _restricted(state.parts, scope.touched, inside=False) + written, notes)
 
     def unused_folders(self) -> list[str]:
-        """Data of older versions and of stopped writes, for the owner to remove when no job is running."""
-        used = {part.location for part in self._latest().parts}
-        names = Location(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if f"data/{name}" not in used]
+        """Data of older versions and of stopped writes, for the owner to remove when all jobs have finished."""
+        used, unused = {part.location: part.ranges for part in self._latest().parts}, []
+        for location in (f"data/{name}" for name in Location(self.spark, f"{self.path}/data").names()):
+            if location not in used:
+                unused.append(location)
+            elif used[location] is not None:
+                unused += (f"{location}/_range={n}" for n in self._ranges_in(location) if n not in used[location])
+        return [f"{self.path}/{location}" for location in unused]
+
+    def _file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/versions/{number:012d}.json")
 
     def _latest(self) -> _Version:
-        names = [name for name in Location(self.spark, f"{self.path}/versions").names() if name.endswith(".json")]
-        if not names:
-            return _Version()
-        version = _Version(**json.loads(Location(self.spark, f"{self.path}/versions/{names[-1]}").read_text()))
-        version.parts = [_Part(*part) for part in version.parts]
-        return version
-
-    def _schema(self, version: _Version) -> StructType:
-        return widened(self._declared, StructType.fromJson(version.schema)) if version.schema else self._declared
-
-    def _schema_with(self, version: _Version, rows: DataFrame) -> StructType:
-        schema = widened(self._schema(version), rows.schema)
-        stored_types = {column.name.lower(): column.dataType.simpleString() for column in schema}
-        for name, data_type in rows.dtypes:
-            if stored_types[name.lower()] != data_type:
-                raise ValueError(f"{self.path} stores {name} as {stored_types[name.lower()]}, not as {data_type}")
-        return schema
-
-    def _scan(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
-        schema = self._schema(version)
-        if not schema:
+        """Versions are numbered without gaps, so doubling and halving steps find the last one without a listing."""
+        number, step = self._seen.number, 1
+        while self._file(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step if self._file(number + step).exists() else 0
+        self._seen = self._load(number)
+        return self._seen
+
+    def _load(self, number: int) -> _Version:
+        if number in (0, self._seen.number):
+            return self._seen if number else self._unwritten
+        state = _Version(**json.loads(self._file(number).read_text()))
+        return replace(state, ranges=state.ranges and Ranges(*state.ranges), parts=[_Part(*p) for p in state.parts])
+
+    def _commit(self, state: _Version, parts: list[_Part], notes: Mapping | None) -> None:
+        state = replace(state, number=state.number + 1, parts=parts, notes={**state.notes, **(notes or {})})
+        self._file(state.number).publish_text(json.dumps(asdict(state)))
+        self._seen = state
+
+    def _schema(self, state: _Version) -> StructType:
+        return widened(self._declared, StructType.fromJson(state.schema)) if state.schema else self._declared
+
+    def _widened_for(self, rows: DataFrame) -> _Version:
+        """A column that was always null may take any type, and one of whole numbers may become double."""
+        state = self._latest()
+        columns = {column.name.lower(): column for column in widened(self._schema(state), rows.schema)}
+        for new in rows.schema:
+            old = columns[new.name.lower()]
+            if (old.dataType, new.dataType) == (LongType(), DoubleType()):
+                state = replace(state, parts=[part._replace(whole=[*part.whole, old.name]) for part in state.parts])
+            elif old.dataType.simpleString() not in ("void", new.dataType.simpleString()):
+                types = old.dataType.simpleString(), new.dataType.simpleString()
+                raise ValueError(f"{self.path} stores {new.name} as {types[0]}, not as {types[1]}")
+            columns[new.name.lower()] = StructField(old.name, new.dataType, metadata=new.metadata or old.metadata)
+        return replace(state, schema=StructType(list(columns.values())).jsonValue())
+
+    def _scan(self, state: _Version, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of these parts, with the ``_version`` that added each."""
+        if not self._schema(state):
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        paths = [f"{self.path}/{at}" if at.startswith("data/") else at for at, _ in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
-
-    def _empty(self, schema: StructType) -> DataFrame:
-        """The limit tells the optimizer that there are no rows, so that it drops joins and unions with them."""
-        return self.spark.createDataFrame([], schema).limit(0)
-
-    def _write(self, rows: DataFrame, batch_id: str | None) -> _Part:
-        part = _Part(f"data/{uuid.uuid4().hex}", batch_id)
-        rows.write.parquet(f"{self.path}/{part.location}")
-        return part
-
-    def _commit(self, previous: _Version, schema: StructType, parts: list[_Part], key: Sequence[str] = ()) -> _Version:
-        batch_ids = previous.batch_ids + ([parts[-1].batch_id] if parts[-1].batch_id else [])
-        version = _Version(previous.number + 1, schema.jsonValue(), parts, list(key), batch_ids)
-        file = Location(self.spark, f"{self.path}/versions/{version.number:012d}.json")
-        file.publish_text(json.dumps(asdict(version)))
-        return version
+        schema, paths = widened(self._schema(state), StructType().add("_version", LongType())), defaultdict(list)
+        for part in parts:
+            folder = f"{self.path}/{part.location}" if part.location.startswith("data/") else part.location
+            paths[tuple(part.whole)] += [f"{folder}/_range={n}" for n in part.ranges] if part.ranges else [folder]
+        if not paths:
+            # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return union_all(self._read_as(schema, whole, folders) for whole, folders in paths.items())
+
+    def _read_as(self, schema: StructType, whole: Collection[str], folders: Sequence[str]) -> DataFrame:
+        stored = [StructField(c.name, LongType()) if c.name in whole else c for c in schema if c.dataType != NullType()]
+        rows = self.spark.read.schema(StructType(stored)).parquet(*folders)
+        if stored == schema.fields:
+            return rows
+        values = (F.lit(None) if c.dataType == NullType() else F.col(quoted(c.name)).cast(c.dataType) for c in schema)
+        return rows.select(*(value.alias(c.name, metadata=c.metadata) for value, c in zip(values, schema, strict=True)))
+
+    @staticmethod
+    def _stamped(state: _Version, rows: DataFrame) -> DataFrame:
+        return derive(rows, _version=f"{state.number + 1}L")
+
+    def _write(self, state: _Version, rows: DataFrame) -> list[_Part]:
+        """Store rows in a new folder. Sorting them by the key lets later scans skip most pages of a range."""
+        location = f"data/{uuid.uuid4().hex}"
+        rows = rows.drop(*(name for name, data_type in rows.dtypes if data_type == "void"))
+        if not state.ranges:
+            (rows.orderBy(*self.order_by) if self.order_by else rows).write.parquet(f"{self.path}/{location}")
+            return [_Part(location, state.number + 1, None)]
+        rows = derive(rows, _range=state.ranges.formula)
+        if self.order_by:
+            rows = rows.orderBy("_range", *self.order_by)
+        else:
+            rows = rows.hint("rebalance", "_range").sortWithinPartitions("_range", state.ranges.column)
+        rows.write.partitionBy("_range").parquet(f"{self.path}/{location}")
+        ranges = self._ranges_in(location)
+        return [_Part(location, state.number + 1, ranges)] if ranges else []
+
+    def _ranges_in(self, location: str) -> list[int]:
+        names = Location(self.spark, f"{self.path}/{location}").names()
+        return sorted(int(name.removeprefix("_range=")) for name in names if name.startswith("_range="))

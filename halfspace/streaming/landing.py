@@ -15,7 +15,8 @@ from halfspace.operators.responses import (
     settling_responses,
     with_documents,
 )
-from halfspace.operators.scope import MatchScope
+from halfspace.sources.scope import MATCHES, Scope, matches_in
+from halfspace.sources.scratch import materialize
 from halfspace.streaming.runner import LiveTable
 
 
@@ -26,7 +27,12 @@ def stream_calendar(responses: DataFrame, calendar: DataFrame, live: LiveTable)
     pages = with_documents(responses.where(CALENDAR.is_request))
     listings = calendar_rows(items(pages, CALENDAR), "fetched_at").where("match_id IS NOT NULL")
     latest = greatest_per_key(listings, ["match_id"], ["fetched_at", *SOURCE])
-    return live.mirror(project(latest, *schemas.CALENDAR.names, "response_id", "fetched_at"), ["match_id"])
+
+    def changes(batch: DataFrame) -> tuple[DataFrame, Scope]:
+        changed = materialize(batch)
+        return changed, matches_in(changed)
+
+    return live.start(project(latest, *schemas.CALENDAR.names, "response_id", "fetched_at"), changes)
 
 
 def _breakdowns(documents: DataFrame) -> DataFrame:
@@ -46,13 +52,13 @@ def stream_events(responses: DataFrame, live: LiveTable) -> StreamingQuery:
     keys = list(EVENTS.request_keys)
     live.begin_empty(_breakdowns(with_documents(responses)).schema)
 
-    def merge(batch: DataFrame) -> None:
-        stored = project(MatchScope(batch).narrow(live.table.read()), *keys, stored="struct(fetched_at, response_id)")
+    def changes(batch: DataFrame) -> tuple[DataFrame, Scope]:
+        stored = project(live.table.read(matches_in(batch)), *keys, stored="struct(fetched_at, response_id)")
         settled = settling_responses(batch, EVENTS).where("state != 'retry'").join(stored, keys, "left")
-        earlier = settled.where("stored IS NULL OR struct(fetched_at, response_id) < stored")
-        live.table.upsert(_breakdowns(earlier), keys)
+        earlier = materialize(_breakdowns(settled.where("stored IS NULL OR struct(fetched_at, response_id) < stored")))
+        return earlier, Scope(earlier, MATCHES, "player_id")
 
-    return live.merge_batches(responses, merge)
+    return live.start(responses, changes)
 
 
 def landed_events(live: LiveTable) -> DataFrame:

@@ -6,27 +6,29 @@ from pyspark.sql.streaming import StreamingQuery
 from halfspace.frames import aggregate, project
 from halfspace.operators.ordering import first_per_group
 from halfspace.operators.responses import EARLIEST_FIRST, LISTED_PLAYERS, with_states
-from halfspace.operators.scope import MatchScope
-from halfspace.sources.scratch import materialize
-from halfspace.sources.table import Table
+from halfspace.sources.scope import MATCHES, Ranges, Scope, matches_in
 from halfspace.streaming.runner import LiveTable
 
 _REQUEST = ["match_id", "kind", "player_id"]
+_TWELVE_DAYS = Ranges("hour_start", 20)
 
 
-def stream_fetch_health(responses: DataFrame, live: LiveTable) -> StreamingQuery:
-    """Keep the number of responses per UTC hour and kind, by state, with the throttled and the unanswered ones."""
-    hour = "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600)"
-    states = project(with_states(responses), "response_id", "kind", "state", "status_code", hour_start=hour)
-    hours = aggregate(
-        states.dropDuplicates(["response_id"]),
+def _hourly_health(states: DataFrame) -> DataFrame:
+    return aggregate(
+        states,
         ["hour_start", "kind"],
         responses="count(*)",
         **{state: f"count_if(state = '{state}')" for state in ("loaded", "empty", "retry", "invalid")},
         throttled="count_if(status_code IN (403, 429))",
         connection_errors="count_if(status_code IS NULL)",
     )
-    return live.mirror(hours, ["hour_start", "kind"])
+
+
+def stream_fetch_health(responses: DataFrame, live: LiveTable) -> StreamingQuery:
+    """Keep the number of responses per UTC hour and kind, by state, with the throttled and the unanswered ones."""
+    hour = "timestamp_seconds(floor(unix_seconds(fetched_at) / 3600) * 3600)"
+    states = project(with_states(responses), "response_id", "kind", "state", "status_code", hour_start=hour)
+    return live.summarize_distinct(states, _TWELVE_DAYS, _hourly_health)
 
 
 def _settlements(responses: DataFrame) -> DataFrame:
@@ -79,13 +81,13 @@ def stream_match_readiness(responses: DataFrame, live: LiveTable) -> StreamingQu
     only the matches that it mentions.
     """
     unseen = _settlements(responses)
-    requests = Table(live.table.spark, f"{live.folder}/requests", unseen.schema)
+    requests = live.memory("requests", unseen.schema, MATCHES)
     live.begin_empty(_readiness(unseen).schema)
 
-    def merge(batch: DataFrame) -> None:
-        known = MatchScope(batch).narrow(requests.read())
-        settlements = materialize(first_per_group(known.unionByName(_settlements(batch)), _REQUEST, EARLIEST_FIRST))
-        requests.upsert(settlements, ["match_id"])
-        live.table.upsert(_readiness(settlements), ["match_id"])
+    def changes(batch: DataFrame) -> tuple[DataFrame, Scope]:
+        matches = matches_in(batch)
+        known = requests.read(matches).unionByName(_settlements(batch))
+        requests.upsert(first_per_group(known, _REQUEST, EARLIEST_FIRST), matches)
+        return _readiness(requests.read(matches)), matches
 
-    return live.merge_batches(responses, merge)
+    return live.start(responses, changes)

@@ -1,14 +1,14 @@
 """Where a stream's rows come from and where its results go."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from halfspace.sources.scratch import is_local, work_folder
+from halfspace.sources.scope import Ranges, Scope
+from halfspace.sources.scratch import materialize, work_folder
 from halfspace.sources.table import Table
 
 MAX_FILES_PER_BATCH = 1000
@@ -28,24 +28,11 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     return follow(spark, inbox, rows.schema, min(max(files // batches, 1), MAX_FILES_PER_BATCH))
 
 
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream writes files for each of its partitions in every batch, so one machine gets at most one per core."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    if is_local(spark):
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 class LiveTable:
-    """A folder with a table and the checkpoint of the one stream that feeds it.
+    """A folder with a table, the checkpoint of the one stream that feeds it, and any tables that the stream remembers.
 
-    With an ``interval`` such as "1 minute" the stream keeps running. Without one it ends when it has caught up.
-    A batch that was cut short runs again after a restart, which is harmless because every write is an upsert.
+    With an ``interval`` such as "1 minute" the stream keeps running. Without one it ends when it has caught up. A
+    batch rewrites only the ranges of keys that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
@@ -57,13 +44,40 @@ class LiveTable:
         """Make the table readable before its first batch."""
         self.table = Table(self.table.spark, self.table.path, schema)
 
-    def merge_batches(self, stream: DataFrame, merge: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Start the stream and hand each batch to ``merge``. An aggregate's batch holds only the changed rows."""
+    def memory(self, name: str, schema: StructType, ranges: Ranges) -> Table:
+        """A further table in the folder. Unlike a state store, it is read only where a batch needs it."""
+        return Table(self.table.spark, f"{self.folder}/{name}", schema, ranges=ranges)
+
+    def start(self, stream: DataFrame, changes: Callable[[DataFrame], tuple[DataFrame, Scope]]) -> StreamingQuery:
+        """Upsert the ``changes`` that each batch makes, exactly once. An aggregate's batch holds its changed rows.
+
+        The table notes the batch with its rows, so a batch that runs again after a stop is recognized.
+        """
+
+        def merge(batch: DataFrame, number: int) -> None:
+            if self.table.notes.get("batch") == number:
+                # Spark commits a batch's state only if all of its rows are consumed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.table.upsert(*changes(batch), {"batch": number})
+
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _fitting_state_partitions(stream.sparkSession):
-            return writer.foreachBatch(lambda batch, _: merge(batch)).trigger(**self._trigger).start()
+        return writer.foreachBatch(merge).trigger(**self._trigger).start()
+
+    def summarize_distinct(
+        self, stream: DataFrame, ranges: Ranges, summary: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Keep the table equal to a ``summary`` of all different rows so far, grouped by the column of ``ranges``.
+
+        Copies within a batch are dropped in each task before the shuffle, so many of them never meet in one place.
+        """
+        seen = self.memory("seen", stream.schema, ranges)
+        self.begin_empty(summary(stream).schema)
+
+        def changes(batch: DataFrame) -> tuple[DataFrame, Scope]:
+            different = materialize(batch.distinct())
+            groups = Scope(different, ranges)
+            seen.append(different.subtract(seen.read(groups)))
+            return summary(seen.read(groups)), groups
 
-    def mirror(self, aggregates: DataFrame, key: Sequence[str]) -> StreamingQuery:
-        """Start a streaming aggregation by ``key`` and keep the table equal to it."""
-        self.begin_empty(aggregates.schema)
-        return self.merge_batches(aggregates, lambda changed: self.table.upsert(changed, key))
+        return self.start(stream, changes)

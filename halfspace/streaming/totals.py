@@ -4,44 +4,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from halfspace import schemas
-from halfspace.frames import aggregate
+from halfspace.frames import aggregate, project
 from halfspace.functions.football import IS_GOAL, IS_OWN_GOAL, IS_PASS, SUCCEEDED
-from halfspace.functions.numeric import as_decimal, exact_sum
+from halfspace.functions.numeric import exact_sum, feed_sum
 from halfspace.functions.pitch import THREAT_PLACES
 from halfspace.operators.actions import value_events
 from halfspace.operators.calendar import with_season
+from halfspace.operators.lineups import APPEARANCE
 from halfspace.operators.seasons import PLAYER_SEASON
+from halfspace.sources.scope import MATCHES, SEASONS, Scope, matches_in
 from halfspace.sources.scratch import materialize
 from halfspace.streaming.runner import LiveTable
 
+_COUNTS = {
+    "actions": "count(*)",
+    "passes_total": f"count_if({IS_PASS})",
+    "passes_completed": f"count_if({IS_PASS} AND {SUCCEEDED})",
+}
+_THREAT = {"xt_total": "xt_delta", "xt_turnover_risk": "xt_turnover_risk"}
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    threat = {name: exact_sum(name, THREAT_PLACES) for name in _THREAT}
+    return aggregate(totals, PLAYER_SEASON, **{name: f"sum({name})" for name in _COUNTS}, **threat)
+
+
+def season_threat(events: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Passing and threat totals per player and season. Actions are summed per match before they meet the calendar."""
+    threat = {name: exact_sum(value, THREAT_PLACES) for name, value in _THREAT.items()}
+    return _added_up(with_season(aggregate(value_events(events), APPEARANCE, **_COUNTS, **threat), calendar, "left"))
+
 
 def stream_player_threat(events: DataFrame, calendar: DataFrame, live: LiveTable) -> StreamingQuery:
     """Keep every player's passing and threat totals per season; the season is null for matches not in ``calendar``."""
-    totals = aggregate(
-        with_season(value_events(events), materialize(calendar), "left"),
-        PLAYER_SEASON,
-        actions="count(*)",
-        passes_total=f"count_if({IS_PASS})",
-        passes_completed=f"count_if({IS_PASS} AND {SUCCEEDED})",
-        xt_total=exact_sum("xt_delta", THREAT_PLACES),
-        xt_turnover_risk=exact_sum("xt_turnover_risk", THREAT_PLACES),
-    )
-    return live.mirror(totals, PLAYER_SEASON)
+    seasons = materialize(project(calendar, "match_id", "season_id"))
+    live.begin_empty(season_threat(events, seasons).schema)
 
+    def changes(batch: DataFrame) -> tuple[DataFrame, Scope]:
+        added = materialize(season_threat(batch, matches_in(batch).only(seasons)))
+        players = Scope(added, SEASONS, "player_id")
+        return _added_up(added.unionByName(live.table.read(players))), players
 
-def stream_scoreboard(raw_shots: DataFrame, live: LiveTable) -> StreamingQuery:
-    """Keep every match's score, shots and expected goals. Copies count once; an own goal is the other side's goal."""
+    return live.start(events, changes)
+
+
+def _scoreboard(shots: DataFrame) -> DataFrame:
     scores = f"({IS_GOAL} OR {IS_OWN_GOAL})"
     home_attempt, away_attempt = f"is_home AND NOT {IS_OWN_GOAL}", f"NOT is_home AND NOT {IS_OWN_GOAL}"
-    xg = as_decimal("coalesce(xg, 0D)")
-    scoreboard = aggregate(
-        raw_shots.where("id IS NOT NULL AND is_home IS NOT NULL").dropDuplicates(schemas.SHOTS.names),
+    return aggregate(
+        shots,
         ["match_id"],
         home_goals=f"count_if({scores} AND is_home != {IS_OWN_GOAL})",
         away_goals=f"count_if({scores} AND is_home = {IS_OWN_GOAL})",
         home_shots=f"count_if({home_attempt})",
         away_shots=f"count_if({away_attempt})",
-        home_xg=f"double(sum(if({home_attempt}, {xg}, 0)))",
-        away_xg=f"double(sum(if({away_attempt}, {xg}, 0)))",
+        home_xg=feed_sum("coalesce(xg, 0D)", home_attempt),
+        away_xg=feed_sum("coalesce(xg, 0D)", away_attempt),
     )
-    return live.mirror(scoreboard, ["match_id"])
+
+
+def stream_scoreboard(raw_shots: DataFrame, live: LiveTable) -> StreamingQuery:
+    """Keep every match's score, shots and expected goals. Copies count once; an own goal is the other side's goal."""
+    shots = project(raw_shots.where("id IS NOT NULL AND is_home IS NOT NULL"), *schemas.SHOTS.names)
+    return live.summarize_distinct(shots, MATCHES, _scoreboard)

@@ -1,5 +1,7 @@
 """The commands, run one after the other on one lake."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,8 +27,13 @@ def test_layers_run_alone_and_queries_read_the_lake(spark, data_dir, tmp_path, c
     )
     assert f"set aside {set_aside[0][0]} actions" in capsys.readouterr().out
 
-    stored_order = lake.gold.team_match.read().selectExpr("season_id", "round", "match_id", "team_side = 'away'")
-    assert stored_order.collect() == sorted(stored_order.collect())
+    def place(path):
+        return int(re.search(r"_range=(\d+)", path)[1]), path
+
+    files = sorted(lake.gold.team_match.read().inputFiles(), key=place)
+    stored = [row for path in files for row in pq.ParquetFile(path.removeprefix("file:")).read().to_pylist()]
+    stored_order = [(row["season_id"], row["round"], row["match_id"], row["team_side"] == "away") for row in stored]
+    assert stored_order == sorted(stored_order)
 
     assert all("/gold/player_match/" in path for path in QUERIES["top_match_players"](spark, root).inputFiles())
     main(["query", "top_match_players", root, "--parameters", '{"k": 2}', "--output", str(tmp_path / "top")])
@@ -36,16 +43,22 @@ def test_layers_run_alone_and_queries_read_the_lake(spark, data_dir, tmp_path, c
     for name in ("team_zone_threat_map", "reconcile_layers", "pending_player_events", "scouting_report"):
         assert_same_rows(QUERIES[name](spark, root), run_sql(statement(name), export))
 
+    main(["quarantine", root])
+    capsys.readouterr()
+    main(["unused", root])
+    assert [line.split("/data/")[0] for line in capsys.readouterr().out.splitlines()] == [lake.silver.quarantine.path]
+
+    main(["publish", root, str(tmp_path / "public")])
     main(["ingest", f"{export}/api_responses.parquet", root, "--all-fields"])
     main(["refresh", root])
     assert "is_home" in lake.bronze.events.read().columns
     refreshed = run_sql(statement("incremental_gold_refresh"), export).drop_columns("refreshed")
     assert_same_rows(lake.gold.player_match.read(), refreshed)
 
-    main(["quarantine", root])
     capsys.readouterr()
-    main(["unused", root])
-    assert [line.split("/data/")[0] for line in capsys.readouterr().out.splitlines()] == [lake.silver.quarantine.path]
+    main(["publish", root, str(tmp_path / "public")])
+    paths = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert_same_rows(pq.read_table(paths["player_match"]), refreshed)
 
 
 def test_a_stream_follows_an_inbox(spark, tmp_path):

@@ -1,12 +1,19 @@
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from halfspace import schemas
-from halfspace.plans.compaction import compact_files, import_file_store
-from halfspace.plans.lake import Bronze
+from halfspace.operators.responses import SHOTS
+from halfspace.plans.bronze import append_unstored, run_bronze
+from halfspace.plans.compaction import compact_files
+from halfspace.plans.importing import Store, import_stores
+from halfspace.sources import drifting
+from halfspace.sources.drifting import scan_union_by_name
 from halfspace.sources.table import Table
-from tests.rows import values
+from tests.rows import breakdown, frame, response, shot_map, values
+from tests.stopping import StoppedError, stopping_after
 
 
 def write(path, **columns):
@@ -42,27 +49,57 @@ def test_a_folder_without_data_files_is_an_error(spark, tmp_path):
         compact_files(tmp_path, Table(spark, tmp_path / "table"))
 
 
-def test_a_store_with_the_feeds_field_names_is_imported_with_its_markers(spark, tmp_path):
-    store, bronze = tmp_path / "store", Bronze(spark, tmp_path / "bronze")
-    write(store / "calendar.parquet", match_id=[1], round=[3])
-    write(store / "lineups.parquet", match_id=[1], position=["M"], minutes_played=[90.0])
+def test_the_rows_are_read_by_sparks_own_reader_in_bounded_batches(spark, tmp_path, monkeypatch):
+    for number, point in enumerate([{"x": 1, "y": None}, {"y": 2.5, "x": 0.5}, None, {"x": 3}]):
+        write(tmp_path / f"{number}.parquet", point=[point], tags=[["a"] * number])
+    expected = [(0.5, 2.5, 1), (1, None, 0), (3, None, 3), (None, None, 2)]
+    rows = scan_union_by_name(spark, tmp_path)
+    assert values(rows, "point.x", "point.y", "size(tags)") == expected
+    assert not re.search("Python|Arrow|binaryFile|RDD", rows._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(drifting, "FILES_PER_BATCH", 2)
+    assert values(scan_union_by_name(spark, tmp_path), "point.x", "point.y", "size(tags)") == expected
+
+
+def collected_season(folder, season_id, age):
+    """A store with its own file and folder names and one match, whose id is that of the season."""
+    store, match = Store(season_id, *(folder / f"{name}-{season_id}" for name in "abcd")), [season_id]
+    write(store.calendar, match_id=match, round=[3])
+    write(store.lineups, match_id=match * 2, player_id=[2, 5], position=["M"] * 2, minutes_played=[90.0] * 2)
     dotted = {"eventActionType": ["pass"], "playerCoordinates.x": [50], "event_category": ["passes"]}
-    write(store / "events" / "match_1_player_2.parquet", match_id=[1], player_id=[2], **dotted)
-    write(store / "shots" / "match_1_shots.parquet", match_id=[1], time=[9], player=[{"id": 2, "slug": "x", "age": 30}])
-    (store / "events" / "match_1_player_3.empty").touch()
-    (store / "shots" / "match_4.empty").touch()
-
-    import_file_store(store, bronze, season_id=7)
-    assert values(bronze.calendar.read(), "season_id", "round") == [(7, 3)]
-    assert values(bronze.lineups.read(), "player_position", "minutes_played") == [("M", 90)]
-    assert values(bronze.events.read(), "event_action_type", "player_coordinates_x", "outcome") == [("pass", 50, None)]
-    assert bronze.shots.read().columns == [*schemas.SHOTS.names, "player.age"]
-    assert values(bronze.shots.read(), "time_minute", "player_id") == [(9, 2)]
+    write(store.events / f"match_{season_id}_player_2.parquet", match_id=match, player_id=[2], **dotted)
+    shooter = {"id": 2, "slug": "x", "age": age}
+    write(store.shots / f"match_{season_id}_shots.parquet", match_id=match, time=[9], player=[shooter])
+    for marker in (f"match_{season_id}_player_2.empty", f"match_{season_id}_player_3.empty"):
+        (store.events / marker).touch()
+    (store.shots / "match_4.empty").touch()
+    return store
+
+
+def test_stores_are_imported_as_they_lie_and_ingestion_goes_on_from_there(spark, tmp_path):
+    stores = [collected_season(tmp_path / "stores", season_id, age) for season_id, age in ((7, 30), (8, 20.5))]
+    source_files = sorted((tmp_path / "stores").rglob("*"))
+    first_files = import_stores(spark, stores[:1], tmp_path / "bronze").events.read().inputFiles()
+    with pytest.raises(StoppedError), stopping_after(3):
+        import_stores(spark, stores, tmp_path / "bronze")
+    with stopping_after(2):
+        for _ in range(2):
+            bronze = import_stores(spark, stores, tmp_path / "bronze")
+
+    assert values(bronze.calendar.read(), "season_id", "round") == [(7, 3), (8, 3)]
+    assert values(bronze.lineups.read(), "player_position", "minutes_played") == [("M", 90)] * 4
+    events = bronze.events.read()
+    assert values(events, "event_action_type", "player_coordinates_x", "outcome") == [("pass", 50, None)] * 2
+    assert set(first_files) < set(events.inputFiles())
     assert values(bronze.ledger.read(), "match_id", "player_id", "state") == [
-        (1, 2, "loaded"),
-        (1, 3, "empty"),
-        (1, None, "loaded"),
         (4, None, "empty"),
+        *((match, *entry) for match in (7, 8) for entry in [(2, "loaded"), (3, "empty"), (None, "loaded")]),
     ]
-    with pytest.raises(FileExistsError):
-        import_file_store(store, bronze, season_id=7)
+    assert sorted((tmp_path / "stores").rglob("*")) == source_files
+
+    answers = [response(n, "events", breakdown(), match_id=7, player_id=n) for n in (2, 5)]
+    run_bronze(frame(spark, schemas.RESPONSES, answers), bronze.folder)
+    assert values(bronze.events.read(), "match_id", "player_id") == [(7, 2), (7, 5), (8, 2)]
+    fetched = frame(spark, schemas.RESPONSES, [response(9, "shots", shot_map(1, player={"id": 2, "age": 40}))])
+    append_unstored(bronze.shots, fetched, SHOTS, all_fields=True)
+    assert bronze.shots.read().columns == [*schemas.SHOTS.names, "player_age", "response_id", "item_no"]
+    assert values(bronze.shots.read(), "player_age", "time_minute") == [(20.5, 9), (30, 9), (40, None)]

@@ -1,14 +1,17 @@
 """Ingestion and the incremental refresh, across several batches and across stops."""
 
+import json
+
 import pytest
 
 from halfspace import schemas
-from halfspace.operators import fields
+from halfspace.operators import open_columns
 from halfspace.operators.responses import EVENTS, SHOTS
-from halfspace.plans.bronze import BRONZE_TABLES, append_unstored, fingerprint, run_bronze
-from halfspace.plans.lake import Bronze
-from halfspace.plans.refresh import rebuild_player_match, refresh_player_match
-from halfspace.queries import ingestion
+from halfspace.plans.all_layers import rebuild_lake, run_all_layers
+from halfspace.plans.bronze import BRONZE_TABLES, Ingest, append_unstored, fingerprint, run_bronze
+from halfspace.plans.lake import CORE_GOLD_TABLES, Bronze
+from halfspace.plans.refresh import rebuild_player_match, refresh_lake, refresh_player_match
+from halfspace.queries import gold, ingestion
 from halfspace.queries.statements import statement
 from halfspace.sources.table import Table
 from tests.comparing import assert_same_rows, run_sql
@@ -115,39 +118,109 @@ def test_a_refresh_catches_up_on_all_batches_and_equals_a_rebuild(spark, tmp_pat
     ]
 
 
+def test_a_batch_that_came_too_early_is_stored_once_when_it_is_offered_again(spark, tmp_path):
+    for batch in (SECOND_BATCH, FIRST_BATCH[:4], SECOND_BATCH, SECOND_BATCH[:1]):
+        bronze = ingest(spark, tmp_path, batch)
+    assert values(bronze.events.read(), "player_id") == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+    assert ledger(bronze) == [("events", n, "loaded") for n in (1, 2, 3)]
+
+
+def test_an_old_calendar_page_that_is_offered_again_does_not_undo_a_newer_one(spark, tmp_path):
+    bronze = Bronze(spark, tmp_path)
+    old, new = (response(n, "calendar", page(1, home=f"Name {n}", **UNPLAYED), hour=n) for n in (1, 2))
+    for answer in (old, new, old):
+        Ingest(frame(spark, schemas.RESPONSES, [answer]), bronze).calendar()
+    assert values(bronze.calendar.read(), "home_team") == ["Name 2"]
+
+
+def test_a_stopped_lake_refresh_follows_a_match_to_its_new_season_and_touches_nothing_else(spark, tmp_path):
+    far = 10**6
+    sheets = [response(40 + n, "lineups", team_sheet(1, 2, minutes=200), match_id=m) for n, m in enumerate((2, far))]
+    pages = [response(50, "calendar", page(1, 2)), response(51, "calendar", page(far), season_id=far)]
+    lake = run_all_layers(frame(spark, schemas.RESPONSES, [*pages, *sheets, FIRST_BATCH[3]]), tmp_path)
+    tables = {f"gold/{name}": lake.gold.tables[name] for name in CORE_GOLD_TABLES}
+    tables |= {f"silver/{name}": lake.silver.tables[name] for name in ("lineups", "shots", "actions")}
+    far_files = {path for table in tables.values() for path in table.read().inputFiles() if "_range=0" not in path}
+
+    ingest(spark, lake.bronze.folder, [response(60, "calendar", page(2), season_id=2), *SECOND_BATCH, FIRST_BATCH[-1]])
+    assert values(gold.gold_team_match(spark, tmp_path), "season_id", "passes_total") == [(1, 9), (2, 0), (far, 0)]
+    with pytest.raises(StoppedError), stopping_after(4):
+        refresh_lake(lake)
+    with stopping_after(3):
+        assert values(refresh_lake(lake), "match_id") == [1, 2]
+        assert refresh_lake(lake).isEmpty()
+    refreshed = {name: table.read() for name, table in tables.items()}
+    assert len(far_files) == 5 and far_files < {path for rows in refreshed.values() for path in rows.inputFiles()}
+    assert values(refreshed["gold/scouting"], "season_id") == [2, 2, far, far]
+    rebuild_lake(lake)
+    for name, table in tables.items():
+        assert_same_rows(refreshed[name], table.read())
+
+
+def land(spark, table, feed, *bodies):
+    """Land each body as a batch of its own, for a match of its own."""
+    for body in bodies:
+        answer = response(table.version, feed.kind, body, match_id=100 + table.version)
+        append_unstored(table, frame(spark, schemas.RESPONSES, [answer, answer]), feed, all_fields=True)
+    return table.read()
+
+
 def test_new_fields_widen_a_table_and_keep_their_columns(spark, tmp_path):
     table = Bronze(spark, tmp_path).shots
     bodies = [
         shot_map(1, addedTime=2, review={"checks": ["foul"], "slug": "x", "by": None}, match_id="theirs"),
         shot_map(2, addedTime="two", added_time=3),
-        shot_map(3, added_time=4),
+        shot_map(3, added_time=4.5, review={"by": 7}),
     ]
-    for number, body in enumerate(bodies):
-        answers = [response(number, "shots", body, match_id=number), response(9, "shots", shot_map(9), 1, match_id=0)]
-        append_unstored(table, frame(spark, schemas.RESPONSES, answers), SHOTS, f"batch {number}", all_fields=True)
-    added = ["added_time", "match_id_string", "review_checks", "added_time_string", "added_time_number"]
-    assert table.read().columns == [*schemas.SHOTS.names, "response_id", "item_no", *added]
+    assert dict(land(spark, table, SHOTS, bodies[0]).dtypes)["review_by"] == "void"
+    rows = land(spark, table, SHOTS, *bodies[1:])
+    append_unstored(table, frame(spark, schemas.RESPONSES, [response(9, "shots", shot_map(9), match_id=100)]), SHOTS)
+    added = ["added_time", "match_id_string", "review_by", "review_checks", "added_time_string", "added_time_number"]
+    assert rows.columns == [*schemas.SHOTS.names, "response_id", "item_no", *added]
     assert values(table.read(), "id", "xg", *added) == [
-        (1, 0.25, 2, "theirs", '["foul"]', None, None),
-        (2, 0.25, None, None, None, "two", 3),
-        (3, 0.25, None, None, None, None, 4),
+        (1, 0.25, 2, "theirs", None, '["foul"]', None, None),
+        (2, 0.25, None, None, None, None, "two", 3),
+        (3, 0.25, None, None, 7, None, None, 4.5),
+    ]
+
+
+def test_whole_numbers_keep_every_digit(spark, tmp_path):
+    bodies = [breakdown(eventId=2**53 + 1, long=10**30 + 1), breakdown(eventId=0.5, long=1)]
+    rows = land(spark, Bronze(spark, tmp_path).events, EVENTS, *bodies)
+    assert values(rows, "event_id", "event_id_number", "long") == [(2**53 + 1, None, 10**30 + 1), (None, 0.5, 1)]
+
+
+def test_events_keep_all_fields_and_continue_adopted_columns(spark, tmp_path):
+    table = Bronze(spark, tmp_path).events
+    spark.sql("SELECT 1L AS match_id, false AS is_home, 30 AS `player.age`").write.parquet(str(tmp_path / "old"))
+    table.adopt(str(tmp_path / "old"))
+    fields = {"isHome": True, "slug": "kept", "player": {"age": 31}, "playerCoordinates.x": 7}
+    rows = land(spark, table, EVENTS, breakdown(**fields))
+    assert values(rows, "is_home", "`player.age`", "slug", "player_coordinates_x", "player_coordinates_x_number") == [
+        (False, 30, None, None, None),
+        (True, 31, "kept", 50, 7),
     ]
 
 
-def test_a_feed_with_endless_fields_is_refused_not_cut_off(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(fields, "MAX_OPEN_FIELDS", 2)
-    responses = frame(spark, schemas.RESPONSES, [response(1, "events", breakdown(a=1, b=2, c=3))])
-    with pytest.raises(ValueError, match="over 2 fields"):
-        append_unstored(Bronze(spark, tmp_path).events, responses, EVENTS, "batch", all_fields=True)
+def test_a_response_with_thousands_of_fields_loses_no_row_and_no_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(open_columns, "MAX_COLUMNS", 30)
+    table, wide = Bronze(spark, tmp_path).events, {f"key{n}": n if n % 2 else f'"{n}"' for n in range(2001)}
+    answers = [response(1, "events", breakdown(2, usual=True)), response(2, "events", breakdown(**wide), player_id=2)]
+    append_unstored(table, frame(spark, schemas.RESPONSES, answers), EVENTS, all_fields=True)
+    assert values(table.read(), "usual", "other_fields IS NULL") == [(True, True), (True, True), (None, False)]
+    row = table.read().where("player_id = 2").first().asDict()
+    in_columns = {name: value for name, value in row.items() if name in wide}
+    assert len(row) == 30
+    assert in_columns | {name: json.loads(text) for name, text in row["other_fields"].items()} == wide
 
 
 def test_open_schema_ingestion_lands_every_value_of_every_new_field(spark, export):
-    sql = f"""SELECT kind, count() FROM ({statement("response_leaves")})
+    sql = f"""SELECT kind, count() FILTER (value_type != 'null') FROM ({statement("response_leaves")})
         SEMI JOIN (
             FROM ({statement("request_outcomes")}) ANTI JOIN raw_events USING (match_id, player_id)
             WHERE kind = 'events' OR match_id NOT IN (SELECT match_id FROM raw_shots)
         ) USING (response_id)
-        WHERE value_type != 'null' AND NOT regexp_matches(field_path, 'fieldTranslations|slug|userCount')
+        WHERE kind = 'events' OR NOT regexp_matches(field_path, 'fieldTranslations|slug|userCount')
         GROUP BY kind, field_path ORDER BY ALL"""
     columns = ingestion.ingest_open_schema(spark, export)
     from_request = "column_name IN ('response_id', 'item_no', 'match_id', 'event_category')"

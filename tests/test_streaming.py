@@ -1,16 +1,19 @@
 """Streams across late arrivals, repeats and stops. Every delivery is a batch of its own, after a restart."""
 
 import uuid
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfspace import schemas
+from halfspace.sources.table import Table
 from halfspace.streaming import landing, monitoring, totals
 from halfspace.streaming.runner import LiveTable, follow
+from tests.measuring import shuffled_rows
 from tests.rows import NOON, action, arrow_table, breakdown, frame, listing, page, response, shot, team_sheet, values
-from tests.stopping import stopping_after
+from tests.stopping import StoppedError, stopping_after
 
 NOON_SECONDS = int(NOON.timestamp())
 
@@ -109,8 +112,7 @@ def test_fetch_health_counts_a_response_once_in_its_own_utc_hour(live, deliver):
     assert hours == [(NOON_SECONDS, 2, 2, 1, 1), (NOON_SECONDS + 900 * 3600, 1, 0, 0, 0)]
 
 
-def test_with_an_interval_a_stream_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 500)
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
     inbox, live = tmp_path / "inbox", LiveTable(spark, tmp_path / "live", interval="100 milliseconds")
     inbox.mkdir()
     stream = totals.stream_scoreboard(follow(spark, inbox, schemas.SHOTS), live)
@@ -122,4 +124,32 @@ def test_with_an_interval_a_stream_keeps_running_and_leaves_the_session_as_it_wa
             assert values(live.table.read(), "home_goals") == [goals]
     finally:
         stream.stop()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_totals_count_a_batch_once_although_the_stream_lost_its_commit(spark, tmp_path, live, deliver):
+    calendar = frame(spark, schemas.CALENDAR, [listing()])
+    upsert = Table.upsert
+
+    def upsert_and_stop(*arguments):
+        upsert(*arguments)
+        raise StoppedError
+
+    with pytest.raises(StreamingQueryException), mock.patch.object(Table, "upsert", upsert_and_stop):
+        deliver(totals.stream_player_threat, schemas.EVENTS, [action()], calendar)
+    deliver(totals.stream_player_threat, schemas.EVENTS, [], calendar)
+    assert values(live.table.read(), "actions") == [1]
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("job", ["threat", "scoreboard", "health"])
+def test_the_copies_of_a_hot_row_are_reduced_before_any_shuffle(spark, live, deliver, job):
+    calendar = frame(spark, schemas.CALENDAR, [listing()])
+    stream, schema, row, *inputs = {
+        "threat": (totals.stream_player_threat, schemas.EVENTS, action(), calendar),
+        "scoreboard": (totals.stream_scoreboard, schemas.SHOTS, shot()),
+        "health": (monitoring.stream_fetch_health, schemas.RESPONSES, response(1, "shots", None)),
+    }[job]
+    with shuffled_rows(spark) as per_stage:
+        deliver(stream, schema, [row] * 20_000, *inputs)
+    assert live.table.read().count() == 1
+    assert 0 < max(per_stage) < 100

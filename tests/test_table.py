@@ -1,4 +1,6 @@
+import json
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from halfspace.sources import table as table_module
 from halfspace.sources.files import Location
+from halfspace.sources.scope import Ranges, Scope
 from halfspace.sources.scratch import materialize_iteration, work_folder
 from halfspace.sources.table import Table
 from tests.rows import frame, values
 
 PAIRS = "key int, value string"
+BY_KEY = Ranges("key", 4)
 
 
 def test_an_absent_table_is_empty_only_if_its_schema_is_declared(spark, tmp_path):
@@ -36,29 +40,73 @@ def test_a_failed_write_leaves_the_old_table_whole(spark, tmp_path):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
-def test_a_batch_is_appended_once_and_may_widen_the_table(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.append(frame(spark, "key int", [(1,)]), "first")
-    for _ in range(2):
-        table.append(frame(spark, PAIRS, [(2, "b")]), "second")
-    assert values(table.read(), "key", "value") == [(1, None), (2, "b")]
-    assert values(table.read_batches(["second"]), "key") == [2]
+def test_appended_rows_may_widen_the_table_and_can_be_read_alone(spark, tmp_path):
+    table = Table(spark, tmp_path, ranges=BY_KEY)
+    table.append(spark.sql("SELECT 1 AS key, 5L AS amount, NULL AS later"), {"first": 1})
+    table.append(spark.sql("SELECT 2 AS key, 0.5D AS amount, true AS later, 'b' AS value"), {"second": 2})
+    reopened = Table(spark, tmp_path)
+    assert values(reopened.read(), "key", "amount", "later", "value") == [(1, 5, None, None), (2, 0.5, True, "b")]
+    assert (values(table.read(after=1), "key"), values(table.read(version=1), "key")) == ([2], [1])
+    assert reopened.notes == {"first": 1, "second": 2}
     with pytest.raises(ValueError, match="stores key as int"):
-        table.append(frame(spark, "key string", [("x",)]), "third")
+        table.append(frame(spark, "key string", [("x",)]))
+
+
+def test_the_appended_pieces_of_a_range_are_merged_and_keep_their_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PIECES_PER_RANGE", 3)
+    table = Table(spark, tmp_path, ranges=BY_KEY)
+    table.append(frame(spark, PAIRS, [(0, "a"), (100, "elsewhere")]))
+    for value in "bcd":
+        table.append(frame(spark, PAIRS, [(1, value)]))
+    assert len(table.read().inputFiles()) == 2
+    assert values(table.read(), "value") == [*"abcd", "elsewhere"]
+    assert values(table.read(after=2), "value") == ["c", "d"]
+    assert len(table.unused_folders()) == 4
+
 
+def upsert(table, rows, removed=()):
+    keys = frame(table.spark, PAIRS, [*rows, *((key, None) for key in removed)])
+    table.upsert(frame(table.spark, PAIRS, rows), Scope(keys, BY_KEY))
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERTED_PARTS", 4)
+
+def test_upserts_replace_or_remove_all_rows_of_a_key(spark, tmp_path):
     table = Table(spark, tmp_path)
-    table.replace(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d")]))
-    table.upsert(frame(spark, PAIRS, [(1, "e"), (3, "f"), (None, "g")]), ["key"])
-    table.upsert(frame(spark, PAIRS, [(3, "h"), (3, "i")]), ["key"])
-    assert values(Table(spark, tmp_path).read(), "value") == ["c", "e", "g", "h", "i"]
-    with pytest.raises(ValueError, match="upserted by"):
-        table.upsert(frame(spark, PAIRS, []), ["value"])
-    table.upsert(frame(spark, PAIRS, [(2, "j")]), ["key"])
-    assert values(table.read(), "value") == ["e", "g", "h", "i", "j"]
-    assert len(table.unused_folders()) == 4
+    table.replace(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (-50, "x"), (90, "gone")]))
+    upsert(table, [(1, "e"), (3, "f"), (None, "g")])
+    upsert(table, [(3, "h"), (3, "i")], removed=[90])
+    upsert(table, [])
+    assert values(Table(spark, tmp_path).read(), "value") == ["c", "e", "g", "h", "i", "x"]
+    with pytest.raises(ValueError, match="partitioned by"):
+        table.upsert(table.read(), Scope(table.read(), Ranges("key", 1)))
+
+
+def test_forty_upserts_leave_the_files_of_other_ranges_unchanged(spark, tmp_path):
+    table = Table(spark, tmp_path, ranges=BY_KEY)
+    files = set(table.replace(frame(spark, PAIRS, [(key, "old") for key in range(64)])).inputFiles())
+    scope = Scope(frame(spark, PAIRS, [(63, None)]), BY_KEY)
+    for number in range(40):
+        table.upsert(frame(spark, PAIRS, [(63, str(number))]), scope)
+    assert len(files) == len(table.read().inputFiles()) == 4
+    assert len(files & set(table.read().inputFiles())) == 3
+    assert values(table.read(), "value") == ["39"] + ["old"] * 63
+
+
+def test_a_scope_of_an_old_and_a_new_key_reads_only_their_ranges(spark, tmp_path):
+    table = Table(spark, tmp_path, ranges=BY_KEY)
+    table.replace(frame(spark, PAIRS, [(key, "a") for key in range(160)]))
+    rows = table.read(Scope(frame(spark, PAIRS, [(1, None), (150, None)]), BY_KEY))
+    assert values(rows, "key") == [1, 150]
+    assert sorted(path.split("/")[-2] for path in rows.inputFiles()) == ["_range=0", "_range=9"]
+
+
+def test_the_latest_of_many_versions_is_found_in_few_steps(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(1))
+    first = json.loads((tmp_path / "versions" / f"{1:012d}.json").read_text())
+    for number in range(2, 10_001):
+        (tmp_path / "versions" / f"{number:012d}.json").write_text(json.dumps(first | {"number": number}))
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as exists:
+        assert Table(spark, tmp_path).version == 10_000
+    assert exists.call_count < 30
 
 
 def test_adopted_data_is_neither_copied_nor_touched(spark, tmp_path):
