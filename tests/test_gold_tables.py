@@ -45,6 +45,15 @@ def test_added_value_per_shot_counts_blocked_shots_in_the_season_table_only(spar
     assert values(profiles, "sav_per_shot") == [0.2]
 
 
+def test_an_extreme_expected_goals_value_is_summed_and_fails_nothing(spark):
+    shots = [shot(xg=1e18), shot(xg=3e18, xgot=-1e300), shot(xg=0.1, player_id=2), shot(xg=0.2, player_id=2)]
+    players, clean = [player(1), player(2)], clean_shots(frame(spark, schemas.SHOTS, shots))
+    seasons = player_season(player_matches(spark, players, shots=shots)).where("position = 'M'")
+    profiles = finishing_profiles(player_identity(lineups(spark, players)), clean, calendar(spark))
+    for table in (seasons, profiles):
+        assert values(table, "xg_total", "sav_total") == [(0.3, -0.3), pytest.approx((4e18, -1e300))]
+
+
 def test_sides_mirror_each_other_and_a_lone_side_draws(spark):
     players = [player(1), player(2, team_side="away"), player(1, match_id=2, round=2)]
     passes = [action()] * 3 + [action(player_id=2)] * 2

@@ -12,7 +12,9 @@ from halfspace.operators.actions import with_context
 from halfspace.operators.calendar import current_calendar, with_season
 from halfspace.operators.lineups import clean_lineups
 from halfspace.operators.matches import player_match
+from halfspace.operators.teams import zone_threat_map
 from halfspace.queries.tables import Tables
+from tests.measuring import shuffled_rows
 from tests.rows import values
 
 
@@ -80,3 +82,27 @@ def test_the_actions_of_a_hot_pair_get_their_context_in_many_tasks(one_hot_pair,
     sizes = values(aggregate(tasks, ["task"], size="count(season_id)"), "size")
     assert sum(sizes) == 100_000
     assert max(sizes) < 12_500
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_preview_shuffles_matches_and_not_actions(spark, export):
+    tables = Tables(spark, export)
+    with shuffled_rows(spark) as per_stage:
+        assert QUERIES["event_preview"](spark, export).toArrow().num_rows == 10
+    assert max(per_stage) < 4 * tables.calendar.count() < tables.raw("events").count() / 50
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_comparison_values_only_the_actions_of_the_picked_matches(spark, export):
+    text = plan(QUERIES["match_comparison"](spark, export))
+    assert re.search(r"LeftSemi.*\n.*Filter.*\n.*FileScan.*raw_events.*Pushed.*GreaterThanOrEqual\(match_id", text)
+
+
+@pytest.mark.parametrize("name", ["flatten_shot_fields", "feed_field_census"])
+def test_json_is_flattened_without_python(spark, export, name):
+    assert "Python" not in plan(QUERIES[name](spark, export))
+
+
+def test_silver_actions_are_not_joined_again_for_their_season_or_team(spark, export):
+    tables, actions = Tables(spark, export), QUERIES["silver_actions"](spark, export)
+    assert "Join" not in plan(zone_threat_map(actions, tables.lineups)) + plan(with_season(actions, tables.calendar))
