@@ -26,7 +26,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, tm
     assert good <= clean_ids and not bad & clean_ids
     assert packed_ids == mixed_ids < unique_ids < clean_ids
     assert len(set(values(unique, "text"))) == unique.count()
-    assert values(mixed, "avg(int(source = 'src0'))") < values(unique, "avg(int(source = 'src0'))")
+    off_target = f"abs(avg(int(source = 'src0')) - {queries.MIXING_TREE[0].weights['crawl']})"
+    assert values(mixed, off_target) < values(unique, off_target)
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(0, 20_000), prose(1), prose(1)]], ids=["no rows", "odd rows"])
