@@ -89,7 +89,7 @@ class Conversion(NamedTuple):
     """``turns`` has ``conv_id``, ``position``, ``role`` and ``text``; ``position`` sorts a conversation's turns.
 
     ``schemas`` has a row per ``fingerprint`` with its ``paths``, its number of ``records`` and its ``layout``.
-    ``unmapped`` has ``conv_id`` and ``record`` where that layout is null, so that no record is lost unnoticed.
+    ``unmapped`` has ``conv_id`` and ``record`` of the records that gave no turns for want of an id or a layout.
     """
 
     turns: DataFrame
@@ -121,15 +121,15 @@ def canonical_turns(
     """Turn JSON records, each a whole conversation or a part of one, into one row per turn.
 
     A conversation's records follow ``order_column``, nulls last; ties follow their turns' roles and texts. Repeated
-    records give repeated turns. A null role or text is empty, and the null id is a conversation like any other. A
-    record that is null, no JSON or of no known layout is ``unmapped``. Other columns are ignored, and no rows give
-    empty tables.
+    records give repeated turns, and a null role or text is empty. A record that has no id, is null, is no JSON or has
+    no known layout is ``unmapped``. Other columns are ignored, and no rows give empty tables.
     """
     required = {name: [path for part in parts for path in part.required_paths()] for name, parts in layouts.items()}
     depth = max(path.count(".") + 1 for paths in required.values() for path in paths)
     order = quoted(order_column) if order_column else "0"
     rows = project(records, conv_id=quoted(id_column), place=order, json=quoted(record_column))
-    rows = derive(derive(rows, record="try_parse_json(json)"), paths=_field_paths(depth))
+    # A generator keeps the optimizer from copying the parser into every use of its result.
+    rows = derive(derive(rows, record="explode(array(try_parse_json(json)))"), paths=_field_paths(depth))
     rows = derive(rows, fingerprint="xxhash64(paths)")
 
     fitting = [F.when(F.size(F.array_except(F.lit(paths), "paths")) == 0, name) for name, paths in required.items()]
@@ -141,12 +141,11 @@ def canonical_turns(
         F.when(F.col("layout") == name, F.concat(*(part.turns(F.col("record")) for part in parts)))
         for name, parts in layouts.items()
     ]
-    said = rows.select("conv_id", "place", F.coalesce(*mapped).alias("turns"))
+    said = rows.where("conv_id IS NOT NULL").select("conv_id", "place", F.coalesce(*mapped).alias("turns"))
     # The first turn and a hash of all break ties, without copying a long record into the position of its every turn.
     tie = "struct(get(turns, 0).role AS role, if(size(turns) = 1, turns[0].text, hex(xxhash64(turns))) AS text)"
-    turns = said.selectExpr("conv_id", "place", f"{tie} AS tie", "turns").selectExpr(
-        "conv_id", "place", "tie", "posexplode(turns) AS (step, turn)"
-    )
+    turns = project(derive(said, tie=tie), "conv_id", "place", "tie", "posexplode_outer(turns) AS (step, turn)")
+    turns = turns.where("step IS NOT NULL")
     position = "struct(place IS NULL AS is_last, place, tie, step) AS position"
-    unmapped = project(rows.where("layout IS NULL"), "conv_id", record="json")
+    unmapped = project(rows.where("conv_id IS NULL OR layout IS NULL"), "conv_id", record="json")
     return Conversion(project(turns, "conv_id", position, "turn.role", "turn.text"), schemas, unmapped)

@@ -58,10 +58,12 @@ def test_a_new_layout_is_only_a_declaration(spark):
 
 def test_parts_of_a_conversation_follow_their_order_with_ties_nulls_and_repeats(spark):
     said = [(None, "user", "last"), (10, None, None), (2, "user", "b"), (2, "user", "a"), (2, "user", "a")]
-    rows = records(spark, [(None, turn, {"role": role, "text": text}) for turn, role, text in said])
-    assert conversations_of(canonical_turns(rows, order_column="turn").turns) == {
-        None: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
+    rows = [(conv_id, turn, {"role": role, "text": text}) for turn, role, text in said for conv_id in (1, None)]
+    conversion = canonical_turns(records(spark, rows), order_column="turn")
+    assert conversations_of(conversion.turns) == {
+        1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     }
+    assert values(conversion.unmapped, "conv_id") == [None] * len(said)
 
 
 def test_a_text_cannot_forge_a_turn(spark):
