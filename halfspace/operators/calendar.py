@@ -4,7 +4,6 @@ The windows here run over a season's rounds, not over its matches, so a huge sea
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfspace import schemas
 from halfspace.frames import aggregate, derive, project, union_all

@@ -5,7 +5,7 @@ Every step writes its table all or nothing and notes the run that it belongs to.
 skips the steps that it has done, and leaves the same tables as an unbroken one.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ BRONZE_TABLES = (*RAW_TABLES, "ledger")
 LEDGER_KEY = ("kind", "match_id", "player_id")
 
 _ROWS = {EVENTS.kind: event_rows, SHOTS.kind: shot_rows}
+_PENDING = {EVENTS.kind: pending_player_events, SHOTS.kind: pending_shot_matches}
 
 
 def adopt_export(export: Export, bronze: Bronze, tables: Collection[str] = BRONZE_TABLES, copy: bool = False) -> None:
@@ -68,10 +69,11 @@ def append_unstored(table: Table, responses: DataFrame, feed: Feed, all_fields:
     table.append(_rows_for(table, unstored, feed, all_fields))
 
 
-def record_requests(ledger: Table, entries: DataFrame, notes: dict) -> None:
-    """Replace the ledger's rows of these requests. Its note for a kind is the version of that table which it knows."""
-    entries = materialize(conform(entries, schemas.LEDGER))
-    ledger.upsert(entries, Scope(entries, MATCHES, "kind", "player_id"), notes)
+def record_requests(bronze: Bronze, entries: DataFrame, feeds: Collection[Feed], notes: dict) -> None:
+    """Replace the ledger's rows of these requests, and note that it now knows all stored rows of ``feeds``."""
+    versions = {feed.kind: bronze.tables[feed.kind].version for feed in feeds}
+    entries = conform(entries, schemas.LEDGER)
+    bronze.ledger.upsert(entries, Scope(entries, MATCHES, "kind", "player_id"), notes | versions)
 
 
 class Ingest:
@@ -114,13 +116,15 @@ class Ingest:
             due = pending_lineups(self.bronze.calendar.read(self._matches), table.read(self._matches))
             table.append(new_lineups(self.responses, due), {"run": self._run})
 
-    def events(self) -> None:
-        """Store the actions of every player who was on the pitch, once per match."""
-        self._settle(EVENTS, self.bronze.events, pending_player_events)
+    def settle(self, *feeds: Feed) -> None:
+        """Store the rows of these kinds' due requests, and only then record their outcomes in the ledger.
 
-    def shots(self) -> None:
-        """Store the shot map of every match that has a lineup, once."""
-        self._settle(SHOTS, self.bronze.shots, pending_shot_matches)
+        Actions are due once per match for every player who was on the pitch, and shots once for a match with a lineup.
+        """
+        ledger = self.bronze.ledger
+        if feeds := [feed for feed in feeds if ledger.notes.get(f"{feed.kind}_run") != self._run]:
+            entries = union_all([self._store(feed) for feed in feeds])
+            record_requests(self.bronze, entries, feeds, {f"{feed.kind}_run": self._run for feed in feeds})
 
     @cached_property
     def _run(self) -> int:
@@ -131,23 +135,18 @@ class Ingest:
     def _matches(self) -> Scope:
         return matches_in(self.responses)
 
-    def _settle(self, feed: Feed, table: Table, pending: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store the rows of the due requests, and only then record their outcome in the ledger."""
-        ledger, keys, run_note = self.bronze.ledger, list(feed.request_keys), f"{feed.kind}_run"
-        if ledger.notes.get(run_note) == self._run:
-            return
+    def _store(self, feed: Feed) -> DataFrame:
+        """Append the rows of the due requests, unless this run has done so before, and return the ledger's news."""
+        table, keys = self.bronze.tables[feed.kind], list(feed.request_keys)
         is_stored = table.notes.get("run") == self._run
-        before = table.version - is_stored
-        unrecorded = materialize(self._unrecorded_requests(feed, table, before))
-        due = pending(self.bronze.lineups.read(self._matches), ledger.read(self._matches))
+        unrecorded = materialize(self._unrecorded_requests(feed, table, table.version - is_stored))
+        due = _PENDING[feed.kind](self.bronze.lineups.read(self._matches), self.bronze.ledger.read(self._matches))
         settled = settling_responses(self.responses, feed).join(due, keys, "semi").join(unrecorded, keys, "anti")
         settled = materialize(settled.drop("body"))
         if not is_stored:
             table.append(_rows_for(table, settled, feed, self.all_fields), {"run": self._run})
-
         decided = project(settled, *keys, "state").withColumn("batch_id", F.lit(self.batch_id))
-        entries = derive(union_all([decided, derive(unrecorded, state="'loaded'")]), kind=f"'{feed.kind}'")
-        record_requests(ledger, entries, {run_note: self._run, feed.kind: before + 1})
+        return derive(union_all([decided, derive(unrecorded, state="'loaded'")]), kind=f"'{feed.kind}'")
 
     def _unrecorded_requests(self, feed: Feed, table: Table, version: int) -> DataFrame:
         """Requests whose rows came with an adopted table or a stopped run, and which the ledger does not call loaded.
@@ -164,6 +163,5 @@ def run_bronze(responses: DataFrame, folder: str, batch_id: str | None = None, a
     ingest = Ingest(responses, Bronze(responses.sparkSession, folder), batch_id, all_fields)
     ingest.calendar()
     ingest.lineups()
-    ingest.events()
-    ingest.shots()
+    ingest.settle(EVENTS, SHOTS)
     return ingest.batch_id

@@ -91,8 +91,7 @@ def import_stores(spark: SparkSession, stores: Sequence[Store], folder: str) ->
         requests = union_all(_requests(bronze, feed, new) for feed in (EVENTS, SHOTS))
         entries = materialize(aggregate(requests, LEDGER_KEY, state="if(bool_or(state = 'loaded'), 'loaded', 'empty')"))
         known = project(bronze.ledger.read(matches_in(entries)).where("state = 'loaded'"), *LEDGER_KEY)
-        versions = {feed.kind: bronze.tables[feed.kind].version for feed in (EVENTS, SHOTS)}
-        record_requests(bronze.ledger, join_null_safe(entries, known, LEDGER_KEY, "anti"), notes | versions)
+        record_requests(bronze, join_null_safe(entries, known, LEDGER_KEY, "anti"), (EVENTS, SHOTS), notes)
 
     for some in batched(stores, _STORES_PER_WRITE):
         for table, write in zip(bronze.tables.values(), (calendars, lineups, events, shots, ledger), strict=True):

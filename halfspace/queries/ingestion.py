@@ -45,7 +45,7 @@ def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The actions that ingestion appends: those of each player on the pitch whose request was still open."""
     ingest = _up_to_lineups(spark, folder, "events", "ledger")
     before = ingest.bronze.events.version
-    ingest.events()
+    ingest.settle(EVENTS)
     return project(ingest.bronze.events.read(after=before), *SOURCE, *schemas.EVENTS.names)
 
 
@@ -53,7 +53,7 @@ def ingest_shots(spark: SparkSession, folder: str) -> DataFrame:
     """The shots that ingestion appends: those of each match with a lineup whose request was still open."""
     ingest = _up_to_lineups(spark, folder, "shots", "ledger")
     before = ingest.bronze.shots.version
-    ingest.shots()
+    ingest.settle(SHOTS)
     return project(ingest.bronze.shots.read(after=before), *SOURCE, *schemas.SHOTS.names)
 
 

@@ -78,7 +78,7 @@ def test_other_responses_are_another_batch(spark):
 
 
 def test_a_run_that_is_stopped_at_every_write_ends_like_an_unbroken_one(spark, tmp_path, unbroken):
-    for writes in (0, 1, 1, 1, 1, 1):
+    for writes in (0, 1, 1, 1, 1):
         with pytest.raises(StoppedError), stopping_after(writes):
             ingest(spark, tmp_path, FIRST_BATCH)
     with stopping_after(1):
