@@ -33,7 +33,7 @@ _LEAF_ROWS = 32
 _NEAREST_LEAVES = 4
 
 # How far a leaf or cell must reach into the radius for the approximate search to look at it.
-APPROXIMATE_REACH = 0.6
+APPROXIMATE_REACH = 0.62
 
 
 def _profiles(rows: pa.Table) -> np.ndarray:

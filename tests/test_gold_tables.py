@@ -1,5 +1,7 @@
 """Hand-worked examples of the match, season, percentile and profile tables, and of the audits on them."""
 
+import pytest
+
 from halfspace import schemas
 from halfspace.frames import derive
 from halfspace.operators.actions import value_events
