@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its result is written
 as Parquet in the shared work folder and read again by the next, so a lost executor never costs more than one stage.
+
+All stages read whole texts, take a null text as empty and give no rows for no rows. The first three return rows of
+``docs`` unchanged, with any further columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,24 +23,33 @@ MIXTURE_SHARE = 0.8
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that a classifier, trained on their own ``labels``, does not reject. Without labels, all of them."""
+    """The rows that a classifier, trained on their own ``labels``, does not reject. Without labels, all of them.
+
+    Repeated rows and rows without an id are judged by their text like any other.
+    """
     model = train_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(spark) >= queries.QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The row with the least id in each group of near duplicates. Wordless texts all stay; rows without an id go."""
+    """The row with the least id in each group of near duplicates.
+
+    Wordless texts all stay, and rows without an id go. Of rows that share an id, that with the greatest text counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each document that the recipe selects. The one in which a budget ends stays whole."""
+    """The documents that the recipe selects. The one in which a budget ends stays whole.
+
+    A null language or source is a branch like any other. Rows without an id go, and a repeated id is kept once.
+    """
     mixture = queries.mix_by_recipe(docs, MIXTURE_SHARE, max_epochs=1)
     return rows_of(docs, mixture.selection.select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 2048 tokens, with their ids and a checksum of them."""
+    """The pieces of every row, repeated or without an id too, in sequences of 2048 tokens, with their checksums."""
     pieces = pack_documents(docs, tokenizer_file(queries.TOKENIZER), queries.PACKING_END_ID)
     return derive(pieces, ids_crc32="crc32(ids)")
 
