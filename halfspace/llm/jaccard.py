@@ -1,12 +1,12 @@
 """An exact Jaccard join on word shingles with adaptive multi-match prefixes.
 
-Documents with equal sets are joined once. Sets with the same least shingle hash form a family, so near copies mostly
-share one. A join on prefix shingles finds the families that can hold a link, and their sets meet in tiles of bounded
-size. A tile counts the prefix matches of its pairs, verifies those with enough, and emits a spanning forest instead of
-the pairs. Families only decide where a pair is examined, never whether.
+Documents with equal sets are joined once. The sets are gathered in cells of bounded size, by families that keep near
+copies together. A join on prefix shingles finds the pairs of cells that can hold a link, and each such pair is a tile.
+A tile counts the prefix matches of its pairs, verifies those with enough, and emits a spanning forest instead of the
+pairs. Families only decide where a pair is examined, never whether.
 
-A family too large for one tile is compared with its most typical member first. Its core, the members so close to that
-pivot that their relation is certain, need not be compared with each other.
+A family too large for one tile is a crowd, and is compared with its most typical member first. Its core, the members so
+close to that pivot that their relation is certain, need not be compared with each other.
 """
 
 from collections.abc import Iterator
@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfspace.frames import aggregate, derive, project
+from halfspace.frames import aggregate, derive, project, union_all
 from halfspace.llm.arrays import look_up, owners, ranges, sum_by_key
 from halfspace.llm.components import connected_components
 from halfspace.llm.shingles import Similarity, ranked_sets
 from halfspace.llm.texts import identified_texts, rows_of
-from halfspace.operators.skew import joinable, splittable, spread
+from halfspace.operators.skew import broadcast_if_few, joinable, splittable, spread
 from halfspace.sources.scratch import materialize, materialize_iteration
 
 # One side of a tile has about this many sets or this many shingles, whichever is reached first.
@@ -64,10 +64,10 @@ def _overlaps(left: _Side, left_counts: np.ndarray, right: _Side, right_counts:
     return overlaps
 
 
-def _links(left: _Side, right: _Side, percent: int, is_diagonal: bool) -> np.ndarray:
+def _links(left: _Side, right: _Side, percent: int) -> np.ndarray:
     """Which pairs link. Two prefixes guarantee as many matches as the less demanding one asks for."""
     candidates = _overlaps(left, left.prefixes, right, right.prefixes) >= np.minimum.outer(left.matches, right.matches)
-    if is_diagonal:
+    if left is right:
         candidates &= np.less.outer(left.ids, right.ids)
     if not candidates.any():
         return candidates
@@ -91,55 +91,83 @@ def _examine(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for tiles in filter(len, batches):
         found = []
         for left_sets, right_sets in zip(tiles["sets"], tiles["other_sets"], strict=True):
-            left, right = _Side(left_sets.values), _Side(right_sets.values)
-            linked = _links(left, right, percent, is_diagonal=left.ids.min() == right.ids.min())
+            left = _Side(left_sets.values)
+            right = _Side(right_sets.values) if right_sets.is_valid else left
+            linked = _links(left, right, percent)
             links = np.concatenate([linked @ right.copies, left.copies @ linked])
             rows = np.stack([np.append(left.ids, right.ids), _least_connected(linked, left.ids, right.ids), links])
             found.append(rows[:, links > 0])
         yield pa.record_batch([column.copy() for column in np.hstack(found)], names=["doc_id", "partner", "links"])
 
 
-def _with_cells(sets: DataFrame, core_percent: float) -> DataFrame:
-    """Cut each family into ``chunks`` that fit a tile. Members of its core get its ``pivot``."""
-    chunks = f"CAST(ceil(greatest(count(*) / {TILE_SETS}, sum(size(shared)) / {_TILE_SHINGLES})) AS INT)"
-    crowded = materialize(aggregate(sets, ["family"], chunks=chunks).where("chunks > 1"))
-    if not (crowded_count := crowded.count()):
-        return derive(sets, chunk="0", pivot="CAST(NULL AS BIGINT)")
-    sets = sets.join(joinable(crowded, crowded_count, "family"), "family", "left")
-    sets = derive(sets, chunk="CAST(pmod(xxhash64(doc_id), coalesce(chunks, 1)) AS INT)")
-    members = sets.where("chunks > 1")
-    most_typical = "max_by(struct(doc_id, size, shared), struct(commonness, doc_id))"
-    pivots = aggregate(members, ["family", "chunks"], typical=most_typical)
-    pivots = project(pivots, "family", "typical", chunk="explode(sequence(0, chunks - 1))")
-    members = derive(members.join(pivots, ["family", "chunk"]), common="size(array_intersect(shared, typical.shared))")
-    in_core = f"100D * common >= {core_percent}D * (size + typical.size - common)"
-    members = derive(members, pivot=f"if({in_core}, typical.doc_id, NULL)").drop("typical", "common")
-    return materialize_iteration(sets.where("chunks IS NULL").unionByName(members, allowMissingColumns=True))
+def _with_closeness(pairs: DataFrame, percent: float) -> DataFrame:
+    """Add whether each set ``is_close`` to the set in the struct ``typical``."""
+    overlaps = derive(pairs, common="size(array_intersect(shared, typical.shared))")
+    return derive(overlaps, is_close=f"100D * common >= {percent}D * (size + typical.size - common)").drop("common")
 
 
-def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``sets`` and ``other_sets`` of every pair of cells whose prefixes match often enough for a link.
+def _crowds(pivots: DataFrame, percent: int) -> DataFrame:
+    """For each large ``family``, the ``crowd`` that it joins and how many ``chunks`` that has in all.
 
-    A clan is a family's core or the rest of it, and a cell is one chunk of a clan.
+    The copies that lack a crowd's least shingle form a family of their own. So a family joins the largest one whose
+    pivot holds its shingle and links to its own pivot.
+    """
+    hosts = project(pivots, crowd="family", weight="chunks", typical="struct(size, shared)")
+    offers = project(pivots, crowd="family", family="explode(shared)").join(pivots, "family").join(hosts, "crowd")
+    linked = _with_closeness(offers, percent).where("is_close")
+    chosen = aggregate(linked, ["family", "chunks"], crowd="max_by(crowd, struct(weight, crowd))")
+    return materialize(derive(chosen, chunks="CAST(sum(chunks) OVER (PARTITION BY crowd) AS INT)"))
+
+
+def _with_cells(sets: DataFrame, percent: int, core_percent: float) -> DataFrame:
+    """Cut each family into ``chunks`` that fit a tile. Members of a crowd's core get its ``pivot``."""
+    chunks = f"ceil(greatest(count(*) / {TILE_SETS}, sum(size(shared)) / {_TILE_SHINGLES}))"
+    families = aggregate(sets, ["family"], chunks=chunks, doc_id="max_by(doc_id, struct(commonness, doc_id))")
+    large = materialize(families.where("chunks > 1").drop("family"))
+    if not (large_count := large.count()):
+        return derive(sets, chunks="1", chunk="0", pivot="CAST(NULL AS BIGINT)")
+    pivots = materialize(sets.join(broadcast_if_few(large, large_count), "doc_id"))
+    crowds = _crowds(pivots, percent)
+
+    sets = sets.join(joinable(crowds, large_count, "family"), "family", "left")
+    sets = derive(sets, family="coalesce(crowd, family)", chunk="int(pmod(xxhash64(doc_id), coalesce(chunks, 1)))")
+    per_chunk = project(crowds.drop("family").distinct(), "crowd", chunk="explode(sequence(0, chunks - 1))")
+    per_chunk = per_chunk.join(project(pivots, crowd="family", typical="struct(doc_id, size, shared)"), "crowd")
+    members = _with_closeness(sets.join(per_chunk, ["crowd", "chunk"]), core_percent)
+    members = materialize(derive(members, pivot="if(is_close, typical.doc_id, NULL)").drop("typical", "is_close"))
+    return union_all([sets.where("crowd IS NULL"), members])
+
+
+def _cell_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of different cells whose prefixes match often enough for a link.
+
+    A whole core is one holder in the index, so that its many chunks are not paired with each other even here.
     """
-    sets = derive(sets, clan="shiftleft(family, 1) | if(pivot IS NULL, 0, 1)")
-    entries = project(sets, "clan", "size", "matches", shingle="explode(slice(shared, 1, prefix_length))")
+    chunks = "if(pivot IS NULL, array(chunk, chunk), array(0, chunks - 1))"
+    holders = derive(sets, holder=f"struct(family, pivot IS NOT NULL AS is_core, {chunks} AS chunks)")
+    entries = project(holders, "holder", "size", "matches", shingle="explode(slice(shared, 1, prefix_length))")
     summary = {"smallest": "min(size)", "largest": "max(size)", "matches": "min(matches)"}
-    index = splittable(aggregate(entries, ["shingle", "clan"], **summary), "shingle", "clan")
+    index = aggregate(entries, ["shingle", "holder"], **summary)
     others = index.toDF("shingle", *(f"other_{name}" for name in index.columns[1:]))
     sizes_fit = f"100 * largest >= {percent} * other_smallest AND 100 * other_largest >= {percent} * smallest"
-    hits = index.join(others, "shingle").where(f"clan < other_clan AND {sizes_fit}")
-    pairs = aggregate(hits, ["clan", "other_clan"], enough="count(*) >= min(least(matches, other_matches))")
-    with_itself = aggregate(sets.where("pivot IS NULL"), ["clan"], other_clan="clan", enough="count(*) > 1")
+    hits = index.join(others, "shingle").where(f"holder < other_holder AND {sizes_fit}")
+    pairs = aggregate(hits, ["holder", "other_holder"], enough="count(*) >= min(least(matches, other_matches))")
+
+    def cells_of(holder: str) -> str:
+        cell = f"struct({holder}.family AS family, {holder}.is_core AS is_core, chunk AS chunk)"
+        return f"explode(transform(sequence({holder}.chunks[0], {holder}.chunks[1]), chunk -> {cell}))"
 
+    pairs = spread(project(pairs.where("enough"), "other_holder", cell=cells_of("holder")), "cell", "other_holder")
+    return project(pairs, "cell", other_cell=cells_of("other_holder"))
+
+
+def _tiles(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` and ``other_sets`` of every tile. The latter are null where a cell is compared with itself."""
     members = "collect_list(struct(doc_id, copies, size, shared, prefix_length, matches))"
-    cells = aggregate(sets, ["clan", "chunk"], sets=members)
-    other_cells = cells.toDF("other_clan", "other_chunk", "other_sets")
-    tiles = pairs.unionByName(with_itself).where("enough")
-    tiles = spread(tiles.join(cells.drop("sets"), "clan"), "clan", "chunk", "other_clan")
-    tiles = tiles.join(other_cells.drop("other_sets"), "other_clan").where("clan < other_clan OR chunk <= other_chunk")
-    tiles = tiles.join(splittable(cells, "clan", "chunk"), ["clan", "chunk"])
-    return tiles.join(other_cells, ["other_clan", "other_chunk"]).select("sets", "other_sets")
+    cells = aggregate(derive(sets, cell="struct(family, pivot IS NOT NULL AS is_core, chunk)"), ["cell"], sets=members)
+    between = _cell_pairs(sets, percent).join(cells, "cell").join(cells.toDF("other_cell", "other_sets"), "other_cell")
+    within = cells.where("NOT cell.is_core AND size(sets) > 1")
+    return union_all([spread(between, "cell", "other_cell"), within]).select("sets", "other_sets")
 
 
 def jaccard_join(
@@ -153,27 +181,26 @@ def jaccard_join(
     """Group all documents by the links between their sets of shingles, by default 5 words and 80 percent.
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and, with
-    ``count_links``, ``n_links`` (the documents that it links to directly). Without that count, a crowd of near copies
-    takes linear time. Shingles are compared by 64-bit hashes; nothing else is approximate.
+    ``count_links``, ``n_links`` (the documents that it links to directly). Without that count, large groups of near
+    copies are faster. Shingles are compared by 64-bit hashes; nothing else is approximate.
 
     A to Z are lower-cased. A text with too few words is one shingle, and a null or wordless text links with nothing.
     Rows without an id are left out, rows that share an id are one document with the greatest of their texts, and other
     columns are ignored. No rows give no rows.
     """
     similarity = similarity or Similarity()
+    percent = similarity.percent
     documents = materialize_iteration(ranked_sets(identified_texts(docs, id_column, text_column), similarity))
     linkable = documents.where("matches IS NOT NULL")
     originals = materialize(aggregate(linkable, ["digest"], doc_id="min(doc_id)", copies="count(*)"))
-    sets = linkable.drop("digest").join(originals.drop("digest"), "doc_id")
-    sets = materialize_iteration(derive(sets, family="shiftright(array_min(shared), 1)"))
+    sets = materialize_iteration(linkable.drop("digest").join(originals.drop("digest"), "doc_id"))
 
     # Jaccard distance is a metric: sets within half the allowed distance of the pivot all link to each other. Sets
     # within the whole distance are connected through it, which is enough unless links are counted.
-    sets = _with_cells(sets, (100 + similarity.percent) / 2 if count_links else similarity.percent)
+    sets = _with_cells(sets, percent, (100 + percent) / 2 if count_links else percent)
     cores = project(sets.where("pivot IS NOT NULL"), "doc_id", "copies", partner="pivot")
     cores = cores.join(splittable(aggregate(cores, ["partner"], core_copies="sum(copies)"), "partner"), "partner")
-    examine = partial(_examine, similarity.percent)
-    found = _tiles(sets, similarity.percent).mapInArrow(examine, "doc_id long, partner long, links long")
+    found = _tiles(sets, percent).mapInArrow(partial(_examine, percent), "doc_id long, partner long, links long")
     found = materialize(found.unionByName(project(cores, "doc_id", "partner", links="core_copies - copies")))
 
     components = connected_components(found.select("doc_id", "partner")).toDF("doc_id", "component")

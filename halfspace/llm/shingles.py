@@ -30,6 +30,7 @@ _RANKED_SETS = pa.schema(
         "shared": pa.list_(pa.int64()),
         "prefix_length": pa.int32(),
         "matches": pa.int32(),
+        "family": pa.int64(),
         "commonness": pa.float64(),
     }
 )
@@ -84,22 +85,32 @@ class Similarity:
         best = np.argmin(entries + np.minimum(entries // matches, entries[0]) * size)
         return int(lengths[best]), int(matches[best])
 
+    def family(self, size: int, shared: np.ndarray, frequencies: np.ndarray) -> int:
+        """The least hash among the shingles that are about as frequent as the last one of the shortest prefix.
+
+        Near copies mostly agree on it. Boilerplate that is far more frequent cannot gather unrelated sets, so a family
+        is never much larger than the number of candidates that each of its members has anyway.
+        """
+        typical = frequencies[len(frequencies) - self.least_overlap(size)]
+        return int(shared[(frequencies >= typical / 4) & (frequencies <= typical * 4)].min())
+
 
 def ranked_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document: the ``size`` and ``digest`` of its set, and what a join needs to know of it.
 
     ``shared`` lists the shingles that other documents have too, by ascending corpus frequency; the first
     ``prefix_length`` are its prefix, of which a candidate has to share ``matches``. ``commonness`` is the mean
-    frequency. These four are null where too few shingles are shared for any link, as in most documents.
+    frequency. These and ``family`` are null where too few shingles are shared for any link, as in most documents.
     """
 
     def describe(shingles: np.ndarray, frequencies: np.ndarray) -> tuple:
         size, digest, is_shared = len(shingles), xxhash.xxh3_128_digest(shingles), frequencies > 1
         if np.count_nonzero(is_shared) < max(1, similarity.least_overlap(size)):
-            return size, digest, None, None, None, None
+            return size, digest, None, None, None, None, None
         order = np.flatnonzero(is_shared)[np.argsort(frequencies[is_shared], kind="stable")]
-        prefix = similarity.cheapest_prefix(size, frequencies[order])
-        return size, digest, shingles[order].view(np.int64), *prefix, frequencies.mean(dtype=np.float64)
+        shared, ascending = shingles[order].view(np.int64), frequencies[order]
+        prefix, family = similarity.cheapest_prefix(size, ascending), similarity.family(size, shared, ascending)
+        return size, digest, shared, *prefix, family, frequencies.mean(dtype=np.float64)
 
     def rank(documents: pa.Table, keys: np.ndarray, frequencies: np.ndarray) -> pa.Table:
         keys, frequencies, rows = keys[frequencies > 1], frequencies[frequencies > 1], []

@@ -70,12 +70,34 @@ def test_crowds_that_span_many_tiles_and_blocks_lose_no_link(spark, texts, count
     assert values(result, *result.columns) == [row[: len(result.columns)] for row in brute_force(texts)]
 
 
+def test_a_crowd_of_close_copies_needs_far_fewer_tiles_than_its_pairs_would_fill(spark, monkeypatch):
+    tile_counts, tiles, crowd, side = [], jaccard._tiles, 1200, 10
+
+    def counted(*arguments):
+        tile_counts.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard, "TILE_SETS", side)
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    words = prose(0, 110).split()
+    copies = [(n, " ".join([*words[: n % 110], f"edit{n}", *words[n % 110 + 1 :]])) for n in range(1, crowd)]
+    result = jaccard_join(documents(spark, [(0, " ".join(words)), *copies]))
+    assert values(result, "component_id", "n_links") == [(0, crowd - 1)] * crowd
+    assert tile_counts[0] <= 3 * crowd / side
+
+
 def test_a_prefix_grows_only_while_that_saves_verifications():
     similarity = Similarity(max_matches=8)
     assert similarity.cheapest_prefix(100, np.full(100, 50.0)) == (28, 8)
     assert similarity.cheapest_prefix(100, np.array([2.0, *[1e6] * 79])) == (1, 1)
 
 
+def test_boilerplate_names_the_family_only_of_sets_that_could_link_through_it():
+    hashes = np.arange(100, 0, -1)
+    assert Similarity().family(100, hashes, np.repeat([2.0, 1e6], [30, 70])) == 71
+    assert Similarity().family(100, hashes[::-1], np.repeat([2.0, 1e6], [10, 90])) == 11
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(3, prose(1)), (2, prose(1)), (2, prose(1)), (2, ""), (None, prose(2)), (4, None), (5, None)]
     docs = documents(spark, rows)
