@@ -114,7 +114,7 @@ class Blocks:
     ) -> DataFrame:
         """Call ``use(documents, keys, values)`` for each block; a key without a value has NaN.
 
-        ``values_for`` takes the table of the corpus's different keys and returns a table of ``key`` and ``value``.
+        ``values_for`` takes the table of the corpus's different keys and returns ``key`` and ``value`` for some.
         """
         buckets = self.count
 

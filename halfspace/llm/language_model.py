@@ -18,6 +18,7 @@ from halfspace.llm.texts import Words, identified_texts, text_of
 from halfspace.sources.scratch import materialize_iteration
 
 _BLOCK_BYTES = 16 << 20
+_EDGES_PER_TASK = 1 << 19
 _SUMS = "doc_id long, n_keys long, n_found long, total double"
 
 # The key of the token that ends every text.
@@ -75,12 +76,13 @@ class LanguageModel:
         """
         blocks = Blocks.of(identified_texts(docs, id_column, text_column), _BLOCK_BYTES)
         grams = partial(ppm.byte_grams, self.order)
-        gram_values = partial(ppm.gram_log_probabilities, self.trie, self.order, blocks.count)
+        subtree_groups = max(blocks.count, math.ceil(self.trie.count() / _EDGES_PER_TASK))
+        gram_values = partial(ppm.gram_log_probabilities, self.trie, self.order, subtree_groups)
         coded = blocks.with_values(grams, gram_values, partial(_sum_values, grams), _SUMS)
 
         train_tokens, kinds = self.vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        token_values = project(self.vocabulary, "key", value="log10(count + 1)")
-        counted = blocks.with_values(_tokens, lambda _: token_values, partial(_sum_values, _tokens), _SUMS)
+        token_values = partial(project(self.vocabulary, "key", value="log10(count + 1)").join, on="key", how="semi")
+        counted = blocks.with_values(_tokens, token_values, partial(_sum_values, _tokens), _SUMS)
         base = project(
             counted,
             "doc_id",
