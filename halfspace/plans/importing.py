@@ -35,10 +35,13 @@ class Store(NamedTuple):
 
 
 def _import_once(table: Table, stores: Sequence[Store], write: Callable[[list[Store], dict], None]) -> None:
-    """Call ``write`` with the stores that ``table`` lacks, and with the notes by which it will remember them."""
+    """Call ``write`` with the stores that ``table`` lacks, and with the notes by which it will remember them.
+
+    The last batch is forgotten, so that ingestion starts a new run and reduces the imported calendar listings.
+    """
     imported = table.notes.get("imported", [])
     if new := [store for store in stores if store.season_id not in imported]:
-        write(new, {"imported": imported + [store.season_id for store in new], "batch": None, "run": None})
+        write(new, {"imported": imported + [store.season_id for store in new], "batch": None})
 
 
 def _append(table: Table, schema: StructType, parts: Iterable[DataFrame], notes: dict) -> None:

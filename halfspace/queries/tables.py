@@ -68,7 +68,8 @@ class Tables:
             return pick(written)
         lineups = materialize(pick(self.lineups))
         matches = matches_in(lineups)
-        return player_match(lineups, matches.only(self.valued_events), matches.only(self.shots))
+        events, raw_shots = (matches.only(self.raw(name)) for name in ("events", "shots"))
+        return player_match(lineups, value_events(events), clean_shots(raw_shots))
 
     @cached_property
     def responses(self) -> DataFrame:

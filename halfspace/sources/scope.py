@@ -18,7 +18,7 @@ _MAX_INTERVALS = 64
 
 
 class Ranges(NamedTuple):
-    """Ranges of ``2 ** bits`` consecutive values of a column of whole numbers or timestamps. Null is in range 0."""
+    """Runs of ``2 ** bits`` consecutive values of a column of whole numbers or whole seconds. Null is in range 0."""
 
     column: str
     bits: int

@@ -120,8 +120,10 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows. New columns widen the table and are null in older rows."""
+        """Add rows to a table with ranges. New columns widen the table and are null in older rows."""
         state = self._widened_for(rows)
+        if not state.ranges:
+            raise ValueError(f"{self.path} has no ranges, so its appended pieces could not be merged")
         parts = state.parts + self._write(state, self._stamped(state, rows))
         pieces = Counter(number for part in parts for number in part.ranges or ())
         if crowded := {number for number, count in pieces.items() if count > MAX_PIECES_PER_RANGE}:

@@ -1,4 +1,5 @@
 import re
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def test_the_rows_are_read_by_sparks_own_reader_in_bounded_batches(spark, tmp_pa
 def collected_season(folder, season_id, age):
     """A store with its own file and folder names and one match, whose id is that of the season."""
     store, match = Store(season_id, *(folder / f"{name}-{season_id}" for name in "abcd")), [season_id]
-    write(store.calendar, match_id=match, round=[3])
+    write(store.calendar, match_id=match, round=[3], matchDay=[date(2025, 3, season_id)], referee=[None])
     write(store.lineups, match_id=match * 2, player_id=[2, 5], position=["M"] * 2, minutes_played=[90.0] * 2)
     dotted = {"eventActionType": ["pass"], "playerCoordinates.x": [50], "event_category": ["passes"]}
     write(store.events / f"match_{season_id}_player_2.parquet", match_id=match, player_id=[2], **dotted)
@@ -85,7 +86,8 @@ def test_stores_are_imported_as_they_lie_and_ingestion_goes_on_from_there(spark,
         for _ in range(2):
             bronze = import_stores(spark, stores, tmp_path / "bronze")
 
-    assert values(bronze.calendar.read(), "season_id", "round") == [(7, 3), (8, 3)]
+    calendar = values(bronze.calendar.read(), "season_id", "round", "match_day", "referee")
+    assert calendar == [(7, 3, "2025-03-07", None), (8, 3, "2025-03-08", None)]
     assert values(bronze.lineups.read(), "player_position", "minutes_played") == [("M", 90)] * 4
     events = bronze.events.read()
     assert values(events, "event_action_type", "player_coordinates_x", "outcome") == [("pass", 50, None)] * 2

@@ -45,11 +45,12 @@ def test_a_scan_stops_before_a_bad_page_and_after_a_future_one(spark):
 def test_an_update_replaces_a_listing_whole(spark):
     stored = frame(spark, schemas.CALENDAR, [listing(1), listing(2), listing(3)])
     updates = frame(spark, schemas.CALENDAR, [listing(2), listing(3, home_team=None), listing(4)])
-    assert values(upsert_calendar(stored, updates, "b"), "match_id", "home_team", "row_source", "changed_by") == [
-        (1, "Reds", "kept", None),
-        (2, "Reds", "replaced", None),
-        (3, None, "replaced", "b"),
-        (4, "Reds", "inserted", "b"),
+    merged = upsert_calendar(stored, updates.selectExpr("*", "now() AS fetched_at"), version=2)
+    assert values(merged, "match_id", "home_team", "row_source", "changed_in") == [
+        (1, "Reds", "kept", 1),
+        (2, "Reds", "replaced", 1),
+        (3, None, "replaced", 2),
+        (4, "Reds", "inserted", 2),
     ]
 
 

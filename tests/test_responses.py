@@ -66,7 +66,7 @@ def test_lineups_get_defaults_and_keep_their_places(spark):
 
 def test_fields_are_flattened_to_any_depth_without_noise(spark):
     deep = 1.5
-    for _ in range(40):
+    for _ in range(300):
         deep = {"d": deep}
     item = {
         **deep,
@@ -80,7 +80,7 @@ def test_fields_are_flattened_to_any_depth_without_noise(spark):
     assert values(leaves, "field_path", "value_type", "text_value", "number_value", "list_size", "list_json") == [
         ("by", "null", None, None, None, None),
         ("clip.videoSlug", "string", "é?", None, None, None),
-        (".".join("d" * 40), "number", None, 1.5, None, None),
+        (".".join("d" * 300), "number", None, 1.5, None, None),
         ("ok", "boolean", "false", None, None, None),
         ("tags", "list", None, None, 2, "[1,[2]]"),
     ]
