@@ -9,6 +9,7 @@ from halfspace.llm import arrays, perfect_hash, queries
 from halfspace.llm.token_store import TokenStore, read_documents, write_token_store
 from tests.llm.corpus import ODD_TEXTS, TOKENIZER_PATH, documents, prose, token_ids, unpacked
 from tests.rows import frame, values
+from tests.stopping import losing_shuffle_files
 
 TEXTS = {
     **dict(enumerate(ODD_TEXTS)),
@@ -72,10 +73,11 @@ def test_a_large_end_id_widens_the_ids(spark, tmp_path):
     assert store.get(1).tolist() == token_ids("a", 70_000)
 
 
-def test_the_query_reports_the_checksum_of_every_document(spark, data_dir):
+def test_the_query_reports_the_checksum_of_every_document_when_stages_are_rerun(spark, data_dir):
     rows = pq.read_table(data_dir / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pylist()
     ids = [np.array(token_ids(row["text"], 2), "<u4") for row in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = zip((row["doc_id"] for row in rows), starts, map(len, ids), map(zlib.crc32, ids), strict=False)
-    result = queries.stored_tokens(spark, data_dir / "sf0.001")
-    assert values(result, "doc_id", "start", "n_tokens", "ids_crc32") == list(expected)
+    with losing_shuffle_files(spark, seconds=0.3):
+        found = values(queries.stored_tokens(spark, data_dir / "sf0.001"), "doc_id", "start", "n_tokens", "ids_crc32")
+    assert found == list(expected)
