@@ -8,6 +8,7 @@ into class probabilities. Case and punctuation are kept, because they are what t
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfspace.frames import aggregate, quoted
-from halfspace.llm.arrays import list_sums, mix, offsets_of, owners, pack, ranges, sum_by_key, text_slices, unpack
+from halfspace.frames import aggregate, quoted, union_all
+from halfspace.llm.arrays import list_sums, mix, offsets_of, pack, ranges, sum_by_key, text_slices, unpack
 from halfspace.llm.texts import Words, identified_texts, text_of
 from halfspace.operators.ordering import first_per_group
 from halfspace.sources.scratch import materialize
@@ -111,21 +112,19 @@ def _descend(weights: Weights, buckets: np.ndarray, shares: np.ndarray, label: i
 
 @dataclass(frozen=True)
 class QualityModel:
+    """The softmax layer is linear, so it is applied to the embeddings in advance: two ``logits`` for each bucket."""
+
     features: Features
-    weights: Weights
+    logits: np.ndarray
 
     def score(self, spark: SparkSession, text_column: str = "text") -> Column:
-        """The probability of label 1 for the whole text of every row. A null text scores as the empty one.
-
-        The softmax layer is linear, so it is applied to the embeddings first and only two numbers per bucket travel.
-        """
-        features, (embeddings, output, bias) = self.features, self.weights
-        logits = spark.sparkContext.broadcast(embeddings.astype(np.float64) @ output + bias)
+        """The probability of label 1 for the whole text of every row. A null text scores as the empty one."""
+        features, logits = self.features, spark.sparkContext.broadcast(self.logits)
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            parts = text_slices([pa.record_batch({"text": texts})])
-            scores = [_softmax(features.means(part["text"], logits.value))[:, 1] for part in parts]
+            parts, vectors = text_slices([pa.record_batch({"text": texts})]), logits.value.astype(np.float64)
+            scores = [_softmax(features.means(part["text"], vectors))[:, 1] for part in parts]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
         return quality(text_of(text_column))
@@ -148,22 +147,17 @@ def _examples(docs: DataFrame, labels: DataFrame, features: Features, limit: int
     return materialize(examples.repartition(1).sortWithinPartitions(draw))
 
 
-def _run_epoch(examples: DataFrame, weights: Weights, rates: np.ndarray, repeats: int) -> Weights:
-    """One task streams the examples through gradient descent; losing it costs only this epoch."""
-    start = examples.sparkSession.sparkContext.broadcast(tuple(weights))
-
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned, next_rate = Weights(*(array.copy() for array in start.value)), iter(rates)
-        for batch in batches:
-            (buckets, offsets), (counts, _) = unpack(batch["buckets"], np.int32), unpack(batch["counts"], np.float32)
-            shares = counts / list_sums(counts, offsets)[owners(np.diff(offsets))]
-            for (first, end), label in repeats * list(zip(pairwise(offsets), batch["label"].to_pylist(), strict=True)):
-                _descend(learned, buckets[first:end], shares[first:end], label, next(next_rate))
-        yield pa.record_batch({name: [array.tobytes()] for name, array in learned._asdict().items()})
-
-    (row,) = examples.mapInArrow(descend, "embeddings binary, output binary, bias binary").collect()
-    start.destroy()
-    return Weights(*(np.frombuffer(new, np.float32).reshape(old.shape) for new, old in zip(row, weights, strict=True)))
+def _fit(
+    shape: tuple[int, int], rates: np.ndarray, repeats: int, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream the examples through gradient descent, each batch ``repeats`` times. Only the logits leave the task."""
+    output = np.random.default_rng(seed).normal(0, shape[1] ** -0.5, (shape[1], 2)).astype(np.float32)
+    weights, next_rate = Weights(np.zeros(shape, np.float32), output, np.zeros(2, np.float32)), iter(rates)
+    for batch in batches:
+        (buckets, offsets), (counts, _) = unpack(batch["buckets"], np.int32), unpack(batch["counts"], np.float32)
+        for (first, end), label in repeats * list(zip(pairwise(offsets), batch["label"].to_pylist(), strict=True)):
+            _descend(weights, buckets[first:end], counts[first:end] / counts[first:end].sum(), label, next(next_rate))
+    yield pa.record_batch({"logits": [(weights.embeddings @ weights.output + weights.bias).tobytes()]})
 
 
 def train_quality_model(
@@ -194,11 +188,11 @@ def train_quality_model(
         F.col(quoted(id_column)).cast("long").alias("doc_id"), F.col(quoted(label_column)).cast("int").alias("label")
     )
     examples = _examples(identified_texts(docs, id_column, text_column), labels, features, max_examples, seed)
-    output = np.random.default_rng(seed).normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-    weights = Weights(np.zeros((features.buckets, dimensions), np.float32), output, np.zeros(2, np.float32))
-    if size := examples.count():
-        repeats = math.ceil(min_steps / (epochs * size))
-        falling = np.linspace(learning_rate, 0, epochs * repeats * size, endpoint=False, dtype=np.float32)
-        for rates in np.split(falling, epochs):
-            weights = _run_epoch(examples, weights, rates, repeats)
-    return QualityModel(features, weights)
+    size = examples.count()
+    if not size:
+        return QualityModel(features, np.zeros((features.buckets, 2), np.float32))
+    repeats = math.ceil(min_steps / (epochs * size))
+    falling = np.linspace(learning_rate, 0, epochs * repeats * size, endpoint=False, dtype=np.float32)
+    fit = partial(_fit, (features.buckets, dimensions), falling, repeats, seed)
+    (fitted,) = union_all([examples] * epochs).coalesce(1).mapInArrow(fit, "logits binary").collect()
+    return QualityModel(features, np.frombuffer(fitted.logits, np.float32).reshape(-1, 2))

@@ -243,6 +243,7 @@ def write_token_store(
     shards = sorted(totals.collect(), key=lambda shard: shard.first)
     parts = max(1, math.ceil(sum(shard.documents for shard in shards) / keys_per_index_part))
     index = _write_index(places, folder, parts)
-    store = TokenStore(folder, encoder.dtype, [(shard.shard, shard.n_tokens) for shard in shards], index, key_table)
+    shard_list = [(shard.shard, shard.n_tokens) for shard in shards]
+    store = TokenStore(folder, encoder.loaded.dtype, shard_list, index, key_table)
     manifest.publish_text(json.dumps({name: value for name, value in asdict(store).items() if name != "folder"}))
     return store

@@ -5,6 +5,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
+from pathlib import Path
 from typing import Self
 
 import numpy as np
@@ -77,32 +78,18 @@ class _WordRules:
         return places[is_letter | (is_visible & _GAP[following])] + 2
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """Encodes whole texts in tasks, adding no special tokens, to exactly the ids that the library gives.
+class _LoadedTokenizer:
+    """A tokenizer in one process, with the words that it has encoded there."""
 
-    Where the tokenizer allows it, texts are cut at word ends and each worker encodes a word only when it first meets
-    it, which is several times faster. Only the submitting machine needs the tokenizer file.
-    """
-
-    tokenizer: Broadcast
-    memory: Broadcast
-    rules: _WordRules | None
-    dtype: str
+    def __init__(self, definition: bytes, largest_extra_id: int) -> None:
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.dtype = "<u2" if max(largest_extra_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        self.rules = _WordRules.of(self.tokenizer)
+        self.memory: dict[bytes, bytes] = {}
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, end_id: int = 0) -> Self:
-        """``dtype`` is the smaller of 16 and 32 bits that holds every id, and ``end_id``."""
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        broadcast = spark.sparkContext.broadcast
-        # A worker keeps its copy of a broadcast from task to task, which makes this dictionary its memory.
-        return cls(broadcast(tokenizer), broadcast({}), _WordRules.of(tokenizer), dtype)
-
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id`` if one is given, and the offsets of each text's ids."""
+    def encode(self, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
@@ -118,7 +105,7 @@ class Encoder:
 
     def _recall(self, parts: pa.Array) -> pa.Array:
         """The packed ids of each part, from memory where possible."""
-        memory, spellings = self.memory.value, parts.to_numpy(zero_copy_only=False)
+        memory, spellings = self.memory, parts.to_numpy(zero_copy_only=False)
         known = pa.array(list(map(memory.get, spellings)), pa.binary())
         is_new = known.is_null()
         new_parts = parts.filter(is_new)
@@ -142,11 +129,41 @@ class Encoder:
 
     def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = self.tokenizer.value.encode_batch_fast
+        encode = self.tokenizer.encode_batch_fast
         ids = [result.ids for some in batched(texts, 32) for result in encode(some, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), self.dtype), offsets_of([len(each) for each in ids])
 
 
+@dataclass(frozen=True)
+class Encoder:
+    """Encodes whole texts in tasks, adding no special tokens, to exactly the ids that the library gives.
+
+    Where the tokenizer allows it, texts are cut at word ends and each worker encodes a word only when it first meets
+    it, which is several times faster. Only the submitting machine needs the tokenizer file, and only workers parse it.
+    """
+
+    shared: Broadcast
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, end_id: int = 0) -> Self:
+        return cls(spark.sparkContext.broadcast({"arguments": (Path(path).read_bytes(), end_id)}))
+
+    @property
+    def loaded(self) -> _LoadedTokenizer:
+        """A worker keeps its copy of a broadcast from task to task, and with it the tokenizer and its memory."""
+        own = self.shared.value
+        if "loaded" not in own:
+            own["loaded"] = _LoadedTokenizer(*own["arguments"])
+        return own["loaded"]
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id`` if one is given, and the offsets of each text's ids.
+
+        The ids have the smaller of 16 and 32 bits that holds all of them.
+        """
+        return self.loaded.encode(texts, end_id)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, keep: list[str], text_column: str = "text") -> DataFrame:
     """The columns ``keep`` of every row and ``n_tokens``: its text's ids and one end id. A null text is empty."""
     encoder = Encoder.load(docs.sparkSession, tokenizer_path)

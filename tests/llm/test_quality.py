@@ -36,7 +36,7 @@ def test_odd_rows_are_scored_and_the_model_does_not_depend_on_the_partitioning(s
     labels = labelled(spark, [*((n, n % 2) for n in range(60)), (0, 1), (None, 1), (100, 0), (101, None), (102, 7)])
     model = train_quality_model(docs, labels, max_examples=40, **SMALL)
     again = train_quality_model(docs.repartition(5), labels.repartition(3), max_examples=40, **SMALL)
-    assert all(map(np.array_equal, model.weights, again.weights))
+    assert np.array_equal(model.logits, again.logits)
 
     unseen = [prose(70), shouted(70), prose(71) + " " + shouted(71, 50_000), *ODD_TEXTS]
     scored = documents(spark, list(enumerate(unseen))).withColumn("score", model.score(spark))

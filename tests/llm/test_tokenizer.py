@@ -33,7 +33,7 @@ def test_encoding_word_by_word_gives_the_librarys_ids(encoder, texts):
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, texts = Encoder.load(spark, path), [text or "" for text in ODD_TEXTS]
-    assert encoder.rules is None
+    assert encoder.loaded.rules is None
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert encoded(encoder, texts) == [[*result.ids, 7] for result in expected]
 
