@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 _ESCAPE = "\\"
 
+# Code points to a page of a formatted text.
+_PAGE = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -80,6 +83,18 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), turn)
 
     def loss_text(self, formatted: Column, loss_spans: Column) -> Column:
-        """All text under the loss mask, restored and with nothing between the spans."""
-        spans = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+        """All text under the loss mask, restored and with nothing between the spans.
+
+        Spark finds a code point by walking from the start of its string. So the text is cut into pages once and a span
+        reads only its own, which keeps the time linear in the length of the conversation.
+        """
+
+        def under(pages: Column, span: Column) -> Column:
+            first, skipped = F.floor(span["start"] / _PAGE).cast("int"), span["start"] % _PAGE
+            own = F.slice(pages, first + 1, F.ceil((skipped + span["length"]) / _PAGE).cast("int"))
+            return F.substr(F.array_join(own, ""), skipped + 1, span["length"])
+
+        # As the argument of a function, the pages are computed once and not again for every span.
+        paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}"), 0))
+        spans = F.transform(paged, lambda pages: F.transform(loss_spans, lambda span: under(pages, span)))[0]
         return self.unescape(F.array_join(spans, ""))

@@ -89,6 +89,14 @@ def test_any_turns_and_their_loss_text_are_read_back_exactly(spark, template):
         assert loss == "".join(text for role, text in expected if role == "assistant")
 
 
+def test_the_loss_text_of_a_conversation_of_very_many_turns_is_read_back(spark):
+    template, count = ChatTemplate(), 60_000
+    role, text = "if(id % 2 = 0, 'user', 'assistant') AS role", "concat(repeat('é😀\\n', id % 40), id) AS text"
+    formatted = template.format(spark.range(count).selectExpr("1 AS conv_id", "id AS position", role, text))
+    (loss,) = formatted.select(template.loss_text(F.col("formatted"), F.col("loss_spans"))).first()
+    assert loss == "".join("é😀\n" * (n % 40) + str(n) for n in range(1, count, 2))
+
+
 def test_no_records_give_no_conversations(spark):
     assert ChatTemplate().format(canonical_turns(records(spark, [])).turns).collect() == []
 
