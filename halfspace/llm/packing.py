@@ -122,7 +122,7 @@ def pack_documents(
             is_full = pieces["length"].to_numpy() == capacity
             yield _placed(pieces, np.flatnonzero(is_full)[:, None], numbers)
             rests.append(pieces.filter(~is_full))
-            # Only many rows with one id can swell a group this much. They are balanced in several goes.
+            # Only many copies of one whole row can swell a group this much. They are balanced in several goes.
             if sum(map(len, rests)) >= 8 * group_size:
                 yield balanced(rests, numbers)
                 rests = []
@@ -130,7 +130,7 @@ def pack_documents(
             yield balanced(rests, numbers)
 
     groups = max(1, math.ceil(docs.count() / group_size))
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups))
     dealt = spread(identified_texts(docs, id_column, text_column).withColumn("group", group), "group")
     return dealt.sortWithinPartitions("group", "doc_id", "text").groupBy("group").applyInArrow(pack_group, _PIECES)
 

@@ -59,6 +59,13 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     assert_gapless(pieces.collect(), "sequence_id", "offset", capacity=8)
 
 
+def test_rows_that_lack_or_share_an_id_are_dealt_to_all_groups(spark):
+    rows = documents(spark, [(n % 2 or None, f"text {n}") for n in range(1000)])
+    pieces = pack_documents(rows, TOKENIZER_PATH, 1, capacity=64, group_size=100)
+    sizes = values(pieces.selectExpr("shiftright(sequence_id, 32) AS dealt").groupBy("dealt").count(), "count")
+    assert sum(sizes) == 1000 and max(sizes) < 150
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), TOKENIZER_PATH, 1).collect() == []
 
