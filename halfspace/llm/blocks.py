@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.llm.arrays import look_up, mix, pack, run_offsets, sum_by_key, text_slices, unpack
+from halfspace.llm.repeats import one_per_id
 
 # From texts to the 64-bit keys of all of them, flat, and the offsets of each text's keys.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -41,11 +42,6 @@ def key_counts(documents: pa.Table, keys_of: KeysOf) -> tuple[np.ndarray, np.nda
     return sum_by_key(*map(np.concatenate, zip(*partial, strict=True)))
 
 
-def _one_per_id(rows: pa.Table) -> pa.Table:
-    ordered = rows.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "descending")])
-    return ordered.take(run_offsets(ordered["doc_id"].to_numpy())[:-1])
-
-
 def count_keys(texts: DataFrame, keys_of: KeysOf, buckets: int) -> DataFrame:
     """``key`` and ``count`` of every key in the column ``text``, summed in each task before the shuffle."""
 
@@ -80,7 +76,7 @@ class Blocks:
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int) -> Self:
         spark = texts.sparkSession
-        texts = texts.where("doc_id IS NOT NULL")
+        texts = one_per_id(texts, "doc_id", F.desc("text"))
         size = texts.selectExpr("coalesce(sum(octet_length(text) + 32L), 1)").first()[0]
         for_all_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_BLOCK_BYTES))
         count = max(math.ceil(size / block_bytes), for_all_cores)
@@ -144,7 +140,7 @@ class Blocks:
         buckets = self.count
 
         def ask(rows: pa.Table) -> pa.Table:
-            keys, counts = key_counts(_one_per_id(rows), keys_of)
+            keys, counts = key_counts(rows, keys_of)
             order, bucket, offsets = deal(keys, buckets)
             columns = {"keys": pack(keys[order].astype(key_type), offsets)}
             if with_counts:
@@ -158,8 +154,7 @@ class Blocks:
         """Answers come without their keys: the block derives them again, in the order in which it asked."""
         buckets = self.count
 
-        def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            documents = _one_per_id(rows)
+        def receive(documents: pa.Table, replies: pa.Table) -> pa.Table:
             keys = key_counts(documents, keys_of)[0]
             values = unpack(replies.sort_by("bucket")["answers"], answer_type)[0]
             return use(documents, keys[deal(keys, buckets)[0]], values)

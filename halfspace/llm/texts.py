@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import quoted
 from halfspace.llm.arrays import offsets_of, whole
-from halfspace.operators.ordering import first_per_group
+from halfspace.llm.repeats import one_per_id
 
 
 def text_of(column: str) -> Column:
@@ -27,8 +27,8 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 def rows_of(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One whole row of ``docs`` for each id in the only column of ``ids``: of several, that with the greatest text."""
     rows = docs.select(F.col(quoted(id_column)).alias("doc_id"), F.struct("*").alias("row"))
-    chosen = rows.join(ids.toDF("doc_id"), "doc_id", "semi")
-    return first_per_group(chosen, ["doc_id"], [F.col("row")[text_column].desc()]).select("row.*")
+    unique = one_per_id(rows, "doc_id", F.col("row")[text_column].desc())
+    return unique.join(ids.toDF("doc_id"), "doc_id", "semi").select("row.*")
 
 
 class Words(NamedTuple):

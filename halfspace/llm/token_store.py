@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from halfspace.frames import aggregate, quoted
 from halfspace.llm import perfect_hash
 from halfspace.llm.arrays import SLICE_BYTES, offsets_of, pack, run_offsets, text_slices
+from halfspace.llm.repeats import one_per_id
 from halfspace.llm.texts import identified_texts
 from halfspace.llm.tokenizer import Encoder
 from halfspace.operators.skew import spread
@@ -170,14 +171,11 @@ def _write_shards(texts: DataFrame, folder: str, encoder: Encoder, end_id: int,
     """Sort the documents, stream their ids into shards and return where each one lies."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        last_key, written = None, 0
+        written = 0
         for batch in text_slices(batches):
-            keys = batch["doc_id"].to_numpy()
-            is_new = np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]])
-            ids, offsets = encoder.encode(batch["text"].filter(is_new), end_id)
-            if len(ids):
-                yield written // shard_tokens, keys[is_new], ids, offsets
-            last_key, written = keys[-1], written + len(ids)
+            ids, offsets = encoder.encode(batch["text"], end_id)
+            yield written // shard_tokens, batch["doc_id"].to_numpy(), ids, offsets
+            written += len(ids)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in groupby(encoded(batches), key=lambda piece: piece[0]):
@@ -189,7 +187,7 @@ def _write_shards(texts: DataFrame, folder: str, encoder: Encoder, end_id: int,
                     columns = [keys, np.full(len(keys), number), starts, np.diff(offsets)]
                     yield pa.record_batch(columns, names=["doc_id", "shard", "offset", "n_tokens"])
 
-    ordered = texts.dropna(subset="doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.desc("text"))
+    ordered = one_per_id(texts, "doc_id", F.desc("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return materialize(ordered.mapInArrow(write, _PLACES))
 
 

@@ -7,9 +7,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfspace.frames import aggregate, derive, project, quoted
-from halfspace.llm.arrays import run_offsets
+from halfspace.llm.repeats import one_per_id
 from halfspace.operators.skew import spread
 
 
@@ -25,23 +26,26 @@ class VectorBlocks:
 
     @classmethod
     def of(cls, table: DataFrame, id_column: str, vector_column: str, block_rows: int, nonzero: bool = False) -> Self:
-        """Leaves out null ids, null vectors, those with a null or non-finite component and, on request, zero ones."""
+        """Leaves out null ids, null vectors, those with a null or non-finite component and, on request, zero ones.
+
+        A repeated id keeps the least of its remaining vectors.
+        """
         count = max(1, math.ceil(table.count() / block_rows))
         rows = project(table, id=f"CAST({quoted(id_column)} AS BIGINT)", vector=quoted(vector_column))
-        rows = rows.where("id IS NOT NULL AND forall(vector, x -> coalesce(abs(double(x)) < double('inf'), false))")
+        rows = rows.where("forall(vector, x -> coalesce(abs(double(x)) < double('inf'), false))")
         if nonzero:
             rows = rows.where("exists(vector, x -> x != 0)")
+        rows = one_per_id(rows, "id", F.asc("vector"))
         rows = derive(rows, dimension="size(vector)", block=f"CAST(pmod(xxhash64(id), {count}) AS INT)")
         members = "sort_array(collect_list(struct(id, vector)))"
         return cls(aggregate(rows.repartitionById(count, "block"), ["block", "dimension"], members=members), count)
 
 
 def as_matrix(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ids of a block and their vectors in double precision. A repeated id keeps its least vector."""
+    """The ascending ids of a block and their vectors in double precision."""
     ids = members.values.field("id").to_numpy()
     components = members.values.field("vector").flatten().cast(pa.float64(), safe=False).to_numpy()
-    first = run_offsets(ids)[:-1]
-    return ids[first], components.reshape(len(ids), len(components) // len(ids))[first]
+    return ids, components.reshape(len(ids), len(components) // len(ids))
 
 
 def meet(queries: VectorBlocks, shards: VectorBlocks) -> DataFrame:
