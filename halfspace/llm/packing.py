@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.llm.arrays import offsets_of, owners, pack, ranges, text_slices
+from halfspace.llm.repeats import with_copy_numbers
 from halfspace.llm.texts import identified_texts
 from halfspace.llm.tokenizer import Encoder
 from halfspace.operators.skew import spread
@@ -100,7 +101,7 @@ def pack_documents(
 
     Only a document longer than a sequence is cut: into full sequences and one rest. Documents are shuffled into seeded
     groups of about ``group_size``, whose rests are balanced by differencing, so the result does not depend on how the
-    input is partitioned.
+    input is partitioned. Copies of one row are dealt to all groups like different rows.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``, ``ids``
     (little-endian unsigned 32-bit integers), ``sequence_id`` (unique, not consecutive) and ``offset`` in that sequence.
@@ -111,10 +112,6 @@ def pack_documents(
         raise ValueError("capacity and group_size must be positive")
     encoder = Encoder.load(docs.sparkSession, tokenizer_path, end_id)
 
-    def balanced(rests: list[pa.RecordBatch], numbers: Iterator[int]) -> pa.RecordBatch:
-        pieces = pa.concat_batches(rests)
-        return _placed(pieces, [items for _, items in fill_windows(pieces["length"].to_pylist(), capacity)], numbers)
-
     def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, rests = count(key[0].as_py() << 32), []
         for batch in text_slices(batches):
@@ -122,16 +119,13 @@ def pack_documents(
             is_full = pieces["length"].to_numpy() == capacity
             yield _placed(pieces, np.flatnonzero(is_full)[:, None], numbers)
             rests.append(pieces.filter(~is_full))
-            # Only many copies of one whole row can swell a group this much. They are balanced in several goes.
-            if sum(map(len, rests)) >= 8 * group_size:
-                yield balanced(rests, numbers)
-                rests = []
-        if sum(map(len, rests)):
-            yield balanced(rests, numbers)
+        pieces = pa.concat_batches(rests)
+        yield _placed(pieces, [items for _, items in fill_windows(pieces["length"].to_pylist(), capacity)], numbers)
 
+    texts = with_copy_numbers(identified_texts(docs, id_column, text_column), "doc_id")
     groups = max(1, math.ceil(docs.count() / group_size))
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups))
-    dealt = spread(identified_texts(docs, id_column, text_column).withColumn("group", group), "group")
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", "copy"), F.lit(groups))
+    dealt = spread(texts.select("doc_id", "text", group.alias("group")), "group")
     return dealt.sortWithinPartitions("group", "doc_id", "text").groupBy("group").applyInArrow(pack_group, _PIECES)
 
 

@@ -1,24 +1,49 @@
 """Settle rows that share an id before an operator deals its input into blocks by that id."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.frames import aggregate
+from halfspace.frames import aggregate, derive, join_null_safe, project
 from halfspace.operators.ordering import first_per_group
-from halfspace.operators.skew import MAX_BROADCAST_ROWS
+from halfspace.operators.skew import MAX_BROADCAST_ROWS, spread
 
 
-def one_per_id(rows: DataFrame, id_column: str, preferred: Column) -> DataFrame:
-    """The first row of each id in the ``preferred`` order. Rows without an id are left out.
+def _settled(rows: DataFrame, id_column: str, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``settle(rows)``, for a step that leaves a row with an id of its own as it is. Null is an id like any other.
 
-    The ids alone are counted first, so that rows with an id of their own need not be moved. Every task passes on just
-    one row of a repeated id, even if that id holds most of the table.
+    The ids alone are counted first, so that such rows need not be moved.
     """
-    rows = rows.where(F.col(id_column).isNotNull())
     repeated = aggregate(rows, [id_column], copies="count(*)").where("copies > 1").select(id_column)
     if not (count := repeated.count()):
         return rows
     if count > MAX_BROADCAST_ROWS:
-        return first_per_group(rows, [id_column], [preferred])
-    single, shared = (rows.join(F.broadcast(repeated), id_column, how) for how in ("anti", "semi"))
-    return single.unionByName(first_per_group(shared, [id_column], [preferred]))
+        return settle(rows)
+    single, shared = (join_null_safe(rows, F.broadcast(repeated), [id_column], how) for how in ("anti", "semi"))
+    return single.unionByName(settle(shared))
+
+
+def one_per_id(rows: DataFrame, id_column: str, *preferred: Column) -> DataFrame:
+    """The first row of each id in the ``preferred`` order. Rows without an id are left out.
+
+    Every task passes on just one row of a repeated id, even if that id holds most of the table.
+    """
+    identified = rows.where(F.col(id_column).isNotNull())
+    return _settled(identified, id_column, lambda shared: first_per_group(shared, [id_column], preferred))
+
+
+def with_copy_numbers(rows: DataFrame, id_column: str) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0, so that a hash can tell them apart however they are partitioned.
+
+    Equal rows are counted in each task and written out again in runs as long as the square root of their number, so
+    no task handles all of them.
+    """
+
+    def number(shared: DataFrame) -> DataFrame:
+        counted = derive(aggregate(shared, rows.columns, copies="count(*)"), run_length="ceil(sqrt(copies))")
+        runs = derive(counted, run_start="explode(sequence(0L, copies - 1, run_length))")
+        numbers = "explode(sequence(run_start, least(run_start + run_length, copies) - 1))"
+        return project(spread(runs, *rows.columns, "run_start"), *rows.columns, copy=numbers)
+
+    return _settled(derive(rows, copy="0L"), id_column, number)

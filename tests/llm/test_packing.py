@@ -1,6 +1,7 @@
 from collections import defaultdict
 from itertools import accumulate
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,13 +60,19 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     assert_gapless(pieces.collect(), "sequence_id", "offset", capacity=8)
 
 
-def test_rows_that_lack_or_share_an_id_are_dealt_to_all_groups(spark):
-    rows = documents(spark, [(n % 2 or None, f"text {n}") for n in range(1000)])
+@pytest.mark.parametrize("different_texts", [1000, 1])
+def test_rows_that_lack_or_share_an_id_are_dealt_to_all_groups(spark, different_texts):
+    rows = documents(spark, [(n % 2 or None, f"text {n % different_texts}") for n in range(1000)])
     pieces = pack_documents(rows, TOKENIZER_PATH, 1, capacity=64, group_size=100)
     sizes = values(pieces.selectExpr("shiftright(sequence_id, 32) AS dealt").groupBy("dealt").count(), "count")
     assert sum(sizes) == 1000 and max(sizes) < 150
 
 
+def test_documents_that_fill_their_sequences_leave_no_rest(spark):
+    pieces = pack_documents(documents(spark, [(1, "a b c")]), TOKENIZER_PATH, 1, capacity=2)
+    assert values(pieces, "start", "length", "offset") == [(0, 2, 0), (2, 2, 0)]
+
+
 def test_no_rows_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), TOKENIZER_PATH, 1).collect() == []
 

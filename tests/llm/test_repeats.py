@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfspace.llm import repeats
 from halfspace.llm.blocks import Blocks
-from halfspace.llm.repeats import one_per_id
+from halfspace.llm.repeats import one_per_id, with_copy_numbers
 from halfspace.llm.vectors import VectorBlocks
 from tests.measuring import shuffled_rows
 from tests.rows import values
@@ -25,6 +27,17 @@ def test_a_hot_id_is_settled_before_its_rows_are_shuffled(spark, crowded, broadc
     assert max(per_stage) <= 104
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, repeats.MAX_BROADCAST_ROWS])
+def test_equal_rows_are_numbered_without_meeting_in_one_task(spark, crowded, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_ROWS", broadcast_rows)
+    with shuffled_rows(spark) as per_stage:
+        rows = values(with_copy_numbers(crowded.select("doc_id"), "doc_id"), "doc_id", "copy", "spark_partition_id()")
+    copies = {-1: 8800, **dict.fromkeys(range(100), 1), None: 100}
+    assert [row[:2] for row in rows] == [(doc_id, n) for doc_id, count in copies.items() for n in range(count)]
+    assert max(per_stage) < 250
+    assert max(Counter(task for *_, task in rows).values()) < 3000
+
+
 def test_a_hot_id_swells_no_block_of_texts(crowded):
     blocks = Blocks.of(crowded.select("doc_id", "text"), block_bytes=360)
     assert max(values(blocks.rows.groupBy("block").count(), "count")) < 25
