@@ -14,7 +14,7 @@ from halfspace.llm import queries
 from halfspace.llm.jaccard import drop_near_duplicates
 from halfspace.llm.packing import pack_documents
 from halfspace.llm.quality import train_quality_model
-from halfspace.llm.texts import rows_of
+from halfspace.llm.texts import rows_of, unique_rows
 from halfspace.llm.tokenizer import tokenizer_file
 from halfspace.sources.scratch import work_folder
 
@@ -42,10 +42,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the recipe selects. The one in which a budget ends stays whole.
 
-    A null language or source is a branch like any other. Rows without an id go, and a repeated id is kept once.
+    A null language or source is a branch like any other, and rows without an id go. Of rows that share an id, only
+    that with the greatest text is budgeted and kept; a hash of all their columns breaks ties.
     """
-    mixture = queries.mix_by_recipe(docs, MIXTURE_SHARE, max_epochs=1)
-    return rows_of(docs, mixture.selection.select("doc_id"))
+    unique = unique_rows(docs)
+    mixture = queries.mix_by_recipe(unique, MIXTURE_SHARE, max_epochs=1)
+    return rows_of(unique, mixture.selection.select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

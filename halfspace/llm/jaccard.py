@@ -20,7 +20,7 @@ from halfspace.frames import aggregate, derive, project, union_all
 from halfspace.llm.arrays import look_up, owners, ranges, sum_by_key
 from halfspace.llm.components import connected_components
 from halfspace.llm.shingles import Similarity, ranked_sets
-from halfspace.llm.texts import identified_texts, rows_of
+from halfspace.llm.texts import identified_texts, rows_of, unique_rows
 from halfspace.operators.skew import broadcast_if_few, joinable, splittable, spread
 from halfspace.sources.scratch import materialize, materialize_iteration
 
@@ -215,6 +215,10 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity | None = None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One whole row of each group of linked documents: that of its least id. See :func:`jaccard_join` for odd rows."""
+    """One whole row of each group of linked documents: that of its least id. See :func:`jaccard_join` for odd rows.
+
+    Between rows with the same id and text, a hash of all their columns decides.
+    """
     groups = jaccard_join(docs, similarity, count_links=False, id_column=id_column, text_column=text_column)
-    return rows_of(docs, groups.where("doc_id = component_id").select("doc_id"), id_column, text_column)
+    least = groups.where("doc_id = component_id").select("doc_id")
+    return rows_of(unique_rows(docs, id_column, text_column), least, id_column)

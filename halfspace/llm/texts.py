@@ -24,11 +24,19 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
     return docs.select(F.col(quoted(id_column)).cast("long").alias("doc_id"), text_of(text_column))
 
 
-def rows_of(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One whole row of ``docs`` for each id in the only column of ``ids``: of several, that with the greatest text."""
-    rows = docs.select(F.col(quoted(id_column)).alias("doc_id"), F.struct("*").alias("row"))
-    unique = one_per_id(rows, "doc_id", F.col("row")[text_column].desc())
-    return unique.join(ids.toDF("doc_id"), "doc_id", "semi").select("row.*")
+def _keyed_rows(docs: DataFrame, id_column: str) -> DataFrame:
+    return docs.select(F.col(quoted(id_column)).alias("doc_id"), F.struct("*").alias("row"))
+
+
+def unique_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One whole row for each id: of several, that with the greatest text, then the least hash of all its columns."""
+    preferred = F.col("row")[text_column].desc(), F.xxhash64(F.col("row").cast("string"))
+    return one_per_id(_keyed_rows(docs, id_column), "doc_id", *preferred).select("row.*")
+
+
+def rows_of(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The whole rows of ``docs`` whose id is in the only column of ``ids``."""
+    return _keyed_rows(docs, id_column).join(ids.toDF("doc_id"), "doc_id", "semi").select("row.*")
 
 
 class Words(NamedTuple):

@@ -41,3 +41,11 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, texts):
     assert values(packed.where("start = 0"), "doc_id") == values(mixed, "doc_id")
     mixed_directly = values(corpus_pipeline.keep_mixture(spark, docs, tmp_path), "doc_id")
     assert None not in mixed_directly and len(set(mixed_directly)) == len(mixed_directly)
+
+
+def test_mixing_budgets_the_row_of_a_repeated_id_that_it_keeps(spark, tmp_path):
+    kept = [(n, "z", "en", f"src{n % 2}", 1) for n in range(40)]
+    longer = [(n, "a " * 50, "en", f"src{1 - n % 2}", 100) for n in range(40)]
+    mixed = corpus_pipeline.keep_mixture(spark, frame(spark, DOCUMENTS, kept + longer), tmp_path)
+    # 64 of the 80 tokens are shared out 2 to 3, which takes 26 and 38 tokens from documents of two.
+    assert values(mixed, "source", "text") == [("src0", "z")] * 13 + [("src1", "z")] * 19
