@@ -3,11 +3,16 @@
 Exploding a corpus into a row per gram would shuffle it many times over. Instead, documents are dealt into blocks of a
 few megabytes. A block asks once for each different key that it holds; the keys travel, packed, to the buckets that own
 them, and the answers travel back. However common a key is, its bucket hears of it at most once per block.
+
+In a very large corpus, a message from every block to every bucket would hold next to no keys. There the blocks stand in
+a square, and those of one row ask through relays, each of which merges their requests for one column of the buckets.
+Twelve million blocks then send 3500 messages each, with hundreds of keys in every one.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -15,13 +20,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace.frames import derive
 from halfspace.llm.arrays import look_up, mix, pack, run_offsets, sum_by_key, text_slices, unpack
 from halfspace.llm.repeats import one_per_id
 
 # From texts to the 64-bit keys of all of them, flat, and the offsets of each text's keys.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# From the rows of a block, its different keys and the answer for each to the block's result.
+UseAnswers = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+
+# With more blocks than this, handling the many short messages costs more than the detour through relays.
+MAX_DIRECT_BLOCKS = 1 << 15
+
 _SMALLEST_BLOCK_BYTES = 256 << 10
+_ANSWERS = "block long, bucket long, answers binary"
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -63,6 +76,74 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, buckets: int) -> DataFrame:
     return shares.groupBy("bucket").applyInArrow(add_up, "key long, count long")
 
 
+def _merged(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of some requests in ascending order, with the sums of any counts that came with them."""
+    counts = unpack(requests["counts"], np.uint32)[0] if "counts" in requests.column_names else None
+    return sum_by_key(unpack(requests["keys"], np.uint64)[0], counts)
+
+
+def _passed_back(requests: pa.Table, keys: np.ndarray, answers: np.ndarray) -> pa.Table:
+    """A relay's reply to each of the requests that it has merged."""
+    wanted, offsets = unpack(requests["keys"], np.uint64)
+    replies = pack(look_up(keys, answers, wanted), offsets)
+    return pa.table({"block": requests["client"], "bucket": requests["bucket"], "answers": replies})
+
+
+@dataclass(frozen=True)
+class _Askers:
+    """Each ``block`` of ``rows`` asks the ``buckets`` about the keys that ``tally`` finds and counts in it.
+
+    The rows of relays are the requests of their ``clients``.
+    """
+
+    rows: DataFrame
+    tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    buckets: int
+    with_counts: bool
+    clients: Self | None = None
+
+    def requests(self, key_type: type) -> DataFrame:
+        """One row for each block and each bucket that it has keys for."""
+        tally, buckets, with_counts = self.tally, self.buckets, self.with_counts
+
+        def ask(rows: pa.Table) -> pa.Table:
+            keys, counts = tally(rows)
+            order, bucket, offsets = deal(keys, buckets)
+            columns = {"keys": pack(keys[order].astype(key_type), offsets)}
+            if with_counts:
+                columns["counts"] = pack(counts[order].astype(np.uint32), offsets)
+            return pa.table({"block": pa.repeat(rows["block"][0], len(bucket)), "bucket": bucket, **columns})
+
+        schema = "block long, bucket long, keys binary" + (", counts binary" if with_counts else "")
+        return self.rows.groupBy("block").applyInArrow(ask, schema)
+
+    def relays(self) -> Self:
+        """A relay takes one bucket's requests from as many blocks as there are buckets, so it is a block's size.
+
+        Its keys agree modulo ``buckets``, so they fall into only that many of the squared number of buckets.
+        """
+        rows = derive(self.requests(np.uint64), client="block", block=f"block - block % {self.buckets} + bucket")
+        return type(self)(rows.repartition("block"), _merged, self.buckets**2, self.with_counts, clients=self)
+
+    def deliver(self, answers: DataFrame, answer_type: type, use: UseAnswers, schema: str) -> DataFrame:
+        """Bring the buckets' answers to the blocks of documents that they are meant for, and ``use`` them there."""
+        if self.clients is None:
+            return self._receive(answers, answer_type, use, schema)
+        passed_back = self._receive(answers, answer_type, _passed_back, _ANSWERS)
+        return self.clients.deliver(passed_back, answer_type, use, schema)
+
+    def _receive(self, answers: DataFrame, answer_type: type, use: UseAnswers, schema: str) -> DataFrame:
+        """Answers come without their keys: the block derives them again, in the order in which it asked."""
+        tally, buckets = self.tally, self.buckets
+
+        def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            keys = tally(rows)[0]
+            values = unpack(replies.sort_by("bucket")["answers"], answer_type)[0]
+            return use(rows, keys[deal(keys, buckets)[0]], values)
+
+        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents, dealt by the hash of their id into ``count`` blocks. There are as many buckets as blocks.
@@ -82,9 +163,7 @@ class Blocks:
         count = max(math.ceil(size / block_bytes), for_all_cores)
         return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).repartition("block"), count)
 
-    def with_frequencies(
-        self, keys_of: KeysOf, use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str
-    ) -> DataFrame:
+    def with_frequencies(self, keys_of: KeysOf, use: UseAnswers, schema: str) -> DataFrame:
         """Call ``use(documents, keys, frequencies)`` for each block, with its keys' occurrences in the whole corpus.
 
         Within a bucket, keys are told apart by 32 bits. About one in four thousand meets another that way and is
@@ -97,25 +176,22 @@ class Blocks:
             totals = np.bincount(numbers, unpack(requests["counts"], np.uint32)[0])[numbers]
             return requests.select(["block", "bucket"]).append_column("answers", pack(totals.astype("f4"), offsets))
 
-        requests = self._requests(keys_of, np.uint32, with_counts=True)
-        answers = requests.groupBy("bucket").applyInArrow(answer, "block long, bucket long, answers binary")
-        return self._deliver(keys_of, answers, np.float32, use, schema)
+        askers = self._askers(keys_of, with_counts=True)
+        answers = askers.requests(np.uint32).groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        return askers.deliver(answers, np.float32, use, schema)
 
     def with_values(
-        self,
-        keys_of: KeysOf,
-        values_for: Callable[[DataFrame], DataFrame],
-        use: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-        schema: str,
+        self, keys_of: KeysOf, values_for: Callable[[DataFrame], DataFrame], use: UseAnswers, schema: str
     ) -> DataFrame:
         """Call ``use(documents, keys, values)`` for each block; a key without a value has NaN.
 
         ``values_for`` takes the table of the corpus's different keys and returns ``key`` and ``value`` for some.
         """
-        buckets = self.count
+        askers = self._askers(keys_of, with_counts=False)
+        buckets = askers.buckets
 
         def different(requests: pa.Table) -> pa.Table:
-            return pa.table({"key": sum_by_key(unpack(requests["keys"], np.uint64)[0])[0].view(np.int64)})
+            return pa.table({"key": _merged(requests)[0].view(np.int64)})
 
         def deal_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -129,34 +205,14 @@ class Blocks:
             found = look_up(unpack(known["keys"], np.uint64)[0], unpack(known["values"], np.float64)[0], wanted, np.nan)
             return requests.select(["block", "bucket"]).append_column("answers", pack(found, offsets))
 
-        requests = self._requests(keys_of, np.uint64, with_counts=False).repartition("bucket").groupBy("bucket")
+        requests = askers.requests(np.uint64).repartition("bucket").groupBy("bucket")
         values = values_for(requests.applyInArrow(different, "key long")).select("key", "value")
         known = values.mapInArrow(deal_values, "bucket long, keys binary, values binary").groupBy("bucket")
-        answers = requests.cogroup(known).applyInArrow(answer, "block long, bucket long, answers binary")
-        return self._deliver(keys_of, answers, np.float64, use, schema)
-
-    def _requests(self, keys_of: KeysOf, key_type: type, with_counts: bool) -> DataFrame:
-        """One row for each block and each bucket that it has keys for."""
-        buckets = self.count
-
-        def ask(rows: pa.Table) -> pa.Table:
-            keys, counts = key_counts(rows, keys_of)
-            order, bucket, offsets = deal(keys, buckets)
-            columns = {"keys": pack(keys[order].astype(key_type), offsets)}
-            if with_counts:
-                columns["counts"] = pack(counts[order].astype(np.uint32), offsets)
-            return pa.table({"block": pa.repeat(rows["block"][0], len(bucket)), "bucket": bucket, **columns})
-
-        schema = "block long, bucket long, keys binary" + (", counts binary" if with_counts else "")
-        return self.rows.groupBy("block").applyInArrow(ask, schema)
-
-    def _deliver(self, keys_of: KeysOf, answers: DataFrame, answer_type: type, use: Callable, schema: str) -> DataFrame:
-        """Answers come without their keys: the block derives them again, in the order in which it asked."""
-        buckets = self.count
-
-        def receive(documents: pa.Table, replies: pa.Table) -> pa.Table:
-            keys = key_counts(documents, keys_of)[0]
-            values = unpack(replies.sort_by("bucket")["answers"], answer_type)[0]
-            return use(documents, keys[deal(keys, buckets)[0]], values)
-
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+        return askers.deliver(requests.cogroup(known).applyInArrow(answer, _ANSWERS), np.float64, use, schema)
+
+    def _askers(self, keys_of: KeysOf, with_counts: bool) -> _Askers:
+        """Those who ask the buckets: the blocks themselves, or their relays. The answers are the same either way."""
+        tally = partial(key_counts, keys_of=keys_of)
+        if self.count <= MAX_DIRECT_BLOCKS:
+            return _Askers(self.rows, tally, self.count, with_counts)
+        return _Askers(self.rows, tally, math.ceil(math.sqrt(self.count)), with_counts).relays()

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from halfspace.llm import jaccard, queries, shingles
+from halfspace.llm import blocks, jaccard, queries, shingles
 from halfspace.llm.components import connected_components
 from halfspace.llm.jaccard import drop_near_duplicates, jaccard_join
 from halfspace.llm.shingles import Similarity
@@ -70,6 +70,13 @@ def test_crowds_that_span_many_tiles_and_blocks_lose_no_link(spark, texts, count
     assert values(result, *result.columns) == [row[: len(result.columns)] for row in brute_force(texts)]
 
 
+def test_blocks_that_ask_through_relays_lose_no_link(spark, texts, monkeypatch):
+    monkeypatch.setattr(shingles, "_BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(blocks, "MAX_DIRECT_BLOCKS", 1)
+    result = jaccard_join(documents(spark, list(texts.items())))
+    assert values(result, *result.columns) == brute_force(texts)
+
+
 def test_a_crowd_of_close_copies_needs_far_fewer_tiles_than_its_pairs_would_fill(spark, monkeypatch):
     tile_counts, tiles, crowd, side = [], jaccard._tiles, 1200, 10
 

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from halfspace.llm import language_model, queries
+from halfspace.llm import blocks, language_model, queries
 from halfspace.llm.language_model import LanguageModel
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.rows import values
@@ -69,6 +69,15 @@ def test_scores_equal_those_of_the_plain_models(spark, order, monkeypatch):
         assert row.base_score == pytest.approx(expected, rel=1e-10)
 
 
+def test_blocks_that_ask_through_relays_get_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 2000)
+    docs = documents(spark, list(enumerate([*TRAINING, *ODD_TEXTS])))
+    model = LanguageModel.train(docs.where("doc_id < 20"))
+    direct = sorted(model.score(docs).collect())
+    monkeypatch.setattr(blocks, "MAX_DIRECT_BLOCKS", 1)
+    assert sorted(model.score(docs).collect()) == direct
+
+
 def test_a_model_without_training_rows_gives_every_byte_eight_bits(spark):
     model = LanguageModel.train(documents(spark, []))
     (row,) = model.score(documents(spark, [(1, "ab c")])).collect()
