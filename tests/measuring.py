@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +17,15 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().jobsList(None).head().stageIds().head()
 
+    def written(stage: int) -> int:
+        """A long session forgets its skipped stages first, and those have written nothing."""
+        try:
+            return context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+            return 0
+
     first = latest_stage()
     yield per_stage
-    stages = range(first + 1, latest_stage())
-    per_stage.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    per_stage.extend(map(written, range(first + 1, latest_stage())))
