@@ -1,28 +1,24 @@
 """Import the stores of single-machine collectors, which keep one file per request, into the bronze tables."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfspace import schemas
-from halfspace.frames import aggregate, conform, derive, join_null_safe, project, union_all
+from halfspace.frames import aggregate, conform, join_null_safe, project, union_all
 from halfspace.operators.fields import with_declared_names
 from halfspace.operators.ledger import ledger_from_files
 from halfspace.operators.open_columns import columns_as_leaves, with_open_columns
 from halfspace.operators.responses import EVENTS, LINEUPS, SHOTS, Feed
 from halfspace.plans.bronze import LEDGER_KEY, record_requests
 from halfspace.plans.lake import Bronze
-from halfspace.sources.drifting import list_files, scan_union_by_name
+from halfspace.sources.drifting import list_files, scan_union_by_name, scans_by_layout
 from halfspace.sources.scope import matches_in
 from halfspace.sources.scratch import materialize
 from halfspace.sources.table import Table
 
-# Every store adds a branch to the plans, so this many are imported at a time.
-_STORES_PER_WRITE = 100
-
 
 class Store(NamedTuple):
     """One season's store: its calendar and lineups files, and its folders of event and shot files and markers."""
@@ -75,19 +71,19 @@ def import_stores(spark: SparkSession, stores: Sequence[Store], folder: str) ->
     bronze = Bronze(spark, folder)
 
     def calendars(new: list[Store], notes: dict) -> None:
-        files = (derive(spark.read.parquet(str(store.calendar)), season_id=f"{store.season_id:d}L") for store in new)
+        files = scans_by_layout(spark, {store.season_id: store.calendar for store in new}, "season_id")
         _append(bronze.calendar, schemas.CALENDAR, files, notes)
 
     def lineups(new: list[Store], notes: dict) -> None:
-        files = (with_declared_names(spark.read.parquet(str(store.lineups)), LINEUPS) for store in new)
-        _append(bronze.lineups, schemas.LINEUPS, files, notes)
+        files = scans_by_layout(spark, {store.season_id: store.lineups for store in new})
+        _append(bronze.lineups, schemas.LINEUPS, (with_declared_names(rows, LINEUPS) for rows in files), notes)
 
     def events(new: list[Store], notes: dict) -> None:
-        files = scan_union_by_name(spark, *(store.events for store in new), if_empty=schemas.EVENTS)
+        files = scan_union_by_name(spark, *(store.events for store in new), if_empty=schemas.EVENTS, in_tasks=True)
         _append(bronze.events, schemas.EVENTS, [with_declared_names(files, EVENTS)], notes)
 
     def shots(new: list[Store], notes: dict) -> None:
-        files = scan_union_by_name(spark, *(store.shots for store in new), if_empty=schemas.SHOTS)
+        files = scan_union_by_name(spark, *(store.shots for store in new), if_empty=schemas.SHOTS, in_tasks=True)
         _append(bronze.shots, schemas.SHOTS, [with_declared_names(files, SHOTS)], notes)
 
     def ledger(new: list[Store], notes: dict) -> None:
@@ -96,7 +92,6 @@ def import_stores(spark: SparkSession, stores: Sequence[Store], folder: str) ->
         known = project(bronze.ledger.read(matches_in(entries)).where("state = 'loaded'"), *LEDGER_KEY)
         record_requests(bronze, join_null_safe(entries, known, LEDGER_KEY, "anti"), (EVENTS, SHOTS), notes)
 
-    for some in batched(stores, _STORES_PER_WRITE):
-        for table, write in zip(bronze.tables.values(), (calendars, lineups, events, shots, ledger), strict=True):
-            _import_once(table, some, write)
+    for table, write in zip(bronze.tables.values(), (calendars, lineups, events, shots, ledger), strict=True):
+        _import_once(table, stores, write)
     return bronze

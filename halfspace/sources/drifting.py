@@ -3,20 +3,24 @@
 Spark's ``mergeSchema`` refuses a column that is a 64-bit integer in one file and a double in another, which is what a
 writer that infers types per file produces. So tasks read just the files' footers, the files are grouped by the types
 that they need to be read with, and Spark's own Parquet reader scans each group.
+
+That reader is told every file by the submitting process and takes many milliseconds to open one. Where files hold only
+a few hundred rows each, the tasks that are dealt their names can read them instead.
 """
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from itertools import batched, groupby
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -38,6 +42,11 @@ from halfspace.sources.scratch import materialize, materialize_iteration
 # One plan names about this many files at most. Of more, each such batch is first copied to the shared work folder.
 FILES_PER_BATCH = 50_000
 
+# A task that reads files itself hands their rows on when it holds this many rows, or this many pieces of files.
+_ROWS_PER_HANDOVER = 50_000
+_PIECES_PER_HANDOVER = 1000
+_FILES_PER_TASK = 2000
+
 
 @runs_on_executors
 def _files_under(suffix: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,14 +70,44 @@ def list_files(spark: SparkSession, folders: Sequence[str], suffix: str) -> Data
     return uris.mapInArrow(partial(_files_under, suffix), "path string")
 
 
+def _footer(uri: str) -> bytes:
+    file_system, path = resolve_uri(uri)
+    return pq.read_schema(path, filesystem=file_system).remove_metadata().serialize().to_pybytes()
+
+
 @runs_on_executors
 def _with_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def footer(uri: str) -> bytes:
+    for batch in batches:
+        yield batch.append_column("footer", pa.array(map(_footer, batch["path"].to_pylist()), pa.binary()))
+
+
+@runs_on_executors
+def _with_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Files with equal columns get an equal ``layout``. A folder may be partitioned, so it gets one of its own."""
+
+    def layout(uri: str) -> bytes:
         file_system, path = resolve_uri(uri)
-        return pq.read_schema(path, filesystem=file_system).remove_metadata().serialize().to_pybytes()
+        return _footer(uri) if file_system.get_file_info(path).is_file else uri.encode()
 
     for batch in batches:
-        yield batch.append_column("footer", pa.array(map(footer, batch["path"].to_pylist()), pa.binary()))
+        yield batch.append_column("layout", pa.array(map(layout, batch["path"].to_pylist()), pa.binary()))
+
+
+def scans_by_layout(spark: SparkSession, paths: Mapping[int, str], id_column: str | None = None) -> Iterator[DataFrame]:
+    """The rows of numbered Parquet files, as one scan per schema. ``id_column`` receives each file's number."""
+    named = pa.table({"_id": list(paths), "path": [Location(spark, path).uri() for path in paths.values()]})
+    described = spark.createDataFrame(named).mapInArrow(_with_layouts, "_id long, path string, layout binary")
+    layouts = defaultdict(list)
+    for file in described.collect():
+        layouts[bytes(file.layout)].append({"_id": file["_id"], "_path": file.path})
+    for files in layouts.values():
+        uris = sorted({file["_path"] for file in files})
+        own_uri = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))") if len(uris) > 1 else F.lit(uris[0])
+        ids = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(files)))
+        rows = spark.read.parquet(*uris).withColumn("_path", own_uri).join(ids, "_path", "left")
+        if id_column:
+            rows = derive(rows, **{id_column: "coalesce(_id, raise_error('an unknown file was read: ' || _path))"})
+        yield rows.drop("_id", "_path")
 
 
 def _schema_in(footer: bytes) -> StructType:
@@ -119,22 +158,84 @@ def _read_schemas(common: StructType, footers: pa.Array) -> pa.Array:
     return pa.array(map(cache(lambda footer: _read_type(common, _schema_in(footer)).json()), footers.to_pylist()))
 
 
-def scan_union_by_name(spark: SparkSession, *folders: str, if_empty: StructType | None = None) -> DataFrame:
+def _pieces_by_schema(uris: Iterable[str]) -> Iterator[pa.Table]:
+    """The rows of these files, in tables of bounded size that each gather files of one schema."""
+    held, row_count, piece_count = defaultdict(list), 0, 0
+    for file_system, path in map(resolve_uri, uris):
+        with file_system.open_input_file(path) as source:
+            file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+            for piece in file.iter_batches(max(min(file.metadata.num_rows, _ROWS_PER_HANDOVER), 1), use_threads=False):
+                held[piece.schema.remove_metadata().serialize().to_pybytes()].append(piece)
+                row_count, piece_count = row_count + piece.num_rows, piece_count + 1
+                if row_count >= _ROWS_PER_HANDOVER or piece_count >= _PIECES_PER_HANDOVER:
+                    yield from map(pa.Table.from_batches, held.values())
+                    held, row_count, piece_count = defaultdict(list), 0, 0
+    yield from map(pa.Table.from_batches, held.values())
+
+
+@runs_on_executors
+def _rows_of_files(
+    slots: Sequence[tuple[str, DataType]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put each column of a file into the slot for its name and type, and leave the other slots null."""
+    for rows in _pieces_by_schema(uri for batch in batches for uri in batch["path"].to_pylist()):
+        own = {(field.name.lower(), field.dataType): rows[n] for n, field in enumerate(from_arrow_schema(rows.schema))}
+        columns = [
+            own[slot].cast(field.type, safe=False) if slot in own else pa.nulls(rows.num_rows, field.type)
+            for slot, field in zip(slots, schema, strict=True)
+        ]
+        yield from pa.table(columns, schema=schema).combine_chunks().to_batches()
+
+
+def _converted(value: Column, own: DataType, common: DataType) -> Column:
+    """Cast a value to the common type, aligning the fields of structs by name."""
+    if isinstance(own, StructType) and isinstance(common, StructType):
+        found = {field.name.lower(): (value[field.name], field.dataType) for field in own}
+        absent = (F.lit(None), NullType())
+        fields = (_converted(*found.get(f.name.lower(), absent), f.dataType).alias(f.name) for f in common)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(own, ArrayType) and isinstance(common, ArrayType):
+        return F.transform(value, lambda element: _converted(element, own.elementType, common.elementType))
+    return value.cast(common)
+
+
+def _read_in_tasks(paths: DataFrame, slots: Sequence[tuple[str, DataType]], common: StructType) -> DataFrame:
+    """Tasks hand every value on in its file's own type, so that Spark's rules for casts apply to all of them."""
+    schema = StructType([StructField(f"slot_{number}", own) for number, (_, own) in enumerate(slots)])
+    rows = paths.mapInArrow(partial(_rows_of_files, slots, to_arrow_schema(schema)), schema)
+    types, candidates = {field.name.lower(): field.dataType for field in common}, defaultdict(list)
+    for slot, (name, own) in zip(schema.names, slots, strict=True):
+        candidates[name].append(_converted(F.col(slot), own, types[name]))
+    return rows.select(*(F.coalesce(*candidates[name.lower()]).alias(name) for name in common.names))
+
+
+def scan_union_by_name(
+    spark: SparkSession, *folders: str, if_empty: StructType | None = None, in_tasks: bool = False
+) -> DataFrame:
     """All rows of the ``*.parquet`` files under ``folders``; other files, such as markers, are ignored.
 
     Columns are aligned by name, absent ones are null, and numeric types are widened. Without any file the result has
-    the schema ``if_empty``, or else it is an error.
+    the schema ``if_empty``, or else it is an error. ``in_tasks`` suits very many tiny files: their names stay on the
+    executors, and the plan is the same for any number of them.
     """
     paths = list_files(spark, folders, ".parquet").repartition(spark.sparkContext.defaultParallelism, "path")
-    files = materialize(paths.mapInArrow(_with_footers, "path string, footer binary"))
-    common, file_count = StructType(), 0
+    paths = materialize(paths) if in_tasks else paths
+    files = paths.mapInArrow(_with_footers, "path string, footer binary")
+    files = files if in_tasks else materialize(files)
+    common, file_count, slots = StructType(), 0, {}
     footers = aggregate(files, ["footer"], files="count(*)", first="min(path)").orderBy("first")
     for row in footers.toLocalIterator():
-        common, file_count = _common_type(common, _schema_in(row.footer)), file_count + row.files
+        own = _schema_in(row.footer)
+        common, file_count = _common_type(common, own), file_count + row.files
+        slots |= dict.fromkeys((field.name.lower(), field.dataType) for field in own)
     if not file_count:
         if if_empty is None:
             raise FileNotFoundError(f"there are no Parquet files under {', '.join(map(str, folders))}")
         return spark.createDataFrame([], if_empty).limit(0)
+    if in_tasks:
+        tasks = math.ceil(file_count / _FILES_PER_TASK)
+        paths = paths.repartition(tasks, "path") if tasks > spark.sparkContext.defaultParallelism else paths
+        return _read_in_tasks(paths, list(slots), _read_type(common, None))
 
     def scan(schema: StructType, group: list[str]) -> DataFrame:
         pairs = zip(schema.names, _read_type(common, None), strict=True)

@@ -1,9 +1,11 @@
 import re
 from datetime import date
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from halfspace import schemas
 from halfspace.operators.responses import SHOTS
@@ -105,3 +107,24 @@ def test_stores_are_imported_as_they_lie_and_ingestion_goes_on_from_there(spark,
     append_unstored(bronze.shots, fetched, SHOTS, all_fields=True)
     assert bronze.shots.read().columns == [*schemas.SHOTS.names, "player_age", "response_id", "item_no"]
     assert values(bronze.shots.read(), "player_age", "time_minute") == [(20.5, 9), (30, 9), (40, None)]
+
+
+def test_tasks_read_drifting_files_as_sparks_own_reader_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drifting, "_ROWS_PER_HANDOVER", 2)
+    write(tmp_path / "a.parquet", x=[1, 2, 3], mixed=[1.0] * 3, never=[None] * 3, at=[{"x": 1, "y": None}, None, {}])
+    write(tmp_path / "b.parquet", mixed=["yes"], x=[4.5], at=[{"y": 2.5, "X": 0.5}], tags=[[{"n": 1}, None]])
+    write(tmp_path / "c.parquet", X=pa.array([5], pa.int32()), tags=[[{"m": "a"}]], **{"a.b": [date(2025, 3, 1)]})
+    write(tmp_path / "d.parquet", x=pa.array([], pa.int64()))
+    write(tmp_path / "e.parquet", x=[6], mixed=pa.array(["no"], pa.large_string()), at=[None])
+    usual, in_tasks = (scan_union_by_name(spark, tmp_path, in_tasks=choice) for choice in (False, True))
+    assert in_tasks.dtypes == usual.dtypes
+    assert in_tasks.orderBy("x").collect() == usual.orderBy("x").collect()
+
+
+def test_more_stores_and_files_need_no_more_scans(spark, tmp_path):
+    stores = [collected_season(tmp_path / "all stores+é", season_id, 30) for season_id in range(5, 15)]
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as scan:
+        bronze = import_stores(spark, stores, tmp_path / "bronze")
+    assert [len(call.args) - 1 for call in scan.call_args_list if "all stores" in call.args[1]] == [10, 10]
+    assert values(bronze.calendar.read(), "match_id", "season_id") == [(n, n) for n in range(5, 15)]
+    assert values(bronze.events.read(), "match_id") == values(bronze.shots.read(), "match_id") == list(range(5, 15))
