@@ -8,12 +8,16 @@ from halfspace import schemas
 from halfspace.cli import QUERIES
 from halfspace.frames import aggregate, conform, derive, project
 from halfspace.operators import skew
-from halfspace.operators.actions import with_context
+from halfspace.operators.actions import refine_actions, with_context
 from halfspace.operators.calendar import current_calendar, with_season
 from halfspace.operators.lineups import clean_lineups
 from halfspace.operators.matches import player_match
 from halfspace.operators.teams import zone_threat_map
+from halfspace.plans.lake import Bronze
+from halfspace.plans.silver import run_silver
 from halfspace.queries.tables import Tables
+from halfspace.sources import scope
+from tests.comparing import assert_same_rows
 from tests.measuring import shuffled_rows
 from tests.rows import values
 
@@ -84,6 +88,29 @@ def test_the_actions_of_a_hot_pair_get_their_context_in_many_tasks(one_hot_pair,
     assert max(sizes) < 12_500
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_refined_actions_are_shuffled_once_and_stored_as_one_file_per_range(spark, tmp_path):
+    bronze = Bronze(spark, tmp_path / "bronze")
+    ids = project(spark.range(5000), match_id="id % 10 * 2048 - 4096", player_id="id % 7", season_id="1")
+    events = bronze.events.replace(conform(ids, schemas.EVENTS).drop("season_id"))
+    calendar = current_calendar(bronze.calendar.replace(conform(ids.limit(8), schemas.CALENDAR)))
+    bronze.lineups.replace(conform(ids.limit(50), schemas.LINEUPS))
+    with shuffled_rows(spark) as per_stage:
+        silver = run_silver(spark, bronze.folder, tmp_path / "silver")
+    assert [rows for rows in per_stage if rows > 1000] == [5000]
+    assert len(silver.actions.read().inputFiles()) == 5
+    assert_same_rows(silver.actions.read(), refine_actions(events, silver.lineups.read(), calendar))
+
+
+def test_a_large_range_and_a_hot_pair_are_arranged_in_many_tasks(one_hot_pair, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 10_000)
+    monkeypatch.setattr(scope, "MAX_ROWS_PER_SHARE", 10_000)
+    tasks = derive(with_context(*one_hot_pair, scope.MATCHES), task="spark_partition_id()")
+    sizes = values(aggregate(tasks, ["task"], size="count(season_id + _range)"), "size")
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 12_500
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_preview_shuffles_matches_and_not_actions(spark, export):
     tables = Tables(spark, export)
