@@ -8,12 +8,13 @@ from halfspace import schemas
 from halfspace.cli import QUERIES
 from halfspace.frames import aggregate, conform, derive, project
 from halfspace.operators import skew
-from halfspace.operators.actions import refine_actions, with_context
+from halfspace.operators.actions import refine_actions, value_events, with_context
 from halfspace.operators.calendar import current_calendar, with_season
 from halfspace.operators.lineups import clean_lineups
 from halfspace.operators.matches import player_match
+from halfspace.operators.shots import clean_shots
 from halfspace.operators.teams import zone_threat_map
-from halfspace.plans.lake import Bronze
+from halfspace.plans.lake import Bronze, Gold
 from halfspace.plans.silver import run_silver
 from halfspace.queries.tables import Tables
 from halfspace.sources import scope
@@ -111,6 +112,20 @@ def test_a_large_range_and_a_hot_pair_are_arranged_in_many_tasks(one_hot_pair, m
     assert max(sizes) < 12_500
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_player_matches_are_stored_without_a_shuffle_of_their_wide_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scope, "MAX_ROWS_PER_SHARE", 300)
+    ids = project(spark.range(2000), "id", match_id="id % 3 * 4096", player_id="id", season_id="1", shot_type="'goal'")
+    few, calendar = ids.where("id < 100"), current_calendar(conform(ids.where("id < 3"), schemas.CALENDAR))
+    lineups = clean_lineups(conform(ids.union(few), schemas.LINEUPS), calendar, scope.MATCHES).drop("_range")
+    inputs = lineups.localCheckpoint(), value_events(conform(few, schemas.EVENTS))
+    shots, table = clean_shots(conform(few, schemas.SHOTS)), Gold(spark, tmp_path).player_match
+    with shuffled_rows(spark) as per_stage:
+        table.replace(player_match(*inputs, shots, table.ranges))
+    assert [rows for rows in per_stage if rows > 100] == [2000]
+    assert_same_rows(table.read(), player_match(*inputs, shots))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_preview_shuffles_matches_and_not_actions(spark, export):
     tables = Tables(spark, export)
