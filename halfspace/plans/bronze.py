@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from halfspace import schemas
 from halfspace.frames import conform, derive, project, union_all
+from halfspace.operators.actions import SHORT_VALUES
 from halfspace.operators.calendar import accepted_matches, current_calendar, upsert_calendar
 from halfspace.operators.ledger import ledger_from_files, pending_lineups, pending_player_events, pending_shot_matches
 from halfspace.operators.lineups import new_lineups
 from halfspace.operators.open_columns import items_with_leaves, with_open_columns
+from halfspace.operators.packing import packed, unpacked
 from halfspace.operators.responses import EVENTS, SHOTS, Feed, event_rows, items, settling_responses, shot_rows
 from halfspace.plans.lake import RAW_TABLES, Bronze
 from halfspace.sources.export import Export
@@ -59,7 +61,8 @@ def _rows_for(table: Table, settled: DataFrame, feed: Feed, all_fields: bool) ->
     """The items of settling events or shots responses: their declared fields, or all that the feed sent."""
     if all_fields:
         return with_open_columns(_ROWS[feed.kind](items_with_leaves(settled, feed), "leaves"), table.read())
-    return _ROWS[feed.kind](items(settled, feed))
+    narrow = packed(_ROWS[feed.kind](items(settled, feed)), SHORT_VALUES)
+    return unpacked(table.arrange(narrow), SHORT_VALUES)
 
 
 def append_unstored(table: Table, responses: DataFrame, feed: Feed, all_fields: bool = False) -> None:

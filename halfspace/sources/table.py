@@ -64,6 +64,10 @@ def _unpartitioned(parts: Sequence[_Part]) -> list[_Part]:
     return [part for part in parts if part.ranges is None]
 
 
+def _arranged(rows: DataFrame, ranges: Ranges) -> DataFrame:
+    return rows if "_range" in rows.columns else derive(rows, _range=ranges.formula).hint("rebalance", "_range")
+
+
 class Table:
     """A table at ``path``. With a declared ``schema`` it reads as empty until it is written.
 
@@ -114,6 +118,10 @@ class Table:
         rows = (rows.where(f"_version > {int(after)}") if after else rows).drop("_version")
         return scope.only(rows) if scope else rows
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Move rows to the tasks that will write their ranges, so that they may grow wider after that shuffle."""
+        return rows if self.order_by or not self.ranges else _arranged(rows, self.ranges)
+
     def adopt(self, parquet_path: str) -> None:
         """Start a new table from existing Parquet data, which stays where it is and is only ever read."""
         schema = scan_table(self.spark, parquet_path, self._declared, extra_columns=True).schema
@@ -238,9 +246,7 @@ class Table:
         if self.order_by:
             rows = derive(rows, _range=state.ranges.formula).orderBy("_range", *self.order_by)
         else:
-            if "_range" not in rows.columns:
-                rows = derive(rows, _range=state.ranges.formula).hint("rebalance", "_range")
-            rows = rows.sortWithinPartitions("_range", state.ranges.column)
+            rows = _arranged(rows, state.ranges).sortWithinPartitions("_range", state.ranges.column)
         rows.write.partitionBy("_range").parquet(f"{self.path}/{location}", compression=COMPRESSION)
         ranges = self._ranges_in(location)
         return [_Part(location, state.number + 1, ranges)] if ranges else []

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that, after the block, holds the rows that each of its stages has written to a shuffle."""
+def shuffled_rows(spark: SparkSession, in_bytes: bool = False) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each of its stages has written to a shuffle, or their size."""
     context, per_stage = spark.sparkContext._jsc.sc(), []
 
     def latest_stage() -> int:
@@ -20,7 +20,8 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     def written(stage: int) -> int:
         """A long session forgets its skipped stages first, and those have written nothing."""
         try:
-            return context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            attempt = context.statusStore().lastStageAttempt(stage)
+            return attempt.shuffleWriteBytes() if in_bytes else attempt.shuffleWriteRecords()
         except Py4JJavaError as error:
             if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
                 raise

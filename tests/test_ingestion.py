@@ -1,6 +1,7 @@
 """Ingestion and the incremental refresh, across several batches and across stops."""
 
 import json
+import random
 
 import pytest
 
@@ -15,6 +16,7 @@ from halfspace.queries import gold, ingestion
 from halfspace.queries.statements import statement
 from halfspace.sources.table import Table
 from tests.comparing import assert_same_rows, run_sql
+from tests.measuring import shuffled_rows
 from tests.rows import breakdown, frame, page, response, shot_map, team_sheet, values
 from tests.stopping import StoppedError, stopping_after
 
@@ -184,6 +186,18 @@ def test_new_fields_widen_a_table_and_keep_their_columns(spark, tmp_path):
     ]
 
 
+def test_new_actions_reach_their_range_in_few_bytes(spark, tmp_path):
+    table, pick = Bronze(spark, tmp_path).events, random.Random(1).randrange
+    points = [[pick(1000) / 10 for _ in range(4)] for _ in range(10_000)]
+    passes = [{"playerCoordinates": {"x": a, "y": b}, "passEndCoordinates": {"x": c, "y": d}} for a, b, c, d in points]
+    with shuffled_rows(spark, in_bytes=True) as per_stage:
+        rows = land(spark, table, EVENTS, {"passes": passes})
+        rows.repartition("match_id").collect()
+    *_, landed, plain = filter(None, per_stage)
+    assert landed < 0.9 * plain
+    assert values(rows, *schemas.EVENTS.names[-4:]) == sorted(map(tuple, points))
+
+
 def test_whole_numbers_keep_every_digit(spark, tmp_path):
     bodies = [breakdown(eventId=2**53 + 1, long=10**30 + 1), breakdown(eventId=0.5, long=1)]
     rows = land(spark, Bronze(spark, tmp_path).events, EVENTS, *bodies)
