@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate, batched
+from itertools import accumulate, pairwise
 from operator import or_
 from typing import NamedTuple
 
@@ -15,8 +15,9 @@ from halfspace.frames import aggregate, derive, join_null_safe, project
 from halfspace.operators.skew import broadcast_if_few
 from halfspace.sources.scratch import materialize
 
-# A filter that reaches the Parquet scan names at most this many intervals; beyond that, neighbours are joined.
-_MAX_INTERVALS = 64
+# A filter that reaches the Parquet scan names at most this many intervals; beyond that, the closest ones are joined.
+# Dozens make a stage's generated method too long for the JVM to compile, and every row many times slower.
+_MAX_INTERVALS = 4
 
 # A range with more rows than this is shared by several tasks, so that each can sort its rows in memory.
 MAX_ROWS_PER_SHARE = 1_000_000
@@ -96,7 +97,9 @@ class Scope:
     def _within_intervals(self) -> Column:
         """A condition that lets a scan skip row groups, also where an old key lies far from the new ones."""
         column, data_type = F.col(self.ranges.column), self.keys.schema[0].dataType
-        groups = batched(self._intervals, math.ceil(len(self._intervals) / _MAX_INTERVALS) or 1)
+        spans = self._intervals
+        widest_gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])[: _MAX_INTERVALS - 1]
+        groups = (spans[start:end] for start, end in pairwise(sorted({0, *widest_gaps, len(spans)})))
         bounds = ([F.lit(bound).cast(data_type) for bound in (group[0][0], group[-1][1])] for group in groups)
         return reduce(or_, (column.between(*pair) for pair in bounds), column.isNull())
 

@@ -99,6 +99,15 @@ def test_a_scope_of_an_old_and_a_new_key_reads_only_their_ranges(spark, tmp_path
     assert sorted(path.split("/")[-2] for path in rows.inputFiles()) == ["_range=0", "_range=9"]
 
 
+def test_a_scope_over_many_ranges_has_a_short_filter_that_skips_the_widest_gaps(spark):
+    keys = [-9000, *range(0, 3200, 16), 9000]
+    scope = Scope(frame(spark, PAIRS, [(key, None) for key in keys]), BY_KEY)
+    rows = spark.range(-9999, 9999).toDF("key")
+    assert values(scope.only(rows), "key") == keys
+    assert str(scope._within_intervals()).count(">=") <= 4
+    assert rows.where(scope._within_intervals()).count() < 3200
+
+
 def test_the_latest_of_many_versions_is_found_in_few_steps(spark, tmp_path):
     Table(spark, tmp_path).replace(spark.range(1))
     first = json.loads((tmp_path / "versions" / f"{1:012d}.json").read_text())
