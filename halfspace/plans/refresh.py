@@ -53,7 +53,7 @@ class _Refresh:
     def by_match(self, table: Table, build: Callable[[Scope], DataFrame]) -> None:
         if self.is_behind(table):
             matches = self.matches_for(table)
-            table.upsert(build(matches), matches, self.notes)
+            table.supersede(build(matches), matches, self.notes)
 
     def by_season(self, table: Table, player_matches: Table, build: Callable[[Scope], DataFrame], *keys: str) -> None:
         """Replace rows in the seasons that the affected matches are in now, or were in when ``table`` was written."""
@@ -95,7 +95,8 @@ def refresh_lake(lake: Lake) -> DataFrame:
     refresh, silver, gold = _Refresh(lake.bronze), lake.silver, lake.gold
 
     def actions(matches: Scope) -> DataFrame:
-        return refine_actions(lake.bronze.events.read(matches), silver.lineups.read(matches), refresh.calendar(matches))
+        inputs = lake.bronze.events.read(matches), silver.lineups.read(matches), refresh.calendar(matches)
+        return refine_actions(*inputs, ranges=silver.actions.ranges)
 
     def player_matches(matches: Scope) -> DataFrame:
         return player_match(silver.lineups.read(matches), silver.actions.read(matches), silver.shots.read(matches))

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.frames import aggregate, derive, join_null_safe, project
-from halfspace.operators.skew import broadcast_if_few
+from halfspace.operators.skew import MAX_BROADCAST_ROWS
 from halfspace.sources.scratch import materialize
 
 # A filter that reaches the Parquet scan names at most this many intervals; beyond that, the closest ones are joined.
 # Dozens make a stage's generated method too long for the JVM to compile, and every row many times slower.
 _MAX_INTERVALS = 4
 
+# Keys are broadcast up to this many values, so a key of one column may have more rows than one of three.
+MAX_BROADCAST_VALUES = 3 * MAX_BROADCAST_ROWS
+
 # A range with more rows than this is shared by several tasks, so that each can sort its rows in memory.
 MAX_ROWS_PER_SHARE = 1_000_000
 
@@ -92,7 +95,8 @@ class Scope:
         return self._join(rows, "anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_few(self.keys, self.size), self.keys.columns, how)
+        is_few = self.size * len(self.keys.columns) <= MAX_BROADCAST_VALUES
+        return join_null_safe(rows, F.broadcast(self.keys) if is_few else self.keys, self.keys.columns, how)
 
     def _within_intervals(self) -> Column:
         """A condition that lets a scan skip row groups, also where an old key lies far from the new ones."""

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, NullType, StructField, StructType
 
-from halfspace.frames import derive, quoted, union_all
+from halfspace.frames import aggregate, derive, join_null_safe, quoted, union_all
 from halfspace.schemas import widened
 from halfspace.sources.export import scan_table
 from halfspace.sources.files import Location
-from halfspace.sources.scope import Ranges, Scope
+from halfspace.sources.scope import MAX_BROADCAST_VALUES, Ranges, Scope
 
 # The appended pieces of a range are merged with each other when there are more than this.
 MAX_PIECES_PER_RANGE = 8
@@ -43,6 +43,15 @@ class _Part(NamedTuple):
     whole: Sequence[str] = ()
 
 
+class _Superseded(NamedTuple):
+    """A folder of at most ``size`` keys in these ``ranges``, whose rows count only from the version in ``_since``."""
+
+    location: str
+    schema: str
+    size: int
+    ranges: list[int]
+
+
 @dataclass(frozen=True)
 class _Version:
     """What one file under ``versions/`` says."""
@@ -52,6 +61,7 @@ class _Version:
     ranges: Ranges | None = None
     parts: list[_Part] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    superseded: _Superseded | None = None
 
 
 def _restricted(parts: Sequence[_Part], ranges: Collection[int], inside: bool) -> list[_Part]:
@@ -130,7 +140,7 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace the whole table and return it as written."""
-        state = replace(self._latest(), schema=rows.drop("_range").schema.jsonValue())
+        state = replace(self._latest(), schema=rows.drop("_range").schema.jsonValue(), superseded=None)
         self._commit(state, self._write(state, self._stamped(state, rows)), notes)
         return self.read()
 
@@ -139,29 +149,49 @@ class Table:
         state = self._widened_for(rows)
         if not state.ranges:
             raise ValueError(f"{self.path} has no ranges, so its appended pieces could not be merged")
-        parts = state.parts + self._write(state, self._stamped(state, rows))
-        pieces = Counter(number for part in parts for number in part.ranges or ())
-        if crowded := {number for number, count in pieces.items() if count > MAX_PIECES_PER_RANGE}:
-            merged = self._write(state, self._scan(state, _restricted(parts, crowded, inside=True)))
-            parts = _unpartitioned(parts) + _restricted(parts, crowded, inside=False) + merged
-        self._commit(state, parts, notes)
+        self._add(state, rows, notes)
 
     def upsert(self, rows: DataFrame, scope: Scope, notes: Mapping | None = None) -> None:
         """Replace the stored rows of the keys in ``scope`` by ``rows``, which must all have one of these keys.
 
-        Only the ranges that the scope touches are rewritten, and, once, any data that is not partitioned yet.
+        Only the ranges that the scope touches are rewritten, and, once, any data that is not partitioned yet
+        or holds superseded rows.
         """
         state = self._widened_for(rows)
         if state.ranges not in (None, scope.ranges):
             raise ValueError(f"{self.path} is partitioned by {state.ranges}, not by {scope.ranges}")
         state = replace(state, ranges=scope.ranges)
-        touched = _unpartitioned(state.parts) + _restricted(state.parts, scope.touched, inside=True)
-        written = self._write(state, union_all([scope.without(self._scan(state, touched)), self._stamped(state, rows)]))
-        self._commit(state, _restricted(state.parts, scope.touched, inside=False) + written, notes)
+        ranges = scope.touched.union(state.superseded.ranges if state.superseded else ())
+        stored = self._scan(state, _unpartitioned(state.parts) + _restricted(state.parts, ranges, inside=True))
+        written = self._write(state, union_all([scope.without(stored), self._stamped(state, rows.drop("_range"))]))
+        self._commit(replace(state, superseded=None), _restricted(state.parts, ranges, inside=False) + written, notes)
+
+    def supersede(self, rows: DataFrame, scope: Scope, notes: Mapping | None = None) -> None:
+        """Like :meth:`upsert`, for a few keys in each of many ranges: only ``rows`` and their keys are written.
+
+        The keys' older rows stay in their files, and reads leave them out. An upsert takes over, and clears them away,
+        once such keys are too many to broadcast. It also does for sorted or unpartitioned data and for composite keys.
+        """
+        state = self._widened_for(rows)
+        earlier = state.superseded
+        size = scope.size + (earlier.size if earlier else 0)
+        is_suited = state.ranges == scope.ranges and len(scope.keys.columns) == 1 and not _unpartitioned(state.parts)
+        if self.order_by or not is_suited or size > MAX_BROADCAST_VALUES:
+            return self.upsert(rows, scope, notes)
+        keys, location = derive(scope.keys, _since=f"{state.number + 1}L"), f"data/{uuid.uuid4().hex}"
+        if earlier:
+            keys = aggregate(union_all([keys, self._keys(earlier)]), scope.keys.columns, _since="max(_since)")
+        keys.write.parquet(f"{self.path}/{location}")
+        ranges = sorted(scope.touched.union(earlier.ranges if earlier else ()))
+        superseded = _Superseded(location, keys.schema.toDDL(), size, ranges)
+        return self._add(replace(state, superseded=superseded), rows, notes)
 
     def unused_folders(self) -> list[str]:
         """Data of older versions and of stopped writes, for the owner to remove when all jobs have finished."""
-        used, unused = {part.location: part.ranges for part in self._latest().parts}, []
+        state = self._latest()
+        used, unused = {part.location: part.ranges for part in state.parts}, []
+        if state.superseded:
+            used[state.superseded.location] = None
         for location in (f"data/{name}" for name in Location(self.spark, f"{self.path}/data").names()):
             if location not in used:
                 unused.append(location)
@@ -186,8 +216,17 @@ class Table:
         if number in (0, self._seen.number):
             return self._seen if number else self._unwritten
         state = _Version(**json.loads(self._file(number).read_text()))
+        state = replace(state, superseded=state.superseded and _Superseded(*state.superseded))
         return replace(state, ranges=state.ranges and Ranges(*state.ranges), parts=[_Part(*p) for p in state.parts])
 
+    def _add(self, state: _Version, rows: DataFrame, notes: Mapping | None) -> None:
+        parts = state.parts + self._write(state, self._stamped(state, rows))
+        pieces = Counter(number for part in parts for number in part.ranges or ())
+        if crowded := {number for number, count in pieces.items() if count > MAX_PIECES_PER_RANGE}:
+            merged = self._write(state, self._scan(state, _restricted(parts, crowded, inside=True)))
+            parts = _unpartitioned(parts) + _restricted(parts, crowded, inside=False) + merged
+        self._commit(state, parts, notes)
+
     def _commit(self, state: _Version, parts: list[_Part], notes: Mapping | None) -> None:
         state = replace(state, number=state.number + 1, parts=parts, notes={**state.notes, **(notes or {})})
         self._file(state.number).publish_text(json.dumps(asdict(state)))
@@ -211,7 +250,7 @@ class Table:
         return replace(state, schema=StructType(list(columns.values())).jsonValue())
 
     def _scan(self, state: _Version, parts: Sequence[_Part]) -> DataFrame:
-        """The rows of these parts, with the ``_version`` that added each."""
+        """The rows of these parts that still count, with the ``_version`` that added each."""
         if not self._schema(state):
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema, paths = widened(self._schema(state), StructType().add("_version", LongType())), defaultdict(list)
@@ -221,7 +260,14 @@ class Table:
         if not paths:
             # The limit tells the optimizer that there are no rows, so that it drops joins and unions with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return union_all(self._read_as(schema, whole, folders) for whole, folders in paths.items())
+        rows = union_all(self._read_as(schema, whole, folders) for whole, folders in paths.items())
+        if not state.superseded:
+            return rows
+        keys = F.broadcast(self._keys(state.superseded))
+        return join_null_safe(rows, keys, [state.ranges.column], "anti", "_version < _since")
+
+    def _keys(self, superseded: _Superseded) -> DataFrame:
+        return self.spark.read.schema(superseded.schema).parquet(f"{self.path}/{superseded.location}")
 
     def _read_as(self, schema: StructType, whole: Collection[str], folders: Sequence[str]) -> DataFrame:
         stored = [StructField(c.name, LongType()) if c.name in whole else c for c in schema if c.dataType != NullType()]

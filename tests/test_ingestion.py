@@ -10,7 +10,7 @@ from halfspace.operators import open_columns
 from halfspace.operators.responses import EVENTS, SHOTS
 from halfspace.plans.all_layers import rebuild_lake, run_all_layers
 from halfspace.plans.bronze import BRONZE_TABLES, Ingest, append_unstored, fingerprint, run_bronze
-from halfspace.plans.lake import CORE_GOLD_TABLES, Bronze
+from halfspace.plans.lake import CORE_GOLD_TABLES, Bronze, Gold
 from halfspace.plans.refresh import rebuild_player_match, refresh_lake, refresh_player_match
 from halfspace.queries import gold, ingestion
 from halfspace.queries.statements import statement
@@ -120,6 +120,15 @@ def test_a_refresh_catches_up_on_all_batches_and_equals_a_rebuild(spark, tmp_pat
     ]
 
 
+def test_a_refresh_writes_only_the_rows_of_affected_matches(spark, tmp_path):
+    bronze, table = ingest(spark, tmp_path / "bronze", FIRST_BATCH), Gold(spark, tmp_path / "gold").player_match
+    rebuild_player_match(bronze, table)
+    Ingest(frame(spark, schemas.RESPONSES, [response(30, "calendar", page(2, home="X"), round=2)]), bronze).calendar()
+    refresh_player_match(bronze, table)
+    assert values(table.read(), "match_id", "team_name") == [(1, "Reds")] * 3 + [(2, "X")]
+    assert table.unused_folders() == []
+
+
 def test_a_batch_that_came_too_early_is_stored_once_when_it_is_offered_again(spark, tmp_path):
     for batch in (SECOND_BATCH, FIRST_BATCH[:4], SECOND_BATCH, SECOND_BATCH[:1]):
         bronze = ingest(spark, tmp_path, batch)

@@ -80,6 +80,26 @@ def test_upserts_replace_or_remove_all_rows_of_a_key(spark, tmp_path):
         table.upsert(table.read(), Scope(table.read(), Ranges("key", 1)))
 
 
+def test_superseded_rows_are_hidden_until_their_ranges_are_rewritten(spark, tmp_path, monkeypatch):
+    def supersede(rows, removed=()):
+        keys = frame(spark, PAIRS, [*rows, *((key, None) for key in removed)])
+        Table(spark, tmp_path).supersede(frame(spark, PAIRS, rows), Scope(keys, BY_KEY))
+        return "".join(values(table.read(), "value"))
+
+    monkeypatch.setattr(table_module, "MAX_PIECES_PER_RANGE", 3)
+    monkeypatch.setattr(table_module, "MAX_BROADCAST_VALUES", 5)
+    table = Table(spark, tmp_path, ranges=BY_KEY)
+    table.replace(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (90, "e"), (91, "f")]))
+    assert supersede([(1, "g"), (None, "h")], removed=[90]) == "cfgh"
+    assert supersede([(1, "i"), (1, "j")]) == "cfhij"
+    assert table.unused_folders() == []
+    assert supersede([(2, "k")]) == "fhijk"
+    assert supersede([(-50, "l")]) == "fhijkl"
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 6
+    assert values(table.read(version=2), "value") == [*"cfgh"]
+    assert values(table.read(after=2), "value") == [*"ijkl"]
+
+
 def test_forty_upserts_leave_the_files_of_other_ranges_unchanged(spark, tmp_path):
     table = Table(spark, tmp_path, ranges=BY_KEY)
     files = set(table.replace(frame(spark, PAIRS, [(key, "old") for key in range(64)])).inputFiles())
