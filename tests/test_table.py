@@ -91,8 +91,9 @@ def test_superseded_rows_are_hidden_until_their_ranges_are_rewritten(spark, tmp_
     table = Table(spark, tmp_path, ranges=BY_KEY)
     table.replace(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (90, "e"), (91, "f")]))
     assert supersede([(1, "g"), (None, "h")], removed=[90]) == "cfgh"
-    assert supersede([(1, "i"), (1, "j")]) == "cfhij"
     assert table.unused_folders() == []
+    assert supersede([(1, "i"), (1, "j")]) == "cfhij"
+    assert [spark.read.parquet(folder).columns for folder in table.unused_folders()] == [["key", "_since"]]
     assert supersede([(2, "k")]) == "fhijk"
     assert supersede([(-50, "l")]) == "fhijkl"
     assert spark.read.parquet(*table.read().inputFiles()).count() == 6
