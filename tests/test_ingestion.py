@@ -200,7 +200,8 @@ def test_new_actions_reach_their_range_in_few_bytes(spark, tmp_path):
     points = [[pick(1000) / 10 for _ in range(4)] for _ in range(10_000)]
     passes = [{"playerCoordinates": {"x": a, "y": b}, "passEndCoordinates": {"x": c, "y": d}} for a, b, c, d in points]
     with shuffled_rows(spark, in_bytes=True) as per_stage:
-        rows = land(spark, table, EVENTS, {"passes": passes})
+        append_unstored(table, frame(spark, schemas.RESPONSES, [response(1, "events", {"passes": passes})]), EVENTS)
+        rows = table.read()
         rows.repartition("match_id").collect()
     *_, landed, plain = filter(None, per_stage)
     assert landed < 0.9 * plain
